@@ -38,7 +38,8 @@ def utc_instant(text: Column | str) -> Column:
     return F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z"))).try_cast("timestamp")
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def utc_time(text: Column | str) -> Column:
@@ -47,12 +48,12 @@ def utc_time(text: Column | str) -> Column:
     This is the reading used to order and filter versions: comparable with the
     zone-less report times (``as_of``) and independent of the session zone.
     """
-    return F.timestamp_add("MICROSECOND", F.unix_micros(utc_instant(text)), _EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(utc_instant(text)), _epoch())
 
 
 def epoch_utc_time(epoch_seconds: int) -> Column:
     """The UTC date and time of an epoch second, as a TIMESTAMP_NTZ literal."""
-    return F.timestamp_add("SECOND", F.lit(epoch_seconds), _EPOCH)
+    return F.timestamp_add("SECOND", F.lit(epoch_seconds), _epoch())
 
 
 def as_ntz(value: dt.datetime | str) -> Column:
