@@ -17,7 +17,7 @@ TIER_ID = ACCOUNT.tier_field_id
 HUMAN = ACCOUNT.human_group
 
 # A version time as an instant, and as the wall-clock digits of the text.
-_INSTANT = "try_cast({c} AS TIMESTAMPTZ)"
+_INSTANT = "(try_cast({c} AS TIMESTAMPTZ) AT TIME ZONE 'UTC')"
 _WALL = "try_cast(regexp_replace({c}, '(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$', '') AS TIMESTAMP)"
 
 
@@ -75,8 +75,12 @@ snapshot AS (
 )"""
 
 
-def facts_ctes(start: str, end: str, snapshot: str = "snapshot") -> str:
-    """CTEs ``scoped`` and ``facts`` over a snapshot CTE for the window [start, end]."""
+def facts_ctes(start: str | None, end: str | None, snapshot: str = "snapshot") -> str:
+    """CTEs ``scoped`` and ``facts`` over a snapshot CTE for the window [start, end].
+
+    Without a window, ``facts`` holds every snapshot ticket.
+    """
+    where = "" if start is None else f"WHERE (solved_ts >= {start} AND solved_ts <= {end}) OR NOT done"
     return f"""
 scoped AS (
   SELECT *, {wall('solved_at')} AS solved_ts, coalesce(status IN ('closed', 'solved'), false) AS done
@@ -97,7 +101,7 @@ facts AS (
          agent_wait_time_in_minutes.business AS agent_wait_m,
          full_resolution_time_in_minutes.business AS full_resolution_m
   FROM scoped
-  WHERE (solved_ts >= {start} AND solved_ts <= {end}) OR NOT done
+  {where}
 )"""
 
 
@@ -132,21 +136,24 @@ SELECT {k}name, n AS solved_tickets, {_QUALITY_COLUMNS}
 FROM (SELECT {k}name, {_QUALITY_AGGS} FROM {facts} WHERE done AND name IS NOT NULL GROUP BY ALL)"""
 
 
-def team_report_select(facts: str = "facts") -> str:
+def team_report_select(facts: str = "facts", keys: tuple[str, ...] = ()) -> str:
+    k = "".join(f"{c}, " for c in keys)
+    wk = "".join(f"w.{c}, " for c in keys)
+    on = "".join(f"w.{c} = q.{c} AND " for c in keys)
     return f"""
-SELECT w.assignee_group, w.solved_tickets, w.backlog_tickets, w.open_tickets, w.pending_tickets,
+SELECT {wk}w.assignee_group, w.solved_tickets, w.backlog_tickets, w.open_tickets, w.pending_tickets,
        q.enterprise_tickets, q.teams_tickets, q.good_ratings, q.bad_ratings, q.satisfaction_percentage,
        q.percentage_tickets_rated, q.one_touch_percentage, q.avg_first_reply_time, q.avg_requester_wait_time,
        q.avg_last_assignment_to_resolution_time, q.avg_full_resolution_time
-FROM (SELECT assignee_group,
+FROM (SELECT {k}assignee_group,
              count(*) FILTER (WHERE status IN ('solved', 'closed')) AS solved_tickets,
              count(*) FILTER (WHERE status IN ('open', 'pending')) AS backlog_tickets,
              count(*) FILTER (WHERE status = 'open') AS open_tickets,
              count(*) FILTER (WHERE status = 'pending') AS pending_tickets
-      FROM {facts} GROUP BY assignee_group) w
-LEFT JOIN (SELECT assignee_group, {_QUALITY_COLUMNS}
-           FROM (SELECT assignee_group, {_QUALITY_AGGS} FROM {facts} WHERE done GROUP BY assignee_group)) q
-  ON w.assignee_group = q.assignee_group"""
+      FROM {facts} GROUP BY ALL) w
+LEFT JOIN (SELECT {k}assignee_group, {_QUALITY_COLUMNS}
+           FROM (SELECT {k}assignee_group, {_QUALITY_AGGS} FROM {facts} WHERE done GROUP BY ALL)) q
+  ON {on}w.assignee_group = q.assignee_group"""
 
 
 _WEEK = ("TIMESTAMP '2025-03-24 00:00:00'", "TIMESTAMP '2025-03-31 00:00:00'")
@@ -181,12 +188,12 @@ TICKETS_WITH_ASSIGNEE_SQL = f"""
 SELECT t.id AS ticket_id, t.assignee_id, u.id AS assignee_user_id, u.name
 FROM ({LIVE_TICKETS_SQL}) t LEFT JOIN ({LATEST_USERS_SQL}) u ON t.assignee_id = u.id"""
 TICKETS_CHANGED_SINCE_SQL = (
-    f"SELECT * FROM ticket_versions WHERE {instant('updated_at')} >= TIMESTAMPTZ '2025-01-01 00:00:00+00'"
+    f"SELECT * FROM ticket_versions WHERE {instant('updated_at')} >= TIMESTAMP '2025-01-01 00:00:00'"
 )
 TICKET_SNAPSHOT_SQL = _with(snapshot_ctes()) + " SELECT * FROM snapshot"
 SNAPSHOT_STATUS_COUNTS_SQL = _with(snapshot_ctes()) + " SELECT status, count(*) AS tickets FROM snapshot GROUP BY status"
 
-_UNTIL = f"WHERE {instant('updated_at')} <= TIMESTAMPTZ '2025-01-01 00:00:00+00'"
+_UNTIL = f"WHERE {instant('updated_at')} <= TIMESTAMP '2025-01-01 00:00:00'"
 SNAPSHOT_AT_SQL = (
     _with(
         f"tv AS (SELECT * FROM ticket_versions {_UNTIL})",
@@ -263,3 +270,50 @@ SELECT name, date_trunc('week', {wall('solved_at')}) AS week_start, count(*) AS
 FROM snapshot
 WHERE status IN ('closed', 'solved') AND name IS NOT NULL AND solved_at IS NOT NULL
 GROUP BY ALL"""
+
+# ---- period list jobs ----------------------------------------------------
+
+_BOUNDS = """
+bounds AS (
+  SELECT period_id, as_of, "window",
+         CASE "window" WHEN 'trailing_week' THEN as_of - INTERVAL 7 DAY
+                       WHEN 'previous_calendar_week' THEN as_of - to_days(CAST(isodow(as_of) + 6 AS INTEGER)) END AS period_start,
+         CASE "window" WHEN 'trailing_week' THEN as_of
+                       WHEN 'previous_calendar_week' THEN as_of - to_days(CAST(isodow(as_of) + 6 AS INTEGER)) + INTERVAL 6 DAY END AS period_end
+  FROM report_periods
+)"""
+
+REPORT_PERIOD_LABELS_SQL = _with(_BOUNDS) + """
+SELECT period_id, "window", period_start, period_end,
+       strftime(period_start, '%Y-%m-%d') AS start_label, strftime(period_end, '%Y-%m-%d') AS end_label,
+       'Support Team Metrics (' || strftime(period_start, '%Y-%m-%d') || ' - ' || strftime(period_end, '%Y-%m-%d') || ')' AS title
+FROM bounds"""
+
+_ALL_FACTS = _with(snapshot_ctes(), facts_ctes(None, None), _BOUNDS)
+
+AGENT_REPORT_HISTORY_SQL = _ALL_FACTS + """,
+pf AS (SELECT b.period_id, b.as_of, f.* FROM facts f JOIN bounds b
+       ON b."window" = 'trailing_week' AND f.solved_ts >= b.period_start AND f.solved_ts <= b.period_end)
+""" + agent_report_select("pf", "period_id, as_of")
+
+TEAM_REPORT_HISTORY_SQL = _ALL_FACTS + """,
+pf AS (SELECT b.period_id, b."window", f.* FROM facts f JOIN bounds b
+       ON (f.solved_ts >= b.period_start AND f.solved_ts <= b.period_end) OR NOT f.done)
+""" + team_report_select("pf", ("period_id", '"window"'))
+
+PUBLISH_WEEKLY_REPORTS_SQL = _ALL_FACTS + """,
+pf AS (SELECT strftime(b.as_of, '%Y-%m-%d') AS period_end, f.* FROM facts f JOIN bounds b
+       ON b."window" = 'trailing_week' AND b.as_of >= TIMESTAMP '2025-03-01' AND b.as_of < TIMESTAMP '2025-04-01'
+       AND ((f.solved_ts >= b.period_start AND f.solved_ts <= b.period_end) OR NOT f.done))
+""" + team_report_select("pf", ("period_end",))
+
+WEEKLY_BACKLOG_TREND_SQL = f"""
+WITH p AS (SELECT period_id, as_of FROM report_periods WHERE "window" = 'trailing_week'),
+v AS (SELECT id, status, page_seq, page_pos, {instant('updated_at')} AS t FROM ticket_versions),
+s AS (SELECT p.period_id, p.as_of, v.status FROM p JOIN v ON v.t IS NOT NULL AND v.t <= p.as_of
+      QUALIFY row_number() OVER (PARTITION BY p.period_id, v.id ORDER BY v.t DESC, v.page_seq DESC, v.page_pos DESC) = 1)
+SELECT p.period_id, p.as_of,
+       count(s.status) FILTER (WHERE s.status = 'open') AS open_tickets,
+       count(s.status) FILTER (WHERE s.status = 'pending') AS pending_tickets,
+       count(s.status) FILTER (WHERE s.status IN ('open', 'pending')) AS backlog_tickets
+FROM p LEFT JOIN s ON p.period_id = s.period_id GROUP BY p.period_id, p.as_of"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from supportlens.plans import duckdb_sql as Q
+from supportlens.plans import history_jobs as H
 from supportlens.plans import report_jobs as R
 from supportlens.plans import snapshot_jobs as S
 from tests.conftest import assert_same_rows, duck, tables_dir
@@ -37,6 +38,11 @@ CASES = {
     "customer_tiers": (R.customer_tiers, Q.CUSTOMER_TIERS_SQL),
     "business_hours": (R.business_hours, Q.BUSINESS_HOURS_SQL),
     "solved_per_week_by_agent": (R.solved_per_week_by_agent, Q.SOLVED_PER_WEEK_BY_AGENT_SQL),
+    "report_period_labels": (H.report_period_labels, Q.REPORT_PERIOD_LABELS_SQL),
+    "agent_report_history": (H.agent_report_history, Q.AGENT_REPORT_HISTORY_SQL),
+    "team_report_history": (H.team_report_history, Q.TEAM_REPORT_HISTORY_SQL),
+    "publish_weekly_reports": (H.publish_weekly_reports, Q.PUBLISH_WEEKLY_REPORTS_SQL),
+    "weekly_backlog_trend": (H.weekly_backlog_trend, Q.WEEKLY_BACKLOG_TREND_SQL),
 }
 
 
