@@ -317,3 +317,67 @@ SELECT p.period_id, p.as_of,
        count(s.status) FILTER (WHERE s.status = 'pending') AS pending_tickets,
        count(s.status) FILTER (WHERE s.status IN ('open', 'pending')) AS backlog_tickets
 FROM p LEFT JOIN s ON p.period_id = s.period_id GROUP BY p.period_id, p.as_of"""
+
+# ---- audit jobs ----------------------------------------------------------
+
+TICKET_VERSION_COUNTS_SQL = f"""
+SELECT id, count(*) AS versions, count(DISTINCT updated_at) AS distinct_times,
+       min({wall('updated_at')}) AS first_updated_at, max({wall('updated_at')}) AS last_updated_at
+FROM (SELECT DISTINCT ON (id, page_seq, page_pos) * FROM ticket_versions) GROUP BY id"""
+
+LATE_VERSIONS_SQL = f"""
+WITH a AS (SELECT DISTINCT id, page_seq, page_pos, {instant('updated_at')} AS t FROM ticket_versions),
+s AS (SELECT id, page_seq, page_pos, t,
+             max(t) OVER (PARTITION BY id ORDER BY page_seq, page_pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newer_seen
+      FROM a)
+SELECT id, page_seq, page_pos, t AS updated_at, newer_seen FROM s WHERE t < newer_seen"""
+
+REPEATED_VERSIONS_SQL = """
+SELECT 'ticket' AS log, page_seq, page_pos, min(id) AS id, count(*) AS copies FROM ticket_versions GROUP BY page_seq, page_pos HAVING count(*) > 1
+UNION ALL
+SELECT 'metric_set', page_seq, page_pos, min(id), count(*) FROM metric_set_versions GROUP BY page_seq, page_pos HAVING count(*) > 1
+UNION ALL
+SELECT 'user', page_seq, page_pos, min(id), count(*) FROM user_versions GROUP BY page_seq, page_pos HAVING count(*) > 1"""
+
+RESENT_VERSIONS_SQL = """
+SELECT id, updated_at, count(DISTINCT page_seq) AS pages, min(page_seq) AS first_page_seq
+FROM ticket_versions
+GROUP BY id, updated_at, created_at, status, assignee_id, requester_id, group_id, priority, channel, subject,
+         raw_subject, description, satisfaction_rating, custom_fields, tags
+HAVING count(DISTINCT page_seq) >= 2"""
+
+ORPHAN_METRIC_SETS_SQL = f"""
+SELECT m.ticket_id, m.id AS metric_set_id, v.versions
+FROM ({LATEST_METRIC_SETS_SQL}) m
+JOIN (SELECT ticket_id, count(DISTINCT (page_seq, page_pos)) AS versions FROM metric_set_versions GROUP BY ticket_id) v
+  USING (ticket_id)
+WHERE m.ticket_id NOT IN (SELECT id FROM ticket_versions)"""
+
+UNKNOWN_ASSIGNEES_SQL = f"""
+SELECT assignee_id, count(*) AS tickets FROM ({LIVE_TICKETS_SQL})
+WHERE assignee_id IS NOT NULL AND assignee_id NOT IN (SELECT id FROM user_versions)
+GROUP BY assignee_id"""
+
+CUSTOM_FIELD_SHAPES_SQL = f"""
+SELECT shape, count(*) AS tickets, count(*) FILTER (WHERE tier IS NOT NULL) AS with_tier
+FROM (SELECT CASE WHEN custom_fields IS NULL THEN 'missing'
+                  WHEN NOT json_valid(custom_fields) THEN 'invalid'
+                  WHEN json_type(custom_fields::JSON) = 'NULL' THEN 'null'
+                  WHEN json_type(custom_fields::JSON) = 'ARRAY' THEN 'list'
+                  WHEN json_type(custom_fields::JSON) = 'OBJECT' THEN 'object'
+                  ELSE 'scalar' END AS shape,
+             {customer_type()} AS tier
+      FROM ({LIVE_TICKETS_SQL}))
+GROUP BY shape"""
+
+NAMESAKE_AGENTS_SQL = f"""
+SELECT name, count(*) AS users, list_sort(list(id)) AS ids
+FROM ({LATEST_USERS_SQL}) WHERE name IS NOT NULL GROUP BY name HAVING count(*) >= 2"""
+
+AGENT_NAME_CHANGES_SQL = f"""
+SELECT id, changed_at, old_name, new_name FROM (
+  SELECT id, {wall('updated_at')} AS changed_at, name AS new_name,
+         lag(name) OVER w AS old_name, row_number() OVER w AS k
+  FROM user_versions WHERE {instant('updated_at')} IS NOT NULL
+  WINDOW w AS (PARTITION BY id ORDER BY {instant('updated_at')}, page_seq, page_pos))
+WHERE k > 1 AND old_name IS DISTINCT FROM new_name"""

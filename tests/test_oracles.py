@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from supportlens.plans import audit_jobs as AU
 from supportlens.plans import duckdb_sql as Q
 from supportlens.plans import history_jobs as H
 from supportlens.plans import report_jobs as R
@@ -43,6 +44,15 @@ CASES = {
     "team_report_history": (H.team_report_history, Q.TEAM_REPORT_HISTORY_SQL),
     "publish_weekly_reports": (H.publish_weekly_reports, Q.PUBLISH_WEEKLY_REPORTS_SQL),
     "weekly_backlog_trend": (H.weekly_backlog_trend, Q.WEEKLY_BACKLOG_TREND_SQL),
+    "ticket_version_counts": (AU.ticket_version_counts, Q.TICKET_VERSION_COUNTS_SQL),
+    "late_versions": (AU.late_versions, Q.LATE_VERSIONS_SQL),
+    "repeated_versions": (AU.repeated_versions, Q.REPEATED_VERSIONS_SQL),
+    "resent_versions": (AU.resent_versions, Q.RESENT_VERSIONS_SQL),
+    "orphan_metric_sets": (AU.orphan_metric_sets, Q.ORPHAN_METRIC_SETS_SQL),
+    "unknown_assignees": (AU.unknown_assignees, Q.UNKNOWN_ASSIGNEES_SQL),
+    "custom_field_shapes": (AU.custom_field_shapes, Q.CUSTOM_FIELD_SHAPES_SQL),
+    "namesake_agents": (AU.namesake_agents, Q.NAMESAKE_AGENTS_SQL),
+    "agent_name_changes": (AU.agent_name_changes, Q.AGENT_NAME_CHANGES_SQL),
 }
 
 
