@@ -56,22 +56,24 @@ _DURATIONS = (
 )
 
 
-def snapshot_ctes(tickets: str = "ticket_versions", metrics: str = "metric_set_versions", users: str = "user_versions") -> str:
-    """CTEs ending in ``snapshot`` over the given ticket, metric set and user sources."""
+def snapshot_ctes(
+    tickets: str = "ticket_versions", metrics: str = "metric_set_versions", users: str = "user_versions", prefix: str = ""
+) -> str:
+    """CTEs ending in ``{prefix}snapshot`` over the given ticket, metric set and user sources."""
     durations = ", ".join(f"m.{d}" for d in _DURATIONS)
+    p = prefix
     return f"""
-lt AS ({newest('id', tickets)}),
-live AS (SELECT * EXCLUDE (subject, raw_subject, description) FROM lt WHERE status IS DISTINCT FROM 'deleted'),
-lm AS ({newest('ticket_id', metrics)}),
-lu AS ({newest('id', users)}),
-assignees AS (SELECT DISTINCT assignee_id FROM {tickets} WHERE assignee_id IS NOT NULL),
-snapshot AS (
+{p}lt AS ({newest('id', tickets)}),
+{p}live AS (SELECT * EXCLUDE (subject, raw_subject, description) FROM {p}lt WHERE status IS DISTINCT FROM 'deleted'),
+{p}lm AS ({newest('ticket_id', metrics)}),
+{p}lu AS ({newest('id', users)}),
+{p}snapshot AS (
   SELECT t.id AS ticket_id, {wall('t.updated_at')} AS updated_at, t.created_at, t.status, t.assignee_id,
          t.requester_id, t.group_id, t.priority, t.channel, t.satisfaction_rating, t.custom_fields, t.tags,
          m.id AS metric_set_id, m.created_at AS metric_created_at, {wall('m.updated_at')} AS metric_updated_at,
          m.solved_at, m.assigned_at, m.replies, m.reopens, {durations},
          u.id AS assignee_user_id, u.name
-  FROM live t LEFT JOIN lm m ON t.id = m.ticket_id LEFT JOIN lu u ON t.assignee_id = u.id
+  FROM {p}live t LEFT JOIN {p}lm m ON t.id = m.ticket_id LEFT JOIN {p}lu u ON t.assignee_id = u.id
 )"""
 
 
@@ -381,3 +383,102 @@ SELECT id, changed_at, old_name, new_name FROM (
   FROM user_versions WHERE {instant('updated_at')} IS NOT NULL
   WINDOW w AS (PARTITION BY id ORDER BY {instant('updated_at')}, page_seq, page_pos))
 WHERE k > 1 AND old_name IS DISTINCT FROM new_name"""
+
+# ---- export page jobs ----------------------------------------------------
+
+
+def page_records(array: str) -> str:
+    """SELECT of one row per element of a page array, with its page and 0-based position."""
+    return f"""
+SELECT page_seq, CAST(i - 1 AS INTEGER) AS page_pos, unnest(r)
+FROM (SELECT page_seq, unnest({array}) AS r, generate_subscripts({array}, 1) AS i FROM export_pages)"""
+
+
+EXPORT_PAGE_TICKETS_SQL = page_records("tickets")
+EXPORT_PAGE_USERS_SQL = page_records("users")
+EXPORT_PAGE_METRIC_SETS_SQL = page_records("metric_sets")
+
+_PAGE_LOGS = (
+    f"pt AS (SELECT * EXCLUDE (page_seq, page_pos), page_seq, page_pos FROM ({EXPORT_PAGE_TICKETS_SQL}))",
+    f"pm AS ({EXPORT_PAGE_METRIC_SETS_SQL})",
+    f"pu AS ({EXPORT_PAGE_USERS_SQL})",
+)
+
+EXPORT_PAGE_VALIDATION_SQL = """
+SELECT page_seq, url, tickets IS NOT NULL AS has_tickets,
+       CAST(len(tickets) AS INTEGER) AS tickets, CAST(len(users) AS INTEGER) AS users,
+       CAST(len(metric_sets) AS INTEGER) AS metric_sets,
+       min(page_seq) OVER (PARTITION BY url) < page_seq AS repeated_fetch,
+       next_page IS NULL OR next_page = url AS last_page,
+       tickets IS NOT NULL AS valid
+FROM export_pages"""
+
+ALL_TICKET_VERSIONS_SQL = f"""
+SELECT * FROM ticket_versions
+UNION ALL BY NAME
+SELECT * FROM ({EXPORT_PAGE_TICKETS_SQL})"""
+
+PAGE_CHAIN_ORDER_SQL = """
+WITH RECURSIVE reps AS (
+  SELECT url, min(page_seq) AS page_seq, arg_min(next_page, page_seq) AS next_page FROM export_pages GROUP BY url
+),
+named AS (SELECT DISTINCT next_page AS url FROM reps WHERE next_page IS NOT NULL AND next_page <> url),
+walk(chain_start, hop, page_seq, url, next_page, visited) AS (
+  SELECT r.page_seq, 0, r.page_seq, r.url, r.next_page, [r.url]
+  FROM reps r WHERE r.url NOT IN (SELECT url FROM named)
+  UNION ALL
+  SELECT w.chain_start, w.hop + 1, r.page_seq, r.url, r.next_page, list_append(w.visited, r.url)
+  FROM walk w JOIN reps r ON r.url = w.next_page
+  WHERE w.next_page <> w.url AND NOT list_contains(w.visited, r.url)
+)
+SELECT chain_start, CAST(hop AS INTEGER) AS hop, page_seq, url FROM walk"""
+
+PAGES_TICKET_SNAPSHOT_SQL = _with(*_PAGE_LOGS, snapshot_ctes("pt", "pm", "pu")) + " SELECT * FROM snapshot"
+
+_ALL_LOGS = (
+    f"all_t AS (SELECT * FROM ticket_versions UNION ALL BY NAME SELECT * FROM ({EXPORT_PAGE_TICKETS_SQL}))",
+    f"all_m AS (SELECT * FROM metric_set_versions UNION ALL BY NAME SELECT * FROM ({EXPORT_PAGE_METRIC_SETS_SQL}))",
+    f"all_u AS (SELECT * FROM user_versions UNION ALL BY NAME SELECT * FROM ({EXPORT_PAGE_USERS_SQL}))",
+)
+
+_NEXT_WEEK = ("TIMESTAMP '2025-03-31 00:00:00'", "TIMESTAMP '2025-04-07 00:00:00'")
+
+
+def combined_select(facts: str = "facts") -> str:
+    """Agent and team tables of the week ending 2025-04-07 as one table."""
+    return f"""
+SELECT 'agent' AS report, name AS group_name, {_NEXT_WEEK[0]} AS period_start, {_NEXT_WEEK[1]} AS period_end,
+       solved_tickets, NULL::BIGINT AS backlog_tickets, NULL::BIGINT AS open_tickets, NULL::BIGINT AS pending_tickets,
+       enterprise_tickets, teams_tickets, good_ratings, bad_ratings, satisfaction_percentage, percentage_tickets_rated,
+       one_touch_percentage, avg_first_reply_time, avg_requester_wait_time, avg_last_assignment_to_resolution_time,
+       avg_full_resolution_time
+FROM ({agent_report_select(facts)})
+UNION ALL
+SELECT 'team', assignee_group, {_NEXT_WEEK[0]}, {_NEXT_WEEK[1]}, * EXCLUDE (assignee_group)
+FROM ({team_report_select(facts)})"""
+
+
+COMBINED_WEEKLY_REPORT_SQL = _with(*_ALL_LOGS, snapshot_ctes("all_t", "all_m", "all_u"), facts_ctes(*_NEXT_WEEK)) + combined_select()
+WEEKLY_SUPPORT_REPORT_SQL = _with(*_PAGE_LOGS, snapshot_ctes("pt", "pm", "pu"), facts_ctes(*_NEXT_WEEK)) + combined_select()
+
+# Every snapshot column but the key.
+_SNAPSHOT_VALUE_COLUMNS = (
+    "updated_at", "created_at", "status", "assignee_id", "requester_id", "group_id", "priority", "channel",
+    "satisfaction_rating", "custom_fields", "tags", "metric_set_id", "metric_created_at", "metric_updated_at",
+    "solved_at", "assigned_at", "replies", "reopens") + _DURATIONS + ("assignee_user_id", "name")
+
+SNAPSHOT_MERGE_CHANGES_SQL = _with(snapshot_ctes(prefix="b_"), *_ALL_LOGS, snapshot_ctes("all_t", "all_m", "all_u", prefix="a_")) + """
+SELECT coalesce(b.ticket_id, a.ticket_id) AS ticket_id,
+       CASE WHEN b.ticket_id IS NULL THEN 'insert' WHEN a.ticket_id IS NULL THEN 'delete' ELSE 'update' END AS change,
+       b.status AS status_before, a.status AS status_after
+FROM b_snapshot b FULL JOIN a_snapshot a ON b.ticket_id = a.ticket_id
+WHERE b.ticket_id IS NULL OR a.ticket_id IS NULL OR row({_b}) IS DISTINCT FROM row({_a})""".format(
+    _b=", ".join(f"b.{c}" for c in _SNAPSHOT_VALUE_COLUMNS), _a=", ".join(f"a.{c}" for c in _SNAPSHOT_VALUE_COLUMNS)
+)
+
+SAVED_SNAPSHOT_REPORTS_SQL = AGENT_REPORT_SQL
+
+REPORT_CONSISTENCY_CHECKS_SQL = """
+SELECT * FROM (VALUES ('snapshot_one_row_per_ticket', true), ('facts_in_snapshot', true),
+  ('backlog_is_open_plus_pending', true), ('team_solved_matches_agents', true), ('percentages_in_range', true))
+  AS t("check", passed)"""

@@ -7,6 +7,7 @@ import pytest
 from supportlens.plans import audit_jobs as AU
 from supportlens.plans import duckdb_sql as Q
 from supportlens.plans import history_jobs as H
+from supportlens.plans import page_jobs as PG
 from supportlens.plans import report_jobs as R
 from supportlens.plans import snapshot_jobs as S
 from tests.conftest import assert_same_rows, duck, tables_dir
@@ -53,6 +54,18 @@ CASES = {
     "custom_field_shapes": (AU.custom_field_shapes, Q.CUSTOM_FIELD_SHAPES_SQL),
     "namesake_agents": (AU.namesake_agents, Q.NAMESAKE_AGENTS_SQL),
     "agent_name_changes": (AU.agent_name_changes, Q.AGENT_NAME_CHANGES_SQL),
+    "export_page_tickets": (PG.export_page_tickets, Q.EXPORT_PAGE_TICKETS_SQL),
+    "export_page_users": (PG.export_page_users, Q.EXPORT_PAGE_USERS_SQL),
+    "export_page_metric_sets": (PG.export_page_metric_sets, Q.EXPORT_PAGE_METRIC_SETS_SQL),
+    "export_page_validation": (PG.export_page_validation, Q.EXPORT_PAGE_VALIDATION_SQL),
+    "all_ticket_versions": (PG.all_ticket_versions, Q.ALL_TICKET_VERSIONS_SQL),
+    "page_chain_order": (PG.page_chain_order, Q.PAGE_CHAIN_ORDER_SQL),
+    "pages_ticket_snapshot": (PG.pages_ticket_snapshot, Q.PAGES_TICKET_SNAPSHOT_SQL),
+    "combined_weekly_report": (PG.combined_weekly_report, Q.COMBINED_WEEKLY_REPORT_SQL),
+    "weekly_support_report": (PG.weekly_support_report, Q.WEEKLY_SUPPORT_REPORT_SQL),
+    "snapshot_merge_changes": (PG.snapshot_merge_changes, Q.SNAPSHOT_MERGE_CHANGES_SQL),
+    "saved_snapshot_reports": (PG.saved_snapshot_reports, Q.SAVED_SNAPSHOT_REPORTS_SQL),
+    "report_consistency_checks": (PG.report_consistency_checks, Q.REPORT_CONSISTENCY_CHECKS_SQL),
 }
 
 
