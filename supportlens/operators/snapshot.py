@@ -100,14 +100,16 @@ def tickets_with_metrics(live: DataFrame, metrics: DataFrame) -> DataFrame:
     return joined.withColumnRenamed("id", "ticket_id")
 
 
-def assignee_lookup(user_log: DataFrame, ticket_log: DataFrame) -> DataFrame:
+def assignee_lookup(user_log: DataFrame, ticket_log: DataFrame, latest: bool = False) -> DataFrame:
     """Current names of the users that appear as an assignee on any ticket version.
 
     Assignees are staff, so this lookup stays small however many customers the
     user log holds; the distinct assignee ids are pre-aggregated per task.
+    With ``latest`` the user log already holds one newest row per id.
     """
     assignees = ticket_log.select(F.col("assignee_id").alias("id")).where(F.col("id").isNotNull()).distinct()
-    return assignee_names(user_log).join(assignees, "id", "left_semi")
+    names = user_log.select("id", "name") if latest else assignee_names(user_log)
+    return names.join(assignees, "id", "left_semi")
 
 
 def with_assignee_name(tickets: DataFrame, names: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -144,6 +146,23 @@ def build_snapshot(
     live = live_tickets(ticket_log).drop(*ARRIVAL)
     with_metrics = tickets_with_metrics(live, latest_metric_sets(metric_log))
     named = with_assignee_name(with_metrics, assignee_lookup(user_log, ticket_log), broadcast_rows)
+    return _snapshot_columns(named)
+
+
+def build_snapshot_from_latest(
+    tickets: DataFrame, metrics: DataFrame, users: DataFrame, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """The snapshot from logs already reduced to their newest version per key.
+
+    ``tickets`` may still hold deletion markers; they are dropped here.
+    """
+    live = tickets.where(not_deleted()).drop(*FREE_TEXT, *ARRIVAL)
+    with_metrics = tickets_with_metrics(live, metrics)
+    named = with_assignee_name(with_metrics, assignee_lookup(users, tickets, latest=True), broadcast_rows)
+    return _snapshot_columns(named)
+
+
+def _snapshot_columns(named: DataFrame) -> DataFrame:
     return named.select(
         *[
             wall_clock(c).alias(c) if c in ("updated_at", "metric_updated_at") else F.col(c)

@@ -482,3 +482,19 @@ REPORT_CONSISTENCY_CHECKS_SQL = """
 SELECT * FROM (VALUES ('snapshot_one_row_per_ticket', true), ('facts_in_snapshot', true),
   ('backlog_is_open_plus_pending', true), ('team_solved_matches_agents', true), ('percentages_in_range', true))
   AS t("check", passed)"""
+
+# ---- streaming jobs (their final state after catching up) ---------------
+
+REFRESH_SNAPSHOT_SQL = _with(*_ALL_LOGS, snapshot_ctes("all_t", "all_m", "all_u")) + " SELECT * FROM snapshot"
+STREAMING_LATEST_USERS_SQL = LATEST_USERS_SQL
+STREAMING_AGENT_REPORT_SQL = _with(*_ALL_LOGS, snapshot_ctes("all_t", "all_m", "all_u"), facts_ctes(*_NEXT_WEEK)) + agent_report_select()
+
+_TICKET_FIELDS = (
+    "id", "updated_at", "created_at", "status", "assignee_id", "requester_id", "group_id", "priority", "channel",
+    "subject", "raw_subject", "description", "satisfaction_rating", "custom_fields", "tags",
+)
+STREAMING_VERSION_LOG_APPEND_SQL = """
+SELECT a.s AS first_page_seq, a.p AS first_page_pos, {fields}
+FROM (SELECT {fields}, min({{'s': page_seq, 'p': page_pos}}) AS a FROM ({records}) GROUP BY ALL)""".format(
+    fields=", ".join(_TICKET_FIELDS), records=EXPORT_PAGE_TICKETS_SQL
+)

@@ -10,6 +10,7 @@ from supportlens.plans import history_jobs as H
 from supportlens.plans import page_jobs as PG
 from supportlens.plans import report_jobs as R
 from supportlens.plans import snapshot_jobs as S
+from supportlens.plans import stream_jobs as ST
 from tests.conftest import assert_same_rows, duck, tables_dir
 
 CASES = {
@@ -66,6 +67,10 @@ CASES = {
     "snapshot_merge_changes": (PG.snapshot_merge_changes, Q.SNAPSHOT_MERGE_CHANGES_SQL),
     "saved_snapshot_reports": (PG.saved_snapshot_reports, Q.SAVED_SNAPSHOT_REPORTS_SQL),
     "report_consistency_checks": (PG.report_consistency_checks, Q.REPORT_CONSISTENCY_CHECKS_SQL),
+    "refresh_snapshot": (ST.refresh_snapshot, Q.REFRESH_SNAPSHOT_SQL),
+    "streaming_latest_users": (ST.streaming_latest_users, Q.STREAMING_LATEST_USERS_SQL),
+    "streaming_version_log_append": (ST.streaming_version_log_append, Q.STREAMING_VERSION_LOG_APPEND_SQL),
+    "streaming_agent_report": (ST.streaming_agent_report, Q.STREAMING_AGENT_REPORT_SQL),
 }
 
 
