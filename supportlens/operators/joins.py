@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 200_000
 
 
+def fits(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows, counting no further than one past the bound."""
+    return max_rows > 0 and df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``lookup`` only after checking it holds at most ``max_rows`` rows.
 
@@ -16,7 +21,4 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
     the bound the lookup is returned as is, and Spark shuffles both sides, with
     adaptive execution splitting skewed keys.
     """
-    if max_rows <= 0:
-        return lookup
-    n = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
+    return F.broadcast(lookup) if fits(lookup, max_rows) else lookup

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supportlens.functions.timestamps import wall_clock
-from supportlens.operators.joins import BROADCAST_ROWS, broadcast_if_small
+from supportlens.operators.joins import BROADCAST_ROWS, fits
 from supportlens.operators.latest import ARRIVAL, distinct_arrivals, latest_per_key
 from supportlens.schemas import DURATION_FIELDS
 
@@ -100,26 +100,36 @@ def tickets_with_metrics(live: DataFrame, metrics: DataFrame) -> DataFrame:
     return joined.withColumnRenamed("id", "ticket_id")
 
 
+def assignee_ids(ticket_log: DataFrame) -> DataFrame:
+    """Distinct non-NULL assignee ids of a ticket log (pre-aggregated per task)."""
+    return ticket_log.select(F.col("assignee_id").alias("id")).where(F.col("id").isNotNull()).distinct()
+
+
 def assignee_lookup(user_log: DataFrame, ticket_log: DataFrame, latest: bool = False) -> DataFrame:
     """Current names of the users that appear as an assignee on any ticket version.
 
     Assignees are staff, so this lookup stays small however many customers the
-    user log holds; the distinct assignee ids are pre-aggregated per task.
-    With ``latest`` the user log already holds one newest row per id.
+    user log holds. With ``latest`` the user log already holds one newest row
+    per id.
     """
-    assignees = ticket_log.select(F.col("assignee_id").alias("id")).where(F.col("id").isNotNull()).distinct()
     names = user_log.select("id", "name") if latest else assignee_names(user_log)
-    return names.join(assignees, "id", "left_semi")
+    return names.join(assignee_ids(ticket_log), "id", "left_semi")
 
 
-def with_assignee_name(tickets: DataFrame, names: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def with_assignee_name(
+    tickets: DataFrame, names: DataFrame, broadcast_rows: int = BROADCAST_ROWS, bound: DataFrame | None = None
+) -> DataFrame:
     """Left join, many to one, of tickets with their assignee's current name.
 
     Adds ``assignee_user_id`` (the matched user id, else NULL) and ``name``.
-    NULL assignee ids match nothing.
+    NULL assignee ids match nothing. The lookup is broadcast when it is proven
+    small: by counting ``bound`` (a frame with at least as many rows as the
+    lookup, such as the distinct assignee ids), or the lookup itself. Above the
+    bound both sides are shuffled and adaptive execution splits skewed keys.
     """
     lookup = names.select(F.col("id").alias("assignee_user_id"), "name")
-    lookup = broadcast_if_small(lookup, broadcast_rows)
+    if fits(lookup if bound is None else bound, broadcast_rows):
+        lookup = F.broadcast(lookup)
     return tickets.join(lookup, tickets["assignee_id"] == lookup["assignee_user_id"], "left")
 
 
@@ -145,7 +155,9 @@ def build_snapshot(
     """
     live = live_tickets(ticket_log).drop(*ARRIVAL)
     with_metrics = tickets_with_metrics(live, latest_metric_sets(metric_log))
-    named = with_assignee_name(with_metrics, assignee_lookup(user_log, ticket_log), broadcast_rows)
+    named = with_assignee_name(
+        with_metrics, assignee_lookup(user_log, ticket_log), broadcast_rows, bound=assignee_ids(ticket_log)
+    )
     return _snapshot_columns(named)
 
 
@@ -158,7 +170,9 @@ def build_snapshot_from_latest(
     """
     live = tickets.where(not_deleted()).drop(*FREE_TEXT, *ARRIVAL)
     with_metrics = tickets_with_metrics(live, metrics)
-    named = with_assignee_name(with_metrics, assignee_lookup(users, tickets, latest=True), broadcast_rows)
+    named = with_assignee_name(
+        with_metrics, assignee_lookup(users, tickets, latest=True), broadcast_rows, bound=assignee_ids(tickets)
+    )
     return _snapshot_columns(named)
 
 

@@ -77,7 +77,9 @@ def snapshot_ctes(
 )"""
 
 
-def facts_ctes(start: str | None, end: str | None, snapshot: str = "snapshot") -> str:
+def facts_ctes(
+    start: str | None, end: str | None, snapshot: str = "snapshot", bot: str = BOT, tier_id: int = TIER_ID
+) -> str:
     """CTEs ``scoped`` and ``facts`` over a snapshot CTE for the window [start, end].
 
     Without a window, ``facts`` holds every snapshot ticket.
@@ -90,13 +92,13 @@ scoped AS (
 ),
 facts AS (
   SELECT ticket_id, status, name, solved_ts, satisfaction_rating.score AS satisfaction_score,
-         {customer_type()} AS customer_type, replies,
+         {customer_type(field_id=tier_id)} AS customer_type, replies,
          reply_time_in_minutes.business / 60.0 AS reply_time_in_hours,
          first_resolution_time_in_minutes.business / 60.0 AS first_resolution_time_in_hours,
          full_resolution_time_in_minutes.business / 60.0 AS full_resolution_time_in_hours,
          agent_wait_time_in_minutes.business / 60.0 AS agent_wait_time_in_hours,
          requester_wait_time_in_minutes.business / 60.0 AS requester_wait_time_in_hours,
-         CASE WHEN name = '{BOT}' THEN name ELSE '{HUMAN}' END AS assignee_group,
+         CASE WHEN name = '{bot}' THEN name ELSE '{HUMAN}' END AS assignee_group,
          done,
          reply_time_in_minutes.business AS reply_m,
          requester_wait_time_in_minutes.business AS requester_wait_m,

@@ -65,7 +65,7 @@ def tickets_with_assignee(spark: SparkSession, tables_dir: str) -> DataFrame:
     tickets = logs.read_ticket_log(spark, tables_dir)
     users = logs.read_user_log(spark, tables_dir)
     live = S.live_tickets(tickets).withColumnRenamed("id", "ticket_id")
-    named = S.with_assignee_name(live, S.assignee_lookup(users, tickets))
+    named = S.with_assignee_name(live, S.assignee_lookup(users, tickets), bound=S.assignee_ids(tickets))
     return named.select("ticket_id", "assignee_id", "assignee_user_id", "name")
 
 
