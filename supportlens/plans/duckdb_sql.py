@@ -500,3 +500,29 @@ SELECT a.s AS first_page_seq, a.p AS first_page_pos, {fields}
 FROM (SELECT {fields}, min({{'s': page_seq, 'p': page_pos}}) AS a FROM ({records}) GROUP BY ALL)""".format(
     fields=", ".join(_TICKET_FIELDS), records=EXPORT_PAGE_TICKETS_SQL
 )
+
+# ---- published display views ---------------------------------------------
+
+
+def _pct(c: str) -> str:
+    return f"coalesce(printf('%.2f', {c}) || '%', 'Not Rated')"
+
+
+def _hours(c: str) -> str:
+    return f"coalesce(printf('%.2f', {c}), 'Not Rated')"
+
+
+AGENT_REPORT_DISPLAY_SQL = f"""
+SELECT name AS "Agent Name", solved_tickets AS "Solved Tickets", enterprise_tickets AS "Enterprise Tickets",
+       teams_tickets AS "Teams Tickets", good_ratings AS "Good Ratings", bad_ratings AS "Bad Ratings",
+       {_pct('satisfaction_percentage')} AS "Satisfaction %", {_pct('one_touch_percentage')} AS "% of One-Touch Tickets",
+       {_hours('avg_first_reply_time')} AS "Avg First Reply Time (hrs)"
+FROM ({AGENT_REPORT_SQL})"""
+
+TEAM_REPORT_DISPLAY_SQL = f"""
+SELECT assignee_group AS "Team", solved_tickets AS "Solved Tickets", backlog_tickets AS "Backlog Tickets",
+       open_tickets AS "Open Tickets", pending_tickets AS "Pending Tickets", enterprise_tickets AS "Enterprise Tickets",
+       teams_tickets AS "Teams Tickets", good_ratings AS "Good Ratings", bad_ratings AS "Bad Ratings",
+       {_pct('satisfaction_percentage')} AS "Satisfaction %", {_pct('one_touch_percentage')} AS "% of One-Touch Tickets",
+       {_hours('avg_first_reply_time')} AS "Avg First Reply Time (hrs)"
+FROM ({TEAM_REPORT_SQL})"""

@@ -167,3 +167,17 @@ def distinct_requesters_per_agent(spark: SparkSession, tables_dir: str) -> DataF
         F.count(F.lit(1)).alias("tickets"),
         F.approx_count_distinct("requester_id", DISTINCT_RSD).cast("double").alias("requesters_estimate"),
     )
+
+
+def agent_report_display(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published agent table: display labels, formatted values, unpublished measures left out."""
+    from supportlens.functions.formatting import AGENT_LABELS, display_view
+
+    return display_view(agent_report(spark, tables_dir), AGENT_LABELS)
+
+
+def team_report_display(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published team table, formatted the same way."""
+    from supportlens.functions.formatting import TEAM_LABELS, display_view
+
+    return display_view(team_report(spark, tables_dir), TEAM_LABELS)

@@ -67,6 +67,8 @@ CASES = {
     "snapshot_merge_changes": (PG.snapshot_merge_changes, Q.SNAPSHOT_MERGE_CHANGES_SQL),
     "saved_snapshot_reports": (PG.saved_snapshot_reports, Q.SAVED_SNAPSHOT_REPORTS_SQL),
     "report_consistency_checks": (PG.report_consistency_checks, Q.REPORT_CONSISTENCY_CHECKS_SQL),
+    "agent_report_display": (R.agent_report_display, Q.AGENT_REPORT_DISPLAY_SQL),
+    "team_report_display": (R.team_report_display, Q.TEAM_REPORT_DISPLAY_SQL),
     "refresh_snapshot": (ST.refresh_snapshot, Q.REFRESH_SNAPSHOT_SQL),
     "streaming_latest_users": (ST.streaming_latest_users, Q.STREAMING_LATEST_USERS_SQL),
     "streaming_version_log_append": (ST.streaming_version_log_append, Q.STREAMING_VERSION_LOG_APPEND_SQL),
