@@ -119,17 +119,32 @@ def name_changes(user_log: DataFrame) -> DataFrame:
     """Every change of a user's name between consecutive versions.
 
     Versions with a time are ordered by time, then arrival; a NULL name differs
-    from any text.
+    from any text. The ordering runs in two levels so no user's whole history
+    is sorted in one task: versions are compared within each (user, day), and
+    the first version of a day with the last version of the user's previous
+    day, found from one summary row per (user, day).
     """
-    versions = user_log.select("id", *ARRIVAL, "name", "updated_at").where(utc_time("updated_at").isNotNull())
-    order = Window.partitionBy("id").orderBy(utc_time("updated_at"), "page_seq", "page_pos")
-    paired = versions.withColumn("old_name", F.lag("name").over(order)).withColumn(
-        "__first", F.row_number().over(order) == 1
+    versions = user_log.select(
+        "id", *ARRIVAL, "name", "updated_at", utc_time("updated_at").alias("t")
+    ).where(F.col("t").isNotNull()).withColumn("day", F.to_date("t"))
+    in_day = Window.partitionBy("id", "day").orderBy("t", "page_seq", "page_pos")
+    scanned = versions.withColumns(
+        {"prev_in_day": F.lag("name").over(in_day), "first_in_day": F.row_number().over(in_day) == 1}
     )
-    changed = ~F.col("__first") & ~F.col("old_name").eqNullSafe(F.col("name"))
-    return paired.where(changed).select(
+    days = versions.groupBy("id", "day").agg(F.max(F.struct("t", "page_seq", "page_pos", "name")).alias("last"))
+    by_day = Window.partitionBy("id").orderBy("day")
+    days = days.select(
+        "id",
+        "day",
+        F.lag(F.col("last.name")).over(by_day).alias("prev_day_name"),
+        F.lag("day").over(by_day).isNotNull().alias("has_prev_day"),
+    )
+    joined = scanned.join(days, ["id", "day"])
+    old_name = F.when(F.col("first_in_day"), F.col("prev_day_name")).otherwise(F.col("prev_in_day"))
+    has_prev = ~F.col("first_in_day") | F.col("has_prev_day")
+    return joined.where(has_prev & ~old_name.eqNullSafe(F.col("name"))).select(
         "id",
         wall_clock("updated_at").alias("changed_at"),
-        "old_name",
+        old_name.alias("old_name"),
         F.col("name").alias("new_name"),
     )

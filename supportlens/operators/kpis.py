@@ -102,3 +102,8 @@ def agent_backlog(facts: DataFrame, settings: ReportSettings) -> DataFrame:
 def status_counts(snapshot: DataFrame) -> DataFrame:
     """Live tickets per current status; NULL status is its own row."""
     return snapshot.groupBy("status").agg(F.count(F.lit(1)).alias("tickets"))
+
+
+def order_report(report: DataFrame, key: str) -> DataFrame:
+    """Report rows in ascending order of their group key (a handful of rows)."""
+    return report.orderBy(F.col(key).asc_nulls_first())

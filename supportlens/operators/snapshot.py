@@ -183,3 +183,12 @@ def _snapshot_columns(named: DataFrame) -> DataFrame:
             for c in SNAPSHOT_COLUMNS
         ]
     )
+
+
+def order_snapshot(snapshot: DataFrame) -> DataFrame:
+    """The snapshot in ascending ``updated_at`` order, NULL last, ties by ticket id.
+
+    A global sort: only worth paying for when a saved copy must be read in
+    that order, such as a CSV handed to people.
+    """
+    return snapshot.orderBy(F.col("updated_at").asc_nulls_last(), F.col("ticket_id"))

@@ -51,7 +51,7 @@ def export_page_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def all_ticket_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flat ticket log plus the pages' ticket records, matched by column name."""
     flat = logs.read_ticket_log(spark, tables_dir)
-    return flat.unionByName(export_page_tickets(spark, tables_dir)).select(*flat.columns)
+    return logs.append_batches(flat, export_page_tickets(spark, tables_dir)).select(*flat.columns)
 
 
 def page_chain_order(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def logs_and_pages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dat
     """Each log's rows followed by the same kind of records from the pages."""
     flat = logs.read_logs(spark, tables_dir)
     paged = PG.page_records(read_pages(spark, tables_dir))
-    return tuple(f.unionByName(p) for f, p in zip(flat, paged))
+    return tuple(logs.append_batches(f, p) for f, p in zip(flat, paged))
 
 
 def combined_rows(facts: DataFrame, settings: ReportSettings, start, end) -> DataFrame:
@@ -148,7 +148,7 @@ def snapshot_merge_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saves the snapshot as CSV with a header and reads the folder back as text."""
     path = fresh_dir(spark, "snapshot_csv")
-    write_csv(S.build_snapshot(*logs.read_logs(spark, tables_dir)), path)
+    write_csv(S.order_snapshot(S.build_snapshot(*logs.read_logs(spark, tables_dir))), path)
     return read_csv_text(spark, path)
 
 

@@ -173,11 +173,11 @@ def agent_report_display(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published agent table: display labels, formatted values, unpublished measures left out."""
     from supportlens.functions.formatting import AGENT_LABELS, display_view
 
-    return display_view(agent_report(spark, tables_dir), AGENT_LABELS)
+    return display_view(kpis.order_report(agent_report(spark, tables_dir), "name"), AGENT_LABELS)
 
 
 def team_report_display(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published team table, formatted the same way."""
     from supportlens.functions.formatting import TEAM_LABELS, display_view
 
-    return display_view(team_report(spark, tables_dir), TEAM_LABELS)
+    return display_view(kpis.order_report(team_report(spark, tables_dir), "assignee_group"), TEAM_LABELS)

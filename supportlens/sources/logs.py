@@ -52,6 +52,16 @@ def read_report_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(REPORT_PERIOD).parquet(table_path(tables_dir, REPORT_PERIODS))
 
 
+def append_batches(*batches: DataFrame) -> DataFrame:
+    """UNION ALL of record batches matched by field name; fields a batch lacks become NULL."""
+    if not batches:
+        raise ValueError("append_batches needs at least one batch")
+    combined = batches[0]
+    for batch in batches[1:]:
+        combined = combined.unionByName(batch, allowMissingColumns=True)
+    return combined
+
+
 def changed_since(versions: DataFrame, start_time: int, ts: str = "updated_at") -> DataFrame:
     """Versions whose ``ts``, read as UTC, is at or after epoch second ``start_time``.
 

@@ -93,3 +93,22 @@ def test_window_bounds(spark):
         dt.datetime(2025, 3, 30, 9, 30),
         dt.datetime(2025, 3, 24),
     )
+
+
+def test_append_batches_fills_missing_fields(spark):
+    from supportlens.sources.logs import append_batches
+
+    a = spark.createDataFrame([(1, "x")], "id bigint, name string")
+    b = spark.createDataFrame([(2,)], "id bigint")
+    rows = sorted(tuple(r) for r in append_batches(a, b).collect())
+    assert rows == [(1, "x"), (2, None)]
+
+
+def test_order_snapshot_puts_null_times_last(spark):
+    from supportlens.operators.snapshot import order_snapshot
+
+    df = spark.createDataFrame(
+        [(3, None), (2, dt.datetime(2024, 1, 2)), (1, dt.datetime(2024, 1, 2)), (4, dt.datetime(2024, 1, 1))],
+        "ticket_id bigint, updated_at timestamp_ntz",
+    )
+    assert [r.ticket_id for r in order_snapshot(df).collect()] == [4, 1, 2, 3]
