@@ -39,12 +39,15 @@ def refresh_snapshot(
     work_dir: str,
     pages_per_batch: int = 1,
     after_batch: Callable[[int, DataFrame], None] | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Brings the snapshot up to date with every page landed under ``pages_path``.
 
-    ``pages_path`` is a folder or a glob of landed page files (Parquet, one row
-    per page). The first run seeds the state from ``logs`` (tickets, metric
-    sets, users); later runs resume from the checkpoint under ``work_dir``.
+    ``pages_path`` is a folder or a glob of landed page files: Parquet (one row
+    per page) or, with ``fmt="json"``, one JSON document per file, and a
+    document that does not parse stops the stream. The first run seeds the
+    state from ``logs`` (tickets, metric sets, users); later runs resume from
+    the checkpoint under ``work_dir``.
     After each batch the merged snapshot is written to ``snapshot/v=<batch>``
     and ``after_batch(batch_id, snapshot)`` runs, if given. Returns the current
     snapshot.
@@ -61,11 +64,13 @@ def refresh_snapshot(
         if after_batch is not None:
             after_batch(batch_id, batch.sparkSession.read.parquet(snap_path))
 
+    source = spark.readStream.schema(EXPORT_PAGE).option("maxFilesPerTrigger", pages_per_batch)
+    if fmt == "json":
+        stream = source.option("multiLine", "true").option("mode", "FAILFAST").json(pages_path)
+    else:
+        stream = source.parquet(pages_path)
     query = (
-        spark.readStream.schema(EXPORT_PAGE)
-        .option("maxFilesPerTrigger", pages_per_batch)
-        .parquet(pages_path)
-        .writeStream.foreachBatch(merge)
+        stream.writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -93,3 +93,12 @@ def test_version_log_appends_each_record_once(spark, scratch, odd):
     fields = [c for c in records.columns if c not in ("page_seq", "page_pos")]
     assert log.count() == records.select(*fields).distinct().count()
     assert log.select(*fields).distinct().count() == log.count()
+
+
+def test_refresh_from_json_page_documents(spark, scratch, odd):
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    pages = read_export_pages(spark, logs.table_path(odd, logs.EXPORT_PAGES))
+    for seq in page_seqs(spark, odd):
+        pages.where(F.col("page_seq") == seq).coalesce(1).write.mode("overwrite").json(os.path.join(landing, f"page-{seq}"))
+    got = refresh_snapshot(spark, logs.read_logs(spark, odd), f"{landing}/*", work, fmt="json")
+    assert_same_rows(got.collect(), expected_snapshot(spark, odd).collect())
