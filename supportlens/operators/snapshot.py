@@ -130,7 +130,16 @@ def with_assignee_name(
     lookup = names.select(F.col("id").alias("assignee_user_id"), "name")
     if fits(lookup if bound is None else bound, broadcast_rows):
         lookup = F.broadcast(lookup)
-    return tickets.join(lookup, tickets["assignee_id"] == lookup["assignee_user_id"], "left")
+        return tickets.join(lookup, tickets["assignee_id"] == lookup["assignee_user_id"], "left")
+    # Shuffled join: unassigned tickets match nothing, so they bypass the join
+    # instead of all hashing to one reducer; hot assignees are left to adaptive
+    # execution, which splits skewed partitions of the ticket side.
+    assigned = tickets.where(F.col("assignee_id").isNotNull())
+    joined = assigned.join(lookup, assigned["assignee_id"] == lookup["assignee_user_id"], "left")
+    unassigned = tickets.where(F.col("assignee_id").isNull()).withColumns(
+        {"assignee_user_id": F.lit(None).cast("long"), "name": F.lit(None).cast("string")}
+    )
+    return joined.unionByName(unassigned)
 
 
 SNAPSHOT_COLUMNS = (

@@ -67,3 +67,11 @@ def test_snapshot_ignores_repeats_order_and_splits(spark):
     for seed in (1, 2):
         again = build_snapshot(shaken(tickets, seed), shaken(metrics, seed), shaken(users, seed))
         assert sorted_rows(again.collect()) == base
+
+
+def test_shuffled_assignee_join_gives_the_same_snapshot(spark):
+    tables = tables_dir("odd")
+    logs_ = logs.read_logs(spark, tables)
+    broadcast = sorted_rows(build_snapshot(*logs_).collect())
+    shuffled = sorted_rows(build_snapshot(*logs_, broadcast_rows=0).collect())
+    assert shuffled == broadcast
