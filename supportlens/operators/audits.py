@@ -63,10 +63,23 @@ def repeated_rows(log: DataFrame, label: str) -> DataFrame:
 
 
 def resent_versions(ticket_log: DataFrame) -> DataFrame:
-    """Ticket versions sent on two or more pages: equal in every column but the arrival."""
+    """Ticket versions sent on two or more pages: equal in every column but the arrival.
+
+    Rows carry free text of up to tens of kilobytes, so grouping every row by
+    its content would shuffle all of it. A 64-bit fingerprint of the content
+    finds the candidates first, shuffling only (fingerprint, page); equal
+    contents always share a fingerprint, so no group is missed. The exact
+    grouping by content then runs on the candidate rows alone, where a
+    fingerprint collision between different contents falls apart again.
+    """
     content = [c for c in ticket_log.columns if c not in ARRIVAL]
+    keyed = ticket_log.withColumn("__fp", F.xxhash64(*content))
+    candidates = (
+        keyed.groupBy("__fp").agg(F.count_distinct("page_seq").alias("__pages")).where(F.col("__pages") >= 2).select("__fp")
+    )
+    rows = keyed.join(candidates, "__fp", "left_semi")
     return (
-        ticket_log.groupBy(*content)
+        rows.groupBy("__fp", *content)
         .agg(F.count_distinct("page_seq").alias("pages"), F.min("page_seq").alias("first_page_seq"))
         .where(F.col("pages") >= 2)
         .select("id", "updated_at", "pages", "first_page_seq")
