@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from supportlens.config import PREVIOUS_CALENDAR_WEEK, TRAILING_WEEK, ReportSettings
 from supportlens.functions import measures as M
-from supportlens.functions.timestamps import date_label, period_title, previous_calendar_week, trailing_week
+from supportlens.functions.timestamps import date_label, period_title, previous_calendar_week, trailing_week, utc_time
 from supportlens.operators.joins import broadcast_if_small
 from supportlens.operators.kpis import completed
 
@@ -137,8 +137,6 @@ def backlog_at_period_ends(ticket_versions: DataFrame, periods: DataFrame, setti
     period, and its status holds from its bucket until its next one; the
     counts are running sums of +1/-1 changes over the ordered periods.
     """
-    from supportlens.functions.timestamps import utc_time
-
     ends = periods.select("period_id", "as_of").where(F.col("as_of").isNotNull())
     by_end = Window.orderBy("as_of", "period_id")
     # Period ends in order, each with the previous end: bucket k holds (previous, as_of].

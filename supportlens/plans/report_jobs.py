@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from supportlens.functions import measures as M
 from supportlens.functions.fields import business_minutes, custom_field_value, to_hours
-from supportlens.functions.timestamps import as_ntz, previous_calendar_week, trailing_week
+from supportlens.functions.formatting import AGENT_LABELS, TEAM_LABELS, display_view
+from supportlens.functions.timestamps import as_ntz, previous_calendar_week, trailing_week, wall_clock, week_start
 from supportlens.operators import kpis
 from supportlens.operators import scope as SC
 from supportlens.operators import snapshot as S
@@ -106,9 +107,11 @@ _BUSINESS_HOURS = (
 def business_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Business minutes and hours of the five tracked durations per ticket's newest metric set."""
     metrics = S.latest_metric_sets(logs.read_metric_log(spark, tables_dir))
-    minutes = [business_minutes(field).alias(f"{name}_minutes") for name, field in _BUSINESS_HOURS]
+    minutes = metrics.select(
+        "ticket_id", *[business_minutes(field).alias(f"{name}_minutes") for name, field in _BUSINESS_HOURS]
+    )
     hours = [to_hours(F.col(f"{name}_minutes")).alias(f"{name}_hours") for name, _ in _BUSINESS_HOURS]
-    return metrics.select("ticket_id", *minutes).select("ticket_id", *[f"{n}_minutes" for n, _ in _BUSINESS_HOURS], *hours)
+    return minutes.select("*", *hours)
 
 
 def _completed_named(snapshot: DataFrame) -> DataFrame:
@@ -117,8 +120,6 @@ def _completed_named(snapshot: DataFrame) -> DataFrame:
 
 def solved_per_week_by_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Solved tickets and ratings per agent per calendar week over the whole history."""
-    from supportlens.functions.timestamps import wall_clock, week_start
-
     rows = _completed_named(snapshot_of(spark, tables_dir)).where(F.col("solved_at").isNotNull())
     rows = rows.withColumns(
         {
@@ -171,13 +172,9 @@ def distinct_requesters_per_agent(spark: SparkSession, tables_dir: str) -> DataF
 
 def agent_report_display(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published agent table: display labels, formatted values, unpublished measures left out."""
-    from supportlens.functions.formatting import AGENT_LABELS, display_view
-
     return display_view(kpis.order_report(agent_report(spark, tables_dir), "name"), AGENT_LABELS)
 
 
 def team_report_display(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published team table, formatted the same way."""
-    from supportlens.functions.formatting import TEAM_LABELS, display_view
-
     return display_view(kpis.order_report(team_report(spark, tables_dir), "assignee_group"), TEAM_LABELS)
