@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supportlens.operators.snapshot import FREE_TEXT, build_snapshot_from_latest
 from supportlens.schemas import EXPORT_PAGE
 from supportlens.sources.pages import page_records
-from supportlens.streaming.state import KeyedState
+from supportlens.streaming.state import SEED_VERSION, KeyedState
 
 STATE_KEYS = {"tickets": "id", "metrics": "ticket_id", "users": "id"}
 
@@ -76,4 +76,7 @@ def refresh_snapshot(
         .start()
     )
     query.awaitTermination()
+    version = state.committed()
+    if version is not None and version != SEED_VERSION:
+        return spark.read.parquet(f"{work_dir}/snapshot/v={version}")
     return state_snapshot(state.current())
