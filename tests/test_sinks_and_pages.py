@@ -115,3 +115,14 @@ def test_distinct_requesters_within_five_percent(spark):
     for name, tickets, distinct in exact:
         assert got[name].tickets == tickets
         assert abs(got[name].requesters_estimate - distinct) <= 0.05 * distinct
+
+
+def test_long_shuffled_chain_and_a_loop_without_start(spark):
+    # A made-up chain of 100 pages, fetched out of order, plus a 3-page loop nothing leads into.
+    n = 100
+    rows = [(1000 + (i * 37) % n, f"p{i}", f"p{i + 1}" if i < n - 1 else None) for i in range(n)]
+    rows += [(5000, "x", "y"), (5001, "y", "z"), (5002, "z", "x")]
+    pages = spark.createDataFrame([(s, None, u, nx, False, [], None, None) for s, u, nx in rows], EXPORT_PAGE)
+    got = {r.url: (r.chain_start, r.hop, r.page_seq) for r in page_chain_order(pages).collect()}
+    start = 1000
+    assert got == {f"p{i}": (start, i, 1000 + (i * 37) % n) for i in range(n)}
