@@ -28,13 +28,17 @@ def version_counts(ticket_log: DataFrame) -> DataFrame:
     )
 
 
+# Pages per block in the late-arrival scan; bounds every per-ticket sort.
+PAGES_PER_BLOCK = 1024
+
+
 def late_arrivals(ticket_log: DataFrame) -> DataFrame:
     """Arrivals older than a version of the same ticket that had already arrived.
 
-    The running maximum over arrival order is computed in two levels so that a
-    ticket with very many versions never has to be sorted in one task: each
-    (ticket, page) is scanned on its own, and only one summary row per
-    (ticket, page) is scanned per ticket.
+    The running maximum over arrival order is computed in three levels so that
+    a ticket with very many versions never has to be sorted in one task: each
+    (ticket, page) is scanned on its own, each (ticket, block of pages) scans
+    one summary row per page, and each ticket scans one summary row per block.
     """
     arrivals = ticket_log.select("id", *ARRIVAL, utc_time("updated_at").alias("t")).dropDuplicates(
         ["id", *ARRIVAL]
@@ -42,11 +46,19 @@ def late_arrivals(ticket_log: DataFrame) -> DataFrame:
     earlier = Window.unboundedPreceding, -1
     in_page = Window.partitionBy("id", "page_seq").orderBy("page_pos").rowsBetween(*earlier)
     scanned = arrivals.withColumn("seen_in_page", F.max("t").over(in_page))
-    pages = arrivals.groupBy("id", "page_seq").agg(F.max("t").alias("page_max"))
-    prior = Window.partitionBy("id").orderBy("page_seq").rowsBetween(*earlier)
-    pages = pages.select("id", "page_seq", F.max("page_max").over(prior).alias("seen_before_page"))
-    joined = scanned.join(pages, ["id", "page_seq"])
-    newer_seen = F.greatest("seen_in_page", "seen_before_page")
+
+    block = F.floor(F.col("page_seq") / PAGES_PER_BLOCK).alias("block")
+    pages = arrivals.groupBy("id", "page_seq").agg(F.max("t").alias("page_max")).withColumn("block", block)
+    in_block = Window.partitionBy("id", "block").orderBy("page_seq").rowsBetween(*earlier)
+    pages = pages.withColumn("seen_in_block", F.max("page_max").over(in_block))
+
+    blocks = pages.groupBy("id", "block").agg(F.max("page_max").alias("block_max"))
+    prior = Window.partitionBy("id").orderBy("block").rowsBetween(*earlier)
+    blocks = blocks.select("id", "block", F.max("block_max").over(prior).alias("seen_before_block"))
+
+    summaries = pages.join(blocks, ["id", "block"]).select("id", "page_seq", "seen_in_block", "seen_before_block")
+    joined = scanned.join(summaries, ["id", "page_seq"])
+    newer_seen = F.greatest("seen_in_page", "seen_in_block", "seen_before_block")
     return joined.select(
         "id", "page_seq", "page_pos", F.col("t").alias("updated_at"), newer_seen.alias("newer_seen")
     ).where(F.col("updated_at") < F.col("newer_seen"))

@@ -16,7 +16,7 @@ BASE = dt.datetime(2024, 1, 1)
 # Each made-up version: (ticket id, page, position, minutes after BASE or None, status).
 version = st.tuples(
     st.sampled_from([1, 1, 1, 2, 3]),  # ticket 1 is hot
-    st.integers(0, 3),
+    st.sampled_from([0, 1, 1023, 1024, 1025, 2048]),  # pages on both sides of block edges
     st.integers(0, 5),
     st.one_of(st.none(), st.integers(0, 4)),
     st.sampled_from(["open", "pending", "solved", None]),
