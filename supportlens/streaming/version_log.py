@@ -11,7 +11,7 @@ and equality is still decided on the fields themselves.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supportlens.schemas import EXPORT_PAGE, TICKET
@@ -20,7 +20,7 @@ from supportlens.sources.pages import page_tickets
 FIELDS = [f.name for f in TICKET.fields]
 
 
-def _content() -> F.Column:
+def _content() -> Column:
     return F.struct(*FIELDS)
 
 
