@@ -18,20 +18,27 @@ def shared_dir(spark: SparkSession) -> str:
     and registered as the checkpoint folder. On a cluster the setting is
     required: executors must all see the folder.
     """
-    conf = spark.sparkContext.getConf()
-    path = conf.get(CHECKPOINT_DIR_KEY, None) or spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if path:
         return path
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    context = spark.sparkContext
+    path = context.getConf().get(CHECKPOINT_DIR_KEY, None) or context.getCheckpointDir()
+    if path:
+        return path
+    if not (context.master or "").startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder every executor can read and write")
     path = tempfile.mkdtemp(prefix="supportlens-")
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir() or path
+    context.setCheckpointDir(path)
+    return context.getCheckpointDir() or path
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Registers the shared folder for ``DataFrame.checkpoint`` unless one is set already."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(spark))

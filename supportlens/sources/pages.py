@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from supportlens.schemas import EXPORT_PAGE, METRIC_SET, TICKET, USER
+from supportlens.session import ensure_checkpoint_dir
 
 CORRUPT = "_corrupt_record"
 
@@ -139,6 +140,8 @@ def page_chain_order(pages: DataFrame, checkpoint: bool = True, max_rounds: int
         F.when(F.col("pred").isNull(), 0).otherwise(1).alias("hop"),
         F.when(F.col("pred").isNull(), F.col("url")).alias("root"),
     )
+    if checkpoint:
+        ensure_checkpoint_dir(pages.sparkSession)
     remaining = None
     for _ in range(max_rounds):
         if checkpoint:
