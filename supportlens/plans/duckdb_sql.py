@@ -526,3 +526,6 @@ SELECT assignee_group AS "Team", solved_tickets AS "Solved Tickets", backlog_tic
        {_pct('satisfaction_percentage')} AS "Satisfaction %", {_pct('one_touch_percentage')} AS "% of One-Touch Tickets",
        {_hours('avg_first_reply_time')} AS "Avg First Reply Time (hrs)"
 FROM ({TEAM_REPORT_SQL})"""
+
+# The landed pages table is one file, so the stream consumes it as batch 0.
+SNAPSHOT_REFRESH_CHANGES_SQL = f"SELECT 0::BIGINT AS batch_id, * FROM ({SNAPSHOT_MERGE_CHANGES_SQL})"

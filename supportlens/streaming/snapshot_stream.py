@@ -32,6 +32,15 @@ def state_snapshot(tables: dict[str, DataFrame]) -> DataFrame:
     return build_snapshot_from_latest(tables["tickets"], tables["metrics"], tables["users"])
 
 
+def snapshot_before(spark: SparkSession, work_dir: str, batch_id: int) -> DataFrame:
+    """The snapshot as it stood before ``batch_id``: the previous batch's, or the seed's."""
+    state = snapshot_state(spark, work_dir)
+    previous = state.committed(before=batch_id)
+    if previous is None or previous == SEED_VERSION:
+        return state_snapshot(state.read(SEED_VERSION))
+    return spark.read.parquet(f"{work_dir}/snapshot/v={previous}")
+
+
 def refresh_snapshot(
     spark: SparkSession,
     logs: tuple[DataFrame, DataFrame, DataFrame],

@@ -73,6 +73,7 @@ CASES = {
     "streaming_latest_users": (ST.streaming_latest_users, Q.STREAMING_LATEST_USERS_SQL),
     "streaming_version_log_append": (ST.streaming_version_log_append, Q.STREAMING_VERSION_LOG_APPEND_SQL),
     "streaming_agent_report": (ST.streaming_agent_report, Q.STREAMING_AGENT_REPORT_SQL),
+    "snapshot_refresh_changes": (ST.snapshot_refresh_changes, Q.SNAPSHOT_REFRESH_CHANGES_SQL),
 }
 
 
