@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from supportlens.functions.timestamps import as_ntz, trailing_week
 from supportlens.operators import kpis
@@ -17,9 +16,8 @@ from supportlens.operators import scope as SC
 from supportlens.plans.account import ACCOUNT, PAGES_AS_OF
 from supportlens.session import fresh_dir
 from supportlens.sources import logs
-from supportlens.operators.changes import snapshot_changes
 from supportlens.streaming.snapshot_stream import refresh_snapshot as refresh
-from supportlens.streaming.snapshot_stream import snapshot_before
+from supportlens.streaming.snapshot_stream import refresh_with_changes
 from supportlens.streaming.users_stream import user_directory
 from supportlens.streaming.version_log import append_page_tickets
 
@@ -69,16 +67,9 @@ def streaming_agent_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_refresh_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per streaming batch, the snapshot tickets it inserted, updated or deleted.
 
-    Each batch's change set (against the snapshot before it) is written to its
-    own folder, replaced on a retry, so downstream tables can be upserted batch
-    by batch.
+    Each batch's change set (against the snapshot before it) lands in its own
+    folder, replaced on a retry, so downstream tables can be upserted batch by
+    batch.
     """
     work = fresh_dir(spark, "refresh_changes")
-
-    def record(batch_id: int, snapshot: DataFrame) -> None:
-        changes = snapshot_changes(snapshot_before(spark, work, batch_id), snapshot)
-        changes.write.mode("overwrite").parquet(f"{work}/changes/batch={batch_id}")
-
-    refresh(spark, logs.read_logs(spark, tables_dir), landed(tables_dir, logs.EXPORT_PAGES), work, after_batch=record)
-    changes = spark.read.parquet(f"{work}/changes")
-    return changes.select(F.col("batch").cast("long").alias("batch_id"), "ticket_id", "change", "status_before", "status_after")
+    return refresh_with_changes(spark, logs.read_logs(spark, tables_dir), landed(tables_dir, logs.EXPORT_PAGES), work)

@@ -14,7 +14,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from supportlens.operators.changes import snapshot_changes
 from supportlens.operators.snapshot import FREE_TEXT, build_snapshot_from_latest
 from supportlens.schemas import EXPORT_PAGE
 from supportlens.sources.pages import page_records
@@ -89,3 +91,27 @@ def refresh_snapshot(
     if version is not None and version != SEED_VERSION:
         return spark.read.parquet(f"{work_dir}/snapshot/v={version}")
     return state_snapshot(state.current())
+
+
+def refresh_with_changes(
+    spark: SparkSession,
+    logs: tuple[DataFrame, DataFrame, DataFrame],
+    pages_path: str,
+    work_dir: str,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Runs the refresh and returns, per batch, the tickets it inserted, updated or deleted.
+
+    Each batch's change set, against the snapshot before it, is written to
+    ``changes/batch=<id>`` and replaced on a retry.
+    """
+
+    def record(batch_id: int, snapshot: DataFrame) -> None:
+        changes = snapshot_changes(snapshot_before(spark, work_dir, batch_id), snapshot)
+        changes.write.mode("overwrite").parquet(f"{work_dir}/changes/batch={batch_id}")
+
+    refresh_snapshot(spark, logs, pages_path, work_dir, after_batch=record, fmt=fmt)
+    changes = spark.read.parquet(f"{work_dir}/changes")
+    return changes.select(
+        F.col("batch").cast("long").alias("batch_id"), "ticket_id", "change", "status_before", "status_after"
+    )

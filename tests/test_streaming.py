@@ -102,3 +102,26 @@ def test_refresh_from_json_page_documents(spark, scratch, odd):
         pages.where(F.col("page_seq") == seq).coalesce(1).write.mode("overwrite").json(os.path.join(landing, f"page-{seq}"))
     got = refresh_snapshot(spark, logs.read_logs(spark, odd), f"{landing}/*", work, fmt="json")
     assert_same_rows(got.collect(), expected_snapshot(spark, odd).collect())
+
+
+def test_per_batch_changes_replay_to_the_final_snapshot(spark, scratch, odd):
+    from supportlens.streaming.snapshot_stream import refresh_with_changes
+
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    land_pages(spark, odd, landing, page_seqs(spark, odd))
+    changes = refresh_with_changes(spark, logs.read_logs(spark, odd), f"{landing}/*", work)
+    batches = sorted({r.batch_id for r in changes.select("batch_id").collect()})
+    assert len(batches) > 1
+    ids = {r.ticket_id for r in build_snapshot(*logs.read_logs(spark, odd)).select("ticket_id").collect()}
+    for b in batches:
+        rows = changes.where(F.col("batch_id") == b).collect()
+        for r in rows:
+            if r.change == "insert":
+                assert r.ticket_id not in ids
+                ids.add(r.ticket_id)
+            elif r.change == "delete":
+                ids.remove(r.ticket_id)
+            else:
+                assert r.ticket_id in ids
+    final = {r.ticket_id for r in expected_snapshot(spark, odd).select("ticket_id").collect()}
+    assert ids == final
