@@ -16,7 +16,7 @@ from supportlens.plans.account import ACCOUNT, PUBLISH_MONTH
 from supportlens.plans.snapshot_jobs import snapshot_of
 from supportlens.session import fresh_dir
 from supportlens.sources import logs
-from supportlens.sources.sinks import write_partitioned
+from supportlens.sources.sinks import write_parquet, write_partitioned
 
 
 def all_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,16 +53,14 @@ def weekly_backlog_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def publish_reports(
-    spark: SparkSession, tables_dir: str, periods: DataFrame, agent_dir: str, team_dir: str
-) -> None:
+def publish_reports(facts: DataFrame, periods: DataFrame, agent_dir: str, team_dir: str) -> None:
     """Writes the agent and team tables of ``periods`` into folders partitioned by period end.
 
-    Each write replaces only the partitions of the periods it holds, so
-    publishing a period again leaves the others untouched.
+    ``facts`` are every snapshot ticket with its derived values. Each write
+    replaces only the partitions of the periods it holds, so publishing a
+    period again leaves the others untouched.
     """
     bounded = P.period_bounds(periods).withColumn("period_end_label", date_label(F.col("as_of")))
-    facts = all_facts(spark, tables_dir)
     labels = bounded.select("period_id", F.col("period_end_label").alias("period_end"))
     agent = P.agent_report_by_period(facts, ACCOUNT, bounded).join(labels, "period_id")
     team = P.team_report_by_period(facts, ACCOUNT, bounded).join(labels, "period_id")
@@ -71,16 +69,22 @@ def publish_reports(
 
 
 def publish_weekly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publishes a month of weekly tables, publishes the last week again, reads the team tables back."""
+    """Publishes a month of weekly tables, publishes the last week again, reads the team tables back.
+
+    The snapshot is saved once; every publication reads the saved copy.
+    """
     year, month = PUBLISH_MONTH
     start = dt.datetime(year, month, 1)
     end = dt.datetime(year + month // 12, month % 12 + 1, 1)
     weeks = _trailing_weeks(spark, tables_dir).where((F.col("as_of") >= start) & (F.col("as_of") < end))
     out = fresh_dir(spark, "weekly_reports")
+    write_parquet(snapshot_of(spark, tables_dir), f"{out}/snapshot")
+    snap = SC.with_solved_ts(spark.read.parquet(f"{out}/snapshot"), ACCOUNT)
+    facts = SC.derive_facts(snap, ACCOUNT)
     agent_dir, team_dir = f"{out}/agent", f"{out}/team"
-    publish_reports(spark, tables_dir, weeks, agent_dir, team_dir)
+    publish_reports(facts, weeks, agent_dir, team_dir)
     last = weeks.orderBy(F.col("as_of").desc()).limit(1)
-    publish_reports(spark, tables_dir, last, agent_dir, team_dir)
+    publish_reports(facts, last, agent_dir, team_dir)
     team = spark.read.parquet(team_dir)
     # Partition discovery types the folder values as dates; they are yyyy-MM-dd labels.
     period_end = F.col("period_end").cast("string").alias("period_end")

@@ -89,10 +89,16 @@ def combined_rows(facts: DataFrame, settings: ReportSettings, start, end) -> Dat
 
 
 def combined_weekly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The weekly tables over the logs plus the newest landed pages."""
+    """The weekly tables over the logs plus the newest landed pages.
+
+    The snapshot is saved once and both tables read it, rather than each
+    table rebuilding it with its own pushed-down filters.
+    """
     start, end = trailing_week(as_ntz(PAGES_AS_OF))
-    snap = S.build_snapshot(*logs_and_pages(spark, tables_dir))
-    return combined_rows(SC.scoped_facts(snap, ACCOUNT, start, end), ACCOUNT, start, end)
+    path = fresh_dir(spark, "combined_snapshot")
+    write_parquet(S.build_snapshot(*logs_and_pages(spark, tables_dir)), path)
+    facts = SC.scoped_facts(spark.read.parquet(path), ACCOUNT, start, end)
+    return combined_rows(facts, ACCOUNT, start, end)
 
 
 def run_weekly_report(
@@ -174,8 +180,9 @@ def report_consistency_checks(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def publish_checked(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Publishes the weekly tables only when every consistency check passes."""
+    write_parquet(S.build_snapshot(*logs.read_logs(spark, tables_dir)), f"{out_dir}/snapshot")
+    snap = spark.read.parquet(f"{out_dir}/snapshot")
     start, end = trailing_week(as_ntz(WEEKLY_AS_OF))
-    snap = S.build_snapshot(*logs.read_logs(spark, tables_dir))
     facts = SC.scoped_facts(snap, ACCOUNT, start, end)
     agent, team = kpis.agent_report(facts, ACCOUNT), kpis.team_report(facts, ACCOUNT)
     require_consistent(consistency_checks(snap, facts, agent, team))

@@ -65,3 +65,13 @@ def test_invalid_pages_go_to_quarantine(spark, scratch):
     path = os.path.join(scratch, "quarantine")
     quarantine_invalid(pages, checks, path)
     assert [r.page_seq for r in spark.read.parquet(path).collect()] == [2]
+
+
+def test_checked_publishing_writes_both_tables(spark, scratch):
+    from supportlens.plans.page_jobs import publish_checked
+    from tests.conftest import tables_dir
+
+    out = os.path.join(scratch, "published")
+    publish_checked(spark, tables_dir("sf0.001"), out)
+    assert spark.read.parquet(os.path.join(out, "team")).count() > 0
+    assert spark.read.parquet(os.path.join(out, "agent")).count() > 0
