@@ -85,7 +85,8 @@ def team_report_by_period(facts: DataFrame, settings: ReportSettings, bounded: D
 
     ``facts`` are unscoped (every snapshot ticket with its derived values). A
     period's scope is its window's completed tickets plus all open work, so
-    the backlog counts are the same in every period.
+    the backlog counts are the same in every period. ``facts`` is read twice
+    (completed and open tickets), so it should come from a saved snapshot.
     """
     done_rows = completed_in_periods(facts, settings, bounded)
     done_agg = done_rows.groupBy("period_id", "assignee_group").agg(

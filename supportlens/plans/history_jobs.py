@@ -41,9 +41,16 @@ def agent_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def team_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The team table for every period in the list, each with its own window kind."""
+    """The team table for every period in the list, each with its own window kind.
+
+    The snapshot is saved once, since the completed and the open tickets are
+    aggregated from it separately.
+    """
     bounded = P.period_bounds(logs.read_report_periods(spark, tables_dir))
-    return P.team_report_by_period(all_facts(spark, tables_dir), ACCOUNT, bounded)
+    path = fresh_dir(spark, "team_history_snapshot")
+    write_parquet(snapshot_of(spark, tables_dir), path)
+    facts = SC.derive_facts(SC.with_solved_ts(spark.read.parquet(path), ACCOUNT), ACCOUNT)
+    return P.team_report_by_period(facts, ACCOUNT, bounded)
 
 
 def weekly_backlog_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
