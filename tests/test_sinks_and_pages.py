@@ -126,3 +126,19 @@ def test_long_shuffled_chain_and_a_loop_without_start(spark):
     got = {r.url: (r.chain_start, r.hop, r.page_seq) for r in page_chain_order(pages).collect()}
     start = 1000
     assert got == {f"p{i}": (start, i, 1000 + (i * 37) % n) for i in range(n)}
+
+
+def test_weekly_job_reads_json_page_documents(spark, scratch):
+    tables = tables_dir("sf0.01")
+    pages = read_export_pages(spark, os.path.join(tables, "export_pages.parquet"))
+    landing = os.path.join(scratch, "json-pages")
+    seqs = sorted(r.page_seq for r in pages.select("page_seq").collect())
+    for seq in seqs:
+        pages.where(F.col("page_seq") == seq).coalesce(1).write.json(os.path.join(landing, f"page-{seq}"))
+    from_json = page_jobs.run_weekly_report(
+        spark, f"{landing}/*", os.path.join(scratch, "out-json"), PAGES_AS_OF, ACCOUNT, fmt="json"
+    )
+    from_parquet = page_jobs.weekly_support_report(spark, tables)
+    from tests.conftest import sorted_rows
+
+    assert sorted_rows(from_json.collect()) == sorted_rows(from_parquet.collect())
