@@ -23,11 +23,13 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near copies keeps the document with the smallest doc_id."""
     groups = jaccard.similar_groups(docs.select("doc_id", "text"))
-    # Rows that share the kept doc_id and its text are copies too.
-    kept = groups.where(F.col("doc.doc_id").eqNullSafe(F.col("component_id")) & F.col("n_shingles").isNotNull())
-    kept = kept.select(F.col("doc.doc_id").alias("kept_id"), F.col("text_id").alias("kept_text")).distinct()
+    kept = groups.where(F.col("doc.doc_id").eqNullSafe(F.col("component_id")))
+    kept = kept.select(F.col("doc.doc_id").alias("kept_id"), "text_id").distinct()
     text_id = F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit("")))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]) & (text_id == kept["kept_text"]), "left_semi")
+    rest = docs.select(rows.as_struct(docs), docs["doc_id"].cast("long").alias("doc_id"), text_id.alias("text_id"))
+    same = rest["doc_id"].eqNullSafe(kept["kept_id"]) & (rest["text_id"] == kept["text_id"])
+    # Repeated rows share both the id and the text.
+    return rows.unpacked(rest.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_id"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
