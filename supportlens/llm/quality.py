@@ -10,6 +10,7 @@ block asks the shards for the probabilities of its distinct n-grams.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -48,12 +49,12 @@ def _symbol_table() -> np.ndarray:
     return table
 
 
-_TABLE = _symbol_table()
+_TRANSLATION = _symbol_table().astype(np.uint8).tobytes()
 
 
 def ngrams(texts: words.Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams within each text as integers, and the text of each."""
-    symbols = _TABLE[texts.data]
+    """The n-grams within each text of symbols as integers, and the text of each."""
+    symbols = texts.data.astype(np.int64)
     n = max(0, len(symbols) - ORDER + 1)
     codes = np.zeros(n, dtype=np.int64)
     for k in range(ORDER):
@@ -63,6 +64,17 @@ def ngrams(texts: words.Texts) -> tuple[np.ndarray, np.ndarray]:
     return codes[np.repeat(texts.offsets[:-1], counts) + within], np.repeat(np.arange(len(texts)), counts)
 
 
+def _folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces texts by their symbols, compressed, as each text travels once."""
+    for batch in batches:
+        folded = [zlib.compress((text.as_py() or "").encode().translate(_TRANSLATION), 1) for text in batch.column("text")]
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(folded, pa.binary()))
+
+
+def _symbols(column: pa.ChunkedArray) -> pa.Array:
+    return pa.array([zlib.decompress(text.as_py()).decode() for text in column], pa.string())
+
+
 def discounts(count_of_counts: Sequence[float]) -> np.ndarray:
     """What to take from counts of 0, 1, 2 and more, by how many n-grams occur 1, 2, 3 and 4 times."""
     n = np.maximum(1, np.asarray(count_of_counts, dtype=float))
@@ -129,7 +141,7 @@ def _messages(block: int, codes: np.ndarray, counts: np.ndarray | None, shards:
 def _distinct(column: pa.ChunkedArray, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of the (chosen) texts, and their counts."""
     codes, counts = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
-    for texts in words.text_slices(column):
+    for texts in words.text_slices(_symbols(column)):
         own, owner = ngrams(texts)
         own, n = np.unique(own if chosen is None else own[chosen[texts.first + owner]], return_counts=True)
         codes.append(own)
@@ -164,6 +176,7 @@ def score_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | N
         text.alias("text"),
         F.pmod(F.xxhash64(F.coalesce(doc_id, F.xxhash64(text))), F.lit(blocks)).cast("int").alias("block"),
     )
+    placed = placed.mapInArrow(_folded, f"doc {rows.row_type(placed)}, doc_id long, text binary, block int")
     ids = trusted.select(trusted["doc_id"].cast("long").alias("doc_id")).where("doc_id is not null").distinct()
     ids = ids.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
     calibration = F.pmod(F.hash("doc_id"), F.lit(CALIBRATION_SHARE)) == 0
@@ -244,7 +257,7 @@ def score_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | N
         order = np.argsort(codes)
         codes, bits = codes[order], bits[order]
         total, n = np.zeros(len(part)), np.zeros(len(part), dtype=np.int64)
-        for texts in words.text_slices(part["text"]):
+        for texts in words.text_slices(_symbols(part["text"])):
             own, owner = ngrams(texts)
             span = slice(texts.first, texts.first + len(texts))
             n[span] = np.bincount(owner, minlength=len(texts))
