@@ -4,8 +4,7 @@ Documents with equal sets are one node. Nodes that share a least hash are compar
 with one of them, which joins most copies of a text. The rest is an exact join: two
 sets that are similar enough share at least k of their first tokens in a common
 order, rare tokens first, if each contributes its first ``n - least overlap + k``.
-The costlier a set's first tokens look by their estimated frequency, the greater its
-k. Only pairs from different groups that share enough tokens are compared in full.
+The more texts have a set's first tokens, the greater its k. Only pairs from different groups that share enough tokens are compared in full.
 """
 
 from __future__ import annotations
@@ -22,8 +21,7 @@ from supportlens.llm.components import connected
 
 SHINGLE = 4
 PERCENT = 85
-#: Counters that estimate how many texts have a shingle: a fixed 1 MB once they are levels.
-COUNTERS = 1 << 20
+BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 16 << 20
 #: Texts and pairs that are compared in one task.
 BUCKET_BYTES, BUCKET_PAIRS = 4 << 20, 100_000
@@ -43,39 +41,60 @@ def shingles(texts: words.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([owner, short]), np.concatenate([hashes, whole])
 
 
-def _counted(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(COUNTERS, dtype=np.int64)
-    for batch in batches:
-        for texts in words.text_slices(batch.column("text")):
-            counts += np.bincount((shingles(texts, size)[1] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-    parts = np.split(np.minimum(counts, 2**31 - 1).astype(np.int32), 64)
-    yield pa.RecordBatch.from_arrays([pa.array(range(64), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["part", "counts"])
-
-
-def _frequency_levels(texts: DataFrame, size: int) -> np.ndarray:
-    """How often each counter's shingles occur: 0 up to four times the mean, then one more for each doubling."""
-
-    def added(part: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), dtype=np.int32).astype(np.int64) for x in part["counts"])
-        return pa.table([part["part"][:1], pa.array([total.tobytes()], pa.binary())], names=["part", "counts"])
-
-    counts = texts.mapInArrow(lambda batches: _counted(batches, size), "part int, counts binary")
-    parts = counts.groupBy("part").applyInArrow(added, "part int, counts binary").orderBy("part").collect()
-    total = np.concatenate([np.zeros(0, dtype=np.int64), *[np.frombuffer(r["counts"], dtype=np.int64) for r in parts]])
-    total = total if len(total) else np.zeros(COUNTERS, dtype=np.int64)
-    return np.clip(np.ceil(np.log2(np.maximum(total, 1) / (4 * total.mean() + 4))), 0, 40).astype(np.uint8)
-
-
-def _described(texts: words.Texts, size: int, percent: int, levels: np.ndarray) -> list[pa.Array]:
-    """Per text: size and name of its set, least hashes, shared tokens asked for, and first tokens."""
-    n_texts = len(texts)
-    owner, tokens = shingles(texts, size)
-    level = levels[(tokens % np.uint64(COUNTERS)).astype(np.int64)]
-    order = np.lexsort((tokens, level, owner))
-    owner, tokens, level = owner[order], tokens[order], level[order]
-    new = np.ones(len(tokens), dtype=bool)
-    new[1:] = (tokens[1:] != tokens[:-1]) | (owner[1:] != owner[:-1])
-    owner, tokens, level = owner[new], tokens[new], level[new]
+class _Sets:
+    """The distinct shingles of one block's texts, in order of text and hash."""
+
+    def __init__(self, column: pa.ChunkedArray, size: int):
+        owners, tokens = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
+        for texts in words.text_slices(column):
+            owner, own = shingles(texts, size)
+            order = np.lexsort((own, owner))
+            owner, own = owner[order], own[order]
+            new = np.ones(len(own), dtype=bool)
+            new[1:] = (own[1:] != own[:-1]) | (owner[1:] != owner[:-1])
+            owners.append(owner[new] + texts.first)
+            tokens.append(own[new])
+        self.owner, self.tokens = np.concatenate(owners), np.concatenate(tokens)
+
+    def question(self, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct tokens, where each shingle's is among them, in how many texts they are, and where each shard's begin."""
+        distinct, place, count = np.unique(self.tokens, return_inverse=True, return_counts=True)
+        bounds = np.array([(k << 64) // shards for k in range(shards)], dtype=np.uint64)
+        return distinct, place, count, np.append(np.searchsorted(distinct, bounds), len(distinct))
+
+
+def _asked(block: int, sets: _Sets, shards: int) -> pa.Table:
+    """Questions for the frequency of tokens; within a shard 32 bits tell nearly all tokens apart."""
+    tokens, _, count, cuts = sets.question(shards)
+    names = (words.mixed(tokens) >> np.uint64(32)).astype(np.uint32)
+    count = np.minimum(count, 255).astype(np.uint8)
+    parts = [(k, slice(cuts[k], cuts[k + 1])) for k in range(shards) if cuts[k + 1] > cuts[k]]
+    return pa.table(
+        [
+            pa.array([k for k, _ in parts], pa.int32()),
+            pa.array([block] * len(parts), pa.int32()),
+            pa.array([names[at].tobytes() for _, at in parts], pa.binary()),
+            pa.array([count[at].tobytes() for _, at in parts], pa.binary()),
+        ],
+        names=["shard", "place", "tokens", "texts"],
+    )
+
+
+def _answered(part: pa.Table) -> pa.Table:
+    """How many texts have each token, up to 255."""
+    names = [np.frombuffer(x.as_py(), dtype=np.uint32) for x in part["tokens"]]
+    counts = np.concatenate([np.frombuffer(x.as_py(), dtype=np.uint8) for x in part["texts"]])
+    _, place = np.unique(np.concatenate(names), return_inverse=True)
+    total = np.minimum(np.bincount(place, weights=counts), 255).astype(np.uint8)[place]
+    told = [x.tobytes() for x in np.split(total, np.cumsum([len(x) for x in names])[:-1])]
+    return pa.table([part["shard"], part["place"], pa.array(told, pa.binary())], names=["shard", "place", "texts"])
+
+
+def _described(sets: _Sets, n_texts: int, answers: pa.Table, shards: int, percent: int) -> list[pa.Array]:
+    """Per text: size and name of its set, least hashes, shared tokens asked for, and those first tokens that others have."""
+    owner, tokens = sets.owner, sets.tokens
+    told = dict(zip(answers["shard"].to_pylist(), answers["texts"].to_pylist()))
+    frequency = np.frombuffer(b"".join(told[k] for k in sorted(told)), dtype=np.uint8)[sets.question(shards)[1]]
     n = np.bincount(owner, minlength=n_texts)
     first = np.concatenate([[0], np.cumsum(n)])
     node = words.mixed(words.range_hashes(tokens, first[:-1], first[1:]) + n.astype(np.uint64))
@@ -85,14 +104,19 @@ def _described(texts: words.Texts, size: int, percent: int, levels: np.ndarray)
         value = np.zeros(n_texts, dtype=np.uint64)
         value[some] = np.minimum.reduceat(words.mixed(tokens ^ seed), first[some]) if len(some) else 0
         least.append(pa.array(value.view(np.int64)))
+    order = np.lexsort((frequency, owner))
+    tokens, frequency = tokens[order], frequency[order]
     overlap = -(-percent * n // 100)
-    cost = np.concatenate([[0], np.cumsum(2.0**level)])
-    base = n - overlap + LEAST_SHARED
-    mean = (cost[np.minimum(first[:-1] + base, first[1:])] - cost[first[:-1]]) / np.maximum(1, np.minimum(base, n))
-    shared = np.clip(LEAST_SHARED + 2 * np.ceil(np.log2(np.maximum(1, mean))).astype(np.int64), 1, np.minimum(MOST_SHARED, np.maximum(1, overlap)))
+    cost = np.concatenate([[0], np.cumsum(frequency.astype(np.int64) - 1)])
+    base = np.minimum(n - overlap + LEAST_SHARED, n)
+    mean = (cost[first[:-1] + base] - cost[first[:-1]]) / np.maximum(1, base)
+    shared = LEAST_SHARED + np.ceil(np.log2(1 + mean)).astype(np.int64)
+    shared = np.clip(shared, 1, np.minimum(MOST_SHARED, np.maximum(1, overlap)))
     ends = np.minimum(first[:-1] + n - overlap + shared, first[1:])
-    packed = tokens.tobytes()
-    prefix = [packed[8 * a : 8 * b] for a, b in zip(first[:-1].tolist(), ends.tolist())]
+    useful = frequency > 1
+    before = np.concatenate([[0], np.cumsum(useful)])
+    packed = tokens[useful].tobytes()
+    prefix = [packed[8 * a : 8 * b] for a, b in zip(before[first[:-1]].tolist(), before[ends].tolist())]
     return [pa.array(n), pa.array(node.view(np.int64)), *least, pa.array(shared), pa.array(prefix, pa.binary())]
 
 
@@ -221,25 +245,33 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     size = rows.text_bytes(docs)
     others = [name for name in docs.columns if name != "text"]
     texts = docs.select(F.coalesce(docs["text"].cast("string"), F.lit("")).alias("text"))
-    levels = _frequency_levels(texts, shingle)
-    placed = docs.select(rows.as_struct(docs, others), docs["doc_id"].cast("long").alias("doc_id"), F.coalesce(docs["text"].cast("string"), F.lit("")).alias("text"))
-    placed = placed.withColumn("text_id", F.xxhash64("text"))
+    blocks, shards = 1 + size // BLOCK_BYTES, 1 + size // SHARD_BYTES
+    text = F.coalesce(docs["text"].cast("string"), F.lit(""))
+    block = F.pmod(F.xxhash64(docs["doc_id"], text), F.lit(blocks)).cast("int")
+    placed = docs.select(rows.as_struct(docs, others), docs["doc_id"].cast("long").alias("doc_id"), text.alias("text"), block.alias("block"))
     names = ["n_shingles", "node", "least_0", "least_1", "least_2", "shared"]
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in words.text_slices(batch.column("text")):
-                rest = batch.slice(part.first, len(part))
-                own = _described(part, shingle, percent, levels)
-                yield pa.RecordBatch.from_arrays([*[rest.column(c) for c in ("doc", "doc_id", "text_id")], *own], ["doc", "doc_id", "text_id", *names, "prefix"])
+    def ask(part: pa.Table) -> pa.Table:
+        return _asked(part["block"][0].as_py(), _Sets(part["text"], shingle), shards)
+
+    def describe(part: pa.Table, answers: pa.Table) -> pa.Table:
+        own = _described(_Sets(part["text"], shingle), len(part), answers, shards, percent)
+        return pa.table([part["doc"], part["doc_id"], part["text_id"], *own], names=["doc", "doc_id", "text_id", *names, "prefix"])
 
+    by_block = placed.withColumn("text_id", F.xxhash64("text")).groupBy("block")
+    answers = by_block.applyInArrow(ask, "shard int, place int, tokens binary, texts binary")
+    answers = answers.groupBy("shard").applyInArrow(_answered, "shard int, place int, texts binary")
     schema = f"doc {rows.row_type(placed)}, doc_id long, text_id long, {', '.join(name + ' long' for name in names)}, prefix binary"
     work = session.fresh_dir(spark, "shingle-sets")
-    placed.mapInArrow(describe, schema).write.parquet(f"{work}/sets")
+    by_block.cogroup(answers.groupBy("place")).applyInArrow(describe, schema).write.parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
 
-    some = sets.where("n_shingles > 0").select("node", F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"least_{k}").alias("least")) for k in range(3)])).alias("key"))
-    leaders = some.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("key", "a")
+    some = sets.where("n_shingles > 0").select(
+        "node", "doc_id", F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"least_{k}").alias("least")) for k in range(3)])).alias("key")
+    )
+    # The first document is the likeliest original, which its copies resemble more than each other.
+    first = F.min(F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "node"))["node"]
+    leaders = some.groupBy("key").agg(first.alias("a"), F.min("node").alias("b"), F.max("node").alias("c")).where("b < c").select("key", "a")
     stars = some.join(leaders, "key").where("a != node").select("a", F.col("node").alias("b")).distinct()
     _similar(stars, sets, texts, shingle, percent).write.parquet(f"{work}/first-links")
     links = spark.read.parquet(f"{work}/first-links")
