@@ -20,6 +20,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parsed_json(text: Column) -> Column:
+    """The text as a VARIANT; NULL unless the whole of it is one JSON value.
+
+    The parser stops after the first value. Text after it shows inside a list or an object.
+    """
+    alone = [F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"v":'), text, F.lit("}"))]
+    whole = F.try_parse_json(alone[0]).isNotNull() & F.try_parse_json(alone[1]).isNotNull()
+    return F.when(whole, F.try_parse_json(text))
+
+
 def custom_field_value(custom_fields: Column | str, field_id: int) -> Column:
     """Value of the first custom field whose id is the JSON integer ``field_id``.
 
@@ -29,7 +39,7 @@ def custom_field_value(custom_fields: Column | str, field_id: int) -> Column:
     come back as text, exactly as sent. Anything else, broken JSON included,
     gives NULL.
     """
-    parsed = F.try_parse_json(_col(custom_fields))
+    parsed = parsed_json(_col(custom_fields))
     elements = F.coalesce(parsed.try_cast("array<variant>"), F.array(parsed))
 
     def matches(element: Column) -> Column:
@@ -49,7 +59,7 @@ def custom_field_shape(custom_fields: Column | str) -> Column:
     'list', 'object' or 'scalar'.
     """
     text = _col(custom_fields)
-    parsed = F.try_parse_json(text)
+    parsed = parsed_json(text)
     return (
         F.when(text.isNull(), F.lit("missing"))
         .when(parsed.isNull(), F.lit("invalid"))

@@ -71,8 +71,9 @@ def publish_reports(facts: DataFrame, periods: DataFrame, agent_dir: str, team_d
     labels = bounded.select("period_id", F.col("period_end_label").alias("period_end"))
     agent = P.agent_report_by_period(facts, ACCOUNT, bounded).join(labels, "period_id")
     team = P.team_report_by_period(facts, ACCOUNT, bounded).join(labels, "period_id")
-    write_partitioned(agent.drop("period_id", "as_of"), agent_dir, "period_end")
-    write_partitioned(team.drop("period_id", "window"), team_dir, "period_end")
+    ends = [r["period_end"] for r in labels.select("period_end").distinct().collect()]
+    write_partitioned(agent.drop("period_id", "as_of"), agent_dir, "period_end", ends)
+    write_partitioned(team.drop("period_id", "window"), team_dir, "period_end", ends)
 
 
 def publish_weekly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

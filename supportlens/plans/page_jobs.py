@@ -117,14 +117,12 @@ def run_weekly_report(
     snap = spark.read.parquet(snapshot_dir)
     start, end = trailing_week(as_ntz(as_of))
     rows = combined_rows(SC.scoped_facts(snap, settings, start, end), settings, start, end)
-    label = date_label(F.col("period_end"))
-    for report in ("agent", "team"):
-        table = rows.where(F.col("report") == report).withColumn("period", label)
-        write_partitioned(table, f"{out_dir}/{report}", "period")
+    rows = rows.withColumn("period", date_label(F.col("period_end")))
     day = as_of.strftime("%Y-%m-%d")
-    published = [
-        spark.read.parquet(f"{out_dir}/{r}").where(F.col("period").cast("string") == day) for r in ("agent", "team")
-    ]
+    published = []
+    for report in ("agent", "team"):
+        write_partitioned(rows.where(F.col("report") == report), f"{out_dir}/{report}", "period", [day])
+        published.append(spark.read.schema(rows.schema).parquet(f"{out_dir}/{report}").where(F.col("period") == day))
     return published[0].unionByName(published[1]).select(*REPORT_COLUMNS)
 
 
@@ -154,7 +152,7 @@ def snapshot_merge_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saves the snapshot as CSV with a header and reads the folder back as text."""
     path = fresh_dir(spark, "snapshot_csv")
-    write_csv(S.order_snapshot(S.build_snapshot(*logs.read_logs(spark, tables_dir))), path)
+    write_csv(S.build_snapshot(*logs.read_logs(spark, tables_dir)), path)
     return read_csv_text(spark, path)
 
 

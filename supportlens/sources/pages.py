@@ -114,56 +114,34 @@ def require_valid_pages(checks: DataFrame) -> None:
         raise ValueError(f"export pages without a tickets array or that do not parse: {seqs}")
 
 
-def page_chain_order(pages: DataFrame, checkpoint: bool = True, max_rounds: int = 64) -> DataFrame:
+def page_chain_order(pages: DataFrame) -> DataFrame:
     """Follows the export cursor from page to page and numbers the pages of each chain.
 
     A URL is stood for by its lowest ``page_seq``; a chain starts at a URL no
     other page names as its next page and ends where the next page is NULL,
-    is the page itself, or names no page. Hop numbers come from pointer
-    jumping over predecessor links: every round doubles the distance each
-    page has resolved, so a chain of n pages needs about log2(n) rounds of
-    joins, and no chain is walked one page at a time. Rounds are checkpointed
-    to keep the plan short. Pages on a loop with no start are not reported.
+    is the page itself, names no page or one the chain already visited. A page
+    that several chains reach belongs to the one whose start has the lowest
+    ``page_seq``. Round k reaches the pages 2**k hops after those reached so
+    far, until no jump of that length is left or all pages could have been
+    reached, so a chain of n pages takes about log2(n) rounds. Pages on a loop
+    that no start leads to are not reported.
     """
+    ensure_checkpoint_dir(pages.sparkSession)
     reps = pages.groupBy("url").agg(F.min(F.struct("page_seq", "next_page")).alias("p")).select(
         "url", "p.page_seq", "p.next_page"
-    )
-    links = reps.where(F.col("next_page").isNotNull() & (F.col("next_page") != F.col("url")))
-    # Predecessor of each page: the lowest-seq page naming it as its next page.
-    preds = links.alias("a").join(reps.alias("b"), F.col("a.next_page") == F.col("b.url")).groupBy(
-        F.col("b.url").alias("url")
-    ).agg(F.min(F.struct(F.col("a.page_seq"), F.col("a.url"))).alias("pred"))
-    state = reps.join(preds, "url", "left").select(
-        "url",
-        "page_seq",
-        F.col("pred.url").alias("anc"),
-        F.when(F.col("pred").isNull(), 0).otherwise(1).alias("hop"),
-        F.when(F.col("pred").isNull(), F.col("url")).alias("root"),
-    )
-    if checkpoint:
-        ensure_checkpoint_dir(pages.sparkSession)
-    remaining = None
-    for _ in range(max_rounds):
-        if checkpoint:
-            state = state.checkpoint()
-        open_now = state.where(F.col("root").isNull()).count()
-        if open_now == 0 or open_now == remaining:
+    ).checkpoint()
+    links = reps.where(F.col("next_page") != F.col("url")).select("url", F.col("next_page").alias("to"))
+    jumps = links.join(reps.select(F.col("url").alias("to")), "to", "left_semi").select("url", "to").checkpoint()
+    starts = reps.join(jumps.select(F.col("to").alias("url")), "url", "left_anti")
+    reached = starts.select("url", F.struct(F.col("page_seq").alias("chain_start"), F.lit(0).alias("hop")).alias("place"))
+    for k in range(reps.count().bit_length()):
+        if jumps.isEmpty():
             break
-        remaining = open_now
-        a = state.select(
-            F.col("url").alias("a_url"), F.col("anc").alias("a_anc"), F.col("hop").alias("a_hop"), F.col("root").alias("a_root")
-        )
-        stepped = state.join(a, (F.col("root").isNull()) & (F.col("anc") == F.col("a_url")), "left")
-        state = stepped.select(
-            "url",
-            "page_seq",
-            F.when(F.col("root").isNull(), F.col("a_anc")).otherwise(F.col("anc")).alias("anc"),
-            F.when(F.col("root").isNull() & F.col("a_url").isNotNull(), F.col("hop") + F.col("a_hop"))
-            .otherwise(F.col("hop"))
-            .alias("hop"),
-            F.coalesce(F.col("root"), F.col("a_root")).alias("root"),
+        further = reached.join(jumps, "url").select(
+            F.col("to").alias("url"),
+            F.struct(F.col("place.chain_start"), (F.col("place.hop") + (1 << k)).alias("hop")).alias("place"),
         )
-    starts = reps.select(F.col("url").alias("root"), F.col("page_seq").alias("chain_start"))
-    return state.where(F.col("root").isNotNull()).join(starts, "root").select(
-        "chain_start", F.col("hop").cast("int").alias("hop"), "page_seq", "url"
-    )
+        reached = reached.union(further).groupBy("url").agg(F.min("place").alias("place")).checkpoint()
+        onward = jumps.select(F.col("url").alias("to"), F.col("to").alias("after"))
+        jumps = jumps.join(onward, "to").select("url", F.col("after").alias("to")).checkpoint()
+    return reached.join(reps, "url").select("place.chain_start", F.col("place.hop").cast("int").alias("hop"), "page_seq", "url")

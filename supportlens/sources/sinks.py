@@ -8,12 +8,22 @@ overwrite, so a rerun of one period replaces only that period's folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # RFC 4180 quoting: quotes doubled, fields with separators or line breaks quoted.
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+# Outer spaces belong to the text.
+_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -52,11 +62,22 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_column: str) -> None:
-    """Writes ``df`` partitioned by ``partition_column``, replacing only the partitions it holds."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_column)
-        .parquet(path)
-    )
+def write_partitioned(df: DataFrame, path: str, partition_column: str, partitions: Sequence[str]) -> None:
+    """Replaces the named partitions of a folder by the rows of ``df``, which holds no others.
+
+    A partition without rows ends up as an empty table, so rows of an earlier run go too.
+    """
+    df = df.persist()
+    try:
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_column)
+            .parquet(path)
+        )
+        held = {str(r[0]) for r in df.select(partition_column).distinct().collect()}
+        for partition in set(partitions) - held:
+            empty = df.drop(partition_column).limit(0)
+            empty.write.mode("overwrite").parquet(f"{path}/{partition_column}={partition}")
+    finally:
+        df.unpersist()

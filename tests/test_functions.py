@@ -112,3 +112,11 @@ def test_order_snapshot_puts_null_times_last(spark):
         "ticket_id bigint, updated_at timestamp_ntz",
     )
     assert [r.ticket_id for r in order_snapshot(df).collect()] == [4, 1, 2, 3]
+
+
+def test_text_after_a_json_value_is_invalid(spark):
+    """Custom fields that were made up with broken ends."""
+    texts = ['[{"id": 5, "value": "teams"}] junk', "1 2", "1, 2", "", '{"id": 5, "value": "a"} ]', ' [{"id": 5, "value": "teams"}] ', "3"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(custom_field_value("t", 5), custom_field_shape("t")).collect()
+    assert [tuple(r) for r in got] == [(None, "invalid")] * 5 + [("teams", "list"), (None, "scalar")]

@@ -41,10 +41,29 @@ def test_snapshot_csv_export_has_every_snapshot_row(spark):
 
 def test_partitioned_rerun_replaces_only_its_partition(spark, scratch):
     path = os.path.join(scratch, "reports")
-    write_partitioned(spark.createDataFrame([("2025-03-03", 1), ("2025-03-10", 2)], "p string, v int"), path, "p")
-    write_partitioned(spark.createDataFrame([("2025-03-10", 3)], "p string, v int"), path, "p")
+    write_partitioned(spark.createDataFrame([("2025-03-03", 1), ("2025-03-10", 2)], "p string, v int"), path, "p", ["2025-03-03", "2025-03-10"])
+    write_partitioned(spark.createDataFrame([("2025-03-10", 3)], "p string, v int"), path, "p", ["2025-03-10"])
     got = sorted((str(r.p), r.v) for r in spark.read.parquet(path).collect())
     assert got == [("2025-03-03", 1), ("2025-03-10", 3)]
+    write_partitioned(spark.createDataFrame([], "p string, v int"), path, "p", ["2025-03-10"])
+    assert [(str(r.p), r.v) for r in spark.read.parquet(path).collect()] == [("2025-03-03", 1)]
+
+
+def test_csv_keeps_outer_spaces_of_every_text(spark):
+    tables = tables_dir("odd")
+    exported = page_jobs.snapshot_csv_export(spark, tables).select("ticket_id", "name", "custom_fields")
+    snapshot = snapshot_jobs.ticket_snapshot(spark, tables).selectExpr("cast(ticket_id as string) ticket_id", "name", "custom_fields")
+    filled = [sorted(map(tuple, df.fillna("").collect())) for df in (exported, snapshot)]
+    assert filled[0] == filled[1]
+
+
+@pytest.mark.parametrize("start", [1, 9])
+def test_chain_into_a_loop_keeps_every_page(spark, start):
+    """A made-up chain that leads into the loop x, y, z, fetched before or after it."""
+    rows = [(start, "s", "x"), (2, "x", "y"), (3, "y", "z"), (4, "z", "x")]
+    pages = spark.createDataFrame(rows, "page_seq long, url string, next_page string")
+    found = sorted((r.hop, r.url, r.chain_start) for r in page_chain_order(pages).collect())
+    assert found == [(0, "s", start), (1, "x", start), (2, "y", start), (3, "z", start)]
 
 
 def test_weekly_job_refuses_a_page_without_tickets(spark, scratch):
