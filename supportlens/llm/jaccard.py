@@ -26,7 +26,7 @@ SHARD_BYTES = 16 << 20
 #: Texts and pairs that are compared in one task.
 BUCKET_BYTES, BUCKET_PAIRS = 4 << 20, 100_000
 #: Shared tokens asked of the cheapest and of the costliest sets.
-LEAST_SHARED, MOST_SHARED = 2, 12
+LEAST_SHARED, MOST_SHARED = 2, 40
 _SEEDS = np.array([0, 0x9E3779B97F4A7C15, 0x3C6EF372FE94F82A], dtype=np.uint64)
 _PAIRS_AT_ONCE = 2_000_000
 
@@ -91,7 +91,7 @@ def _answered(part: pa.Table) -> pa.Table:
 
 
 def _described(sets: _Sets, n_texts: int, answers: pa.Table, shards: int, percent: int) -> list[pa.Array]:
-    """Per text: size and name of its set, least hashes, shared tokens asked for, and those first tokens that others have."""
+    """Per text: size and name of its set, least hashes, shared tokens asked for, tokens that others have, and those of them among the first."""
     owner, tokens = sets.owner, sets.tokens
     told = dict(zip(answers["shard"].to_pylist(), answers["texts"].to_pylist()))
     frequency = np.frombuffer(b"".join(told[k] for k in sorted(told)), dtype=np.uint8)[sets.question(shards)[1]]
@@ -110,14 +110,15 @@ def _described(sets: _Sets, n_texts: int, answers: pa.Table, shards: int, percen
     cost = np.concatenate([[0], np.cumsum(frequency.astype(np.int64) - 1)])
     base = np.minimum(n - overlap + LEAST_SHARED, n)
     mean = (cost[first[:-1] + base] - cost[first[:-1]]) / np.maximum(1, base)
-    shared = LEAST_SHARED + np.ceil(np.log2(1 + mean)).astype(np.int64)
+    shared = LEAST_SHARED + np.ceil(5 * np.log2(1 + mean)).astype(np.int64)
     shared = np.clip(shared, 1, np.minimum(MOST_SHARED, np.maximum(1, overlap)))
     ends = np.minimum(first[:-1] + n - overlap + shared, first[1:])
     useful = frequency > 1
+    common = np.bincount(owner[useful], minlength=n_texts)
     before = np.concatenate([[0], np.cumsum(useful)])
     packed = tokens[useful].tobytes()
     prefix = [packed[8 * a : 8 * b] for a, b in zip(before[first[:-1]].tolist(), before[ends].tolist())]
-    return [pa.array(n), pa.array(node.view(np.int64)), *least, pa.array(shared), pa.array(prefix, pa.binary())]
+    return [pa.array(n), pa.array(node.view(np.int64)), *least, pa.array(shared), pa.array(common), pa.array(prefix, pa.binary())]
 
 
 def _pairs_of_lists(tokens: np.ndarray, member: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,7 +150,7 @@ def _pairs_of_lists(tokens: np.ndarray, member: np.ndarray, group: np.ndarray) -
 
 
 def _candidates(sets: DataFrame, groups: DataFrame, shards: int, percent: int) -> DataFrame:
-    """Pairs of nodes (a, b) from different groups that share enough first tokens and are not too different in size."""
+    """Pairs of nodes (a, b) from different groups that share enough first tokens and could be similar enough."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,13 +159,13 @@ def _candidates(sets: DataFrame, groups: DataFrame, shards: int, percent: int) -
             member = np.repeat(np.arange(len(batch)), size)
             shard = (words.mixed(tokens) % np.uint64(shards)).astype(np.int64)
             order = np.argsort(shard, kind="stable")
-            about = [batch.column(name).to_numpy() for name in ("node", "component", "shared", "n_shingles")]
+            about = [batch.column(name).to_numpy() for name in ("node", "component", "shared", "n_shingles", "common")]
             found = []
             for at in np.split(order, np.searchsorted(shard[order], np.arange(1, shards))):
                 used, place = np.unique(member[at], return_inverse=True)
                 found.append([tokens[at].tobytes(), place.astype(np.int32).tobytes(), *[x[used].astype(np.int64).tobytes() for x in about]])
             columns = [pa.array(range(shards), pa.int32()), *[pa.array(x, pa.binary()) for x in zip(*found)]]
-            yield pa.RecordBatch.from_arrays(columns, ["shard", "tokens", "members", "nodes", "groups", "shared", "sizes"])
+            yield pa.RecordBatch.from_arrays(columns, ["shard", "tokens", "members", "nodes", "groups", "shared", "sizes", "common"])
 
     def pair(part: pa.Table) -> pa.Table:
         def whole(name: str, kind: type) -> list[np.ndarray]:
@@ -174,19 +175,24 @@ def _candidates(sets: DataFrame, groups: DataFrame, shards: int, percent: int) -
         offsets = np.cumsum([0, *map(len, nodes)])
         node, position = np.unique(np.concatenate(nodes), return_inverse=True)
         member = position[np.concatenate([x + offset for x, offset in zip(whole("members", np.int32), offsets)])]
-        group, shared, n = np.zeros((3, len(node)), dtype=np.int64)
-        for values, name in ((group, "groups"), (shared, "shared"), (n, "sizes")):
+        group, shared, n, common = np.zeros((4, len(node)), dtype=np.int64)
+        for values, name in ((group, "groups"), (shared, "shared"), (n, "sizes"), (common, "common")):
             values[position] = np.concatenate(whole(name, np.int64))
         tokens = np.concatenate(whole("tokens", np.uint64))
         keys, counts = _pairs_of_lists(tokens, member, group) if len(tokens) else (np.zeros(0, dtype=np.int64),) * 2
         a, b = keys >> 32, keys & 0xFFFFFFFF
-        able = 100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])
+        # Tokens that no other text has can't be shared, which bounds the overlap.
+        most = np.minimum(common[a], common[b])
+        able = 100 * most >= percent * (n[a] + n[b] - most)
         a, b, counts = a[able], b[able], counts[able]
-        return pa.table([node[a], node[b], counts, np.minimum(shared[a], shared[b])], names=["a", "b", "n", "least"])
+        # Beyond the first tokens of one of the two, at most the rest of its set can be shared.
+        rest = np.maximum(0, -(-percent * n // 100) - shared)
+        least = np.maximum(1, -(-percent * (n[a] + n[b]) // (100 + percent)) - np.maximum(rest[a], rest[b]))
+        return pa.table([node[a], node[b], counts, least], names=["a", "b", "n", "least"])
 
-    named = sets.where("n_shingles > 0").select("node", "shared", "n_shingles", "prefix").join(groups, "node", "left")
+    named = sets.where("n_shingles > 0").select("node", "shared", "n_shingles", "common", "prefix").join(groups, "node", "left")
     named = named.withColumn("component", F.coalesce("component", "node"))
-    dealt = named.mapInArrow(deal, "shard int, tokens binary, members binary, nodes binary, groups binary, shared binary, sizes binary")
+    dealt = named.mapInArrow(deal, "shard int, tokens binary, members binary, nodes binary, groups binary, shared binary, sizes binary, common binary")
     pairs = dealt.groupBy("shard").applyInArrow(pair, "a long, b long, n long, least long")
     return pairs.groupBy("a", "b").agg(F.sum("n").alias("n"), F.min("least").alias("least")).where("n >= least").select("a", "b")
 
@@ -201,7 +207,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, per
     work = session.fresh_dir(spark, "similar-pairs")
     pairs.write.parquet(f"{work}/pairs")
     pairs = spark.read.parquet(f"{work}/pairs")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    nodes = pairs.select(F.col("a").alias("node")).distinct().union(pairs.select("b").distinct()).distinct()
     nodes = sets.join(nodes, "node", "left_semi").groupBy("node", "least_0").agg(F.min("text_id").alias("text_id"))
     nodes.write.parquet(f"{work}/nodes")
     own = texts.withColumn("text_id", F.xxhash64("text")).join(spark.read.parquet(f"{work}/nodes"), "text_id")
@@ -213,7 +219,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, per
     splits = near.groupBy("least_0").agg((1 + F.floor(F.count("*") / BUCKET_PAIRS)).alias("splits"))
     bucket = F.pmod(F.xxhash64("least_0", F.pmod(F.xxhash64("a"), "splits")), F.lit(buckets))
     near = near.join(splits, "least_0").select("a", "b", bucket.alias("bucket"))
-    needed = near.select(F.col("bucket").alias("place"), F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = near.select(F.col("bucket").alias("place"), F.col("a").alias("node")).distinct()
+    needed = needed.union(near.select("bucket", "b").distinct()).distinct()
     needed = needed.join(own.select("node", "text"), "node")
 
     def compare(pairs: pa.Table, texts: pa.Table) -> pa.Table:
@@ -249,7 +256,7 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     text = F.coalesce(docs["text"].cast("string"), F.lit(""))
     block = F.pmod(F.xxhash64(docs["doc_id"], text), F.lit(blocks)).cast("int")
     placed = docs.select(rows.as_struct(docs, others), docs["doc_id"].cast("long").alias("doc_id"), text.alias("text"), block.alias("block"))
-    names = ["n_shingles", "node", "least_0", "least_1", "least_2", "shared"]
+    names = ["n_shingles", "node", "least_0", "least_1", "least_2", "shared", "common"]
 
     def ask(part: pa.Table) -> pa.Table:
         return _asked(part["block"][0].as_py(), _Sets(part["text"], shingle), shards)

@@ -19,7 +19,7 @@ from supportlens.llm.tokens import encoder
 
 #: Text packed together; one group's ids fit a task's memory many times over.
 GROUP_BYTES = 16 << 20
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

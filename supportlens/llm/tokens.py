@@ -17,7 +17,7 @@ class WordEncoder:
     Strings of special tokens in a text are ordinary text.
     """
 
-    def __init__(self, definition: str, cache_size: int = 600_000):
+    def __init__(self, definition: str, cache_size: int = 250_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.cache_size = cache_size

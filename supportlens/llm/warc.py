@@ -102,7 +102,7 @@ def _parsed(data: bytes, at: int) -> tuple[Record | None, str]:
     if not _VERSION.match(data, at):
         return None, "no version line"
     end = data.find(_END, at)
-    if end < 0:
+    if end < 0 or _VERSION.search(data, at + 1, end):
         return None, "unfinished headers"
     headers = _headers(data[at:end])
     length = headers.get("content-length", "")
