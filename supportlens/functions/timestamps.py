@@ -19,7 +19,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that already names its zone: 'Z' or a numeric offset at the end.
-_ZONE_SUFFIX = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_ZONE_SUFFIX = r":[0-9]{2}.*(z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_DATE_ONLY = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,7 +36,7 @@ def utc_instant(text: Column | str) -> Column:
     """The instant the text denotes, reading text without a zone as UTC."""
     t = _col(text)
     has_zone = t.endswith("Z") | t.rlike(_ZONE_SUFFIX)
-    return F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z"))).try_cast("timestamp")
+    return F.when(has_zone, t).when(t.rlike(_DATE_ONLY), F.concat(t, F.lit("T00:00:00Z"))).otherwise(F.concat(t, F.lit("Z"))).try_cast("timestamp")
 
 
 def _epoch() -> Column:

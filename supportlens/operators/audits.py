@@ -133,8 +133,10 @@ def custom_field_shapes(live: DataFrame, tier_field_id: int) -> DataFrame:
 def namesake_agents(user_log: DataFrame) -> DataFrame:
     """Current names held by two or more user ids, with those ids in ascending order."""
     names = latest_users(user_log).where(F.col("name").isNotNull())
+    shared = names.groupBy("name").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
     return (
-        names.groupBy("name")
+        names.join(shared, "name", "left_semi")
+        .groupBy("name")
         .agg(F.count(F.lit(1)).alias("users"), F.sort_array(F.collect_list("id")).alias("ids"))
         .where(F.col("users") >= 2)
     )

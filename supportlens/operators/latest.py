@@ -2,7 +2,7 @@
 
 The export sends every change of a record as a new version. The newest
 version of a key has the greatest ``updated_at`` (read as UTC); a NULL
-``updated_at`` beats any value; equal times go to the later arrival, ordered by
+``updated_at`` beats any value and one that does not parse loses to all; equal times go to the later arrival, ordered by
 ``(page_seq, page_pos)``. Rows landed twice share their arrival and are
 identical, so they count once whichever copy is kept.
 
@@ -25,7 +25,8 @@ ARRIVAL = ("page_seq", "page_pos")
 def newest_first(ts: str = "updated_at") -> list[Column]:
     """Sort order that puts a key's newest version first."""
     return [
-        utc_time(ts).desc_nulls_first(),
+        F.col(ts).isNull().desc(),
+        utc_time(ts).desc_nulls_last(),
         F.col("page_seq").desc(),
         F.col("page_pos").desc(),
     ]

@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from supportlens.functions.timestamps import wall_clock
 from supportlens.operators.joins import BROADCAST_ROWS, fits
 from supportlens.operators.latest import ARRIVAL, distinct_arrivals, latest_per_key
-from supportlens.schemas import DURATION_FIELDS
+from supportlens.schemas import DURATION_FIELDS, FREE_TEXT
 
-FREE_TEXT = ("subject", "raw_subject", "description")
 DELETED = "deleted"
 
 SNAPSHOT_TICKET_COLUMNS = (

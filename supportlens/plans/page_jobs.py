@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from supportlens.config import ReportSettings
 from supportlens.functions import measures as M
-from supportlens.functions.timestamps import as_ntz, date_label, trailing_week
+from supportlens.functions.formatting import AGENT_LABELS, TEAM_LABELS, display_view
+from supportlens.functions.timestamps import as_ntz, date_label, period_title, trailing_week
 from supportlens.operators import kpis
 from supportlens.operators import scope as SC
 from supportlens.operators import snapshot as S
@@ -24,8 +25,8 @@ REPORT_COLUMNS = (
 )
 
 
-def read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return PG.read_export_pages(spark, logs.table_path(tables_dir, logs.EXPORT_PAGES))
+def read_pages(spark: SparkSession, tables_dir: str, free_text: bool = True) -> DataFrame:
+    return PG.read_export_pages(spark, logs.table_path(tables_dir, logs.EXPORT_PAGES), free_text=free_text)
 
 
 def export_page_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,13 +60,13 @@ def page_chain_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pages_ticket_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.build_snapshot(*PG.page_records(read_pages(spark, tables_dir)))
+    return S.build_snapshot(*PG.page_records(read_pages(spark, tables_dir, free_text=False)))
 
 
 def logs_and_pages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each log's rows followed by the same kind of records from the pages."""
     flat = logs.read_logs(spark, tables_dir)
-    paged = PG.page_records(read_pages(spark, tables_dir))
+    paged = PG.page_records(read_pages(spark, tables_dir, free_text=False))
     return tuple(logs.append_batches(f, p) for f, p in zip(flat, paged))
 
 
@@ -106,21 +107,28 @@ def run_weekly_report(
 ) -> DataFrame:
     """The whole weekly job over landed pages: validate, snapshot, report, publish.
 
-    Writes ``snapshot/`` (Parquet), and ``agent/`` and ``team/`` partitioned by
-    the period end date, replacing only this period's partition. Returns both
-    tables as published. Refuses to run when any page failed validation.
+    Writes ``snapshot/`` (Parquet), ``agent/`` and ``team/`` partitioned by the
+    period end date, replacing only this period's partition, and under
+    ``display/`` both tables as people read them, with the period's title, as
+    CSV. Returns both tables as published. Publishes nothing when a page failed
+    validation or the tables contradict each other.
     """
-    pages = PG.read_export_pages(spark, pages_path, fmt)
+    pages = PG.read_export_pages(spark, pages_path, fmt, free_text=False)
     PG.require_valid_pages(PG.validate_pages(pages))
     snapshot_dir = f"{out_dir}/snapshot"
     write_parquet(S.build_snapshot(*PG.page_records(pages)), snapshot_dir)
     snap = spark.read.parquet(snapshot_dir)
     start, end = trailing_week(as_ntz(as_of))
-    rows = combined_rows(SC.scoped_facts(snap, settings, start, end), settings, start, end)
+    facts = SC.scoped_facts(snap, settings, start, end)
+    tables = {"agent": kpis.agent_report(facts, settings), "team": kpis.team_report(facts, settings)}
+    require_consistent(consistency_checks(snap, facts, tables["agent"], tables["team"]))
+    rows = combined_rows(facts, settings, start, end)
     rows = rows.withColumn("period", date_label(F.col("period_end")))
     day = as_of.strftime("%Y-%m-%d")
+    title = period_title(date_label(start), date_label(end)).alias("Report")
     published = []
-    for report in ("agent", "team"):
+    for report, labels in (("agent", AGENT_LABELS), ("team", TEAM_LABELS)):
+        write_csv(display_view(tables[report], labels).select(title, "*"), f"{out_dir}/display/{report}/{day}")
         write_partitioned(rows.where(F.col("report") == report), f"{out_dir}/{report}", "period", [day])
         published.append(spark.read.schema(rows.schema).parquet(f"{out_dir}/{report}").where(F.col("period") == day))
     return published[0].unionByName(published[1]).select(*REPORT_COLUMNS)

@@ -44,6 +44,9 @@ TICKET = T.StructType(
     ]
 )
 
+#: Ticket fields that snapshots and reports never use.
+FREE_TEXT = ("subject", "raw_subject", "description")
+
 USER = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -109,6 +112,16 @@ EXPORT_PAGE = T.StructType(
     ]
 )
 
+# The same without free text, so that scans leave it out.
+SLIM_EXPORT_PAGE = T.StructType(
+    [
+        T.StructField("tickets", T.ArrayType(T.StructType([t for t in TICKET.fields if t.name not in FREE_TEXT])))
+        if f.name == "tickets"
+        else f
+        for f in EXPORT_PAGE.fields
+    ]
+)
+
 REPORT_PERIOD = T.StructType(
     [
         T.StructField("period_id", T.LongType()),

@@ -13,60 +13,102 @@ that must not run on partial data refuse to continue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from supportlens.schemas import EXPORT_PAGE, METRIC_SET, TICKET, USER
+from supportlens.schemas import EXPORT_PAGE, SLIM_EXPORT_PAGE
 from supportlens.session import ensure_checkpoint_dir
 
 CORRUPT = "_corrupt_record"
 
 
-def read_export_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def _as_text(kind: T.DataType) -> T.DataType:
+    """A page's type with the objects inside its records as JSON text, which accepts any value."""
+    if not isinstance(kind, T.ArrayType) or not isinstance(kind.elementType, T.StructType):
+        return kind
+    fields = [
+        T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.StructType) else f.dataType)
+        for f in kind.elementType.fields
+    ]
+    return T.ArrayType(T.StructType(fields))
+
+
+def _typed_records(array: str, kind: T.DataType) -> Column:
+    """The records with their objects parsed; values that are no objects become NULL."""
+
+    def typed(record: Column) -> Column:
+        fields = []
+        for f in kind.elementType.fields:
+            value = record[f.name]
+            if isinstance(f.dataType, T.StructType):
+                value = F.when(value.startswith("{"), F.from_json(value, f.dataType))
+            fields.append(value.alias(f.name))
+        return F.when(record.isNotNull(), F.struct(*fields))
+
+    return F.transform(F.col(f"page.{array}"), typed).alias(array)
+
+
+def _pages_of_documents(documents: DataFrame, schema: T.StructType) -> DataFrame:
+    """Pages from whole JSON documents (``value``), batch or stream."""
+    parsed = T.StructType(
+        [T.StructField(f.name, _as_text(f.dataType)) for f in schema.fields] + [T.StructField(CORRUPT, T.StringType())]
+    )
+    page = F.from_json("value", parsed, {"columnNameOfCorruptRecord": CORRUPT})
+    in_name = F.regexp_extract(F.col("_metadata.file_name"), r"(\d+)", 1)
+    pages = documents.select(page.alias("page"), F.when(in_name != "", in_name.cast("long")).alias("in_name"))
+    columns = [
+        _typed_records(f.name, f.dataType) if isinstance(f.dataType, T.ArrayType) else F.col(f"page.{f.name}")
+        for f in schema.fields
+        if f.name != "page_seq"
+    ]
+    page_seq = F.coalesce("page.page_seq", "in_name").alias("page_seq")
+    return pages.select(page_seq, *columns, F.col(f"page.{CORRUPT}"))
+
+
+def read_export_pages(spark: SparkSession, path: str, fmt: str = "parquet", free_text: bool = True) -> DataFrame:
     """Reads landed pages with the declared page schema.
 
     ``fmt`` is ``parquet`` (one row per page) or ``json`` (one JSON document per
     file). JSON documents that do not parse keep their text in
     ``_corrupt_record`` so validation can flag them; a JSON page without its
-    own ``page_seq`` takes the first number in its file name.
+    own ``page_seq`` takes the first number in its file name. A rating or
+    duration that is no object reads as NULL. Without ``free_text`` tickets
+    lack subject and description.
     """
+    schema = EXPORT_PAGE if free_text else SLIM_EXPORT_PAGE
     if fmt == "parquet":
-        return spark.read.schema(EXPORT_PAGE).parquet(path)
-    schema = T.StructType(EXPORT_PAGE.fields + [T.StructField(CORRUPT, T.StringType())])
-    pages = (
-        spark.read.schema(schema)
-        .option("multiLine", "true")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .json(path)
-    )
-    from_name = F.regexp_extract(F.col("_metadata.file_name"), r"(\d+)", 1)
-    return pages.withColumn(
-        "page_seq", F.coalesce(F.col("page_seq"), F.when(from_name != "", from_name.cast("long")))
-    )
+        return spark.read.schema(schema).parquet(path)
+    return _pages_of_documents(spark.read.text(path, wholetext=True), schema)
+
+
+def stream_export_pages(spark: SparkSession, path: str, fmt: str = "parquet", pages_per_batch: int = 1000) -> DataFrame:
+    """The pages without free text as a stream of landed files, read as ``read_export_pages`` reads them."""
+    source = spark.readStream.option("maxFilesPerTrigger", pages_per_batch)
+    if fmt == "parquet":
+        return source.schema(SLIM_EXPORT_PAGE).parquet(path)
+    return _pages_of_documents(source.text(path, wholetext=True), SLIM_EXPORT_PAGE)
 
 
-def _unnest(pages: DataFrame, array: str, record: T.StructType) -> DataFrame:
+def _unnest(pages: DataFrame, array: str) -> DataFrame:
+    fields = pages.schema[array].dataType.elementType.names
     exploded = pages.select("page_seq", F.posexplode(array).alias("page_pos", "__rec"))
-    return exploded.select(
-        "page_seq", F.col("page_pos").cast("int"), *[F.col("__rec")[f.name].alias(f.name) for f in record.fields]
-    )
+    return exploded.select("page_seq", F.col("page_pos").cast("int"), *[F.col("__rec")[f].alias(f) for f in fields])
 
 
 def page_tickets(pages: DataFrame) -> DataFrame:
     """One row per ticket record: page_seq, 0-based page_pos, then the record's fields."""
-    return _unnest(pages, "tickets", TICKET)
+    return _unnest(pages, "tickets")
 
 
 def page_users(pages: DataFrame) -> DataFrame:
     """One row per sideloaded user record; a page without users adds none."""
-    return _unnest(pages, "users", USER)
+    return _unnest(pages, "users")
 
 
 def page_metric_sets(pages: DataFrame) -> DataFrame:
     """One row per sideloaded metric set record; a page without metric sets adds none."""
-    return _unnest(pages, "metric_sets", METRIC_SET)
+    return _unnest(pages, "metric_sets")
 
 
 def page_records(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -86,7 +128,9 @@ def validate_pages(pages: DataFrame) -> DataFrame:
     earlier page already had; ``last_page`` one whose cursor ends the stream.
     """
     parsed = F.col(CORRUPT).isNull() if CORRUPT in pages.columns else F.lit(True)
-    first_fetch = F.min("page_seq").over(Window.partitionBy("url"))
+    # A cursor that is stuck repeats one URL on very many pages, so these are not gathered by URL.
+    fetches = pages.groupBy(F.col("url").alias("fetched_url")).agg(F.min("page_seq").alias("first_fetch"))
+    pages = pages.join(fetches, F.col("url").eqNullSafe(F.col("fetched_url")), "left")
     return pages.select(
         "page_seq",
         "url",
@@ -94,7 +138,7 @@ def validate_pages(pages: DataFrame) -> DataFrame:
         _length("tickets").alias("tickets"),
         _length("users").alias("users"),
         _length("metric_sets").alias("metric_sets"),
-        (first_fetch < F.col("page_seq")).alias("repeated_fetch"),
+        (F.col("first_fetch") < F.col("page_seq")).alias("repeated_fetch"),
         (F.col("next_page").isNull() | (F.col("next_page") == F.col("url"))).alias("last_page"),
         (F.col("tickets").isNotNull() & parsed).alias("valid"),
     )

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from supportlens.operators.changes import snapshot_changes
 from supportlens.operators.snapshot import FREE_TEXT, build_snapshot_from_latest
-from supportlens.schemas import EXPORT_PAGE
-from supportlens.sources.pages import page_records
+from supportlens.sources.pages import CORRUPT, page_records, require_valid_pages, stream_export_pages, validate_pages
 from supportlens.streaming.state import SEED_VERSION, KeyedState
 
+#: Page files taken in one batch. Every batch writes the merged snapshot, so few large ones are cheapest.
+PAGES_PER_BATCH = 1000
 STATE_KEYS = {"tickets": "id", "metrics": "ticket_id", "users": "id"}
 
 
@@ -48,7 +49,7 @@ def refresh_snapshot(
     logs: tuple[DataFrame, DataFrame, DataFrame],
     pages_path: str,
     work_dir: str,
-    pages_per_batch: int = 1,
+    pages_per_batch: int = PAGES_PER_BATCH,
     after_batch: Callable[[int, DataFrame], None] | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
@@ -68,6 +69,8 @@ def refresh_snapshot(
     state.seed({"tickets": tickets.drop(*FREE_TEXT), "metrics": metrics, "users": users})
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        if CORRUPT in batch.columns:
+            require_valid_pages(validate_pages(batch.where(F.col(CORRUPT).isNotNull())))
         t, m, u = page_records(batch)
         state.merge(batch_id, {"tickets": t.drop(*FREE_TEXT), "metrics": m, "users": u})
         snap_path = f"{work_dir}/snapshot/v={batch_id}"
@@ -75,11 +78,7 @@ def refresh_snapshot(
         if after_batch is not None:
             after_batch(batch_id, batch.sparkSession.read.parquet(snap_path))
 
-    source = spark.readStream.schema(EXPORT_PAGE).option("maxFilesPerTrigger", pages_per_batch)
-    if fmt == "json":
-        stream = source.option("multiLine", "true").option("mode", "FAILFAST").json(pages_path)
-    else:
-        stream = source.parquet(pages_path)
+    stream = stream_export_pages(spark, pages_path, fmt, pages_per_batch)
     query = (
         stream.writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
@@ -99,6 +98,7 @@ def refresh_with_changes(
     pages_path: str,
     work_dir: str,
     fmt: str = "parquet",
+    pages_per_batch: int = PAGES_PER_BATCH,
 ) -> DataFrame:
     """Runs the refresh and returns, per batch, the tickets it inserted, updated or deleted.
 
@@ -110,7 +110,7 @@ def refresh_with_changes(
         changes = snapshot_changes(snapshot_before(spark, work_dir, batch_id), snapshot)
         changes.write.mode("overwrite").parquet(f"{work_dir}/changes/batch={batch_id}")
 
-    refresh_snapshot(spark, logs, pages_path, work_dir, after_batch=record, fmt=fmt)
+    refresh_snapshot(spark, logs, pages_path, work_dir, pages_per_batch, record, fmt)
     changes = spark.read.parquet(f"{work_dir}/changes")
     return changes.select(
         F.col("batch").cast("long").alias("batch_id"), "ticket_id", "change", "status_before", "status_after"

@@ -6,11 +6,13 @@ with the same ``latest_per_key`` the batch jobs use. Because that reduction is
 a maximum, the result does not depend on how the input was split into
 batches.
 
-Each micro-batch writes a complete new state version into its own folder,
-named by the batch id, and then records the version in a small commit table.
-A batch always starts from the newest committed version with a lower id, so
-a retried batch (after a crash, a lost executor or a restart) recomputes the
-same folder instead of applying its records twice.
+Each micro-batch writes the newest version per key among its own records into
+a folder named by the batch id, and then records the batch in a small commit
+table. Reading the state reduces the last whole version and the batches since;
+every ``MERGE_EVERY`` batches, one writes a whole version again. A batch always
+starts from the committed ones with a lower id, so a retried batch (after a
+crash, a lost executor or a restart) rewrites its folder instead of applying
+its records twice.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ from pyspark.sql import functions as F
 from supportlens.operators.latest import latest_per_key
 
 SEED_VERSION = -1
+#: Batches between whole versions of the state.
+MERGE_EVERY = 20
+_COMMIT = "version long, whole boolean"
 
 
 class KeyedState:
@@ -41,25 +46,44 @@ class KeyedState:
     def table_path(self, version: int, name: str) -> str:
         return f"{self.root}/v={version}/{name}"
 
+    def _committed(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_COMMIT).parquet(self._commits())
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
     def committed(self, before: int | None = None) -> int | None:
         """The newest committed version, or the newest below ``before``."""
-        try:
-            commits = self.spark.read.parquet(self._commits())
-        except AnalysisException:
+        commits = self._committed()
+        if commits is None:
             return None
         if before is not None:
             commits = commits.where(F.col("version") < before)
-        row = commits.agg(F.max("version").alias("v")).first()
-        return None if row is None else row.v
+        return commits.agg(F.max("version")).first()[0]
+
+    def _parts(self, version: int) -> list[int]:
+        """The last whole version up to ``version`` and the committed ones after it."""
+        commits = self._committed().where(F.col("version") <= version)
+        whole = commits.where("whole").agg(F.max("version")).first()[0]
+        return sorted(r.version for r in commits.where(F.col("version") >= whole).distinct().collect())
 
     def read(self, version: int) -> dict[str, DataFrame]:
-        return {name: self.spark.read.parquet(self.table_path(version, name)) for name in self.keys}
+        return self._read(self._parts(version))
+
+    def _read(self, parts: list[int]) -> dict[str, DataFrame]:
+        tables = {}
+        for name, key in self.keys.items():
+            table = self.spark.read.parquet(*[self.table_path(part, name) for part in parts])
+            tables[name] = table if len(parts) == 1 else latest_per_key(table, key)
+        return tables
 
-    def write(self, version: int, tables: dict[str, DataFrame]) -> None:
+    def write(self, version: int, tables: dict[str, DataFrame], whole: bool = True) -> None:
         """Writes every table of a version, then commits the version."""
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(self.table_path(version, name))
-        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(self._commits())
+        self.spark.createDataFrame([(version, whole)], _COMMIT).write.mode("append").parquet(self._commits())
 
     def seed(self, tables: dict[str, DataFrame]) -> None:
         """Starts the state from full logs, unless a version is already committed."""
@@ -67,16 +91,18 @@ class KeyedState:
             self.write(SEED_VERSION, {n: latest_per_key(df, self.keys[n]) for n, df in tables.items()})
 
     def merge(self, version: int, batch: dict[str, DataFrame]) -> None:
-        """Writes ``version``: the previous committed state with the batch's records folded in."""
+        """Commits ``version``: the committed state before it with the batch's records folded in."""
         previous = self.committed(before=version)
-        merged = {}
+        parts = [] if previous is None else self._parts(previous)
+        whole = not parts or len(parts) > MERGE_EVERY
+        before = self._read(parts) if parts and whole else {}
+        newest = {}
         for name, key in self.keys.items():
             records = batch[name]
-            if previous is not None:
-                prior = self.read(previous)[name]
-                records = prior.unionByName(records.select(*prior.columns))
-            merged[name] = latest_per_key(records, key)
-        self.write(version, merged)
+            if before:
+                records = before[name].unionByName(records.select(*before[name].columns))
+            newest[name] = latest_per_key(records, key)
+        self.write(version, newest, whole)
 
     def current(self) -> dict[str, DataFrame]:
         """Tables of the newest committed version."""

@@ -8,7 +8,7 @@ from supportlens.schemas import USER_LOG
 from supportlens.streaming.state import KeyedState
 
 
-def user_directory(spark: SparkSession, users_path: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+def user_directory(spark: SparkSession, users_path: str, work_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """Newest version of every user id, folding in every user log file landed under ``users_path``.
 
     Versions that arrive after a newer one lose, whatever the batch split; a

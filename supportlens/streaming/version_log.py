@@ -48,13 +48,15 @@ def new_records(batch: DataFrame, log: DataFrame | None) -> DataFrame:
     return fresh.join(held, same, "left_anti").drop("__fp")
 
 
-def append_page_tickets(spark: SparkSession, pages_path: str, log_dir: str, checkpoint_dir: str) -> DataFrame:
+def append_page_tickets(spark: SparkSession, pages_path: str, log_dir: str, checkpoint_dir: str, pages_per_batch: int = 1000) -> DataFrame:
     """Appends every ticket record of the pages landed under ``pages_path`` to the log once."""
 
     def read_log(before: int) -> DataFrame | None:
         try:
             return spark.read.parquet(log_dir).where(F.col("batch") < before).drop("batch")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def append(batch: DataFrame, batch_id: int) -> None:
@@ -63,7 +65,7 @@ def append_page_tickets(spark: SparkSession, pages_path: str, log_dir: str, chec
 
     query = (
         spark.readStream.schema(EXPORT_PAGE)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", pages_per_batch)
         .parquet(pages_path)
         .writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint_dir)

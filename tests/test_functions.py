@@ -120,3 +120,14 @@ def test_text_after_a_json_value_is_invalid(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = df.select(custom_field_value("t", 5), custom_field_shape("t")).collect()
     assert [tuple(r) for r in got] == [(None, "invalid")] * 5 + [("teams", "list"), (None, "scalar")]
+
+
+def test_dates_without_a_time_are_utc_and_unreadable_times_lose(spark):
+    from supportlens.functions.timestamps import utc_time
+    from supportlens.operators.latest import latest_per_key
+
+    # Made-up versions of one record; the last time is broken on purpose.
+    rows = [(1, "2024-07-08", 1, 0), (1, "2024-07-07T20:00:00-03:00", 2, 0), (1, "soon", 3, 0)]
+    versions = spark.createDataFrame(rows, "id long, updated_at string, page_seq long, page_pos int")
+    assert [str(r[0]) for r in versions.select(utc_time("updated_at")).collect()] == ["2024-07-08 00:00:00", "2024-07-07 23:00:00", "None"]
+    assert [r.page_seq for r in latest_per_key(versions, "id").collect()] == [1]

@@ -75,3 +75,7 @@ def test_shuffled_assignee_join_gives_the_same_snapshot(spark):
     broadcast = sorted_rows(build_snapshot(*logs_).collect())
     shuffled = sorted_rows(build_snapshot(*logs_, broadcast_rows=0).collect())
     assert shuffled == broadcast
+
+
+def test_page_snapshot_reads_no_free_text(spark):
+    assert "description" not in plan_text(page_jobs.pages_ticket_snapshot(spark, tables_dir("sf0.001")))

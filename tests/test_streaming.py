@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from supportlens.operators.snapshot import build_snapshot, latest_users
 from supportlens.sources import logs
-from supportlens.sources.pages import page_records, page_tickets, read_export_pages
+from supportlens.sources.pages import page_records, page_tickets, read_export_pages, validate_pages
+from supportlens.streaming import state
 from supportlens.streaming.snapshot_stream import refresh_snapshot
 from supportlens.streaming.users_stream import user_directory
 from supportlens.streaming.version_log import append_page_tickets
@@ -45,7 +47,7 @@ def test_refresh_with_stop_and_restart_equals_batch(spark, scratch, odd):
     landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
     seqs = page_seqs(spark, odd)
     land_pages(spark, odd, landing, seqs[:2])
-    first = refresh_snapshot(spark, logs.read_logs(spark, odd), f"{landing}/*", work)
+    first = refresh_snapshot(spark, logs.read_logs(spark, odd), f"{landing}/*", work, pages_per_batch=1)
     assert first.count() > 0
     land_pages(spark, odd, landing, seqs[2:])
     final = refresh_snapshot(spark, logs.read_logs(spark, odd), f"{landing}/*", work)
@@ -63,8 +65,8 @@ def test_refresh_survives_a_failed_batch(spark, scratch, odd):
             raise RuntimeError("simulated crash after the merge of batch 1")
 
     with pytest.raises(Exception):
-        refresh_snapshot(spark, logs.read_logs(spark, odd), f"{landing}/*", work, after_batch=fail_once)
-    final = refresh_snapshot(spark, logs.read_logs(spark, odd), f"{landing}/*", work, after_batch=fail_once)
+        refresh_snapshot(spark, logs.read_logs(spark, odd), f"{landing}/*", work, 1, fail_once)
+    final = refresh_snapshot(spark, logs.read_logs(spark, odd), f"{landing}/*", work, 1, fail_once)
     assert_same_rows(final.collect(), expected_snapshot(spark, odd).collect())
 
 
@@ -75,7 +77,7 @@ def test_user_directory_any_split(spark, scratch, odd):
     for i, part in enumerate(users.randomSplit([1.0, 1.0, 1.0], seed=7)[::-1]):
         part.coalesce(1).write.mode("overwrite").parquet(os.path.join(landing, f"part-{i}"))
     work = os.path.join(scratch, "work")
-    got = user_directory(spark, f"{landing}/*", work)
+    got = user_directory(spark, f"{landing}/*", work, files_per_batch=1)
     assert_same_rows(got.collect(), latest_users(users).collect())
     again = user_directory(spark, f"{landing}/*", work)
     assert_same_rows(again.collect(), latest_users(users).collect())
@@ -86,7 +88,7 @@ def test_version_log_appends_each_record_once(spark, scratch, odd):
     seqs = page_seqs(spark, odd)
     land_pages(spark, odd, landing, seqs[:2])
     log_dir, cp = os.path.join(scratch, "log"), os.path.join(scratch, "cp")
-    append_page_tickets(spark, f"{landing}/*", log_dir, cp)
+    append_page_tickets(spark, f"{landing}/*", log_dir, cp, pages_per_batch=1)
     land_pages(spark, odd, landing, seqs[2:])
     log = append_page_tickets(spark, f"{landing}/*", log_dir, cp)
     records = page_tickets(read_export_pages(spark, logs.table_path(odd, logs.EXPORT_PAGES)))
@@ -109,7 +111,7 @@ def test_per_batch_changes_replay_to_the_final_snapshot(spark, scratch, odd):
 
     landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
     land_pages(spark, odd, landing, page_seqs(spark, odd))
-    changes = refresh_with_changes(spark, logs.read_logs(spark, odd), f"{landing}/*", work)
+    changes = refresh_with_changes(spark, logs.read_logs(spark, odd), f"{landing}/*", work, pages_per_batch=1)
     batches = sorted({r.batch_id for r in changes.select("batch_id").collect()})
     assert len(batches) > 1
     ids = {r.ticket_id for r in build_snapshot(*logs.read_logs(spark, odd)).select("ticket_id").collect()}
@@ -125,3 +127,42 @@ def test_per_batch_changes_replay_to_the_final_snapshot(spark, scratch, odd):
                 assert r.ticket_id in ids
     final = {r.ticket_id for r in expected_snapshot(spark, odd).select("ticket_id").collect()}
     assert ids == final
+
+
+@pytest.mark.parametrize("merge_every", [1, 20])
+def test_state_writes_only_what_a_batch_brings(spark, scratch, monkeypatch, merge_every):
+    monkeypatch.setattr(state, "MERGE_EVERY", merge_every)
+    kept = state.KeyedState(spark, scratch, {"users": "id"})
+
+    def users(ids, name, page):
+        return spark.createDataFrame([(i, "2024-07-01T00:00:00Z", name, page, 0) for i in ids], "id long, updated_at string, name string, page_seq long, page_pos int")
+
+    kept.seed({"users": users(range(100), "old", 1)})
+    for batch in range(3):
+        kept.merge(batch, {"users": users([batch], "new", 2 + batch)})
+    kept.merge(2, {"users": users([2], "new", 4)})
+    rows = [spark.read.parquet(kept.table_path(batch, "users")).count() for batch in range(3)]
+    assert rows == ([1, 1, 1] if merge_every == 20 else [1, 100, 1])
+    now = {r.id: r.name for r in kept.current()["users"].collect()}
+    assert now == {i: "new" if i < 3 else "old" for i in range(100)}
+
+
+def test_json_pages_read_alike_in_batch_and_stream(spark, scratch):
+    # Made-up pages without page_seq: the later file wins, and a rating may be a plain word.
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for page, status in ((1, "open"), (2, "pending")):
+        ticket = {"id": 1, "updated_at": "2025-04-01T00:00:00Z", "status": status, "satisfaction_rating": "none"}
+        with open(os.path.join(landing, f"page-{page}.json"), "w") as file:
+            json.dump({"url": f"u{page}", "tickets": [ticket]}, file)
+    pages = read_export_pages(spark, landing, "json")
+    assert all(r.valid for r in validate_pages(pages).collect())
+    batch = build_snapshot(*page_records(pages)).collect()
+    none = tuple(log.limit(0) for log in logs.read_logs(spark, tables_dir("odd")))
+    work = os.path.join(scratch, "work")
+    assert [r.status for r in batch] == ["pending"]
+    assert refresh_snapshot(spark, none, landing, work, fmt="json").collect() == batch
+    with open(os.path.join(landing, "page-3.json"), "w") as file:
+        file.write('{"url": "u3", "tickets": [{"id": 1, "sta')
+    with pytest.raises(Exception, match="do not parse"):
+        refresh_snapshot(spark, none, landing, work, fmt="json")
