@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from supportlens.llm import rows
-from supportlens.llm.tokens import encoder
+from supportlens.llm.tokens import WordEncoder
 
 #: Text packed together; one group's ids fit a task's memory many times over.
 GROUP_BYTES = 16 << 20
@@ -52,7 +52,8 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, keep:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        # Kept by this task alone: an idle worker would hold its words in memory.
+        encode = WordEncoder(tokenizer).encode
         for batch in batches:
             texts = pc.fill_null(batch.column("text"), "").cast(pa.binary())
             size = np.cumsum(pc.binary_length(texts).to_numpy())

@@ -48,14 +48,3 @@ class WordEncoder:
             self.known.clear()
         self._learn(list(set().union(*words).difference(self.known)))
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
-
-
-_encoders: dict[str, WordEncoder] = {}
-
-
-def encoder(definition: str) -> WordEncoder:
-    """The process's encoder of a tokenizer definition (JSON text), shared by its tasks."""
-    if definition not in _encoders:
-        _encoders.clear()
-        _encoders[definition] = WordEncoder(definition)
-    return _encoders[definition]
