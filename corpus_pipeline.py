@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from supportlens.llm import contamination, jaccard, jobs, packing, quality, rows, substrings
 from supportlens.session import fresh_dir
 
+#: Near copies share at least this percentage of their runs of so many words.
+SHINGLE = 5
+PERCENT = 80
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents whose perplexity is beyond their language's threshold."""
@@ -22,7 +26,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near copies keeps the document with the smallest doc_id."""
-    groups = jaccard.similar_groups(docs.select("doc_id", "text"))
+    groups = jaccard.similar_groups(docs.select("doc_id", "text"), SHINGLE, PERCENT)
     kept = groups.where(F.col("doc.doc_id").eqNullSafe(F.col("component_id")))
     kept = kept.select(F.col("doc.doc_id").alias("kept_id"), "text_id").distinct()
     text_id = F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit("")))

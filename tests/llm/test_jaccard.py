@@ -3,6 +3,7 @@
 import random
 import re
 
+import corpus_pipeline
 from supportlens.llm import jaccard
 
 
@@ -41,3 +42,13 @@ def test_matches_a_comparison_of_all_pairs(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert jaccard.similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_training_texts_keep_one_of_copies_at_four_fifths(spark):
+    """Made-up texts that share 43 of 53 runs of five words (0.81), and 37 of 47 (0.79)."""
+    docs = []
+    for size in (52, 46):
+        words = [f"w{size}x{i}" for i in range(size)]
+        docs += [(len(docs), " ".join(words)), (len(docs) + 1, " ".join(words[: size // 2] + ["other"] + words[size // 2 + 1 :]))]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(docs, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
