@@ -16,8 +16,6 @@ LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 #: A line is boilerplate if more texts of its host than this have it.
 MOST_TEXTS = 10
-#: Longer lines are passages that documents share, not boilerplate.
-LONGEST_LINE_WORDS = 40
 #: A document is depleted if less than this share of its words is left without boilerplate.
 LEAST_LEFT_PERCENT = 30
 
@@ -62,10 +60,9 @@ def _described(texts: words.Texts) -> tuple[dict[str, np.ndarray], np.ndarray, n
     lines = words.range_hashes(plain.hashes, low, high)
     _, first, group = np.unique(_keyed(in_text, lines), return_index=True, return_inverse=True)
     line_words = np.bincount(group, weights=high - low, minlength=len(first)).astype(np.int64)
-    longest = (high - low)[first] <= LONGEST_LINE_WORDS
-    order = np.argsort(in_text[first][longest], kind="stable")
-    pick = first[longest][order]
-    return stats, whole, in_text[pick], lines[pick], line_words[longest][order]
+    order = np.argsort(in_text[first], kind="stable")
+    pick = first[order]
+    return stats, whole, in_text[pick], lines[pick], line_words[order]
 
 
 def _statistics(docs: DataFrame) -> DataFrame:

@@ -37,6 +37,15 @@ def test_documents_of_shared_lines_are_depleted(spark):
     assert [kept[i] for i in range(len(texts))] == [False] * 20 + [True] * 31
 
 
+def test_long_shared_lines_are_boilerplate(spark):
+    """A made-up notice of 60 words on many pages of one host."""
+    notice = " ".join(f"notice{k}" for k in range(60))
+    texts = [f"{notice}\nown{i} words" for i in range(20)] + [notice + "\n" + " ".join(f"w{k}" for k in range(60))]
+    docs = spark.createDataFrame([(i, t, "host") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    kept = {r.doc.doc_id: r.kept for r in line_rules.judge_documents(docs).collect()}
+    assert [kept[i] for i in range(len(texts))] == [False] * 20 + [True]
+
+
 def test_models_on_documents_they_did_not_learn_from(spark):
     tables = tables_dir("sf0.1")
     labels = jobs.read(spark, tables, "labels")
