@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 from supportlens.llm import rows
 
 WINDOW_LINES = 3
-#: Characters in a window that mark a surge on pages that don't mark their article.
+#: The weight of a window that marks a surge.
 SURGE_CHARS = 120
+#: How much more a line weighs in an article that holds most of the page's text.
+ARTICLE_WEIGHT = 20
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -42,80 +44,121 @@ _FURNITURE_LABEL = re.compile(
 )
 
 
+class _Element:
+    """An article or a piece of furniture, and how much text outside links it holds."""
+
+    __slots__ = ("name", "is_article", "depth", "chars", "has_article")
+
+    def __init__(self, name: str):
+        self.name, self.is_article = name, name in _ARTICLE
+        self.depth, self.chars, self.has_article = 1, 0, self.is_article
+
+
 def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     if name in _FURNITURE or name == "header" and not in_article:
         return True
     labels = " ".join(_LABELS.findall(attributes)) if "=" in attributes else ""
-    return bool(labels) and name not in ("body", "html", "main") and bool(_FURNITURE_LABEL.search(labels))
+    return bool(labels) and name not in ("body", "html") and bool(_FURNITURE_LABEL.search(labels))
 
 
-def text_lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
-    """(text, characters outside links, inside an article) of each line without furniture; whether the page marks an article.
+def _parsed(page: str) -> list[tuple[str | None, int, tuple[_Element, ...]]]:
+    """(text, characters outside links, articles and furniture around it) of each line.
 
-    A piece of furniture leaves one empty line. A form around an article is no furniture.
+    Furniture begins with an empty text, articles begin and end with None.
     """
-    lines: list[tuple[str, int, bool]] = []
+    lines: list[tuple[str | None, int, tuple[_Element, ...]]] = []
     parts: list[str] = []
-    linked = article = link = depth = at = 0
-    skipped, marked = "", False
+    around: tuple[_Element, ...] = ()
+    linked = link = at = 0
 
     def end_line() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         if text:
-            lines.append((text, max(0, len(text) - linked), article > 0))
+            own = max(0, len(text) - linked)
+            lines.append((text, own, around))
+            for element in around:
+                element.chars += own
         parts.clear()
         linked = 0
 
     for tag in _MARKUP.finditer(page):
-        if not skipped and tag.start() > at:
+        if tag.start() > at:
             parts.append(page[at : tag.start()])
             linked += (tag.start() - at) * (link > 0)
         at = tag.end()
         name = (tag["name"] or "").lower()
         if not name:
             continue
-        closes = bool(tag["close"])
-        if skipped == "form" and name in _ARTICLE and not closes:
-            skipped = ""
-        if skipped:
-            if name == skipped and not tag["attributes"].endswith("/"):
-                depth += -1 if closes else 1
-            skipped = skipped if depth else ""
-            continue
+        closes, attributes = bool(tag["close"]), tag["attributes"]
         if name == "br":
             parts.append(" ")
         if name == "a":
             link = 0 if closes else 1
-        if name in _INLINE and not (tag["attributes"] and _is_furniture(name, tag["attributes"], article > 0)):
+        left = around
+        if around and not attributes.endswith("/"):
+            for i, element in enumerate(around):
+                if element.name == name:
+                    element.depth += -1 if closes else 1
+                    if not element.depth:
+                        left = around[:i]
+                        break
+        starts = not closes and name not in _VOID
+        if starts and name not in _ARTICLE:
+            starts = (name not in _INLINE or bool(attributes)) and _is_furniture(name, attributes, any(x.is_article for x in around))
+        if name in _INLINE and not starts and left is around:
             continue
         end_line()
-        if not closes and name not in _VOID and _is_furniture(name, tag["attributes"], article > 0):
-            skipped, depth = name, 1
-            lines.append(("", 0, False))
-        elif name in _ARTICLE:
-            article = max(0, article + (-1 if closes else 1))
-            marked = True
-    if not skipped and at < len(page):
-        parts.append(page[at:])
+        if len(left) < len(around) and around[len(left)].is_article:
+            lines.append((None, 0, left))
+        around = left
+        if starts:
+            around = (*around, _Element(name))
+            if name in _ARTICLE:
+                for element in around:
+                    element.has_article = True
+            lines.append((None if name in _ARTICLE else "", 0, around))
+    parts.append(page[at:])
     end_line()
-    return lines, marked
+    return lines
+
+
+def weighed_lines(page: str) -> list[tuple[str, int]]:
+    """Each line outside furniture with its weight; a piece of furniture leaves an empty line.
+
+    The ends of an article leave a window of empty lines, so that no window reaches across.
+    A form around an article is no furniture. Lines weigh their characters outside links, those of
+    an article with most of that text ARTICLE_WEIGHT times all their characters.
+    """
+    lines = _parsed(page)
+    shown = {x for _, _, around in lines for x in around if x.is_article or x.has_article and x.name == "form"}
+    total = sum(own for _, own, around in lines if shown.issuperset(around))
+    weighed = []
+    for text, own, around in lines:
+        if text is None:
+            weighed += [("", 0)] * WINDOW_LINES
+        elif not text:
+            if around[-1] not in shown and shown.issuperset(around[:-1]):
+                weighed.append(("", 0))
+        elif shown.issuperset(around):
+            article = next((x for x in reversed(around) if x.is_article), None)
+            weighed.append((text, ARTICLE_WEIGHT * len(text) if article and 2 * article.chars >= total else own))
+    return weighed
 
 
 def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> str:
     """The lines between each surge and the dive after it, joined by line breaks.
 
-    On a page that marks its article, only the article's lines weigh, and any text
-    is a surge. Elsewhere the window has to reach ``surge`` characters outside links.
+    Text surges where a window weighs ``surge`` and dives at a line without weight
+    whose window weighs less.
     """
-    lines, marked = text_lines(page)
-    weights = [(len(text) if inside else 0) if marked else own for text, own, inside in lines]
-    least = 1 if marked else surge
+    lines = weighed_lines(page)
+    weights = [weight for _, weight in lines]
     kept, inside = [], False
-    for i, (text, _, _) in enumerate(lines):
+    for i, (text, weight) in enumerate(lines):
         if not inside:
-            inside = weights[i] > 0 and sum(weights[i : i + window]) >= least
-        elif weights[i] == 0 and (marked or sum(weights[i : i + window]) < least):
+            inside = weight > 0 and sum(weights[i : i + window]) >= surge
+        elif weight == 0 and sum(weights[i : i + window]) < surge:
             inside = False
         if inside and text:
             kept.append(text)

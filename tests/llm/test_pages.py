@@ -21,6 +21,18 @@ def test_main_text_is_the_article():
     assert extraction.main_text("") == extraction.main_text("<p") == ""
 
 
+STORY = [f"Part {i} of a story " + "goes on and on " * 9 + "." for i in range(3)]
+PARAGRAPHS = "".join(f"<p>{part}</p>" for part in STORY)
+
+
+def test_story_beside_teaser_cards():
+    cards = "".join(f"<article><h3><a href='/{i}'>Teaser {i}</a></h3><p>In short, card {i}.</p></article>" for i in range(4))
+    for page in (f"{cards}<div>{PARAGRAPHS}</div>{cards}", f"<main>{cards}<div>{PARAGRAPHS}</div></main>"):
+        found = extraction.main_text(page)
+        assert [part for part in STORY if part in found] == STORY
+    assert extraction.main_text(f"{cards}<div>{PARAGRAPHS}</div>{cards}") == "\n".join(STORY)
+
+
 @settings(max_examples=200)
 @given(st.lists(st.text("ab*?", max_size=40), min_size=1, max_size=5), st.lists(st.text("ab", max_size=9), max_size=5))
 def test_globs_match_like_a_plain_matcher(globs, texts):
