@@ -127,11 +127,13 @@ def weighed_lines(page: str) -> list[tuple[str, int]]:
     """Each line outside furniture with its weight; a piece of furniture leaves an empty line.
 
     The ends of an article leave a window of empty lines, so that no window reaches across.
-    A form around an article is no furniture. Lines weigh their characters outside links, those of
+    No element is furniture that is or has an article, or that holds most of the
+    page's text outside links. Lines weigh their characters outside links, those of
     an article with most of that text ARTICLE_WEIGHT times all their characters.
     """
     lines = _parsed(page)
-    shown = {x for _, _, around in lines for x in around if x.is_article or x.has_article and x.name == "form"}
+    most = max(SURGE_CHARS, sum(own for _, own, _ in lines) // 2 + 1)
+    shown = {x for _, _, around in lines for x in around if x.has_article or x.chars >= most}
     total = sum(own for _, own, around in lines if shown.issuperset(around))
     weighed = []
     for text, own, around in lines:

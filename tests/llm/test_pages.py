@@ -33,6 +33,16 @@ def test_story_beside_teaser_cards():
     assert extraction.main_text(f"{cards}<div>{PARAGRAPHS}</div>{cards}") == "\n".join(STORY)
 
 
+def test_wrappers_named_like_furniture_keep_their_story():
+    comments = "<div class='comments'><p>Nice one, thanks.</p></div>"
+    for page in (
+        f"<div class='content-sidebar-wrap'><article>{PARAGRAPHS}</article></div>",
+        f"<article class='post comments-open'>{PARAGRAPHS}{comments}</article>",
+        f"<div id='social-page'>{PARAGRAPHS}{comments}</div>",
+    ):
+        assert extraction.main_text(page) == "\n".join(STORY)
+
+
 @settings(max_examples=200)
 @given(st.lists(st.text("ab*?", max_size=40), min_size=1, max_size=5), st.lists(st.text("ab", max_size=9), max_size=5))
 def test_globs_match_like_a_plain_matcher(globs, texts):
