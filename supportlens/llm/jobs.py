@@ -132,4 +132,4 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity of each document under a model of the trusted ones, and whether its language's threshold keeps it."""
     trusted = read(spark, tables_dir, "labels").where("quality = 1")
     judged = quality.judge_documents(read(spark, tables_dir, "documents"), trusted, ["doc_id", "lang"])
-    return judged.select("doc.doc_id", "doc.lang", "n_symbols", F.pow(2.0, "surprise").alias("perplexity"), "deviation", "threshold", "kept")
+    return judged.select("doc.doc_id", "doc.lang", "n_words", F.pow(2.0, "surprise").alias("perplexity"), "deviation", "threshold", "kept")

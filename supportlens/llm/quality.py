@@ -1,11 +1,11 @@
 """Judges text quality by its perplexity under a model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over five symbols: letters,
-and classes of capitals, digits, punctuation and parts of other characters. Its
-counts lie in shards, dealt by the three middle symbols of an n-gram, so that one
-shard holds every count of the two highest orders that the n-gram's probability
-needs; the lower orders are one table of 64**3 numbers. Documents lie in blocks; a
-block asks the shards for the probabilities of its distinct n-grams.
+The model is an interpolated modified Kneser-Ney model over three whole words, each
+known by a hash; runs of punctuation count as words. Its counts lie in shards, dealt by
+pairs of words: a pair's shard knows the words that follow it, with their counts, and how
+many words precede it. What concerns one word is a table of words. All of these grow
+with the trusted text. Documents lie in blocks; a block asks the shards about its
+distinct pairs and the words that follow them.
 """
 
 from __future__ import annotations
@@ -20,12 +20,8 @@ from pyspark.sql import DataFrame, functions as F
 from supportlens import session
 from supportlens.llm import rows, words
 
-ORDER = 5
-_BITS = 6
-_SYMBOLS = 1 << _BITS
-_CONTEXTS = 1 << 3 * _BITS
 BLOCK_BYTES = 8 << 20
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 #: The threshold of a language is this many times the deviation that one trusted document in a hundred exceeds.
 MARGIN = 2.0
 TRUSTED_QUANTILE = 0.99
@@ -34,45 +30,94 @@ CALIBRATION_SHARE = 5
 #: Languages with fewer of those go by the threshold of all languages.
 LEAST_CALIBRATION = 100
 #: Shorter documents vary more; their deviations count for less.
-STEADY_SYMBOLS = 2000
+STEADY_WORDS = 400
 
+_MARKS = words.NOT_SPACE & ~words.ALPHANUMERIC
+_LOW = np.uint64(0xFFFFFFFF)
 
-def _symbol_table() -> np.ndarray:
-    table = np.full(256, 63)
-    table[ord("a") : ord("z") + 1] = np.arange(26)
-    table[ord("A") : ord("Z") + 1] = 26
-    table[ord("0") : ord("9") + 1] = 27
-    for symbol, chars in enumerate([b" \t\r\x0b\x0c", b"\n", b".", b",", b"'", b'"', b"-_", b":;", b"?!", b"()[]{}/\\", b"#*$%&@+=~^", b"|<>"]):
-        table[list(chars)] = 28 + symbol
-    table[0x80:0xC0] = 40 + np.arange(64) % 16
-    table[0xC0:] = 56 + np.arange(64) % 4
-    return table
 
-
-_TRANSLATION = _symbol_table().astype(np.uint8).tobytes()
-
-
-def ngrams(texts: words.Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams within each text of symbols as integers, and the text of each."""
-    symbols = texts.data.astype(np.int64)
-    n = max(0, len(symbols) - ORDER + 1)
-    codes = np.zeros(n, dtype=np.int64)
-    for k in range(ORDER):
-        codes = codes << _BITS | symbols[k : k + n]
-    counts = np.maximum(0, np.diff(texts.offsets) - ORDER + 1)
-    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return codes[np.repeat(texts.offsets[:-1], counts) + within], np.repeat(np.arange(len(texts)), counts)
-
-
-def _folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replaces texts by their symbols, compressed, as each text travels once."""
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compresses texts, as each travels once."""
     for batch in batches:
-        folded = [zlib.compress((text.as_py() or "").encode().translate(_TRANSLATION), 1) for text in batch.column("text")]
-        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(folded, pa.binary()))
-
-
-def _symbols(column: pa.ChunkedArray) -> pa.Array:
-    return pa.array([zlib.decompress(text.as_py()).decode() for text in column], pa.string())
+        packed = [zlib.compress((text.as_py() or "").encode(), 1) for text in batch.column("text")]
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(packed, pa.binary()))
+
+
+def _texts(column: pa.ChunkedArray) -> Iterator[words.Texts]:
+    """The texts, a few megabytes unpacked at a time."""
+    first, size, some = 0, 0, []
+    for packed in column:
+        some.append(zlib.decompress(packed.as_py()))
+        size += len(some[-1])
+        if size >= words.SLICE_BYTES:
+            for texts in words.text_slices(pa.array(some, pa.large_binary()).cast(pa.large_string())):
+                yield words.Texts(first + texts.first, texts.data, texts.offsets)
+            first, size, some = first + len(some), 0, []
+    for texts in words.text_slices(pa.array(some, pa.large_binary()).cast(pa.large_string())):
+        yield words.Texts(first + texts.first, texts.data, texts.offsets)
+
+
+def word_runs(texts: words.Texts) -> tuple[np.ndarray, np.ndarray]:
+    """32-bit hashes of the words and runs of punctuation of each text after two zeros for its start, and the text of each."""
+    plain, marks = words.split_words(texts, words.ALPHANUMERIC, fold_case=True), words.split_words(texts, _MARKS)
+    starts = np.concatenate([plain.starts, marks.starts])
+    order = np.argsort(starts, kind="stable")
+    hashes = np.concatenate([plain.hashes, marks.hashes])[order] >> np.uint64(32)
+    owner = np.concatenate([plain.owner(), marks.owner()])[order]
+    found = np.zeros(len(hashes) + 2 * len(texts), dtype=np.uint64)
+    found[np.arange(len(hashes)) + 2 * (owner + 1)] = np.maximum(hashes, 1)
+    return found, np.repeat(np.arange(len(texts)), np.bincount(owner, minlength=len(texts)) + 2)
+
+
+class _Grams:
+    """The runs of three words in the texts of one block, by the numbers of their distinct pairs and words."""
+
+    def __init__(self, column: pa.ChunkedArray):
+        found, owners = [np.zeros((3, 0), dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+        for texts in _texts(column):
+            run, owner = word_runs(texts)
+            use = np.flatnonzero(run)
+            found.append(np.stack([run[use - 2], run[use - 1], run[use]]))
+            owners.append(owner[use] + texts.first)
+        a, b, c = np.concatenate(found, axis=1)
+        self.owner = np.concatenate(owners)
+        n = len(c)
+        self.words, place = np.unique(np.concatenate([a, b, c]), return_inverse=True)
+        self.a, self.b, self.c = place[:n], place[n : 2 * n], place[2 * n :]
+        pairs, place = np.unique(np.concatenate([words.mixed(a << np.uint64(32) | b), words.mixed(b << np.uint64(32) | c)]), return_inverse=True)
+        self.pairs, self.before, self.after = pairs, place[:n], place[n:]
+
+
+_MESSAGE = "shard int, block int, pairs binary, sizes binary, words binary, counts binary, ends binary"
+
+
+def _messages(block: int, grams: _Grams, pair: np.ndarray, word: np.ndarray, shards: int, counted: bool, ends: np.ndarray | None = None) -> pa.Table:
+    """Per shard its pairs, each with its distinct words; the numbers ``pair`` and ``word`` say which occur together."""
+    codes, counts = np.unique(pair << 32 | word, return_counts=True)
+    sizes = np.bincount(codes >> 32, minlength=len(grams.pairs)).astype(np.int32)
+    own = grams.words[codes & 0xFFFFFFFF].astype(np.uint32)
+    bounds = np.array([(k << 64) // shards for k in range(shards)], dtype=np.uint64)
+    cuts = np.append(np.searchsorted(grams.pairs, bounds), len(grams.pairs))
+    first = np.concatenate([[0], np.cumsum(sizes)])[cuts]
+    found = []
+    for k in range(shards):
+        at, inner = slice(cuts[k], cuts[k + 1]), slice(first[k], first[k + 1])
+        if cuts[k + 1] > cuts[k]:
+            told = counts[inner].astype(np.int32).tobytes() if counted else None
+            found.append((k, block, grams.pairs[at].tobytes(), sizes[at].tobytes(), own[inner].tobytes(), told, None if ends is None else ends[at].tobytes()))
+    types = [pa.int32(), pa.int32(), *[pa.binary()] * 5]
+    columns = list(zip(*found)) or [()] * 7
+    return pa.table([pa.array(x, t) for x, t in zip(columns, types)], names=["shard", "block", "pairs", "sizes", "words", "counts", "ends"])
+
+
+def _whole(part: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(part[name].to_pylist()), dtype=kind)
+
+
+def _grouped(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The pair of each word in messages, and a hash of both."""
+    pair = np.repeat(_whole(part, "pairs", np.uint64), _whole(part, "sizes", np.int32))
+    return pair, words.mixed(pair + words.mixed(_whole(part, "words", np.uint32).astype(np.uint64)))
 
 
 def discounts(count_of_counts: Sequence[float]) -> np.ndarray:
@@ -83,89 +128,67 @@ def discounts(count_of_counts: Sequence[float]) -> np.ndarray:
     return np.concatenate([[0], np.clip(own, 0.1, [0.9, 1.8, 2.7])])
 
 
-def interpolated(keys: np.ndarray, counts: np.ndarray, discount: np.ndarray, asked: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Probabilities of n-grams by their sorted ``keys`` and counts and the probabilities ``lower`` of the next lower order."""
+def _taken(counts: np.ndarray, discount: np.ndarray) -> np.ndarray:
+    return discount[np.minimum(counts, 3)]
+
+
+def _looked_up(keys: np.ndarray, values: np.ndarray, asked: np.ndarray, missing: float) -> np.ndarray:
+    """The values of sorted ``keys`` that are asked for."""
     if not len(keys):
-        return lower
-    taken = discount[np.minimum(counts, 3)]
-    contexts, begins = np.unique(keys >> _BITS, return_index=True)
-    total, left = np.add.reduceat(counts, begins), np.add.reduceat(taken, begins)
+        return np.full(len(asked), missing)
     at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-    own = np.where(keys[at] == asked, counts[at] - taken[at], 0)
-    at = np.minimum(np.searchsorted(contexts, asked >> _BITS), len(contexts) - 1)
-    return np.where(contexts[at] == asked >> _BITS, (own + left[at] * lower) / total[at], lower)
-
-
-def continuations(keys: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of ``order`` that end the distinct ``keys``, with how many different symbols precede them."""
-    return np.unique(keys & ((1 << order * _BITS) - 1), return_counts=True)
-
-
-def lower_orders(preceded: np.ndarray) -> np.ndarray:
-    """The probability of every n-gram of three symbols, by how many symbols precede each."""
-    chances = np.full(_CONTEXTS, 1 / _SYMBOLS)
-    everything = np.arange(_CONTEXTS)
-    three = np.flatnonzero(preceded)
-    tables = [(three, preceded[three])]
-    for order in (2, 1):
-        tables.append(continuations(tables[-1][0], order))
-    for order, (keys, counts) in zip((1, 2, 3), reversed(tables)):
-        discount = discounts([(counts == k).sum() for k in (1, 2, 3, 4)])
-        chances = interpolated(keys, counts, discount, everything & ((1 << order * _BITS) - 1), chances)
-    return chances
-
-
-def _dealt(codes: np.ndarray, shards: int) -> list[np.ndarray]:
-    """Where the codes of each shard lie."""
-    shard = words.mixed((codes >> _BITS & (_CONTEXTS - 1)).astype(np.uint64)) % np.uint64(shards)
-    order = np.argsort(shard, kind="stable")
-    return np.split(order, np.searchsorted(shard[order], np.arange(1, shards)))
-
-
-_MESSAGE = "shard int, block int, codes binary, counts binary"
-
-
-def _messages(block: int, codes: np.ndarray, counts: np.ndarray | None, shards: int) -> pa.Table:
-    parts = [(k, at) for k, at in enumerate(_dealt(codes, shards)) if len(at)]
-    return pa.table(
-        [
-            pa.array([k for k, _ in parts], pa.int32()),
-            pa.array([block] * len(parts), pa.int32()),
-            pa.array([codes[at].astype(np.int32).tobytes() for _, at in parts], pa.binary()),
-            pa.array([None if counts is None else counts[at].astype(np.int64).tobytes() for _, at in parts], pa.binary()),
-        ],
-        names=["shard", "block", "codes", "counts"],
-    )
+    return np.where(keys[at] == asked, values[at], missing)
 
 
-def _distinct(column: pa.ChunkedArray, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of the (chosen) texts, and their counts."""
-    codes, counts = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
-    for texts in words.text_slices(_symbols(column)):
-        own, owner = ngrams(texts)
-        own, n = np.unique(own if chosen is None else own[chosen[texts.first + owner]], return_counts=True)
-        codes.append(own)
-        counts.append(n)
-    return _summed(codes, counts)
+def _learned(part: pa.Table) -> pa.Table:
+    """A shard of the model: counts of three words by hash and pair, and how many words precede each pair of ``ends``."""
+    after, before = part.filter(pa.array(part["block"].to_numpy() == -1)), part.filter(pa.array(part["block"].to_numpy() == -2))
+    pair, key = _grouped(after)
+    keys, first, place = np.unique(key, return_index=True, return_inverse=True)
+    counts = np.bincount(place, weights=_whole(after, "counts", np.int32), minlength=len(keys)).astype(np.int64)
+    ends = np.repeat(_whole(before, "ends", np.uint64), _whole(before, "sizes", np.int32))
+    other, key = _grouped(before)
+    once = np.unique(key, return_index=True)[1]
+    seen, at, preceded = np.unique(other[once], return_index=True, return_counts=True)
+    values = [keys, pair[first], counts, seen, preceded.astype(np.int64), ends[once][at]]
+    return pa.table([part["shard"][:1], *[pa.array([x.tobytes()], pa.binary()) for x in values]], names=["shard", *_MODEL])
 
 
-def _summed(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    keys, place = np.unique(np.concatenate(codes), return_inverse=True)
-    return keys, np.bincount(place, weights=np.concatenate(counts), minlength=len(keys)).astype(np.int64)
+_MODEL = ["keys", "pairs", "counts", "seen", "preceded", "ends"]
 
 
-def _codes(column: pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_py(), dtype=np.int32).astype(np.int64) for x in column]
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many pairs end in each word, and of those that begin with it how many are preceded by 1, 2 and more words, and by how many in all.
+
+    Rows without a word count the runs of three words and the pairs by how often they occur.
+    """
+    for batch in batches:
+        for row in batch.to_pylist():
+            counts, preceded = (np.frombuffer(row[name], dtype=np.int64) for name in ("counts", "preceded"))
+            ends = np.frombuffer(row["ends"], dtype=np.uint64)
+            known, place = np.unique(np.concatenate([ends >> np.uint64(32), ends & _LOW]), return_inverse=True)
+            first, last = place[: len(ends)], place[len(ends) :]
+            n = [np.bincount(last, minlength=len(known))]
+            n += [np.bincount(first[some], minlength=len(known)) for some in (preceded == 1, preceded == 2, preceded > 2)]
+            n.append(np.bincount(first, weights=preceded, minlength=len(known)))
+            tops = [[(x == k).sum() for k in (1, 2, 3, 4)] + [0] for x in (counts, preceded)]
+            columns = [pa.array(np.concatenate([x, [a, b]]).astype(np.int64)) for x, a, b in zip(n, *tops)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([known.astype(np.int64), [-1, -2]])), *columns], ["word", *_COUNTS])
+
+
+_COUNTS = ["n", "n_1", "n_2", "n_3", "total"]
 
 
 def score_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-    """Mean surprise of each document's symbols under a model of the trusted documents.
+    """Mean surprise of each document's words under a model of the trusted documents.
 
     ``trusted`` has the doc_id of each trusted document; one in CALIBRATION_SHARE is not
     learned from. Returns doc (the columns ``keep``, default all), calibration (whether it
-    is one of those), n_symbols and surprise, in bits a symbol; two to its
-    power is the perplexity. Texts of fewer than five bytes, null included, have None.
+    is one of those), n_words (runs of punctuation included) and surprise, in bits a word;
+    two to its power is the perplexity. Texts without words, null included, have None.
     """
+    spark = docs.sparkSession
+    work = session.fresh_dir(spark, "word-model")
     size = rows.text_bytes(docs)
     blocks, shards = 1 + size // BLOCK_BYTES, 1 + size // SHARD_BYTES
     doc_id = docs["doc_id"].cast("long")
@@ -176,97 +199,92 @@ def score_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | N
         text.alias("text"),
         F.pmod(F.xxhash64(F.coalesce(doc_id, F.xxhash64(text))), F.lit(blocks)).cast("int").alias("block"),
     )
-    placed = placed.mapInArrow(_folded, f"doc {rows.row_type(placed)}, doc_id long, text binary, block int")
+    learned = placed.select("doc_id", "text", "block")
+    placed = placed.mapInArrow(_packed, f"doc {rows.row_type(placed)}, doc_id long, text binary, block int")
     ids = trusted.select(trusted["doc_id"].cast("long").alias("doc_id")).where("doc_id is not null").distinct()
     ids = ids.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
     calibration = F.pmod(F.hash("doc_id"), F.lit(CALIBRATION_SHARE)) == 0
-    by_block = placed.groupBy("block")
 
     def chosen(part: pa.Table, known: pa.Table) -> np.ndarray:
         return np.isin(part["doc_id"].fill_null(-1).to_numpy(), known["doc_id"].to_numpy()) & part["doc_id"].is_valid().to_numpy()
 
-    def count(part: pa.Table, known: pa.Table) -> pa.Table:
-        codes, counts = _distinct(part["text"], chosen(part, known)) if len(part) else (np.zeros(0, dtype=np.int64),) * 2
-        return _messages(-1, codes, counts, shards)
+    def count(part: pa.Table) -> pa.Table:
+        grams = _Grams(part["text"])
+        ends = np.zeros(len(grams.pairs), dtype=np.uint64)
+        ends[grams.after] = grams.words[grams.b] << np.uint64(32) | grams.words[grams.c]
+        return pa.concat_tables([
+            _messages(-1, grams, grams.before, grams.c, shards, True),
+            _messages(-2, grams, grams.after, grams.a, shards, False, ends),
+        ])
+
+    learned = learned.join(ids.where(~calibration), "doc_id", "left_semi").select("text", "block").mapInArrow(_packed, "text binary, block int")
+    counts = learned.groupBy("block").applyInArrow(count, _MESSAGE)
+    model = counts.groupBy("shard").applyInArrow(_learned, f"shard int, {', '.join(name + ' binary' for name in _MODEL)}")
+    model.write.parquet(f"{work}/model")
+    model = spark.read.parquet(f"{work}/model")
+    table = model.select("counts", "preceded", "ends").mapInArrow(_word_counts, f"word long, {', '.join(name + ' long' for name in _COUNTS)}")
+    table.groupBy("word").agg(*[F.sum(name).alias(name) for name in _COUNTS]).write.parquet(f"{work}/words")
+    table = spark.read.parquet(f"{work}/words")
+    tops = {row["word"]: discounts(row[1:5]) for row in table.where("word < 0").collect()}
+    three, two = tops.get(-1, np.zeros(4)), tops.get(-2, np.zeros(4))
+    table = table.where("word >= 0")
+    one = table.agg(*[F.count(F.when(F.col("n") == k, 1)) for k in (1, 2, 3, 4)], F.sum("n"), *[F.count(F.when(x, 1)) for x in (F.col("n") == 1, F.col("n") == 2, F.col("n") > 2)]).first()
+    single, pairs = discounts(one[:4]), one[4] or 1
+    # One more word stands for all that trusted text lacks.
+    unknown = float(np.dot(single[1:], one[5:])) / pairs / (1 + sum(one[5:])) if one[4] else 1.0
+    own = F.when(F.col("n") == 0, 0.0).otherwise(F.col("n") - F.element_at(F.array(*map(F.lit, single[1:].tolist())), F.least("n", F.lit(3)).cast("int")))
+    left = sum(float(two[k]) * F.col(f"n_{k}") for k in (1, 2, 3))
+    table = table.select("word", (own / pairs + unknown).alias("chance"), "total", left.alias("left"))
 
     def ask(part: pa.Table) -> pa.Table:
-        return _messages(part["block"][0].as_py(), _distinct(part["text"])[0], None, shards)
-
-    def add(part: pa.Table) -> pa.Table:
-        codes, counts = _summed(_codes(part["codes"]), [np.frombuffer(x.as_py(), dtype=np.int64) for x in part["counts"]])
-        return _messages(-1, codes, counts, shards)
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Counts of counts of orders 5 and 4 (negative keys), and how many symbols precede each three."""
-        for batch in batches:
-            for codes, counts in zip(_codes(batch.column("codes")), batch.column("counts")):
-                four, preceded = continuations(codes, 4)
-                three, n = continuations(four, 3)
-                tops = [(np.frombuffer(counts.as_py(), dtype=np.int64) == k).sum() for k in (1, 2, 3, 4)]
-                tops += [(preceded == k).sum() for k in (1, 2, 3, 4)]
-                keys = np.concatenate([-1 - np.arange(8), three])
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.concatenate([tops, n]).astype(np.int64))], ["key", "n"])
-
-    def lower(part: pa.Table) -> pa.Table:
-        keys, n = part["key"].to_numpy(), part["n"].to_numpy()
-        preceded = np.zeros(_CONTEXTS, dtype=np.int64)
-        preceded[keys[keys >= 0]] = n[keys >= 0]
-        tops = np.zeros(8)
-        tops[-1 - keys[keys < 0]] = n[keys < 0]
-        table = np.concatenate([discounts(tops[:4]), discounts(tops[4:]), lower_orders(preceded)])
-        return pa.table([pa.array([table.astype(np.float64).tobytes()], pa.binary())], names=["counts"])
-
-    counts = by_block.cogroup(ids.where(~calibration).groupBy("block")).applyInArrow(count, _MESSAGE)
-    model = counts.groupBy("shard").applyInArrow(add, _MESSAGE)
-    table = model.mapInArrow(describe, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    table = table.groupBy().applyInArrow(lower, "counts binary")
-    table = table.select(
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(-2).alias("block"), F.lit(None).cast("binary").alias("codes"), "counts"
-    )
+        grams = _Grams(part["text"])
+        return _messages(part["block"][0].as_py(), grams, grams.before, grams.c, shards, False)
+
+    def ask_words(part: pa.Table) -> pa.Table:
+        found = np.unique(np.concatenate([np.zeros(1, dtype=np.uint64), *[word_runs(texts)[0] for texts in _texts(part["text"])]]))
+        return pa.table([pa.array(np.full(len(found), part["block"][0].as_py(), dtype=np.int32)), pa.array(found.astype(np.int64))], names=["block", "word"])
+
+    def answer(part: pa.Table, model: pa.Table) -> pa.Table:
+        """Per block the chances of three words by their counts, what is left to shorter runs, and discounted counts of pairs."""
+        kinds = [np.uint64, np.uint64, np.int64, np.uint64, np.int64]
+        keys, pair, counts, seen, preceded = (_whole(model, name, kind) for name, kind in zip(_MODEL, kinds))
+        order = np.argsort(pair, kind="stable")
+        contexts, begins = np.unique(pair[order], return_index=True)
+        total = np.add.reduceat(counts[order], begins) if len(begins) else counts
+        left = np.add.reduceat(_taken(counts, three)[order], begins) / total if len(begins) else counts
+        told = []
+        for k in range(len(part)):
+            asked = part.slice(k, 1)
+            pairs = _whole(asked, "pairs", np.uint64)
+            context, key = _grouped(asked)
+            chance = _looked_up(keys, counts - _taken(counts, three), key, 0) / _looked_up(contexts, total, context, 1)
+            values = [chance, _looked_up(contexts, left, pairs, 1), _looked_up(seen, preceded - _taken(preceded, two), pairs, 0)]
+            told.append([x.astype(np.float32).tobytes() for x in values])
+        return pa.table([part["shard"], part["block"], *[pa.array(x, pa.binary()) for x in zip(*told)]] if told else [pa.array([], t) for t in (pa.int32(), pa.int32(), *[pa.binary()] * 3)], names=["shard", "block", "chances", "rest", "pairs"])
 
-    def answer(part: pa.Table) -> pa.Table:
-        block = part["block"].to_numpy()
-        asked = part.filter(pa.array(block >= 0))
-        keys = n = np.zeros(0, dtype=np.int64)
-        discount, chances = np.zeros(8), np.full(_CONTEXTS, 1 / _SYMBOLS)
-        for own in part.filter(pa.array(block < 0)).to_pylist():
-            if own["block"] == -1:
-                keys, n = np.frombuffer(own["codes"], dtype=np.int32).astype(np.int64), np.frombuffer(own["counts"], dtype=np.int64)
-            else:
-                discount, chances = np.split(np.frombuffer(own["counts"], dtype=np.float64), [8])
-        codes = _codes(asked["codes"])
-        if not codes:
-            return asked
-        distinct, place = np.unique(np.concatenate(codes), return_inverse=True)
-        four = distinct & ((1 << 4 * _BITS) - 1)
-        found = interpolated(*continuations(keys, 4), discount[4:], four, chances[four & (_CONTEXTS - 1)])
-        found = -np.log2(interpolated(keys, n, discount[:4], distinct, found)).astype(np.float32)
-        told = [x.tobytes() for x in np.split(found[place], np.cumsum([len(x) for x in codes])[:-1])]
-        return asked.set_column(3, "counts", pa.array(told, pa.binary()))
-
-    questions = by_block.applyInArrow(ask, _MESSAGE)
-    answers = questions.unionByName(model).unionByName(table).groupBy("shard").applyInArrow(answer, _MESSAGE)
-    known = answers.select("block", "codes", "counts", F.lit(None).cast("long").alias("doc_id")).unionByName(
-        ids.where(calibration).select("block", F.lit(None).cast("binary").alias("codes"), F.lit(None).cast("binary").alias("counts"), "doc_id")
-    )
+    by_block = placed.groupBy("block")
+    answers = by_block.applyInArrow(ask, _MESSAGE).groupBy("shard").cogroup(model.groupBy("shard"))
+    answers = answers.applyInArrow(answer, "shard int, block int, chances binary, rest binary, pairs binary")
+    known = answers.unionByName(by_block.applyInArrow(ask_words, "block int, word long").join(table, "word"), allowMissingColumns=True)
+    known = known.unionByName(ids.where(calibration), allowMissingColumns=True)
 
     def score(part: pa.Table, known: pa.Table) -> pa.Table:
-        told = known.filter(known["codes"].is_valid())
-        codes = np.concatenate([*_codes(told["codes"]), np.zeros(0, dtype=np.int64)])
-        bits = np.concatenate([*[np.frombuffer(x.as_py(), dtype=np.float32) for x in told["counts"]], np.zeros(0, dtype=np.float32)])
-        order = np.argsort(codes)
-        codes, bits = codes[order], bits[order]
-        total, n = np.zeros(len(part)), np.zeros(len(part), dtype=np.int64)
-        for texts in words.text_slices(_symbols(part["text"])):
-            own, owner = ngrams(texts)
-            span = slice(texts.first, texts.first + len(texts))
-            n[span] = np.bincount(owner, minlength=len(texts))
-            total[span] = np.bincount(owner, weights=bits[np.searchsorted(codes, own)], minlength=len(texts))
-        surprise = pa.array(total / np.maximum(1, n), mask=n == 0)
+        grams = _Grams(part["text"])
+        told = known.filter(known["shard"].is_valid()).sort_by("shard")
+        chances, left, pairs = (_whole(told, name, np.float32).astype(float) for name in ("chances", "rest", "pairs"))
+        table = known.filter(known["word"].is_valid()).sort_by("word")
+        word, asked = table["word"].to_numpy(), grams.words.astype(np.int64)
+        one, total, rest = (_looked_up(word, table[name].to_numpy(), asked, other) for name, other in (("chance", unknown), ("total", 0), ("left", 0)))
+        rest = np.where(total > 0, rest / np.maximum(1, total), 1)
+        lower = pairs[grams.after] / np.maximum(1, total)[grams.b] + rest[grams.b] * one[grams.c]
+        place = np.unique(grams.before << 32 | grams.c, return_inverse=True)[1]
+        bits = -np.log2(chances[place] + left[grams.before] * lower)
+        n = np.bincount(grams.owner, minlength=len(part))
+        surprise = pa.array(np.bincount(grams.owner, weights=bits, minlength=len(part)) / np.maximum(1, n), mask=n == 0)
         ids = known.filter(known["doc_id"].is_valid())
-        return pa.table([part["doc"], pa.array(chosen(part, ids)), pa.array(n), surprise], names=["doc", "calibration", "n_symbols", "surprise"])
+        return pa.table([part["doc"], pa.array(chosen(part, ids)), pa.array(n), surprise], names=["doc", "calibration", "n_words", "surprise"])
 
-    schema = f"doc {rows.row_type(placed)}, calibration boolean, n_symbols long, surprise double"
+    schema = f"doc {rows.row_type(placed)}, calibration boolean, n_words long, surprise double"
     return by_block.cogroup(known.groupBy("block")).applyInArrow(score, schema)
 
 
@@ -274,10 +292,10 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | N
     """Keeps the documents that surprise the model no more than trusted ones of their language do.
 
     ``keep`` has to name the column ``language``. Adds to score_documents' columns
-    deviation (bits a symbol above the median of the language's calibration documents, less
+    deviation (bits a word above the median of the language's calibration documents, less
     for short texts), threshold and kept. Documents without a language form one;
-    languages with few trusted documents go by those of all. Texts too short for an
-    n-gram are not kept. Without any trusted document all others are.
+    languages with few trusted documents go by those of all. Texts without
+    words are not kept. Without any trusted document all others are.
     """
     spark = docs.sparkSession
     work = session.fresh_dir(spark, "surprise")
@@ -294,7 +312,7 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | N
         scored = scored.join(each, "language", "left")
         return scored.fillna({name: of_all}) if of_all is not None else scored.withColumn(name, F.lit(None).cast("double"))
 
-    steady = F.sqrt(F.least(F.lit(1.0), F.col("n_symbols") / STEADY_SYMBOLS))
+    steady = F.sqrt(F.least(F.lit(1.0), F.col("n_words") / STEADY_WORDS))
     scored = by_language(scored, "surprise", 0.5, "median").withColumn("deviation", (F.col("surprise") - F.col("median")) * steady)
     scored = by_language(scored, "deviation", TRUSTED_QUANTILE, "threshold").withColumn("threshold", MARGIN * F.col("threshold"))
     kept = F.col("surprise").isNotNull() & F.coalesce(F.col("deviation") <= F.col("threshold"), F.lit(True))

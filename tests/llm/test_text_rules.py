@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from supportlens.llm import jobs, line_rules
+from supportlens.llm import jobs, line_rules, quality
 from tests.conftest import tables_dir
 
 
@@ -46,6 +46,17 @@ def test_long_shared_lines_are_boilerplate(spark):
     assert [kept[i] for i in range(len(texts))] == [False] * 20 + [True]
 
 
+def test_words_in_senseless_order_surprise(spark):
+    """Made-up texts of twenty phrases, and one with the words of such a text shuffled."""
+    rng = random.Random(7)
+    phrases = [[f"word{rng.randrange(60)}" for _ in range(6)] for _ in range(20)]
+    texts = [[word for _ in range(20) for word in rng.choice(phrases)] for _ in range(101)]
+    texts.append(rng.sample(texts[100], 120))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)] + [(102, None)], "doc_id long, text string")
+    found = {r.doc.doc_id: r.surprise for r in quality.score_documents(docs, docs.where("doc_id < 100"), ["doc_id"]).collect()}
+    assert found[100] < 2 and found[101] > 5 and found[102] is None
+
+
 def test_models_on_documents_they_did_not_learn_from(spark):
     tables = tables_dir("sf0.1")
     labels = jobs.read(spark, tables, "labels")
