@@ -22,15 +22,12 @@ from supportlens.llm import rows, words
 
 BLOCK_BYTES = 8 << 20
 SHARD_BYTES = 16 << 20
-#: The threshold of a language is this many times the deviation that one trusted document in a hundred exceeds.
-MARGIN = 2.0
+#: One trusted document in a hundred deviates more than the threshold.
 TRUSTED_QUANTILE = 0.99
 #: One trusted document in so many is not learned from but sets the thresholds.
 CALIBRATION_SHARE = 5
-#: Languages with fewer of those go by the threshold of all languages.
-LEAST_CALIBRATION = 100
-#: Shorter documents vary more; their deviations count for less.
-STEADY_WORDS = 400
+#: Fewer of those give no median of their language, and no threshold of their language and length.
+LEAST_FOR_MEDIAN, LEAST_FOR_THRESHOLD = 20, 100
 
 _MARKS = words.NOT_SPACE & ~words.ALPHANUMERIC
 _LOW = np.uint64(0xFFFFFFFF)
@@ -59,7 +56,7 @@ def _texts(column: pa.ChunkedArray) -> Iterator[words.Texts]:
 
 def word_runs(texts: words.Texts) -> tuple[np.ndarray, np.ndarray]:
     """32-bit hashes of the words and runs of punctuation of each text after two zeros for its start, and the text of each."""
-    plain, marks = words.split_words(texts, words.ALPHANUMERIC, fold_case=True), words.split_words(texts, _MARKS)
+    plain, marks = words.split_words(texts, words.ALPHANUMERIC), words.split_words(texts, _MARKS)
     starts = np.concatenate([plain.starts, marks.starts])
     order = np.argsort(starts, kind="stable")
     hashes = np.concatenate([plain.hashes, marks.hashes])[order] >> np.uint64(32)
@@ -292,9 +289,10 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | N
     """Keeps the documents that surprise the model no more than trusted ones of their language do.
 
     ``keep`` has to name the column ``language``. Adds to score_documents' columns
-    deviation (bits a word above the median of the language's calibration documents, less
-    for short texts), threshold and kept. Documents without a language form one;
-    languages with few trusted documents go by those of all. Texts without
+    deviation (bits a word above the median of the language's calibration documents),
+    threshold and kept. The threshold is what one in a hundred calibration documents of
+    the language and of similar length exceeds; where these are few, it is taken from all
+    languages, then from all lengths. Documents without a language form one. Texts without
     words are not kept. Without any trusted document all others are.
     """
     spark = docs.sparkSession
@@ -302,18 +300,22 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | N
     score_documents(docs, trusted, keep).write.parquet(work)
     scored = spark.read.parquet(work)
     scored = scored.withColumn("language", F.coalesce(F.col("doc")[language].cast("string"), F.lit("")))
+    scored = scored.withColumn("length", F.floor(F.log2(F.greatest("n_words", F.lit(1)))))
 
-    def by_language(scored: DataFrame, value: str, quantile: float, name: str) -> DataFrame:
-        """Adds a quantile of the calibration documents' values in each language."""
+    def with_quantile(scored: DataFrame, value: str, quantile: float, name: str, groups: Sequence[Sequence[str]], least: int) -> DataFrame:
+        """Adds a quantile of the calibration documents' values in the first of the groups that has enough of them, or in all."""
         known = scored.where(F.col("calibration") & F.col(value).isNotNull())
         found = F.percentile_approx(value, quantile, 10000)
-        of_all = known.agg(found).first()[0]
-        each = known.groupBy("language").agg(found.alias(name), F.count("*").alias("n")).where(F.col("n") >= LEAST_CALIBRATION).drop("n")
-        scored = scored.join(each, "language", "left")
-        return scored.fillna({name: of_all}) if of_all is not None else scored.withColumn(name, F.lit(None).cast("double"))
-
-    steady = F.sqrt(F.least(F.lit(1.0), F.col("n_words") / STEADY_WORDS))
-    scored = by_language(scored, "surprise", 0.5, "median").withColumn("deviation", (F.col("surprise") - F.col("median")) * steady)
-    scored = by_language(scored, "deviation", TRUSTED_QUANTILE, "threshold").withColumn("threshold", MARGIN * F.col("threshold"))
+        steps = []
+        for group in groups:
+            steps.append(f"{name}_{len(steps)}")
+            each = known.groupBy(*group).agg(found.alias(steps[-1]), F.count("*").alias("n")).where(F.col("n") >= least).drop("n")
+            scored = scored.join(each, list(group), "left")
+        of_all = F.lit(known.agg(found).first()[0]).cast("double")
+        return scored.withColumn(name, F.coalesce(*steps, of_all)).drop(*steps)
+
+    scored = with_quantile(scored, "surprise", 0.5, "median", [["language"]], LEAST_FOR_MEDIAN)
+    scored = scored.withColumn("deviation", F.col("surprise") - F.col("median"))
+    scored = with_quantile(scored, "deviation", TRUSTED_QUANTILE, "threshold", [["language", "length"], ["length"]], LEAST_FOR_THRESHOLD)
     kept = F.col("surprise").isNotNull() & F.coalesce(F.col("deviation") <= F.col("threshold"), F.lit(True))
-    return scored.drop("language", "median").withColumn("kept", kept)
+    return scored.drop("language", "length", "median").withColumn("kept", kept)
