@@ -1,7 +1,7 @@
 """Runnable jobs of this package: each takes (spark, tables_dir) and returns a DataFrame.
 
 ``tables_dir`` holds the Parquet tables ``documents``, ``benchmark``, ``labels``
-and ``pages``.
+and ``pages``. The environment variable TOKENIZER_DIR names the folder of tokenizer files.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from supportlens.llm import contamination, extraction, jaccard, line_rules, packing, quality, substrings, toxicity, url_filter, warc
+from supportlens.llm import alignment, contamination, extraction, jaccard, line_rules, packing, quality, substrings, toxicity, url_filter, warc
 from supportlens.session import fresh_dir
 
 SEQUENCE_TOKENS = 4096
@@ -133,3 +133,16 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     trusted = read(spark, tables_dir, "labels").where("quality = 1")
     judged = quality.judge_documents(read(spark, tables_dir, "documents"), trusted, ["doc_id", "lang"])
     return judged.select("doc.doc_id", "doc.lang", "n_words", F.pow(2.0, "surprise").alias("perplexity"), "deviation", "threshold", "kept")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a sentence-piece tokenizer cut each document, and how common their pairs of ids are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    found = alignment.align_tokenizers(read(spark, tables_dir, "documents"), definition, model, ["doc_id"], digest=True)
+    return found.select(
+        "doc.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
+    )
