@@ -10,7 +10,20 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from supportlens.llm import alignment, contamination, extraction, jaccard, line_rules, packing, quality, substrings, toxicity, url_filter, warc
+from supportlens.llm import (
+    alignment,
+    contamination,
+    extraction,
+    jaccard,
+    line_rules,
+    packing,
+    personal_data,
+    quality,
+    substrings,
+    toxicity,
+    url_filter,
+    warc,
+)
 from supportlens.session import fresh_dir
 
 SEQUENCE_TOKENS = 4096
@@ -146,3 +159,18 @@ def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
     )
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data: counts and a digest of exact finds, and all spans."""
+    docs = read(spark, tables_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.learn(docs), ["doc_id"])
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.KINDS]
+    return found.select("doc.doc_id", *counts, F.sha2(listed("exact"), 256).alias("base_sha256"), listed("spans").alias("spans"))
