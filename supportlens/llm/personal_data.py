@@ -33,20 +33,22 @@ Span = tuple[str, int, int]
 
 _LOCAL = "".join(map(chr, [*range(48, 58), *range(65, 91), *range(97, 123)])) + "._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-_DOTTED = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3,}+")
+# Patterns begin with the characters that a search can skip to; what stands before them is checked next.
+_DOTTED = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3,}+")
 _PART = re.compile(r"[0-9]+")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9]){12,}+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Wider patterns, each of bounded length.
-_AT = re.compile(r"@| ?[(\[] ?at ?[)\]] ?", re.I)
-_NAME_BEFORE = re.compile(r"[\w.%+-]+\Z")
+_AT = re.compile(r"[@(\[](?:(?<=@)| ?[Aa][Tt] ?[)\]] ?)")
+_NAME_BEFORE = re.compile(r"[\w.%+-]+(?= ?\Z)")
 _HOST_AFTER = re.compile(r"[\w-]{1,63}(?:(?:\.| ?[(\[] ?dot ?[)\]] ?)[\w-]{1,63}){1,8}", re.I)
-_WIDER = (
-    ("ip", re.compile(r"(?<![\w:.])[0-9A-Fa-f]{1,4}:(?:[0-9A-Fa-f]{0,4}:){1,6}[0-9A-Fa-f]{1,4}(?![\w:])")),
-    ("card", re.compile(r"(?<![\w.])(?:[0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{4}){3})(?![\w])")),
-    ("phone", re.compile(r"(?<![\w.+-])\+?\(?[0-9]{1,5}\)?(?:[ ./-]\(?[0-9]{2,8}\)?){1,5}(?!\w|\.\w)")),
-)
+_COLONS = re.compile(r":[0-9A-Fa-f]{0,4}:")
+_WIDER = {
+    "ip": re.compile(r"(?<![\w:.])[0-9A-Fa-f]{1,4}:(?:[0-9A-Fa-f]{0,4}:){1,6}[0-9A-Fa-f]{1,4}(?![\w:])"),
+    "card": re.compile(r"[0-9](?<![\w.][0-9])(?:[0-9]{12,18}|[0-9]{3}(?:[ .-][0-9]{4}){3})(?!\w)"),
+    "phone": re.compile(r"[+(0-9](?<![\w.+-].)(?:(?<=\+)\(?[0-9]|(?<=\()[0-9]|(?<=[0-9]))[0-9]{0,4}\)?(?:[ ./-]\(?[0-9]{2,8}\)?){1,5}(?!\w|\.\w)"),
+}
 
 # Cue words in English, German, French and Spanish, for each kind, and for numbers of other things.
 _CUES = {
@@ -111,7 +113,9 @@ def wider_spans(text: str, exact: Sequence[Span]) -> list[Span]:
         name, host = _NAME_BEFORE.search(text[low : at.start()]), _HOST_AFTER.match(text, at.end())
         if name and host:
             found.append(("email", low + name.start(), host.end()))
-    for kind, pattern in _WIDER:
+    for kind, pattern in _WIDER.items():
+        if kind == "ip" and not _COLONS.search(text):
+            continue
         found += [(kind, *m.span()) for m in pattern.finditer(text)]
     taken = sorted((low, high) for _, low, high in exact)
     starts = [low for low, _ in taken]
