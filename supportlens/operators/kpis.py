@@ -14,6 +14,8 @@ from supportlens.config import ReportSettings
 from supportlens.functions import measures as M
 
 AGENT_COLUMNS = ("name", "solved_tickets") + M.QUALITY_COLUMNS
+# Both weekly tables as one, with the bounds of their period.
+REPORT_COLUMNS = ("report", "group_name", "period_start", "period_end") + M.WORKLOAD_COLUMNS + M.QUALITY_COLUMNS
 TEAM_COLUMNS = ("assignee_group",) + M.WORKLOAD_COLUMNS + M.QUALITY_COLUMNS
 
 
@@ -71,6 +73,20 @@ def team_report(facts: DataFrame, settings: ReportSettings, keys: tuple[str, ...
     return agg.select(*keys, "assignee_group", *M.WORKLOAD_COLUMNS, *guarded)
 
 
+def one_table(agent: DataFrame, team: DataFrame, *keys: str) -> DataFrame:
+    """Agent and team tables as one, keyed by ``keys``, report and group_name; agents have no backlog counts."""
+    agents = agent.select(
+        *keys,
+        F.lit("agent").alias("report"),
+        F.col("name").alias("group_name"),
+        "solved_tickets",
+        *[F.lit(None).cast("long").alias(c) for c in M.WORKLOAD_COLUMNS[1:]],
+        *M.QUALITY_COLUMNS,
+    )
+    groups = F.lit("team").alias("report"), F.col("assignee_group").alias("group_name")
+    return agents.unionByName(team.select(*keys, *groups, *M.WORKLOAD_COLUMNS, *M.QUALITY_COLUMNS))
+
+
 def only_group(report: DataFrame, group: str) -> DataFrame:
     """Rows of one assignee group, such as the human team without the bot."""
     return report.where(F.col("assignee_group") == group)

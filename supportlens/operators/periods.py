@@ -11,14 +11,21 @@ aggregated once per group and attached to each period through the group key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supportlens.config import PREVIOUS_CALENDAR_WEEK, TRAILING_WEEK, ReportSettings
 from supportlens.functions import measures as M
-from supportlens.functions.timestamps import date_label, period_title, previous_calendar_week, trailing_week, utc_time
+from supportlens.functions.timestamps import date_label, period_title, previous_calendar_week, trailing_week, wall_clock
 from supportlens.operators.joins import broadcast_if_small
-from supportlens.operators.kpis import completed
+from supportlens.operators.kpis import agent_report, completed
+from supportlens.operators.latest import ARRIVAL
+from supportlens.operators.scope import derive_facts
+from supportlens.operators.snapshot import assignee_ids
+from supportlens.operators.validity import holds_at, instant_days, names_over_time, newest_spans, open_work_by_group
+from supportlens.session import saved
 
 # Bound on the day buckets of a period list that is broadcast to the facts.
 PERIOD_DAYS_BROADCAST_ROWS = 100_000
@@ -128,66 +135,78 @@ def agent_report_by_period(facts: DataFrame, settings: ReportSettings, bounded:
     )
 
 
-def backlog_at_period_ends(ticket_versions: DataFrame, periods: DataFrame, settings: ReportSettings) -> DataFrame:
-    """Open and pending tickets as they stood at each period's ``as_of``.
+def backlog_at_period_ends(
+    ticket_log: DataFrame, periods: DataFrame, settings: ReportSettings, user_log: DataFrame | None = None
+) -> DataFrame:
+    """Open and pending tickets as they stood at each period's ``as_of``, per assignee group.
 
-    For every period, each ticket's newest version at or before ``as_of``
-    decides its status then. Versions are bucketed by the first period end at
-    or after them; per (ticket, bucket) only the newest version matters, which
-    Spark reduces before the shuffle. A ticket then has at most one row per
-    period, and its status holds from its bucket until its next one; the
-    counts are running sums of +1/-1 changes over the ordered periods.
+    Without ``user_log`` there is one row per period, over all tickets.
     """
-    ends = periods.select("period_id", "as_of").where(F.col("as_of").isNotNull())
-    by_end = Window.orderBy("as_of", "period_id")
-    # Period ends in order, each with the previous end: bucket k holds (previous, as_of].
-    ordered = ends.withColumns(
-        {"bucket": F.row_number().over(by_end), "prev_as_of": F.lag("as_of").over(by_end)}
-    )
-    first_end = ordered.select(F.min("as_of")).scalar()
-    last_end = ordered.select(F.max("as_of")).scalar()
-
-    versions = ticket_versions.select(
-        "id", "status", "page_seq", "page_pos", utc_time("updated_at").alias("t")
-    ).where(F.col("t").isNotNull() & (F.col("t") <= last_end))
-    # Versions before the first period end all fall into the first bucket.
-    versions = versions.withColumn("bucket_t", F.greatest(F.col("t"), first_end))
-    days_from = F.coalesce(F.to_date("prev_as_of"), F.to_date("as_of"))
-    bucket_days = ordered.select(
-        "bucket", "as_of", "prev_as_of", F.explode(F.sequence(days_from, F.to_date("as_of"))).alias("__day")
-    )
-    bucket_days = broadcast_if_small(bucket_days, PERIOD_DAYS_BROADCAST_ROWS)
-    placed = versions.withColumn("__day", F.to_date("bucket_t")).join(bucket_days, "__day").where(
-        (F.col("bucket_t") <= F.col("as_of"))
-        & (F.col("prev_as_of").isNull() | (F.col("bucket_t") > F.col("prev_as_of")))
+    days = instant_days(periods.select("as_of"))
+    tickets = newest_spans(ticket_log.select("id", "status", "assignee_id", "updated_at", *ARRIVAL), "id", days)
+    counts = open_work_by_group(tickets, user_log, days, settings)
+    group = [] if user_log is None else ["assignee_group"]
+    return periods.join(F.broadcast(counts), F.col("as_of") == F.col("instant")).select(
+        "period_id", "as_of", *group, "open_tickets", "pending_tickets", (F.col("open_tickets") + F.col("pending_tickets")).alias("backlog_tickets")
     )
-    newest = placed.groupBy("id", "bucket").agg(
-        F.max(F.struct("t", "page_seq", "page_pos", "status")).alias("v")
-    )
-    per_ticket = Window.partitionBy("id").orderBy("bucket")
-    spans = newest.select(
-        "id", "bucket", F.col("v.status").alias("status"), F.lead("bucket").over(per_ticket).alias("next_bucket")
-    )
-    open_s, pending_s = settings.backlog_statuses
-    flags = {
-        "d_open": (F.col("status") == open_s).cast("long"),
-        "d_pending": (F.col("status") == pending_s).cast("long"),
-    }
-    spans = spans.withColumns({k: F.coalesce(v, F.lit(0)) for k, v in flags.items()})
-    starts = spans.select("bucket", "d_open", "d_pending")
-    ends_ = spans.where(F.col("next_bucket").isNotNull()).select(
-        F.col("next_bucket").alias("bucket"), (-F.col("d_open")).alias("d_open"), (-F.col("d_pending")).alias("d_pending")
-    )
-    deltas = starts.unionByName(ends_).groupBy("bucket").agg(
-        F.sum("d_open").alias("d_open"), F.sum("d_pending").alias("d_pending")
-    )
-    # One row per period (the list is small), so this running sum is cheap in one task.
-    running = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    every = ordered.join(deltas, "bucket", "left")
-    counts = every.select(
+
+
+def reports_as_sent(
+    ticket_log: DataFrame, metric_log: DataFrame, user_log: DataFrame, periods: DataFrame, settings: ReportSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The agent and the team table of every period from what was known at its ``as_of``.
+
+    ``periods`` have a window of their own each. Metric sets lead: a ticket solved inside
+    a window meets its ticket version and its assignee's name of the period's
+    instant, so the histories are read once and never multiplied by the periods.
+    """
+    bounded = period_bounds(periods)
+    days = instant_days(bounded.select("as_of"))
+    tickets = newest_spans(
+        ticket_log.select("id", "status", "assignee_id", "satisfaction_rating", "custom_fields", "updated_at", *ARRIVAL), "id", days
+    ).drop("updated_at", *ARRIVAL)
+    metrics = newest_spans(metric_log, "ticket_id", days).withColumn("solved_ts", wall_clock("solved_at"))
+    solved = within_periods(metrics, "solved_ts", bounded).where(holds_at("as_of"))
+    solved = solved.drop("id", "since", "until", "created_at", "updated_at", *ARRIVAL)
+    done = solved.join(tickets.where(M.is_completed(settings)), (F.col("ticket_id") == F.col("id")) & holds_at("as_of")).drop("id")
+
+    staff = assignee_ids(ticket_log)
+    names = broadcast_if_small(saved(names_over_time(user_log, staff, days), "assignee_names"))
+    known = (F.col("assignee_id") == F.col("name_user_id")) & holds_at("as_of", "name_since", "name_until")
+    facts = derive_facts(done.join(names, known, "left"), settings)
+
+    agent = agent_report(facts, settings, ("period_id",))
+    quality = facts.groupBy("period_id", "assignee_group").agg(M.count_rows().alias("solved_tickets"), *M.quality_measures(settings))
+    work = open_work_by_group(tickets, user_log, days, settings)
+    team = periods.join(F.broadcast(work), F.col("as_of") == F.col("instant")).join(quality, ["period_id", "assignee_group"], "left")
+    team = team.where((F.col("tickets") > 0) | F.col("solved_tickets").isNotNull()).select(
         "period_id",
-        "as_of",
-        F.sum(F.coalesce("d_open", F.lit(0))).over(running).cast("long").alias("open_tickets"),
-        F.sum(F.coalesce("d_pending", F.lit(0))).over(running).cast("long").alias("pending_tickets"),
+        "assignee_group",
+        F.coalesce("solved_tickets", F.lit(0)).alias("solved_tickets"),
+        (F.col("open_tickets") + F.col("pending_tickets")).alias("backlog_tickets"),
+        "open_tickets",
+        "pending_tickets",
+        *M.QUALITY_COLUMNS,
+    )
+    return agent, team
+
+
+def corrections(sent: DataFrame, now: DataFrame, periods: DataFrame) -> DataFrame:
+    """Agents whose solved tickets or ratings of a period differ between two agent tables.
+
+    An agent missing from one table counts as 0 there, so a renamed one can give two rows.
+    """
+    counts = ("solved_tickets", "good_ratings", "bad_ratings")
+    columns = (*counts, "satisfaction_percentage")
+    both = [
+        table.select("period_id", "name", *[F.col(c).alias(f"{c}_{label}") for c in columns])
+        for table, label in ((sent, "sent"), (now, "now"))
+    ]
+    figures = {f"{c}_{label}": F.coalesce(f"{c}_{label}", F.lit(0)) for c in counts for label in ("sent", "now")}
+    joined = both[0].join(both[1], ["period_id", "name"], "full").withColumns(figures)
+    changed = reduce(lambda x, y: x | y, [F.col(f"{c}_sent") != F.col(f"{c}_now") for c in counts])
+    return (
+        joined.where(changed)
+        .join(F.broadcast(periods.select("period_id", "as_of")), "period_id")
+        .select("period_id", "as_of", "name", *[f"{c}_{label}" for c in columns for label in ("sent", "now")])
     )
-    return counts.withColumn("backlog_tickets", F.col("open_tickets") + F.col("pending_tickets"))

@@ -78,11 +78,11 @@ def snapshot_ctes(
 
 
 def facts_ctes(
-    start: str | None, end: str | None, snapshot: str = "snapshot", bot: str = BOT, tier_id: int = TIER_ID
+    start: str | None, end: str | None, snapshot: str = "snapshot", bot: str = BOT, tier_id: int = TIER_ID, keys: str = ""
 ) -> str:
     """CTEs ``scoped`` and ``facts`` over a snapshot CTE for the window [start, end].
 
-    Without a window, ``facts`` holds every snapshot ticket.
+    Without a window, ``facts`` holds every snapshot ticket. ``keys`` are columns to carry along.
     """
     where = "" if start is None else f"WHERE (solved_ts >= {start} AND solved_ts <= {end}) OR NOT done"
     return f"""
@@ -91,7 +91,7 @@ scoped AS (
   FROM {snapshot}
 ),
 facts AS (
-  SELECT ticket_id, status, name, solved_ts, satisfaction_rating.score AS satisfaction_score,
+  SELECT {keys}{", " if keys else ""}ticket_id, status, name, solved_ts, satisfaction_rating.score AS satisfaction_score,
          {customer_type(field_id=tier_id)} AS customer_type, replies,
          reply_time_in_minutes.business / 60.0 AS reply_time_in_hours,
          first_resolution_time_in_minutes.business / 60.0 AS first_resolution_time_in_hours,
@@ -322,6 +322,62 @@ SELECT p.period_id, p.as_of,
        count(s.status) FILTER (WHERE s.status IN ('open', 'pending')) AS backlog_tickets
 FROM p LEFT JOIN s ON p.period_id = s.period_id GROUP BY p.period_id, p.as_of"""
 
+_WEEKS = "p AS (SELECT period_id, as_of FROM report_periods WHERE \"window\" = 'trailing_week')"
+
+
+def newest_at(key: str, source: str) -> str:
+    """SELECT of the newest version per period of ``p`` and key, from what was dated by its end."""
+    return (
+        f"SELECT p.period_id, p.as_of, v.* FROM p JOIN {source} v ON {instant('v.updated_at')} <= p.as_of "
+        f"QUALIFY row_number() OVER (PARTITION BY p.period_id, v.{key} "
+        f"ORDER BY {instant('v.updated_at')} DESC, v.page_seq DESC, v.page_pos DESC) = 1"
+    )
+
+
+WEEKLY_BACKLOG_BY_GROUP_SQL = f"""
+WITH {_WEEKS}, t AS ({newest_at('id', 'ticket_versions')}), u AS ({newest_at('id', 'user_versions')}),
+g AS (SELECT unnest(['{BOT}', '{HUMAN}']) AS assignee_group),
+s AS (SELECT t.period_id, t.status, CASE WHEN u.name = '{BOT}' THEN '{BOT}' ELSE '{HUMAN}' END AS assignee_group
+      FROM t LEFT JOIN u ON t.period_id = u.period_id AND t.assignee_id = u.id)
+SELECT p.period_id, p.as_of, g.assignee_group,
+       count(*) FILTER (WHERE s.status = 'open') AS open_tickets,
+       count(*) FILTER (WHERE s.status = 'pending') AS pending_tickets,
+       count(*) FILTER (WHERE s.status IN ('open', 'pending')) AS backlog_tickets
+FROM p CROSS JOIN g LEFT JOIN s ON s.period_id = p.period_id AND s.assignee_group = g.assignee_group
+GROUP BY ALL"""
+
+_AS_SENT = _with(
+    _WEEKS,
+    f"t AS ({newest_at('id', 'ticket_versions')})",
+    f"m AS ({newest_at('ticket_id', 'metric_set_versions')})",
+    f"u AS ({newest_at('id', 'user_versions')})",
+    """sent AS (
+  SELECT t.period_id, t.as_of, t.id AS ticket_id, t.status, t.satisfaction_rating, t.custom_fields,
+         m.solved_at, m.replies, m.* LIKE '%_in_minutes', u.name
+  FROM t LEFT JOIN m ON m.period_id = t.period_id AND m.ticket_id = t.id
+  LEFT JOIN u ON u.period_id = t.period_id AND u.id = t.assignee_id
+  WHERE t.status IS DISTINCT FROM 'deleted')""",
+    facts_ctes("as_of - INTERVAL 7 DAY", "as_of", "sent", keys="period_id, as_of"),
+    f"sent_agents AS ({agent_report_select(keys='period_id, as_of')})",
+    f"sent_teams AS ({team_report_select(keys=('period_id', 'as_of'))})",
+)
+WEEKLY_REPORTS_AS_SENT_SQL = _AS_SENT + """
+SELECT period_id, 'agent' AS report, name AS group_name, as_of - INTERVAL 7 DAY AS period_start, as_of AS period_end,
+       solved_tickets, NULL::BIGINT AS backlog_tickets, NULL::BIGINT AS open_tickets, NULL::BIGINT AS pending_tickets,
+       * EXCLUDE (period_id, as_of, name, solved_tickets) FROM sent_agents
+UNION ALL
+SELECT period_id, 'team', assignee_group, as_of - INTERVAL 7 DAY, as_of, solved_tickets, backlog_tickets, open_tickets,
+       pending_tickets, * EXCLUDE (period_id, as_of, assignee_group, solved_tickets, backlog_tickets, open_tickets, pending_tickets)
+FROM sent_teams"""
+REPORT_CORRECTIONS_SQL = _AS_SENT + f""", agents_now AS ({AGENT_REPORT_HISTORY_SQL}),
+b AS (SELECT period_id, name, coalesce(s.solved_tickets, 0) AS solved_tickets_sent, coalesce(n.solved_tickets, 0) AS solved_tickets_now,
+             coalesce(s.good_ratings, 0) AS good_ratings_sent, coalesce(n.good_ratings, 0) AS good_ratings_now,
+             coalesce(s.bad_ratings, 0) AS bad_ratings_sent, coalesce(n.bad_ratings, 0) AS bad_ratings_now,
+             s.satisfaction_percentage AS satisfaction_percentage_sent, n.satisfaction_percentage AS satisfaction_percentage_now
+      FROM sent_agents s FULL JOIN agents_now n USING (period_id, name))
+SELECT period_id, as_of, b.* EXCLUDE (period_id) FROM b JOIN p USING (period_id)
+WHERE solved_tickets_sent != solved_tickets_now OR good_ratings_sent != good_ratings_now OR bad_ratings_sent != bad_ratings_now"""
+
 # ---- audit jobs ----------------------------------------------------------
 
 TICKET_VERSION_COUNTS_SQL = f"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from supportlens.config import TRAILING_WEEK
 from supportlens.functions import measures as M
 from supportlens.functions.timestamps import date_label
+from supportlens.operators import kpis
 from supportlens.operators import periods as P
 from supportlens.operators import scope as SC
 from supportlens.plans.account import ACCOUNT, PUBLISH_MONTH
@@ -60,6 +61,27 @@ def weekly_backlog_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def weekly_backlog_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The backlog trend per assignee group, with the bot's name as users had it at the time."""
+    tickets, _, users = logs.read_logs(spark, tables_dir)
+    return P.backlog_at_period_ends(tickets, _trailing_weeks(spark, tables_dir), ACCOUNT, users)
+
+
+def weekly_reports_as_sent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every past weekly report as its own run would have shown it, agent and team tables in one."""
+    periods = _trailing_weeks(spark, tables_dir)
+    agent, team = P.reports_as_sent(*logs.read_logs(spark, tables_dir), periods, ACCOUNT)
+    bounds = P.period_bounds(periods).select("period_id", "period_start", "period_end")
+    return kpis.one_table(agent, team, "period_id").join(F.broadcast(bounds), "period_id").select("period_id", *kpis.REPORT_COLUMNS)
+
+
+def report_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agents whose figures of a past week are other today than in the report sent then."""
+    periods = _trailing_weeks(spark, tables_dir)
+    sent, _ = P.reports_as_sent(*logs.read_logs(spark, tables_dir), periods, ACCOUNT)
+    return P.corrections(sent, agent_report_history(spark, tables_dir), periods)
+
+
 def publish_reports(facts: DataFrame, periods: DataFrame, agent_dir: str, team_dir: str) -> None:
     """Writes the agent and team tables of ``periods`` into folders partitioned by period end.
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supportlens.config import ReportSettings
-from supportlens.functions import measures as M
 from supportlens.functions.formatting import AGENT_LABELS, TEAM_LABELS, display_view
 from supportlens.functions.timestamps import as_ntz, date_label, period_title, trailing_week
 from supportlens.operators import kpis
@@ -20,10 +19,6 @@ from supportlens.sources import logs
 from supportlens.sources import pages as PG
 from supportlens.sources.sinks import read_csv_text, write_csv, write_parquet, write_partitioned
 
-REPORT_COLUMNS = (
-    ("report", "group_name", "period_start", "period_end") + M.WORKLOAD_COLUMNS + M.QUALITY_COLUMNS
-)
-
 
 def read_pages(spark: SparkSession, tables_dir: str, free_text: bool = True) -> DataFrame:
     return PG.read_export_pages(spark, logs.table_path(tables_dir, logs.EXPORT_PAGES), free_text=free_text)
@@ -72,21 +67,8 @@ def logs_and_pages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dat
 
 def combined_rows(facts: DataFrame, settings: ReportSettings, start, end) -> DataFrame:
     """Agent and team tables of one period as one table keyed by (report, group_name)."""
-    agent = kpis.agent_report(facts, settings).select(
-        F.lit("agent").alias("report"),
-        F.col("name").alias("group_name"),
-        "solved_tickets",
-        *[F.lit(None).cast("long").alias(c) for c in M.WORKLOAD_COLUMNS[1:]],
-        *M.QUALITY_COLUMNS,
-    )
-    team = kpis.team_report(facts, settings).select(
-        F.lit("team").alias("report"),
-        F.col("assignee_group").alias("group_name"),
-        *M.WORKLOAD_COLUMNS,
-        *M.QUALITY_COLUMNS,
-    )
-    both = agent.unionByName(team).withColumns({"period_start": start, "period_end": end})
-    return both.select(*REPORT_COLUMNS)
+    both = kpis.one_table(kpis.agent_report(facts, settings), kpis.team_report(facts, settings))
+    return both.withColumns({"period_start": start, "period_end": end}).select(*kpis.REPORT_COLUMNS)
 
 
 def combined_weekly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +113,7 @@ def run_weekly_report(
         write_csv(display_view(tables[report], labels).select(title, "*"), f"{out_dir}/display/{report}/{day}")
         write_partitioned(rows.where(F.col("report") == report), f"{out_dir}/{report}", "period", [day])
         published.append(spark.read.schema(rows.schema).parquet(f"{out_dir}/{report}").where(F.col("period") == day))
-    return published[0].unionByName(published[1]).select(*REPORT_COLUMNS)
+    return published[0].unionByName(published[1]).select(*kpis.REPORT_COLUMNS)
 
 
 def weekly_support_report(spark: SparkSession, tables_dir: str) -> DataFrame:

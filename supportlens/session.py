@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -42,3 +42,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     context = spark.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_dir(spark))
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``df``, written once to a new folder under the shared folder and read from there."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
