@@ -8,8 +8,8 @@ the export and computing reports.
 Plan shape: three ``WindowGroupLimit`` shuffles (tickets by id, metric sets by
 ticket id, users by id); the metric-set join reuses the ticket-id
 partitioning of the first two, and the assignee lookup is narrowed to users
-that ever were assignees, so it is broadcast after a size check and the
-snapshot is never shuffled by the skewed assignee key.
+that ever were assignees and saved once, so it is broadcast after a size check
+and the snapshot is never shuffled by the skewed assignee key.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from supportlens.functions.timestamps import wall_clock
 from supportlens.operators.joins import BROADCAST_ROWS, fits
 from supportlens.operators.latest import ARRIVAL, distinct_arrivals, latest_per_key
 from supportlens.schemas import DURATION_FIELDS, FREE_TEXT
+from supportlens.session import saved
 
 DELETED = "deleted"
 
@@ -123,8 +124,9 @@ def with_assignee_name(
     Adds ``assignee_user_id`` (the matched user id, else NULL) and ``name``.
     NULL assignee ids match nothing. The lookup is broadcast when it is proven
     small: by counting ``bound`` (a frame with at least as many rows as the
-    lookup, such as the distinct assignee ids), or the lookup itself. Above the
-    bound both sides are shuffled and adaptive execution splits skewed keys.
+    lookup, such as the distinct assignee ids), or the lookup itself, which then is
+    best a saved table. Above the bound both sides are shuffled and adaptive
+    execution splits skewed keys.
     """
     lookup = names.select(F.col("id").alias("assignee_user_id"), "name")
     if fits(lookup if bound is None else bound, broadcast_rows):
@@ -164,7 +166,7 @@ def build_snapshot(
     live = live_tickets(ticket_log).drop(*ARRIVAL)
     with_metrics = tickets_with_metrics(live, latest_metric_sets(metric_log))
     named = with_assignee_name(
-        with_metrics, assignee_lookup(user_log, ticket_log), broadcast_rows, bound=assignee_ids(ticket_log)
+        with_metrics, saved(assignee_lookup(user_log, ticket_log), "assignee_names"), broadcast_rows
     )
     return _snapshot_columns(named)
 

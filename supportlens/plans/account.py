@@ -19,6 +19,9 @@ WEEKLY_AS_OF = dt.datetime(2025, 3, 31)
 PAGES_AS_OF = dt.datetime(2025, 4, 7)
 # Cursor of the incremental read: 2025-01-01T00:00:00Z as epoch seconds.
 CHANGED_SINCE = 1735689600
+
+# Start time of a run that only looks at tickets changed since: 2025-03-01T00:00:00Z.
+RUN_START = 1740787200
 # Past instant for the point-in-time snapshot.
 SNAPSHOT_AS_OF = dt.datetime(2025, 1, 1)
 # Month whose weekly reports are published as a batch.

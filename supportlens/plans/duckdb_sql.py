@@ -208,6 +208,33 @@ SNAPSHOT_AT_SQL = (
     + " SELECT ticket_id, updated_at, status, assignee_id, metric_set_id, solved_at, replies, name FROM snapshot"
 )
 
+CHANGED_TICKETS_SNAPSHOT_SQL = (
+    _with(
+        f"tv AS (SELECT * FROM ticket_versions WHERE {instant('updated_at')} >= TIMESTAMP '2025-03-01 00:00:00')",
+        snapshot_ctes(tickets="tv"),
+    )
+    + " SELECT * FROM snapshot"
+)
+_TIMED_VERSIONS = f"""
+v AS (SELECT id, status, assignee_id, {instant('updated_at')} AS moment FROM ticket_versions
+      WHERE moment IS NOT NULL AND id IN (SELECT id FROM ({LIVE_TICKETS_SQL}))
+      QUALIFY row_number() OVER (PARTITION BY id, moment ORDER BY page_seq DESC, page_pos DESC) = 1)"""
+TICKET_STATUS_HISTORY_SQL = _with(_TIMED_VERSIONS) + """,
+s AS (SELECT id, status, moment FROM v WINDOW w AS (PARTITION BY id ORDER BY moment)
+      QUALIFY row_number() OVER w = 1 OR status IS DISTINCT FROM lag(status) OVER w)
+SELECT id AS ticket_id, status, moment AS started_at, lead(moment) OVER w AS ended_at,
+       date_diff('microsecond', moment, lead(moment) OVER w) / 3600000000.0 AS hours
+FROM s WINDOW w AS (PARTITION BY id ORDER BY moment)"""
+TICKET_HANDOFFS_SQL = _with(_TIMED_VERSIONS) + f""",
+s AS (SELECT id, assignee_id, moment FROM v WHERE assignee_id IS NOT NULL
+      QUALIFY assignee_id IS DISTINCT FROM lag(assignee_id) OVER (PARTITION BY id ORDER BY moment)),
+h AS (SELECT id, lag(assignee_id) OVER w AS giver, assignee_id AS taker, date_diff('microsecond', lag(moment) OVER w, moment) AS held
+      FROM s WINDOW w AS (PARTITION BY id ORDER BY moment))
+SELECT giver AS from_assignee_id, taker AS to_assignee_id, f.name AS from_name, t.name AS to_name,
+       count(*) AS handoffs, count(DISTINCT h.id) AS tickets, sum(held) / count(*) / 3600000000.0 AS avg_hours_held
+FROM h LEFT JOIN ({ASSIGNEE_NAMES_SQL}) f ON f.id = giver LEFT JOIN ({ASSIGNEE_NAMES_SQL}) t ON t.id = taker
+WHERE giver IS NOT NULL GROUP BY ALL"""
+
 # ---- report jobs ---------------------------------------------------------
 
 REPORT_SCOPE_SQL = (

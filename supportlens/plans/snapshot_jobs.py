@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from supportlens.functions.timestamps import as_ntz
 from supportlens.operators import kpis
 from supportlens.operators import snapshot as S
-from supportlens.plans.account import CHANGED_SINCE, SNAPSHOT_AS_OF
-from supportlens.session import fresh_dir
+from supportlens.operators import ticket_flow
+from supportlens.plans.account import CHANGED_SINCE, RUN_START, SNAPSHOT_AS_OF
+from supportlens.session import fresh_dir, saved
 from supportlens.sources import logs
 from supportlens.sources.sinks import write_parquet
 
@@ -65,7 +66,7 @@ def tickets_with_assignee(spark: SparkSession, tables_dir: str) -> DataFrame:
     tickets = logs.read_ticket_log(spark, tables_dir)
     users = logs.read_user_log(spark, tables_dir)
     live = S.live_tickets(tickets).withColumnRenamed("id", "ticket_id")
-    named = S.with_assignee_name(live, S.assignee_lookup(users, tickets), bound=S.assignee_ids(tickets))
+    named = S.with_assignee_name(live, saved(S.assignee_lookup(users, tickets), "assignee_names"))
     return named.select("ticket_id", "assignee_id", "assignee_user_id", "name")
 
 
@@ -73,6 +74,22 @@ def tickets_changed_since(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.changed_since(logs.read_ticket_log(spark, tables_dir), CHANGED_SINCE)
 
 
+def changed_tickets_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The snapshot of a run with a start time: only tickets changed since then, with all metric sets and names."""
+    tickets, metrics, users = logs.read_logs(spark, tables_dir)
+    return S.build_snapshot(logs.changed_since(tickets, RUN_START), metrics, users)
+
+
+def ticket_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each live ticket stood in each status."""
+    return ticket_flow.status_history(logs.read_ticket_log(spark, tables_dir))
+
+
+def ticket_handoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who passes tickets to whom, and how long they held them before."""
+    return ticket_flow.handoffs(logs.read_ticket_log(spark, tables_dir), logs.read_user_log(spark, tables_dir))
+
+
 def snapshot_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.status_counts(snapshot_of(spark, tables_dir))
 

@@ -25,6 +25,9 @@ CASES = {
     "tickets_changed_since": (S.tickets_changed_since, Q.TICKETS_CHANGED_SINCE_SQL),
     "ticket_snapshot": (S.ticket_snapshot, Q.TICKET_SNAPSHOT_SQL),
     "snapshot_status_counts": (S.snapshot_status_counts, Q.SNAPSHOT_STATUS_COUNTS_SQL),
+    "changed_tickets_snapshot": (S.changed_tickets_snapshot, Q.CHANGED_TICKETS_SNAPSHOT_SQL),
+    "ticket_status_history": (S.ticket_status_history, Q.TICKET_STATUS_HISTORY_SQL),
+    "ticket_handoffs": (S.ticket_handoffs, Q.TICKET_HANDOFFS_SQL),
     "snapshot_at": (S.snapshot_at, Q.SNAPSHOT_AT_SQL),
     "report_scope": (R.report_scope, Q.REPORT_SCOPE_SQL),
     "ticket_facts": (R.ticket_facts, Q.TICKET_FACTS_SQL),
