@@ -338,6 +338,21 @@ pf AS (SELECT strftime(b.as_of, '%Y-%m-%d') AS period_end, f.* FROM facts f JOIN
        AND ((f.solved_ts >= b.period_start AND f.solved_ts <= b.period_end) OR NOT f.done))
 """ + team_report_select("pf", ("period_end",))
 
+
+def _published(moment: str, as_of: str) -> str:
+    """What readers see of the publication of one week."""
+    end = f"TIMESTAMP '{as_of}'"
+    head = f"'{moment}' AS moment, '{{}}' AS report, {{}} AS group_name, {end} AS period_end, solved_tickets"
+    with_facts = _with(snapshot_ctes(), facts_ctes(f"{end} - INTERVAL 7 DAY", end))
+    return f"""
+SELECT {head.format('agent', 'name')}, NULL::BIGINT AS backlog_tickets, NULL::BIGINT AS open_tickets, NULL::BIGINT AS pending_tickets,
+       * EXCLUDE (name, solved_tickets) FROM ({with_facts} {agent_report_select()})
+UNION ALL
+SELECT {head.format('team', 'assignee_group')}, * EXCLUDE (assignee_group, solved_tickets) FROM ({with_facts} {team_report_select()})"""
+
+
+PUBLISH_REPORTS_TOGETHER_SQL = _published("after_stop", "2025-03-24") + "\nUNION ALL" + _published("after_rerun", "2025-03-31")
+
 WEEKLY_BACKLOG_TREND_SQL = f"""
 WITH p AS (SELECT period_id, as_of FROM report_periods WHERE "window" = 'trailing_week'),
 v AS (SELECT id, status, page_seq, page_pos, {instant('updated_at')} AS t FROM ticket_versions),

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from supportlens.config import TRAILING_WEEK
 from supportlens.functions import measures as M
-from supportlens.functions.timestamps import date_label
+from supportlens.functions.timestamps import as_ntz, date_label, trailing_week
 from supportlens.operators import kpis
 from supportlens.operators import periods as P
 from supportlens.operators import scope as SC
-from supportlens.plans.account import ACCOUNT, PUBLISH_MONTH
+from supportlens.operators.checks import consistency_checks, require_consistent
+from supportlens.plans.account import ACCOUNT, PUBLISH_MONTH, WEEKLY_AS_OF
 from supportlens.plans.snapshot_jobs import snapshot_of
-from supportlens.session import fresh_dir
+from supportlens.session import fresh_dir, saved
 from supportlens.sources import logs
+from supportlens.sources.publication import Publication, newest_publication
 from supportlens.sources.sinks import write_parquet, write_partitioned
 
 
@@ -82,17 +84,49 @@ def report_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.corrections(sent, agent_report_history(spark, tables_dir), periods)
 
 
-def publish_reports(facts: DataFrame, periods: DataFrame, agent_dir: str, team_dir: str) -> None:
+def publish_reports_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes a week's tables, stops the next week's run half way, then runs it again; returns what readers see.
+
+    ``moment`` tells the reads apart: after the stopped run, and after its rerun.
+    """
+    out = fresh_dir(spark, "publications")
+    facts = SC.derive_facts(SC.with_solved_ts(saved(snapshot_of(spark, tables_dir), "published_snapshot"), ACCOUNT), ACCOUNT)
+
+    def publish(as_of: dt.datetime, reports: tuple[str, ...] = ("agent", "team")) -> None:
+        start, end = trailing_week(as_ntz(as_of))
+        scoped = facts.where(SC.in_window(F.col("solved_ts"), start, end) | ~F.col("done"))
+        tables = {"agent": kpis.agent_report(scoped, ACCOUNT), "team": kpis.team_report(scoped, ACCOUNT)}
+        publication = Publication(spark, out, f"{as_of:%Y-%m-%d}")
+        for report in reports:
+            publication.write(report, tables[report].withColumn("as_of", end))
+        if len(reports) == len(tables):
+            publication.commit()
+
+    def seen(moment: str) -> DataFrame:
+        both = kpis.one_table(*newest_publication(spark, out, "agent", "team"), "as_of")
+        both = both.select(F.lit(moment).alias("moment"), "report", "group_name", F.col("as_of").alias("period_end"), *M.WORKLOAD_COLUMNS, *M.QUALITY_COLUMNS)
+        return saved(both, "seen_by_readers")
+
+    publish(WEEKLY_AS_OF - dt.timedelta(days=7))
+    publish(WEEKLY_AS_OF, ("agent",))
+    after_stop = seen("after_stop")
+    publish(WEEKLY_AS_OF)
+    return after_stop.unionByName(seen("after_rerun"))
+
+
+def publish_reports(snapshot: DataFrame, facts: DataFrame, periods: DataFrame, agent_dir: str, team_dir: str) -> None:
     """Writes the agent and team tables of ``periods`` into folders partitioned by period end.
 
-    ``facts`` are every snapshot ticket with its derived values. Each write
+    ``facts`` are every ticket of ``snapshot`` with its derived values. Each write
     replaces only the partitions of the periods it holds, so publishing a
-    period again leaves the others untouched.
+    period again leaves the others untouched. Nothing is written when the tables
+    contradict each other.
     """
     bounded = P.period_bounds(periods).withColumn("period_end_label", date_label(F.col("as_of")))
     labels = bounded.select("period_id", F.col("period_end_label").alias("period_end"))
-    agent = P.agent_report_by_period(facts, ACCOUNT, bounded).join(labels, "period_id")
-    team = P.team_report_by_period(facts, ACCOUNT, bounded).join(labels, "period_id")
+    agent = saved(P.agent_report_by_period(facts, ACCOUNT, bounded).join(labels, "period_id"), "checked_agents")
+    team = saved(P.team_report_by_period(facts, ACCOUNT, bounded).join(labels, "period_id"), "checked_teams")
+    require_consistent(consistency_checks(snapshot, P.completed_in_periods(facts, ACCOUNT, bounded), agent, team))
     ends = [r["period_end"] for r in labels.select("period_end").distinct().collect()]
     write_partitioned(agent.drop("period_id", "as_of"), agent_dir, "period_end", ends)
     write_partitioned(team.drop("period_id", "window"), team_dir, "period_end", ends)
@@ -109,12 +143,12 @@ def publish_weekly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     weeks = _trailing_weeks(spark, tables_dir).where((F.col("as_of") >= start) & (F.col("as_of") < end))
     out = fresh_dir(spark, "weekly_reports")
     write_parquet(snapshot_of(spark, tables_dir), f"{out}/snapshot")
-    snap = SC.with_solved_ts(spark.read.parquet(f"{out}/snapshot"), ACCOUNT)
-    facts = SC.derive_facts(snap, ACCOUNT)
+    snap = spark.read.parquet(f"{out}/snapshot")
+    facts = SC.derive_facts(SC.with_solved_ts(snap, ACCOUNT), ACCOUNT)
     agent_dir, team_dir = f"{out}/agent", f"{out}/team"
-    publish_reports(facts, weeks, agent_dir, team_dir)
+    publish_reports(snap, facts, weeks, agent_dir, team_dir)
     last = weeks.orderBy(F.col("as_of").desc()).limit(1)
-    publish_reports(facts, last, agent_dir, team_dir)
+    publish_reports(snap, facts, last, agent_dir, team_dir)
     team = spark.read.parquet(team_dir)
     # Partition discovery types the folder values as dates; they are yyyy-MM-dd labels.
     period_end = F.col("period_end").cast("string").alias("period_end")

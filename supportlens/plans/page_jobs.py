@@ -17,7 +17,8 @@ from supportlens.plans.account import ACCOUNT, PAGES_AS_OF, WEEKLY_AS_OF
 from supportlens.session import fresh_dir
 from supportlens.sources import logs
 from supportlens.sources import pages as PG
-from supportlens.sources.sinks import read_csv_text, write_csv, write_parquet, write_partitioned
+from supportlens.sources.publication import Publication, newest_publication
+from supportlens.sources.sinks import read_csv_text, write_csv, write_parquet
 
 
 def read_pages(spark: SparkSession, tables_dir: str, free_text: bool = True) -> DataFrame:
@@ -89,31 +90,32 @@ def run_weekly_report(
 ) -> DataFrame:
     """The whole weekly job over landed pages: validate, snapshot, report, publish.
 
-    Writes ``snapshot/`` (Parquet), ``agent/`` and ``team/`` partitioned by the
-    period end date, replacing only this period's partition, and under
+    Writes ``snapshot/`` and ``facts/`` (Parquet), publishes ``agent/`` and ``team/``
+    partitioned by the period end date, both at once, and then writes under
     ``display/`` both tables as people read them, with the period's title, as
     CSV. Returns both tables as published. Publishes nothing when a page failed
     validation or the tables contradict each other.
     """
     pages = PG.read_export_pages(spark, pages_path, fmt, free_text=False)
     PG.require_valid_pages(PG.validate_pages(pages))
-    snapshot_dir = f"{out_dir}/snapshot"
-    write_parquet(S.build_snapshot(*PG.page_records(pages)), snapshot_dir)
-    snap = spark.read.parquet(snapshot_dir)
+    write_parquet(S.build_snapshot(*PG.page_records(pages)), f"{out_dir}/snapshot")
+    snap = spark.read.parquet(f"{out_dir}/snapshot")
     start, end = trailing_week(as_ntz(as_of))
-    facts = SC.scoped_facts(snap, settings, start, end)
+    write_parquet(SC.scoped_facts(snap, settings, start, end), f"{out_dir}/facts")
+    facts = spark.read.parquet(f"{out_dir}/facts")
     tables = {"agent": kpis.agent_report(facts, settings), "team": kpis.team_report(facts, settings)}
     require_consistent(consistency_checks(snap, facts, tables["agent"], tables["team"]))
-    rows = combined_rows(facts, settings, start, end)
-    rows = rows.withColumn("period", date_label(F.col("period_end")))
     day = as_of.strftime("%Y-%m-%d")
+    publication = Publication(spark, out_dir, day)
+    for report, table in tables.items():
+        publication.write(report, table)
+    publication.commit()
+    published = dict(zip(tables, newest_publication(spark, out_dir, *tables)))
     title = period_title(date_label(start), date_label(end)).alias("Report")
-    published = []
     for report, labels in (("agent", AGENT_LABELS), ("team", TEAM_LABELS)):
-        write_csv(display_view(tables[report], labels).select(title, "*"), f"{out_dir}/display/{report}/{day}")
-        write_partitioned(rows.where(F.col("report") == report), f"{out_dir}/{report}", "period", [day])
-        published.append(spark.read.schema(rows.schema).parquet(f"{out_dir}/{report}").where(F.col("period") == day))
-    return published[0].unionByName(published[1]).select(*kpis.REPORT_COLUMNS)
+        write_csv(display_view(published[report], labels).select(title, "*"), f"{out_dir}/display/{report}/{day}")
+    both = kpis.one_table(published["agent"], published["team"])
+    return both.withColumns({"period_start": start, "period_end": end}).select(*kpis.REPORT_COLUMNS)
 
 
 def weekly_support_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,6 +51,7 @@ CASES = {
     "weekly_backlog_by_group": (H.weekly_backlog_by_group, Q.WEEKLY_BACKLOG_BY_GROUP_SQL),
     "weekly_reports_as_sent": (H.weekly_reports_as_sent, Q.WEEKLY_REPORTS_AS_SENT_SQL),
     "report_corrections": (H.report_corrections, Q.REPORT_CORRECTIONS_SQL),
+    "publish_reports_together": (H.publish_reports_together, Q.PUBLISH_REPORTS_TOGETHER_SQL),
     "weekly_backlog_trend": (H.weekly_backlog_trend, Q.WEEKLY_BACKLOG_TREND_SQL),
     "ticket_version_counts": (AU.ticket_version_counts, Q.TICKET_VERSION_COUNTS_SQL),
     "late_versions": (AU.late_versions, Q.LATE_VERSIONS_SQL),

@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from supportlens.operators.changes import apply_changes, snapshot_changes
 from supportlens.operators.checks import consistency_checks, require_consistent
 from supportlens.schemas import EXPORT_PAGE, TICKET
 from supportlens.sources.pages import quarantine_invalid, validate_pages
+from supportlens.sources.publication import Publication, newest_publication
 from tests.conftest import sorted_rows
 
 
@@ -75,3 +77,23 @@ def test_checked_publishing_writes_both_tables(spark, scratch):
     publish_checked(spark, tables_dir("sf0.001"), out)
     assert spark.read.parquet(os.path.join(out, "team")).count() > 0
     assert spark.read.parquet(os.path.join(out, "agent")).count() > 0
+
+
+def test_readers_see_whole_publications_only(spark, scratch):
+    agent, team = (spark.createDataFrame([(name, 1)], "name string, n int") for name in ("Ann", "Support Team"))
+    with pytest.raises(ValueError, match="nothing is published"):
+        newest_publication(spark, scratch, "agent")
+    for day, tables in (("2025-03-24", ("agent", "team")), ("2025-03-31", ("agent",))):
+        run = Publication(spark, scratch, day)
+        for name in tables:
+            run.write(name, {"agent": agent, "team": team}[name].withColumn("day", F.lit(day)))
+        if len(tables) == 2:
+            run.commit()
+    held = newest_publication(spark, scratch, "agent", "team")
+    assert [r.day for table in held for r in table.collect()] == ["2025-03-24"] * 2
+    # Publishing the week again leaves what a reader holds as it was.
+    again = Publication(spark, scratch, "2025-03-24")
+    again.write("agent", agent.withColumn("day", F.lit("again")))
+    again.commit()
+    assert held[0].first().day == "2025-03-24"
+    assert newest_publication(spark, scratch, "agent")[0].first().day == "again"
