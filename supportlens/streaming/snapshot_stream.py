@@ -23,6 +23,9 @@ from supportlens.streaming.state import SEED_VERSION, KeyedState
 
 #: Page files taken in one batch. Every batch writes the merged snapshot, so few large ones are cheapest.
 PAGES_PER_BATCH = 1000
+#: Snapshots on disk: the last batch's, the one before for its changes, and two that readers may still hold.
+SNAPSHOTS_KEPT = 4
+
 STATE_KEYS = {"tickets": "id", "metrics": "ticket_id", "users": "id"}
 
 
@@ -35,13 +38,18 @@ def state_snapshot(tables: dict[str, DataFrame]) -> DataFrame:
     return build_snapshot_from_latest(tables["tickets"], tables["metrics"], tables["users"])
 
 
+def snapshot_path(work_dir: str, batch_id: int) -> str:
+    """Where a batch's snapshot lies; it takes the place of the one ``SNAPSHOTS_KEPT`` batches before."""
+    return f"{work_dir}/snapshot/slot-{batch_id % SNAPSHOTS_KEPT}"
+
+
 def snapshot_before(spark: SparkSession, work_dir: str, batch_id: int) -> DataFrame:
     """The snapshot as it stood before ``batch_id``: the previous batch's, or the seed's."""
     state = snapshot_state(spark, work_dir)
     previous = state.committed(before=batch_id)
     if previous is None or previous == SEED_VERSION:
         return state_snapshot(state.read(SEED_VERSION))
-    return spark.read.parquet(f"{work_dir}/snapshot/v={previous}")
+    return spark.read.parquet(snapshot_path(work_dir, previous))
 
 
 def refresh_snapshot(
@@ -60,9 +68,9 @@ def refresh_snapshot(
     document that does not parse stops the stream. The first run seeds the
     state from ``logs`` (tickets, metric sets, users); later runs resume from
     the checkpoint under ``work_dir``.
-    After each batch the merged snapshot is written to ``snapshot/v=<batch>``
-    and ``after_batch(batch_id, snapshot)`` runs, if given. Returns the current
-    snapshot.
+    After each batch the merged snapshot is written under ``snapshot/`` and
+    ``after_batch(batch_id, snapshot)`` runs, if given. Returns the current
+    snapshot, which stays readable for the next ``SNAPSHOTS_KEPT - 1`` batches.
     """
     state = snapshot_state(spark, work_dir)
     tickets, metrics, users = logs
@@ -73,7 +81,7 @@ def refresh_snapshot(
             require_valid_pages(validate_pages(batch.where(F.col(CORRUPT).isNotNull())))
         t, m, u = page_records(batch)
         state.merge(batch_id, {"tickets": t.drop(*FREE_TEXT), "metrics": m, "users": u})
-        snap_path = f"{work_dir}/snapshot/v={batch_id}"
+        snap_path = snapshot_path(work_dir, batch_id)
         state_snapshot(state.read(batch_id)).write.mode("overwrite").parquet(snap_path)
         if after_batch is not None:
             after_batch(batch_id, batch.sparkSession.read.parquet(snap_path))
@@ -88,7 +96,7 @@ def refresh_snapshot(
     query.awaitTermination()
     version = state.committed()
     if version is not None and version != SEED_VERSION:
-        return spark.read.parquet(f"{work_dir}/snapshot/v={version}")
+        return spark.read.parquet(snapshot_path(work_dir, version))
     return state_snapshot(state.current())
 
 

@@ -7,16 +7,21 @@ a maximum, the result does not depend on how the input was split into
 batches.
 
 Each micro-batch writes the newest version per key among its own records into
-a folder named by the batch id, and then records the batch in a small commit
-table. Reading the state reduces the last whole version and the batches since;
+a folder of its own, and then records the batch in a small commit table there. Reading the state reduces the last whole version and the batches since;
 every ``MERGE_EVERY`` batches, one writes a whole version again. A batch always
 starts from the committed ones with a lower id, so a retried batch (after a
 crash, a lost executor or a restart) rewrites its folder instead of applying
 its records twice.
+
+There are ``SLOTS`` folders, and batches take them in turn. A batch writes over one
+that is older than the last whole version, which no reader or restart needs, so
+the state on disk stays bounded however many batches there were.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,29 +31,39 @@ from supportlens.operators.latest import latest_per_key
 SEED_VERSION = -1
 #: Batches between whole versions of the state.
 MERGE_EVERY = 20
+#: Folders for versions: those that a read needs, and as many again for tables that readers still hold.
+SLOTS = 2 * (MERGE_EVERY + 2)
 _COMMIT = "version long, whole boolean"
 
 
 class KeyedState:
     """Newest version per key of named record logs, kept as versioned Parquet tables.
 
-    ``keys`` maps each table name to its key column.
+    ``keys`` maps each table name to its key column or columns. Versions count up by one.
+    With ``partition_by``, one of the key columns, a filter on it reads only its folders;
+    the tables' ``schema`` then has to be given, as such a table without rows has no file to tell it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: dict[str, str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: dict[str, str | list[str]],
+        partition_by: str | None = None,
+        schema: str | None = None,
+    ):
         self.spark = spark
         self.root = root
         self.keys = dict(keys)
-
-    def _commits(self) -> str:
-        return f"{self.root}/commits"
+        self.partition_by = [partition_by] if partition_by else []
+        self.schema = schema
 
     def table_path(self, version: int, name: str) -> str:
-        return f"{self.root}/v={version}/{name}"
+        return f"{self.root}/slot-{version % SLOTS}/{name}"
 
     def _committed(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_COMMIT).parquet(self._commits())
+            return self.spark.read.schema(_COMMIT).parquet(f"{self.root}/slot-*/commit")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -75,15 +90,17 @@ class KeyedState:
     def _read(self, parts: list[int]) -> dict[str, DataFrame]:
         tables = {}
         for name, key in self.keys.items():
-            table = self.spark.read.parquet(*[self.table_path(part, name) for part in parts])
+            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+            table = reduce(DataFrame.unionByName, [reader.parquet(self.table_path(part, name)) for part in parts])
             tables[name] = table if len(parts) == 1 else latest_per_key(table, key)
         return tables
 
     def write(self, version: int, tables: dict[str, DataFrame], whole: bool = True) -> None:
         """Writes every table of a version, then commits the version."""
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.table_path(version, name))
-        self.spark.createDataFrame([(version, whole)], _COMMIT).write.mode("append").parquet(self._commits())
+            df.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self.table_path(version, name))
+        commit = self.spark.createDataFrame([(version, whole)], _COMMIT).coalesce(1)
+        commit.write.mode("overwrite").parquet(self.table_path(version, "commit"))
 
     def seed(self, tables: dict[str, DataFrame]) -> None:
         """Starts the state from full logs, unless a version is already committed."""

@@ -14,7 +14,7 @@ from supportlens.sources.pages import page_records, page_tickets, read_export_pa
 from supportlens.streaming import state
 from supportlens.streaming.snapshot_stream import refresh_snapshot
 from supportlens.streaming.users_stream import user_directory
-from supportlens.streaming.version_log import append_page_tickets
+from supportlens.streaming.version_log import append_page_tickets, digest_index
 from tests.conftest import assert_same_rows, tables_dir
 
 
@@ -129,6 +129,37 @@ def test_per_batch_changes_replay_to_the_final_snapshot(spark, scratch, odd):
     assert ids == final
 
 
+def test_state_stays_bounded_and_whole_over_many_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(state, "MERGE_EVERY", 2)
+    monkeypatch.setattr(state, "SLOTS", 8)
+    schema = "id long, updated_at string, name string, page_seq long, page_pos int"
+
+    def user(i, batch):
+        return spark.createDataFrame([(i, f"2024-07-01T00:00:{batch:02d}Z", f"batch {batch}", batch, 0)], schema)
+
+    kept = state.KeyedState(spark, scratch, {"users": "id"})
+    kept.seed({"users": user(0, 0)})
+    for batch in range(20):
+        kept.merge(batch, {"users": user(batch % 5, batch)})
+        if batch % 6 == 0:
+            # As after a crash: the batch runs again.
+            kept.merge(batch, {"users": user(batch % 5, batch)})
+    assert {r.id: r.name for r in kept.current()["users"].collect()} == {i: f"batch {15 + i}" for i in range(5)}
+    assert len(os.listdir(scratch)) == 8
+
+
+def test_version_log_batches_read_digests_not_texts(spark, scratch, odd):
+    landing, log_dir, cp = (os.path.join(scratch, name) for name in ("landing", "log", "cp"))
+    seqs = page_seqs(spark, odd)
+    land_pages(spark, odd, landing, seqs)
+    append_page_tickets(spark, f"{landing}/*", log_dir, cp, pages_per_batch=2)
+    held = digest_index(spark, cp).current()["records"]
+    assert held.count() == spark.read.parquet(log_dir).count()
+    assert set(held.columns) == {"prefix", "digest", "updated_at", "page_seq", "page_pos"}
+    plan = held.where("prefix in ('0', 'a')")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [prefix" in plan
+
+
 @pytest.mark.parametrize("merge_every", [1, 20])
 def test_state_writes_only_what_a_batch_brings(spark, scratch, monkeypatch, merge_every):
     monkeypatch.setattr(state, "MERGE_EVERY", merge_every)
