@@ -3,7 +3,8 @@
 Rows of a ticket are compared with their neighbours in time. Doing that with one
 window per ticket would sort a ticket with a third of all versions in one task.
 So each (ticket, hour) is compared on its own, and what its first row needs to
-know of the hours before comes from one summary row per (ticket, hour).
+know of the hours before comes from one summary row per (ticket, hour). Rows and
+summaries come from the same narrow table, which is saved for both.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from supportlens.functions.timestamps import utc_time
 from supportlens.operators.latest import ARRIVAL, latest_per_key
 from supportlens.operators.snapshot import assignee_names, live_tickets
+from supportlens.session import saved
 
 # Microseconds in an hour.
 _HOUR = 3_600_000_000
@@ -35,6 +37,7 @@ def with_neighbour(rows: DataFrame, name: str, ahead: bool = False) -> DataFrame
 
     It is NULL where there is none. ``at`` has to be unique within a ticket.
     """
+    rows = saved(rows, "ticket_flow")
     row = F.struct(*rows.columns)
     shift, nearest = (F.lead, F.min_by) if ahead else (F.lag, F.max_by)
     blocked = rows.withColumn("__hour", F.date_trunc("hour", "at"))

@@ -19,6 +19,7 @@ from supportlens.functions.measures import is_completed
 from supportlens.functions.timestamps import utc_time
 from supportlens.operators.joins import broadcast_if_small
 from supportlens.operators.latest import latest_per_key
+from supportlens.session import saved
 
 # Bound on the days between instants that are broadcast to the versions.
 INSTANT_DAYS_BROADCAST_ROWS = 100_000
@@ -31,7 +32,8 @@ def instant_days(instants: DataFrame) -> DataFrame:
     ordered = distinct.withColumn("previous", F.lag("instant").over(Window.orderBy("instant")))
     first = F.to_date(F.coalesce("previous", "instant"))
     days = ordered.withColumn("__day", F.explode(F.sequence(first, F.to_date("instant"))))
-    return broadcast_if_small(days, INSTANT_DAYS_BROADCAST_ROWS)
+    # Every history joins this list, so it is saved instead of being worked out each time.
+    return broadcast_if_small(saved(days.coalesce(1), "instants"), INSTANT_DAYS_BROADCAST_ROWS)
 
 
 def newest_spans(versions: DataFrame, key: str, days: DataFrame) -> DataFrame:
@@ -100,7 +102,8 @@ def open_work_by_group(
         ended.select("assignee_group", F.col("until").alias("instant"), *[(-F.col(c)).alias(c) for c in counts])
     )
     changes = changes.groupBy("assignee_group", "instant").agg(*[F.sum(c).alias(c) for c in counts])
-    grid = days.select("instant").distinct().withColumn("assignee_group", F.explode(F.array(*map(F.lit, groups))))
+    last_days = days.where(F.col("__day") == F.to_date("instant"))
+    grid = last_days.select("instant").withColumn("assignee_group", F.explode(F.array(*map(F.lit, groups))))
     # One row per instant and group, so the running sums are cheap.
     so_far = Window.partitionBy("assignee_group").orderBy("instant").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return grid.join(changes, ["instant", "assignee_group"], "left").select(

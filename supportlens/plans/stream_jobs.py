@@ -11,11 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from supportlens.functions.timestamps import as_ntz, trailing_week
-from supportlens.operators import kpis
-from supportlens.operators import scope as SC
 from supportlens.plans.account import ACCOUNT, PAGES_AS_OF
 from supportlens.session import fresh_dir
 from supportlens.sources import logs
+from supportlens.streaming.agent_totals import refresh_agent_table
 from supportlens.streaming.snapshot_stream import refresh_snapshot as refresh
 from supportlens.streaming.snapshot_stream import refresh_with_changes
 from supportlens.streaming.users_stream import user_directory
@@ -43,25 +42,12 @@ def streaming_version_log_append(spark: SparkSession, tables_dir: str) -> DataFr
     return append_page_tickets(spark, landed(tables_dir, logs.EXPORT_PAGES), f"{work}/log", f"{work}/checkpoint")
 
 
-def agent_table_of(snapshot: DataFrame, as_of=PAGES_AS_OF) -> DataFrame:
-    start, end = trailing_week(as_ntz(as_of))
-    return kpis.agent_report(SC.scoped_facts(snapshot, ACCOUNT, start, end), ACCOUNT)
-
-
 def streaming_agent_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The agent table rewritten after every batch of landed pages; returns the newest one."""
+    """The agent table, updated after every batch of landed pages by the tickets that changed."""
     work = fresh_dir(spark, "streaming_agent_report")
-    written: list[str] = []
-
-    def rewrite(batch_id: int, snapshot: DataFrame) -> None:
-        path = f"{work}/agent/v={batch_id}"
-        agent_table_of(snapshot).write.mode("overwrite").parquet(path)
-        written.append(path)
-
-    snap = refresh(spark, logs.read_logs(spark, tables_dir), landed(tables_dir, logs.EXPORT_PAGES), work, after_batch=rewrite)
-    if written:
-        return spark.read.parquet(written[-1])
-    return agent_table_of(snap)
+    window = trailing_week(as_ntz(PAGES_AS_OF))
+    pages = landed(tables_dir, logs.EXPORT_PAGES)
+    return refresh_agent_table(spark, logs.read_logs(spark, tables_dir), pages, work, ACCOUNT, window)
 
 
 def snapshot_refresh_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,10 +8,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from supportlens.functions.timestamps import as_ntz, trailing_week
+from supportlens.operators.kpis import agent_report
+from supportlens.operators.scope import scoped_facts
 from supportlens.operators.snapshot import build_snapshot, latest_users
 from supportlens.sources import logs
 from supportlens.sources.pages import page_records, page_tickets, read_export_pages, validate_pages
-from supportlens.streaming import state
+from supportlens.plans.account import ACCOUNT, PAGES_AS_OF
+from supportlens.streaming import agent_totals, state
 from supportlens.streaming.snapshot_stream import refresh_snapshot
 from supportlens.streaming.users_stream import user_directory
 from supportlens.streaming.version_log import append_page_tickets, digest_index
@@ -160,6 +164,31 @@ def test_version_log_batches_read_digests_not_texts(spark, scratch, odd):
     assert "PartitionFilters: [prefix" in plan
 
 
+def test_agent_table_from_changes_equals_the_whole_computation(spark, scratch, odd, monkeypatch):
+    monkeypatch.setattr(agent_totals, "FOLDER_IDS", 50)
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    seqs = page_seqs(spark, odd)
+    land_pages(spark, odd, landing, seqs[:3])
+    window = trailing_week(as_ntz(PAGES_AS_OF))
+    failed = []
+
+    def fail_once(batch_id, table):
+        if batch_id == 1 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("simulated crash after batch 1")
+
+    def refresh():
+        return agent_totals.refresh_agent_table(spark, logs.read_logs(spark, odd), f"{landing}/*", work, ACCOUNT, window, 1, fail_once)
+
+    with pytest.raises(Exception):
+        refresh()
+    land_pages(spark, odd, landing, seqs[3:])
+    got = refresh()
+    want = agent_report(scoped_facts(expected_snapshot(spark, odd), ACCOUNT, *window), ACCOUNT)
+    assert got.columns == want.columns
+    assert_same_rows(got.collect(), want.collect())
+
+
 @pytest.mark.parametrize("merge_every", [1, 20])
 def test_state_writes_only_what_a_batch_brings(spark, scratch, monkeypatch, merge_every):
     monkeypatch.setattr(state, "MERGE_EVERY", merge_every)
