@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
 
 from supportlens.llm import rows
+from supportlens.llm.tokens import byte_level_tokens
 from supportlens.session import fresh_dir
 
 #: Characters of text in a block, and those aligned at once.
@@ -39,23 +40,11 @@ _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _LONG_SPACE = re.compile(r"\s{1000}")
 
 
-def byte_level_tokens(definition: str) -> dict[bytes, int]:
-    """Ids of a byte-level vocabulary by the bytes that they stand for.
-
-    Visible Latin-1 characters stand for their own byte, those from 256 on for the others in turn.
-    """
-    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = sorted(set(range(256)).difference(own))
-    byte = {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
-    vocabulary = json.loads(definition)["model"]["vocab"]
-    return {bytes(map(byte.__getitem__, token)): i for token, i in vocabulary.items() if all(c in byte for c in token)}
-
-
 class ByteTokenizer:
     """A byte-level tokenizer from its definition (JSON text). Strings of special tokens are ordinary text."""
 
     def __init__(self, definition: str):
-        ids = byte_level_tokens(definition)
+        ids = byte_level_tokens(json.loads(definition))
         self.tokens = {i: token for token, i in ids.items()}
         self._fast = tiktoken.Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=ids, special_tokens={})
         self._steady = Tokenizer.from_str(definition)

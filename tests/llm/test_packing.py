@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, strategies as st
 from tokenizers import Tokenizer
 
-from supportlens.llm import jobs, packing
+from supportlens.llm import jobs, packing, tokens
 
 
 @given(st.lists(st.integers(1, 50), max_size=80))
@@ -63,3 +63,18 @@ def test_every_id_once(spark, monkeypatch, capacity):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(docs, jobs.word_tokenizer(), 2).collect() == []
+
+
+def test_latin_words_get_the_tokenizers_own_ids():
+    rng = random.Random(5)
+    letters = [chr(c) for c in [*range(33, 127), *range(161, 592)]]
+    vocabulary = [t.removesuffix("</w>") for t in Tokenizer.from_str(jobs.word_tokenizer()).get_vocab() if t.isascii()]
+    words = letters + vocabulary
+    words += ["".join(rng.choices(letters, k=rng.randrange(1, 12))) for _ in range(5000)]
+    words += ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzETAOIN'", k=rng.randrange(3, 20))) for _ in range(30_000)]
+    words += ["".join(rng.choices(vocabulary, k=3)) for _ in range(30_000)]
+    plain = Tokenizer.from_str(jobs.word_tokenizer())
+    plain.encode_special_tokens = True
+    want = [np.array(x.ids, dtype="<u4").tobytes() for x in plain.encode_batch(words, add_special_tokens=False)]
+    got = tokens.WordEncoder(jobs.word_tokenizer()).encode([w.encode() for w in words])
+    assert [w for w, a, b in zip(words, want, got) if a != b] == []
