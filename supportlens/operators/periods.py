@@ -24,7 +24,7 @@ from supportlens.operators.kpis import agent_report, completed
 from supportlens.operators.latest import ARRIVAL
 from supportlens.operators.scope import derive_facts
 from supportlens.operators.snapshot import assignee_ids
-from supportlens.operators.validity import holds_at, instant_days, names_over_time, newest_spans, open_work_by_group
+from supportlens.operators.validity import holds_at, instant_days, names_over_time, newest_spans, open_work_by_group, with_group_over_time
 from supportlens.session import saved
 
 # Bound on the day buckets of a period list that is broadcast to the facts.
@@ -210,3 +210,49 @@ def corrections(sent: DataFrame, now: DataFrame, periods: DataFrame) -> DataFram
         .join(F.broadcast(periods.select("period_id", "as_of")), "period_id")
         .select("period_id", "as_of", "name", *[f"{c}_{label}" for c in columns for label in ("sent", "now")])
     )
+
+
+FLOWS = ("new_tickets", "moved_in", "returned_tickets", "solved_tickets", "moved_out", "other_out")
+
+
+def backlog_movements(ticket_log: DataFrame, user_log: DataFrame, periods: DataFrame, settings: ReportSettings) -> DataFrame:
+    """What changed each assignee group's backlog between the start and the end of every period.
+
+    The backlogs themselves are counts at both instants. Only tickets that changed
+    within a period are looked at one by one, as they were at its start and at its end.
+    """
+    bounded = saved(period_bounds(periods), "periods")
+    days = instant_days(bounded.select(F.explode(F.array("period_start", "period_end"))))
+    tickets = newest_spans(ticket_log.select("id", "status", "assignee_id", "updated_at", *ARRIVAL), "id", days)
+    tickets = saved(tickets.select("id", "status", "assignee_id", "since", "until"), "ticket_spans")
+    spans = saved(with_group_over_time(tickets, user_log, days, settings), "grouped_spans")
+
+    changed = within_periods(spans.select("id", "since"), "since", bounded).where(F.col("since") > F.col("period_start"))
+    changed = changed.select("id", "period_id", "period_start", "period_end").distinct()
+    group = F.when(F.col("status").isin(*settings.backlog_statuses), F.col("assignee_group"))
+    state = F.struct(group.alias("backlog"), M.is_completed(settings).alias("done"))
+    at_start, at_end = holds_at("period_start"), holds_at("period_end")
+    states = (
+        changed.join(spans, "id").where(at_start | at_end).groupBy("id", "period_id")
+        .agg(F.max(F.when(at_start, state)).alias("was"), F.max(F.when(at_end, state)).alias("now"))
+        .where(~F.col("was.backlog").eqNullSafe(F.col("now.backlog")))
+    )
+    was, now = F.col("was.backlog"), F.col("now.backlog")
+    came = F.when(F.col("was").isNull(), "new_tickets").when(was.isNotNull(), "moved_in").otherwise("returned_tickets")
+    went = F.when(now.isNotNull(), "moved_out").when(F.col("now.done"), "solved_tickets").otherwise("other_out")
+    moves = F.explode(F.array(F.struct(now.alias("assignee_group"), came.alias("flow")), F.struct(was.alias("assignee_group"), went.alias("flow"))))
+    flows = states.select("period_id", moves.alias("move")).groupBy("period_id", F.col("move.assignee_group").alias("assignee_group")).agg(
+        *[F.count_if(F.col("move.flow") == flow).alias(flow) for flow in FLOWS]
+    )
+
+    work = open_work_by_group(tickets, user_log, days, settings)
+    backlog = saved(work.select("instant", "assignee_group", (F.col("open_tickets") + F.col("pending_tickets")).alias("backlog")), "backlogs")
+    both = bounded.select("period_id", "as_of", "period_start", "period_end")
+    for side in ("start", "end"):
+        own = backlog.select(F.col("instant").alias(f"period_{side}"), F.col("assignee_group").alias(f"{side}_group"), F.col("backlog").alias(f"{side}_backlog"))
+        both = both.join(F.broadcast(own), f"period_{side}")
+    both = both.where(F.col("start_group") == F.col("end_group")).withColumnRenamed("end_group", "assignee_group")
+    counts = [F.coalesce(flow, F.lit(0)).alias(flow) for flow in FLOWS]
+    return both.join(flows, ["period_id", "assignee_group"], "left").select(
+        "period_id", "as_of", "assignee_group", F.col("start_backlog").alias("opening_backlog"), *counts, F.col("end_backlog").alias("closing_backlog")
+    )

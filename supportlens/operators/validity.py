@@ -109,3 +109,21 @@ def open_work_by_group(
     return grid.join(changes, ["instant", "assignee_group"], "left").select(
         "instant", "assignee_group", *[F.sum(F.coalesce(c, F.lit(0))).over(so_far).alias(c) for c in counts]
     )
+
+
+def with_group_over_time(tickets: DataFrame, user_log: DataFrame, days: DataFrame, settings: ReportSettings) -> DataFrame:
+    """Ticket spans with their assignee group, cut where an assignee takes or loses the bot's name."""
+    ever = broadcast_if_small(user_log.where(F.col("name") == settings.bot_name).select("id").distinct())
+    names = names_over_time(user_log, ever, days)
+    # Before a user's first name they have none.
+    nameless = names.groupBy("name_user_id").agg(F.min("name_since").alias("name_until")).select(
+        "name_user_id", F.lit(None).cast("string").alias("name"), days.select(F.min("instant")).scalar().alias("name_since"), "name_until"
+    )
+    names = F.broadcast(names.unionByName(nameless.where("name_since < name_until")))
+    meets = (F.col("until").isNull() | (F.col("name_since") < F.col("until"))) & (
+        F.col("name_until").isNull() | (F.col("since") < F.col("name_until"))
+    )
+    cut = tickets.join(names, (F.col("assignee_id") == F.col("name_user_id")) & meets, "left")
+    group = F.when(F.col("name") == settings.bot_name, F.lit(settings.bot_name)).otherwise(F.lit(settings.human_group))
+    bounds = {"since": F.greatest("since", "name_since"), "until": F.least("until", "name_until")}
+    return cut.withColumns({"assignee_group": group, **bounds}).select(*tickets.columns, "assignee_group")

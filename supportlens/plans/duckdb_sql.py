@@ -388,6 +388,32 @@ SELECT p.period_id, p.as_of, g.assignee_group,
 FROM p CROSS JOIN g LEFT JOIN s ON s.period_id = p.period_id AND s.assignee_group = g.assignee_group
 GROUP BY ALL"""
 
+
+def _grouped_at(periods: str) -> str:
+    """Every ticket's status and assignee group at the instants of ``periods``."""
+    t, u = (newest_at("id", source).replace("FROM p JOIN", f"FROM {periods} p JOIN") for source in ("ticket_versions", "user_versions"))
+    return (
+        f"SELECT t.period_id, t.id, t.status, CASE WHEN t.status IN ('open', 'pending') THEN "
+        f"CASE WHEN u.name = '{BOT}' THEN '{BOT}' ELSE '{HUMAN}' END END AS backlog "
+        f"FROM ({t}) t LEFT JOIN ({u}) u ON t.period_id = u.period_id AND t.assignee_id = u.id"
+    )
+
+
+BACKLOG_MOVEMENTS_SQL = f"""
+WITH {_WEEKS}, starts AS (SELECT period_id, as_of - INTERVAL 7 DAY AS as_of FROM p),
+g AS (SELECT unnest(['{BOT}', '{HUMAN}']) AS assignee_group),
+m AS (SELECT n.period_id, w.id IS NOT NULL AS known, w.backlog AS was, n.backlog AS now, n.status
+      FROM ({_grouped_at('p')}) n LEFT JOIN ({_grouped_at('starts')}) w ON n.period_id = w.period_id AND n.id = w.id)
+SELECT p.period_id, p.as_of, assignee_group, count(*) FILTER (WHERE was = assignee_group) AS opening_backlog,
+       count(*) FILTER (WHERE now = assignee_group AND NOT known) AS new_tickets,
+       count(*) FILTER (WHERE now = assignee_group AND was != now) AS moved_in,
+       count(*) FILTER (WHERE now = assignee_group AND known AND was IS NULL) AS returned_tickets,
+       count(*) FILTER (WHERE was = assignee_group AND status IN ('solved', 'closed')) AS solved_tickets,
+       count(*) FILTER (WHERE was = assignee_group AND was != now) AS moved_out,
+       count(*) FILTER (WHERE was = assignee_group AND now IS NULL AND coalesce(status NOT IN ('solved', 'closed'), true)) AS other_out,
+       count(*) FILTER (WHERE now = assignee_group) AS closing_backlog
+FROM p CROSS JOIN g LEFT JOIN m ON m.period_id = p.period_id GROUP BY ALL"""
+
 _AS_SENT = _with(
     _WEEKS,
     f"t AS ({newest_at('id', 'ticket_versions')})",

@@ -69,6 +69,12 @@ def weekly_backlog_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.backlog_at_period_ends(tickets, _trailing_weeks(spark, tables_dir), ACCOUNT, users)
 
 
+def backlog_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each group's backlog changed in every week: what came in, was solved or changed hands."""
+    tickets, _, users = logs.read_logs(spark, tables_dir)
+    return P.backlog_movements(tickets, users, _trailing_weeks(spark, tables_dir), ACCOUNT)
+
+
 def weekly_reports_as_sent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every past weekly report as its own run would have shown it, agent and team tables in one."""
     periods = _trailing_weeks(spark, tables_dir)

@@ -49,6 +49,7 @@ CASES = {
     "team_report_history": (H.team_report_history, Q.TEAM_REPORT_HISTORY_SQL),
     "publish_weekly_reports": (H.publish_weekly_reports, Q.PUBLISH_WEEKLY_REPORTS_SQL),
     "weekly_backlog_by_group": (H.weekly_backlog_by_group, Q.WEEKLY_BACKLOG_BY_GROUP_SQL),
+    "backlog_movements": (H.backlog_movements, Q.BACKLOG_MOVEMENTS_SQL),
     "weekly_reports_as_sent": (H.weekly_reports_as_sent, Q.WEEKLY_REPORTS_AS_SENT_SQL),
     "report_corrections": (H.report_corrections, Q.REPORT_CORRECTIONS_SQL),
     "publish_reports_together": (H.publish_reports_together, Q.PUBLISH_REPORTS_TOGETHER_SQL),
