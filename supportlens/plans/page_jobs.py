@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from supportlens.config import ReportSettings
 from supportlens.functions.formatting import AGENT_LABELS, TEAM_LABELS, display_view
