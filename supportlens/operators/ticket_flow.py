@@ -12,13 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from supportlens.functions.timestamps import utc_time
+from supportlens.config import ReportSettings
+from supportlens.functions.measures import is_completed, percentage
+from supportlens.functions.timestamps import utc_time, wall_clock
 from supportlens.operators.latest import ARRIVAL, latest_per_key
 from supportlens.operators.snapshot import assignee_names, live_tickets
 from supportlens.session import saved
 
 # Microseconds in an hour.
 _HOUR = 3_600_000_000
+# A customer who writes again within so many days after a solution follows it up.
+FOLLOW_UP_DAYS = 7
 
 
 def timed_versions(ticket_log: DataFrame, *columns: str) -> DataFrame:
@@ -93,3 +97,42 @@ def handoffs(ticket_log: DataFrame, user_log: DataFrame) -> DataFrame:
         own = names.select(F.col("id").alias(f"{side}_assignee_id"), F.col("name").alias(f"{side}_name"))
         pairs = pairs.join(own, f"{side}_assignee_id", "left")
     return pairs.select("from_assignee_id", "to_assignee_id", "from_name", "to_name", "handoffs", "tickets", "avg_hours_held")
+
+
+def _contacts_ahead(tickets: DataFrame, days: int) -> DataFrame:
+    """Per requester and day the tickets that decide whether a ticket solved that day was followed up.
+
+    Of each day the first two and the last two suffice: whichever part of the day
+    lies in a ticket's ``days`` holds one of them if it holds any ticket, and there
+    are two in case one is the solved ticket itself. So a row never holds more
+    than 4 * (days + 1) tickets, however many a requester writes.
+    """
+    written = tickets.select("requester_id", "ticket_id", wall_clock("created_at").alias("at"))
+    written = written.where(F.col("requester_id").isNotNull() & F.col("at").isNotNull()).withColumn("day", F.to_date("at"))
+
+    def ends(*order: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("requester_id", "day").orderBy(*order))
+        return written.withColumn("place", place).where(F.col("place") <= 2).drop("place")
+
+    few = ends(F.col("at"), F.col("ticket_id")).union(ends(F.col("at").desc(), F.col("ticket_id").desc()))
+    seen_from = F.explode(F.transform(F.sequence(F.lit(0), F.lit(days)), lambda n: F.date_sub("day", n)))
+    ahead = few.select("requester_id", "ticket_id", "at", seen_from.alias("day"))
+    return ahead.groupBy("requester_id", "day").agg(F.collect_set(F.struct("ticket_id", "at")).alias("contacts"))
+
+
+def repeat_contacts(snapshot: DataFrame, settings: ReportSettings, days: int = FOLLOW_UP_DAYS) -> DataFrame:
+    """Per agent name, how many solved tickets their requesters followed up with another ticket within ``days``.
+
+    Solved tickets without a name, requester or time of solution do not count. The
+    new ticket may have any status and assignee, and may follow up several others.
+    """
+    tickets = saved(snapshot.select("ticket_id", "requester_id", "created_at", "status", "name", "solved_at"), "repeat_contacts")
+    solved = tickets.where(is_completed(settings)).select("ticket_id", "requester_id", "name", wall_clock("solved_at").alias("solved"))
+    solved = solved.dropna().withColumn("day", F.to_date("solved"))
+    until = F.col("solved") + F.expr(f"INTERVAL {days} DAYS")
+    follows = F.exists("contacts", lambda c: (c["ticket_id"] != F.col("ticket_id")) & (c["at"] > F.col("solved")) & (c["at"] <= until))
+    judged = solved.join(_contacts_ahead(tickets, days), ["requester_id", "day"], "left")
+    found = judged.groupBy("name").agg(
+        F.count(F.lit(1)).alias("solved_tickets"), F.count_if(F.coalesce(follows, F.lit(False))).alias("followed_up_tickets")
+    )
+    return found.withColumn("repeat_percentage", percentage(F.col("followed_up_tickets"), F.col("solved_tickets")))

@@ -234,6 +234,14 @@ SELECT giver AS from_assignee_id, taker AS to_assignee_id, f.name AS from_name,
        count(*) AS handoffs, count(DISTINCT h.id) AS tickets, sum(held) / count(*) / 3600000000.0 AS avg_hours_held
 FROM h LEFT JOIN ({ASSIGNEE_NAMES_SQL}) f ON f.id = giver LEFT JOIN ({ASSIGNEE_NAMES_SQL}) t ON t.id = taker
 WHERE giver IS NOT NULL GROUP BY ALL"""
+REPEAT_CONTACTS_SQL = _with(snapshot_ctes()) + f""",
+c AS (SELECT ticket_id, requester_id, {wall('created_at')} AS created FROM snapshot),
+s AS (SELECT ticket_id, requester_id, name, {wall('solved_at')} AS solved FROM snapshot
+      WHERE status IN ('solved', 'closed') AND name IS NOT NULL AND requester_id IS NOT NULL AND solved IS NOT NULL),
+f AS (SELECT DISTINCT s.ticket_id FROM s JOIN c ON c.requester_id = s.requester_id AND c.ticket_id <> s.ticket_id
+      AND c.created > s.solved AND c.created <= s.solved + INTERVAL 7 DAY)
+SELECT name, count(*) AS solved_tickets, count(f.ticket_id) AS followed_up_tickets, 100.0 * count(f.ticket_id) / count(*) AS repeat_percentage
+FROM s LEFT JOIN f USING (ticket_id) GROUP BY name"""
 
 # ---- report jobs ---------------------------------------------------------
 

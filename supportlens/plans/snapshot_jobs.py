@@ -12,7 +12,7 @@ from supportlens.functions.timestamps import as_ntz
 from supportlens.operators import kpis
 from supportlens.operators import snapshot as S
 from supportlens.operators import ticket_flow
-from supportlens.plans.account import CHANGED_SINCE, RUN_START, SNAPSHOT_AS_OF
+from supportlens.plans.account import ACCOUNT, CHANGED_SINCE, RUN_START, SNAPSHOT_AS_OF
 from supportlens.session import fresh_dir, saved
 from supportlens.sources import logs
 from supportlens.sources.sinks import write_parquet
@@ -90,6 +90,11 @@ def ticket_handoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ticket_flow.handoffs(logs.read_ticket_log(spark, tables_dir), logs.read_user_log(spark, tables_dir))
 
 
+def repeat_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often customers write again within a week after an agent solved their ticket."""
+    return ticket_flow.repeat_contacts(snapshot_of(spark, tables_dir), ACCOUNT)
+
+
 def snapshot_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.status_counts(snapshot_of(spark, tables_dir))
 

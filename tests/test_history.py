@@ -8,6 +8,7 @@ import pytest
 
 from supportlens.config import ReportSettings
 from supportlens.operators import periods as P
+from supportlens.operators import ticket_flow
 
 SETTINGS = ReportSettings(tier_field_id=1, bot_name="Helper")
 BOT, HUMAN = SETTINGS.bot_name, SETTINGS.human_group
@@ -57,3 +58,27 @@ def test_movements_explain_every_change(logs):
         (3, BOT): {},
         (3, HUMAN): {"opening_backlog": 1, "returned_tickets": 1, "closing_backlog": 2},
     }
+
+
+def test_repeat_contacts_on_a_busy_requester(spark):
+    """Against every pair of made-up tickets; many fall on the limits or follow only themselves."""
+    start = dt.datetime(2025, 1, 1)
+    rows = []
+    for n in range(300):
+        created = start + dt.timedelta(hours=6 * (n * 7 % 90))
+        solved = None if n % 11 == 0 else created + dt.timedelta(hours=6 * (n % 5 - 1))
+        name = (None, "Ann", "Bo")[n % 3]
+        rows.append((n, n % 40 if n % 2 else (None, 7)[n % 4 // 2], created.isoformat() + "Z", ("solved", "closed", "open")[n % 7 % 3], name, solved and solved.isoformat()))
+    schema = "ticket_id long, requester_id long, created_at string, status string, name string, solved_at string"
+    want = {}
+    for ticket, requester, _, status, name, solved in rows:
+        if status == "open" or None in (requester, name, solved):
+            continue
+        since = dt.datetime.fromisoformat(solved)
+        waits = [dt.datetime.fromisoformat(r[2][:-1]) - since for r in rows if r[1] == requester and r[0] != ticket]
+        counts = want.setdefault(name, [0, 0])
+        counts[0] += 1
+        counts[1] += any(dt.timedelta(0) < wait <= dt.timedelta(days=7) for wait in waits)
+    got = ticket_flow.repeat_contacts(spark.createDataFrame(rows, schema), SETTINGS).collect()
+    assert {r.name: [r.solved_tickets, r.followed_up_tickets] for r in got} == want
+    assert all(0 < followed < solved for solved, followed in want.values())

@@ -28,6 +28,7 @@ CASES = {
     "changed_tickets_snapshot": (S.changed_tickets_snapshot, Q.CHANGED_TICKETS_SNAPSHOT_SQL),
     "ticket_status_history": (S.ticket_status_history, Q.TICKET_STATUS_HISTORY_SQL),
     "ticket_handoffs": (S.ticket_handoffs, Q.TICKET_HANDOFFS_SQL),
+    "repeat_contacts": (S.repeat_contacts, Q.REPEAT_CONTACTS_SQL),
     "snapshot_at": (S.snapshot_at, Q.SNAPSHOT_AT_SQL),
     "report_scope": (R.report_scope, Q.REPORT_SCOPE_SQL),
     "ticket_facts": (R.ticket_facts, Q.TICKET_FACTS_SQL),
