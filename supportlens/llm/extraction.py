@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,8 +20,6 @@ from supportlens.llm import rows
 WINDOW_LINES = 3
 #: The weight of a window that marks a surge.
 SURGE_CHARS = 120
-#: How much more a line weighs in an article that holds most of the page's text.
-ARTICLE_WEIGHT = 20
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -37,21 +36,40 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _FURNITURE = frozenset("nav footer aside form button menu dialog head".split())
 _ARTICLE = frozenset(["article", "main"])
 _LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+#: Elements that hold a piece of running text each.
+_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dd dt blockquote pre figcaption td th".split())
+# A name stands for furniture if it has one of the first words and none but these and the second ones: share-buttons, but not share-price.
 _FURNITURE_LABEL = re.compile(
-    r"(?:^|[\s_\"'-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe"
-    r"|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|share|sharing|social|related|comments?|replies|disqus)(?=$|[\s_\"'-])",
+    r"(?<![^\s\"'])(?:(?:{other})[_-]+)*(?:{furniture})(?:[_-]+(?:{furniture}|{other}))*(?![^\s\"'])".format(
+        furniture=r"ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe"
+        r"|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|share|sharing|social|related|comments?|replies|disqus",
+        other=r"site|page|main|global|primary|secondary|top|bottom|left|right|header|inner|outer|wrap|wrapper|container|content|box|bar|area|block"
+        r"|section|widget|unit|slot|list|items?|links?|icons?|buttons?|form|signup|thread|user|reader|posts?|articles?|stories|\d+",
+    ),
     re.IGNORECASE,
 )
 
 
+class _Line(NamedTuple):
+    """The text of one block, its characters outside links, the articles and furniture around it, and the element it stands in.
+
+    Furniture begins with an empty text, articles begin and end with None.
+    """
+
+    text: str | None
+    own: int
+    around: tuple[_Element, ...]
+    block: str = ""
+
+
 class _Element:
-    """An article or a piece of furniture, and how much text outside links it holds."""
+    """An article or a piece of furniture, how much text outside links it holds, and whether it has the page's title."""
 
-    __slots__ = ("name", "is_article", "depth", "chars", "has_article")
+    __slots__ = ("name", "is_article", "depth", "chars", "has_article", "has_title")
 
     def __init__(self, name: str):
         self.name, self.is_article = name, name in _ARTICLE
-        self.depth, self.chars, self.has_article = 1, 0, self.is_article
+        self.depth, self.chars, self.has_article, self.has_title = 1, 0, self.is_article, False
 
 
 def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
@@ -61,26 +79,27 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     return bool(labels) and name not in ("body", "html") and bool(_FURNITURE_LABEL.search(labels))
 
 
-def _parsed(page: str) -> list[tuple[str | None, int, tuple[_Element, ...]]]:
-    """(text, characters outside links, articles and furniture around it) of each line.
-
-    Furniture begins with an empty text, articles begin and end with None.
-    """
-    lines: list[tuple[str | None, int, tuple[_Element, ...]]] = []
+def _parsed(page: str) -> list[_Line]:
+    """The lines of a page. A paragraph that is one link counts as text."""
+    lines: list[_Line] = []
     parts: list[str] = []
     around: tuple[_Element, ...] = ()
-    linked = link = at = 0
+    linked = link = links = at = 0
+    block = ""
 
     def end_line() -> None:
-        nonlocal linked
+        nonlocal linked, links
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         if text:
-            own = max(0, len(text) - linked)
-            lines.append((text, own, around))
+            own = len(text) - linked
+            if own <= 3 * links:  # what stands between the links of a list
+                own = 0
             for element in around:
                 element.chars += own
+                element.has_title |= block == "h1" and own > 0
+            lines.append(_Line(text, len(text) if block == "p" and links == 1 else own, around, block))
         parts.clear()
-        linked = 0
+        linked = links = 0
 
     for tag in _MARKUP.finditer(page):
         if tag.start() > at:
@@ -95,6 +114,7 @@ def _parsed(page: str) -> list[tuple[str | None, int, tuple[_Element, ...]]]:
             parts.append(" ")
         if name == "a":
             link = 0 if closes else 1
+            links += link
         left = around
         if around and not attributes.endswith("/"):
             for i, element in enumerate(around):
@@ -109,61 +129,68 @@ def _parsed(page: str) -> list[tuple[str | None, int, tuple[_Element, ...]]]:
         if name in _INLINE and not starts and left is around:
             continue
         end_line()
+        if name not in _INLINE:
+            block = "" if closes else name
         if len(left) < len(around) and around[len(left)].is_article:
-            lines.append((None, 0, left))
+            lines.append(_Line(None, 0, left))
         around = left
         if starts:
             around = (*around, _Element(name))
             if name in _ARTICLE:
                 for element in around:
                     element.has_article = True
-            lines.append((None if name in _ARTICLE else "", 0, around))
+            lines.append(_Line(None if name in _ARTICLE else "", 0, around))
     parts.append(page[at:])
     end_line()
     return lines
 
 
-def weighed_lines(page: str) -> list[tuple[str, int]]:
-    """Each line outside furniture with its weight; a piece of furniture leaves an empty line.
+def weighed_lines(page: str) -> list[tuple[str, int, str]]:
+    """Each line outside furniture with its weight and element; a piece of furniture leaves an empty line.
 
     The ends of an article leave a window of empty lines, so that no window reaches across.
     No element is furniture that is or has an article, or that holds most of the
-    page's text outside links. Lines weigh their characters outside links, those of
-    an article with most of that text ARTICLE_WEIGHT times all their characters.
+    page's text outside links, nor is a header with the title of a page without articles.
+    Lines weigh their characters outside links. In an article with most of that text each weighs enough for a surge.
     """
     lines = _parsed(page)
-    most = max(SURGE_CHARS, sum(own for _, own, _ in lines) // 2 + 1)
-    shown = {x for _, _, around in lines for x in around if x.has_article or x.chars >= most}
-    total = sum(own for _, own, around in lines if shown.issuperset(around))
+    most = max(SURGE_CHARS, sum(line.own for line in lines) // 2 + 1)
+    elements = {x for line in lines for x in line.around}
+    titled = not any(x.is_article for x in elements)
+    shown = {x for x in elements if x.has_article or x.chars >= most or titled and x.has_title and x.name == "header"}
+    total = sum(line.own for line in lines if shown.issuperset(line.around))
     weighed = []
-    for text, own, around in lines:
+    for text, own, around, block in lines:
         if text is None:
-            weighed += [("", 0)] * WINDOW_LINES
+            weighed += [("", 0, "")] * WINDOW_LINES
         elif not text:
             if around[-1] not in shown and shown.issuperset(around[:-1]):
-                weighed.append(("", 0))
+                weighed.append(("", 0, ""))
         elif shown.issuperset(around):
             article = next((x for x in reversed(around) if x.is_article), None)
-            weighed.append((text, ARTICLE_WEIGHT * len(text) if article and 2 * article.chars >= total else own))
+            weighed.append((text, SURGE_CHARS + own if article and 2 * article.chars >= total else own, block))
     return weighed
 
 
 def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> str:
     """The lines between each surge and the dive after it, joined by line breaks.
 
-    Text surges where a window weighs ``surge`` and dives at a line without weight
-    whose window weighs less.
+    Text surges where a window weighs ``surge``. It dives where a window weighs less,
+    at a line without weight or one in another kind of element than the text before:
+    a short last paragraph still belongs to the text, a short block after it does not.
     """
     lines = weighed_lines(page)
-    weights = [weight for _, weight in lines]
-    kept, inside = [], False
-    for i, (text, weight) in enumerate(lines):
+    weights = [weight for _, weight, _ in lines]
+    kept, inside, before = [], False, ""
+    for i, (text, weight, block) in enumerate(lines):
+        strong = sum(weights[i : i + window]) >= surge
         if not inside:
-            inside = weight > 0 and sum(weights[i : i + window]) >= surge
-        elif weight == 0 and sum(weights[i : i + window]) < surge:
+            inside = weight > 0 and strong
+        elif not strong and (weight == 0 or block not in _PROSE and block != before):
             inside = False
         if inside and text:
             kept.append(text)
+            before = block
     return "\n".join(kept)
 
 

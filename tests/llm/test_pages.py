@@ -43,6 +43,39 @@ def test_wrappers_named_like_furniture_keep_their_story():
         assert extraction.main_text(page) == "\n".join(STORY)
 
 
+def test_names_that_only_contain_a_furniture_word():
+    for name in ("related-work", "share-price", "death-notice", "nav-theory", "commentary"):
+        page = f"<article>{PARAGRAPHS}<section class='{name}'><p>Kept.</p></section></article>"
+        assert extraction.main_text(page) == "\n".join([*STORY, "Kept."]), name
+    for name in ("related-posts", "share-buttons", "cookie_notice", "site-footer", "ad", "post ad-slot-3", "comments"):
+        page = f"<article>{PARAGRAPHS}<section class='{name}'><p>Gone.</p></section></article>"
+        assert extraction.main_text(page) == "\n".join(STORY), name
+
+
+def test_short_lines_of_an_article():
+    advert = "<div class='ad'>Buy now</div>" * 4
+    assert extraction.main_text(f"<article>{PARAGRAPHS}{advert}<p>Done.</p></article>") == "\n".join([*STORY, "Done."])
+    assert extraction.main_text("<nav>Menu</nav><article>Done</article>") == "Done"
+    assert extraction.main_text("<article><a href='/'>All linked</a></article>") == "All linked"
+
+
+def test_pages_without_an_article_element():
+    title, link = "<header><h1>Title</h1></header>", "<p><a href='/study'>The study itself</a></p>"
+    assert extraction.main_text(f"{title}{PARAGRAPHS}{link}<p>The end.</p>") == "\n".join(["Title", *STORY, "The study itself", "The end."])
+    for footer in ("<div>All rights reserved</div>", "<div><a>Terms</a> <a>Privacy</a></div>", "<p><a>Terms</a> <a>Privacy</a></p>"):
+        assert extraction.main_text(f"<header><a href='/'>Site</a></header>{PARAGRAPHS}{footer}") == "\n".join(STORY)
+    blocks = "".join(f"<div>{part}</div>" for part in [*STORY, "The end."])
+    assert extraction.main_text(blocks) == "\n".join([*STORY, "The end."])
+
+
+def test_very_long_and_empty_pages(spark):
+    story = "word " * 400_000
+    pages = spark.createDataFrame([(1, f"<article><p>{story}</article>"), (2, ""), (3, None)], "page_id long, html string")
+    found = {r.doc.page_id: (r.text, r.n_chars) for r in extraction.extract_text(pages).collect()}
+    assert found == {1: (story.strip(), len(story) - 1), 2: ("", 0), 3: ("", 0)}
+    assert extraction.extract_text(pages.limit(0)).count() == 0
+
+
 @settings(max_examples=200)
 @given(st.lists(st.text("ab*?", max_size=40), min_size=1, max_size=5), st.lists(st.text("ab", max_size=9), max_size=5))
 def test_globs_match_like_a_plain_matcher(globs, texts):
