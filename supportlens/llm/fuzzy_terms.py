@@ -10,9 +10,10 @@ _EDITS = 1
 
 
 class FuzzyTerms:
-    """Levenshtein automata of all terms at once, as sets of (trie node, edits), made as words need them.
+    """Levenshtein automata of all terms at once, as sets of (trie node, edits, letter), made as words need them.
 
-    The first letter has to be right.
+    Two neighbouring letters in the wrong order are one edit: the node lies behind both and
+    waits for the first, ``letter``. The first letter of a word has to be right.
     """
 
     def __init__(self, terms: Sequence[str]):
@@ -34,28 +35,36 @@ class FuzzyTerms:
         self.members: list[frozenset] = []
         self.found: list[tuple[int, int] | None] = []
         self.steps: list[dict[str, int]] = []
-        self.start = self._state({(0, 0)})
+        self.start = self._state({(0, 0, "")})
 
-    def _state(self, members: set[tuple[int, int]]) -> int:
-        """The state of some (node, edits), with those that leave a letter of a term out."""
-        members = frozenset(members | {(c, e + 1) for n, e in members if n and e < _EDITS for c in self.children[n].values() if self.long[c]})
+    def _state(self, members: set[tuple[int, int, str]]) -> int:
+        """The state of some members, with those that leave a letter of a term out."""
+        members = frozenset(members | {(c, e + 1, "") for n, e, wait in members if n and e < _EDITS and not wait for c in self.children[n].values() if self.long[c]})
         if members not in self.states:
             self.states[members] = len(self.members)
             self.members.append(members)
-            ends = [(e, self.term[n]) for n, e in members if self.term[n] is not None and (e == 0 or self.long[n])]
+            ends = [(e, self.term[n]) for n, e, wait in members if self.term[n] is not None and not wait and (e == 0 or self.long[n])]
             self.found.append(min(ends)[::-1] if ends else None)
             self.steps.append({})
         return self.states[members]
 
     def _step(self, state: int, letter: str) -> int:
         after = set()
-        for node, edits in self.members[state]:
+        for node, edits, wait in self.members[state]:
+            if wait:
+                if wait == letter:
+                    after.add((node, edits, ""))
+                continue
             if letter in self.children[node]:
-                after.add((self.children[node][letter], edits))
+                after.add((self.children[node][letter], edits, ""))
             if node and edits < _EDITS:
-                after |= {(c, edits + 1) for c in self.children[node].values() if self.long[c]}
+                for skipped, child in self.children[node].items():
+                    if self.long[child]:
+                        after.add((child, edits + 1, ""))
+                        if letter in self.children[child] and self.long[self.children[child][letter]]:
+                            after.add((self.children[child][letter], edits + 1, skipped))
                 if self.long[node]:
-                    after.add((node, edits + 1))
+                    after.add((node, edits + 1, ""))
         self.steps[state][letter] = following = self._state(after)
         return following
 

@@ -7,16 +7,20 @@ import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from supportlens.llm import rows
+from supportlens import session
+from supportlens.llm import rows, words
 from supportlens.llm.fuzzy_terms import FuzzyTerms
+from supportlens.llm.jaccard import shingles
 
 #: Labelled documents that the lexicon and its weights are learned from, at most.
 TRAINING_DOCUMENTS = 8000
 #: Terms are beginnings of words of 4 to 10 letters.
 TERM_LETTERS = (4, 10)
+#: The lexicon is made from at most so many candidates, the most telling ones.
 MOST_TERMS = 1000
 #: Least log-likelihood ratio of a term, about one in a million by chance.
 LEAST_EVIDENCE = 12.0
@@ -25,10 +29,18 @@ LEAST_PRECISION = 0.8
 ENOUGH_TERMS = 3
 #: Characters on either side of a term that are searched for quotation marks.
 CONTEXT = 80
+#: Near copies share at least this percentage of their runs of so many words.
+COPY_SHINGLE, COPY_PERCENT = 5, 80
 
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = re.compile(r"[^\W_]+")
+_DIGITS = "0123456789"
+#: Letters that digits stand for in disguised words.
+_LOOKS_LIKE = str.maketrans("013457", "oieast")
 _OPENING, _CLOSING = re.compile("[\"“„«‹]"), re.compile("[\"”“»›]")
 
+#: Stands for a document that uses no term.
+_NO_USE = (-1, 0, False)
+
 
 class Lexicon(NamedTuple):
     """Terms, and the log-odds that a document is toxic by each way it can use a term, or without any use."""
@@ -95,17 +107,22 @@ class _Matcher:
         self.automaton = FuzzyTerms(terms)
         self.known: dict[str, tuple[int, int] | None] = {}
 
+    def _match(self, word: str) -> tuple[int, int] | None:
+        plain = word.strip(_DIGITS)
+        found = self.automaton.match(plain)
+        return found if found or word.isalpha() or not plain else self.automaton.match(word.translate(_LOOKS_LIKE))
+
     def uses(self, text: str) -> set[tuple[int, int, bool]]:
         text = text.lower()
         found = set(_WORD.findall(text))
         if len(self.known) > 500_000:
             self.known.clear()
         for word in found.difference(self.known):
-            self.known[word] = self.automaton.match(word)
+            self.known[word] = self._match(word)
         hits = [word for word in found if self.known[word]]
         if not hits:
             return set()
-        places = re.compile(rf"(?<![^\W\d_])(?:{'|'.join(map(re.escape, hits))})(?![^\W\d_])")
+        places = re.compile(rf"(?<![^\W_])(?:{'|'.join(map(re.escape, hits))})(?![^\W_])")
         return {(*self.known[m.group()], _quoted(text, m.start(), m.end())) for m in places.finditer(text)}
 
 
@@ -114,6 +131,47 @@ def _quoted(text: str, start: int, end: int) -> bool:
     return len(_OPENING.findall(before)) % 2 == 1 and bool(_CLOSING.search(after))
 
 
+def _unlike(part: pa.Table) -> pa.Table:
+    """The texts that are no near copy of one before them."""
+    part = part.sort_by([("text_id", "ascending")])
+    kept, sets = [], []
+    for texts in words.text_slices(part["text"]):
+        owner, tokens = shingles(texts, COPY_SHINGLE)
+        order = np.argsort(owner, kind="stable")
+        each = np.split(tokens[order], np.searchsorted(owner[order], np.arange(1, len(texts))))
+        for i, own in enumerate(map(np.unique, each)):
+            if not any(_alike(own, other) for other in sets):
+                kept.append(texts.first + i)
+                sets.append(own)
+    return part.take(kept)
+
+
+def _alike(one: np.ndarray, other: np.ndarray) -> bool:
+    if 100 * min(len(one), len(other)) < COPY_PERCENT * max(len(one), len(other)):
+        return False
+    both = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * both >= COPY_PERCENT * (len(one) + len(other) - both)
+
+
+def without_near_copies(texts: DataFrame) -> DataFrame:
+    """(toxic, text) without repeated texts and, but for few, without near copies; unlike texts all stay.
+
+    Meant for a bounded sample. Texts are compared if they share the least hash of their runs of
+    words, by either of two hashes. Equal texts are toxic if one of them is.
+    """
+    size = F.greatest(F.lit(1), F.size("word") - COPY_SHINGLE + 1)
+    runs = F.transform(F.sequence(F.lit(1), size), lambda i: F.xxhash64(F.slice("word", i, COPY_SHINGLE)))
+    texts = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    texts = texts.select("toxic", "text", F.xxhash64("text").alias("text_id"), F.split(F.lower("text"), r"\s+").alias("word"))
+    texts = texts.select("toxic", "text", "text_id", runs.alias("runs"))
+    schema = "toxic int, text string, text_id long, least_0 long, least_1 long"
+    least = [F.array_min("runs").alias("least_0"), F.array_min(F.transform("runs", lambda run: F.xxhash64(run))).alias("least_1")]
+    texts = texts.select("toxic", "text", "text_id", *least)
+    for key in ("least_0", "least_1"):
+        texts = texts.groupBy(key).applyInArrow(_unlike, schema)
+    return texts.select("toxic", "text")
+
+
 def learn(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """Learns from at most TRAINING_DOCUMENTS labelled documents that are not held out."""
     own = labels.select(labels["doc_id"].cast("long").alias("doc_id"), labels["toxic"].cast("int").alias("toxic"))
@@ -121,31 +179,36 @@ def learn(docs: DataFrame, labels: DataFrame) -> Lexicon:
     sample = own.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
     labelled = texts.join(F.broadcast(sample), "doc_id").select("toxic", F.coalesce("text", F.lit("")).alias("text"))
-    # Near copies agree in most words, and so nearly always in the long one with the least hash.
-    long_words = F.filter(F.split("text", r"\s+"), lambda w: F.length(w) > 6)
-    labelled = labelled.withColumn("copies", F.array_min(F.transform(long_words, lambda w: F.xxhash64(w))))
-    one = F.min_by(F.struct("toxic", "text"), F.xxhash64("text")).alias("one")
-    labelled = labelled.groupBy(F.coalesce("copies", F.xxhash64("text"))).agg(one).select("one.*")
+    labelled = session.saved(without_near_copies(labelled), "labelled-texts")
     n = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     n_toxic, n_clean = n.get(1, 0), n.get(0, 0)
     terms = _terms(labelled, n_toxic, n_clean) if n_toxic and n_clean else []
 
-    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = _Matcher(terms)
-        for batch in batches:
-            documents = zip(batch.column("toxic").to_pylist(), batch.column("text").to_pylist())
-            uses = [(toxic, *use) for toxic, text in documents for use in matcher.uses(text) or [(-1, 0, False)]]
-            columns = list(zip(*uses)) or [[], [], [], []]
-            kinds = [pa.int32(), pa.int32(), pa.int32(), pa.bool_()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["toxic", "term", "edits", "quoted"])
-
-    counts = labelled.mapInArrow(used, "toxic int, term int, edits int, quoted boolean").groupBy("term", "edits", "quoted")
     share = (n_toxic + 1) / (n_toxic + n_clean + 2)
-    weights = {
-        (r["term"], r["edits"], r["quoted"]): math.log((r["toxic"] + share) / (r["all"] - r["toxic"] + 1 - share))
-        for r in counts.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")).collect()
-    }
-    return Lexicon(terms, weights, min(-0.1, weights.pop((-1, 0, False), -2.0)))
+
+    def weighed(known: dict[tuple[int, int, bool], float] | None = None) -> dict[tuple[int, int, bool], float]:
+        """The log-odds of a toxic document by each use of a term; with ``known`` odds only a document's most telling use counts."""
+
+        def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            matcher = _Matcher(terms)
+            for batch in batches:
+                found = []
+                for toxic, text in zip(batch.column("toxic").to_pylist(), batch.column("text").to_pylist()):
+                    uses = matcher.uses(text) or {_NO_USE}
+                    found += [(toxic, *use) for use in (uses if known is None else [max(uses, key=lambda use: (known[use], use))])]
+                columns = list(zip(*found)) or [[], [], [], []]
+                kinds = [pa.int32(), pa.int32(), pa.int32(), pa.bool_()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["toxic", "term", "edits", "quoted"])
+
+        counts = labelled.mapInArrow(used, "toxic int, term int, edits int, quoted boolean").groupBy("term", "edits", "quoted")
+        return {
+            (r["term"], r["edits"], r["quoted"]): math.log((r["toxic"] + share) / (r["all"] - r["toxic"] + 1 - share))
+            for r in counts.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")).collect()
+        }
+
+    # A weak term often stands beside a strong one, which says nothing of documents with the weak one alone.
+    weights = weighed(weighed())
+    return Lexicon(terms, weights, min(-0.1, weights.pop(_NO_USE, -2.0)))
 
 
 def score_documents(docs: DataFrame, lexicon: Lexicon, keep: Sequence[str] | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from supportlens.llm import jobs, line_rules, quality
+from supportlens.llm import jobs, line_rules, quality, toxicity
+from supportlens.llm.fuzzy_terms import FuzzyTerms
 from tests.conftest import tables_dir
 
 
@@ -64,3 +65,50 @@ def test_models_on_documents_they_did_not_learn_from(spark):
     assert toxic.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0] > 0.97
     shares = {r.quality: r.kept for r in jobs.document_quality(spark, tables).join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
     assert shares[1] > 0.99 and shares[0] < 0.15
+
+
+def edits(one, other):
+    """The optimal string alignment distance, in which a swap of neighbours is one edit."""
+    d = [[i + j for j in range(len(other) + 1)] for i in range(len(one) + 1)]
+    for i in range(1, len(one) + 1):
+        for j in range(1, len(other) + 1):
+            d[i][j] = min(d[i - 1][j] + 1, d[i][j - 1] + 1, d[i - 1][j - 1] + (one[i - 1] != other[j - 1]))
+            if i > 1 and j > 1 and one[i - 2 : i] == other[j - 2 : j][::-1]:
+                d[i][j] = min(d[i][j], d[i - 2][j - 2] + 1)
+    return d[-1][-1]
+
+
+def test_misspelled_terms_match_brute_force():
+    rng = random.Random(5)
+    terms = sorted({"".join(rng.choices("abc", k=rng.randint(3, 7))) for _ in range(12)})
+    automaton = FuzzyTerms(terms)
+    for _ in range(4000):
+        word = "".join(rng.choices("abc", k=rng.randint(1, 9)))
+        # An edit leaves the first letter alone; a word may go on after the term.
+        best = min(
+            (edits(word[1:end], term[1:]) for term in terms if term[0] == word[0] for end in range(1, len(word) + 1)
+             if len(term) >= 5 or word[:end] == term),
+            default=9,
+        )
+        found = automaton.match(word)
+        assert (found[1] if found else None) == (best if best < 2 else None), (word, terms)
+
+
+def test_disguised_terms_and_odd_texts():
+    matcher = toxicity._Matcher(["idiot"])
+    for text in ("You idiot!", "you IDIOTS", "1diot", "an idoit", "2idiot", "id1ot", "x" * 10**6 + " idiot"):
+        assert matcher.uses(text), text[-20:]
+    for text in ("", "1234", "idea", "radio 1"):
+        assert not matcher.uses(text), text
+
+
+def test_only_real_copies_are_merged(spark):
+    """Made-up texts: unlike ones that share their rarest word stay apart, near copies do not."""
+    rng = random.Random(3)
+    story = rng.choices(["sun", "moon", "star", "sky", "sea", "land"], k=300)
+    unlike = [" ".join([*rng.choices(["red", "green", "blue", "grey"], k=40), "extraordinarily"]) for _ in range(20)]
+    copies = [" ".join(story), " ".join([*story[:-1], "end"]), " ".join(story)]
+    rows = [(i % 2, text) for i, text in enumerate([*unlike, *copies, "", "", "one"])]
+    kept = [r.text for r in toxicity.without_near_copies(spark.createDataFrame(rows, "toxic int, text string")).collect()]
+    assert sorted(set(kept) - set(copies)) == sorted({*unlike, "", "one"}) and len(set(kept) & set(copies)) == 1
+    assert len(kept) == len(set(kept))
