@@ -14,8 +14,8 @@ from supportlens.llm import rows, words
 WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
-#: A line is boilerplate if more texts of its host than this have it.
-MOST_TEXTS = 10
+#: A line is boilerplate if more than one in so many texts of its host has it, and more texts than chance explains.
+TEXTS_PER_LINE, MOST_TEXTS = 100, 10
 #: A document is depleted if less than this share of its words is left without boilerplate.
 LEAST_LEFT_PERCENT = 30
 
@@ -88,7 +88,7 @@ def judge_documents(docs: DataFrame, keep: Sequence[str] | None = None, host: st
 
     Returns doc (the columns ``keep``, default all), n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed (too short or too repetitive), words_left
-    (without lines above the limits) and kept. Copies of a text count as one text
+    (without lines above the limits) and kept. The limits grow with the host. Copies of a text count as one text
     of their host, so copying alone makes no line boilerplate. Null text has no words;
     documents without a host form one host.
     """
@@ -99,6 +99,8 @@ def judge_documents(docs: DataFrame, keep: Sequence[str] | None = None, host: st
     stats = spark.read.parquet(work)
     lines = stats.select("host", "text_id", "lines").dropDuplicates(["host", "text_id"]).select("host", "text_id", F.inline("lines"))
     frequent = lines.groupBy("host", "line").agg(F.count("*").alias("texts")).where(F.col("texts") > MOST_TEXTS)
+    hosts = stats.select("host", "text_id").distinct().groupBy("host").agg(F.count("*").alias("of"))
+    frequent = frequent.join(hosts, "host").where(F.col("texts") * TEXTS_PER_LINE > F.col("of")).select("host", "line")
     removed = lines.join(frequent, ["host", "line"]).groupBy("host", "text_id").agg(F.sum("line_words").alias("removed"))
     base_failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     left = F.greatest(F.lit(0), F.col("n_words") - F.coalesce("removed", F.lit(0)))
