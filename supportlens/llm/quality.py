@@ -26,8 +26,10 @@ SHARD_BYTES = 16 << 20
 TRUSTED_QUANTILE = 0.99
 #: One trusted document in so many is not learned from but sets the thresholds.
 CALIBRATION_SHARE = 5
-#: Fewer of those give no median of their language, and no threshold of their language and length.
-LEAST_FOR_MEDIAN, LEAST_FOR_THRESHOLD = 20, 100
+#: Fewer of those give no median of their language.
+LEAST_FOR_MEDIAN = 20
+#: The threshold of one length, or of a language's texts of it, counts as much as the wider one at so many of those.
+EVEN_WEIGHT = 100
 
 _MARKS = words.NOT_SPACE & ~words.ALPHANUMERIC
 _LOW = np.uint64(0xFFFFFFFF)
@@ -291,8 +293,8 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | N
     ``keep`` has to name the column ``language``. Adds to score_documents' columns
     deviation (bits a word above the median of the language's calibration documents),
     threshold and kept. The threshold is what one in a hundred calibration documents of
-    the language and of similar length exceeds; where these are few, it is taken from all
-    languages, then from all lengths. Documents without a language form one. Texts without
+    the language and of similar length exceeds. The fewer these are, the more it leans
+    on that of all languages, and this one on that of all lengths. Documents without a language form one. Texts without
     words are not kept. Without any trusted document all others are.
     """
     spark = docs.sparkSession
@@ -302,20 +304,22 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | N
     scored = scored.withColumn("language", F.coalesce(F.col("doc")[language].cast("string"), F.lit("")))
     scored = scored.withColumn("length", F.floor(F.log2(F.greatest("n_words", F.lit(1)))))
 
-    def with_quantile(scored: DataFrame, value: str, quantile: float, name: str, groups: Sequence[Sequence[str]], least: int) -> DataFrame:
-        """Adds a quantile of the calibration documents' values in the first of the groups that has enough of them, or in all."""
+    def with_quantile(scored: DataFrame, value: str, quantile: float, name: str, *groups: Sequence[str]) -> DataFrame:
+        """Adds a quantile of the calibration documents' values, from that of all to those of ever smaller groups, each by its size."""
         known = scored.where(F.col("calibration") & F.col(value).isNotNull())
         found = F.percentile_approx(value, quantile, 10000)
-        steps = []
+        scored = scored.withColumn(name, F.lit(known.agg(found).first()[0]).cast("double"))
         for group in groups:
-            steps.append(f"{name}_{len(steps)}")
-            each = known.groupBy(*group).agg(found.alias(steps[-1]), F.count("*").alias("n")).where(F.col("n") >= least).drop("n")
-            scored = scored.join(each, list(group), "left")
-        of_all = F.lit(known.agg(found).first()[0]).cast("double")
-        return scored.withColumn(name, F.coalesce(*steps, of_all)).drop(*steps)
-
-    scored = with_quantile(scored, "surprise", 0.5, "median", [["language"]], LEAST_FOR_MEDIAN)
-    scored = scored.withColumn("deviation", F.col("surprise") - F.col("median"))
-    scored = with_quantile(scored, "deviation", TRUSTED_QUANTILE, "threshold", [["language", "length"], ["length"]], LEAST_FOR_THRESHOLD)
+            each = known.groupBy(*group).agg(found.alias("own"), F.count("*").alias("n"))
+            blend = (F.col("n") * F.col("own") + EVEN_WEIGHT * F.col(name)) / (F.col("n") + EVEN_WEIGHT)
+            scored = scored.join(each, list(group), "left").withColumn(name, F.coalesce(blend, name)).drop("own", "n")
+        return scored
+
+    known = scored.where("calibration and surprise is not null")
+    middle = F.percentile_approx("surprise", 0.5, 10000)
+    own = known.groupBy("language").agg(middle.alias("own"), F.count("*").alias("n")).where(F.col("n") >= LEAST_FOR_MEDIAN).drop("n")
+    median = F.coalesce("own", F.lit(known.agg(middle).first()[0]).cast("double"))
+    scored = scored.join(own, "language", "left").withColumn("deviation", F.col("surprise") - median).drop("own")
+    scored = with_quantile(scored, "deviation", TRUSTED_QUANTILE, "threshold", ["length"], ["language", "length"])
     kept = F.col("surprise").isNotNull() & F.coalesce(F.col("deviation") <= F.col("threshold"), F.lit(True))
-    return scored.drop("language", "length", "median").withColumn("kept", kept)
+    return scored.drop("language", "length").withColumn("kept", kept)
