@@ -31,6 +31,7 @@ class FuzzyTerms:
                 node = self.children[node][letter]
                 self.long[node] |= len(term) >= LEAST_FUZZY_LENGTH
             self.term[node] = k
+        self.fuzzy = [len(term) >= LEAST_FUZZY_LENGTH for term in terms]
         self.states: dict[frozenset, int] = {}
         self.members: list[frozenset] = []
         self.found: list[tuple[int, int] | None] = []
@@ -43,7 +44,7 @@ class FuzzyTerms:
         if members not in self.states:
             self.states[members] = len(self.members)
             self.members.append(members)
-            ends = [(e, self.term[n]) for n, e, wait in members if self.term[n] is not None and not wait and (e == 0 or self.long[n])]
+            ends = [(e, self.term[n]) for n, e, wait in members if self.term[n] is not None and not wait and (e == 0 or self.fuzzy[self.term[n]])]
             self.found.append(min(ends)[::-1] if ends else None)
             self.steps.append({})
         return self.states[members]

@@ -67,6 +67,19 @@ def test_models_on_documents_they_did_not_learn_from(spark):
     assert shares[1] > 0.99 and shares[0] < 0.15
 
 
+def test_line_limit_grows_with_the_host(spark):
+    """Made-up texts of one line that 12 texts of a small host and of a large one have."""
+    def text(host, i):
+        own = " ".join(f"{host}{i}w{k}" for k in range(24))
+        return f"{own}\n{'the same long line of words ' * 12}" if i < 12 else own
+
+    rows = [(f"{host}{i}", host, text(host, i)) for host, n in (("small", 30), ("large", 1300)) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id string, source string, text string")
+    judged = line_rules.judge_documents(docs, ["doc_id"]).where("words_left < n_words").collect()
+    assert {r.doc.doc_id for r in judged} == {f"small{i}" for i in range(12)}
+    assert line_rules.judge_documents(docs.limit(0)).count() == 0
+
+
 def edits(one, other):
     """The optimal string alignment distance, in which a swap of neighbours is one edit."""
     d = [[i + j for j in range(len(other) + 1)] for i in range(len(one) + 1)]
