@@ -1,10 +1,13 @@
 """Groups documents whose sets of word shingles are nearly equal, without losing a link.
 
-Documents with equal sets are one node. Nodes that share a least hash are compared
-with one of them, which joins most copies of a text. The rest is an exact join: two
-sets that are similar enough share at least k of their first tokens in a common
-order, rare tokens first, if each contributes its first ``n - least overlap + k``.
-The more texts have a set's first tokens, the greater its k. Only pairs from different groups that share enough tokens are compared in full.
+Documents with equal sets are one node. Nodes that agree in some least hashes with an
+earlier one are compared with it, which joins most copies of a text and puts those that
+miss the limit by little into its area. Within an area, the nodes outside the largest group
+are compared with all others in place, so rows grow with an area's nodes, not its pairs.
+Between areas, an exact join finds the rest: two sets that are similar enough share at
+least k of their first tokens in a common order, rare tokens first, if each contributes its
+first ``n - least overlap + k``. The more texts have a set's first tokens, the greater its k.
+Only pairs that share enough tokens are compared in full.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from supportlens import session
@@ -23,11 +27,15 @@ SHINGLE = 4
 PERCENT = 85
 BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 16 << 20
-#: Texts and pairs that are compared in one task.
-BUCKET_BYTES, BUCKET_PAIRS = 4 << 20, 100_000
+#: Texts of one side that are compared at once.
+PART_BYTES = 4 << 20
+#: Sets that agree in so many least hashes with the first one are compared with it.
+LEAST_AGREED = 2
+#: Sets with this percentage of the similarity asked for are in one area.
+NEAR = 75
 #: Shared tokens asked of the cheapest and of the costliest sets.
 LEAST_SHARED, MOST_SHARED = 2, 40
-_SEEDS = np.array([0, 0x9E3779B97F4A7C15, 0x3C6EF372FE94F82A], dtype=np.uint64)
+_SEEDS = np.arange(6, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 _PAIRS_AT_ONCE = 2_000_000
 
 
@@ -123,26 +131,26 @@ def _described(sets: _Sets, n_texts: int, answers: pa.Table, shards: int, percen
 
 def _pairs_of_lists(tokens: np.ndarray, member: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of members that share a token and lie in different groups, as numbers, and how many tokens they share."""
-    order = np.lexsort((member, tokens))
+    order = np.lexsort((member, group[member], tokens))
     tokens, member = tokens[order], member[order]
     new = np.ones(len(tokens), dtype=bool)
     new[1:] = (tokens[1:] != tokens[:-1]) | (member[1:] != member[:-1])
     tokens, member = tokens[new], member[new]
-    begins = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
-    length = np.diff(np.append(begins, len(tokens)))
-    mixed = np.minimum.reduceat(group[member], begins) != np.maximum.reduceat(group[member], begins)
-    left = np.repeat(begins + length, length) - np.arange(len(tokens)) - 1
-    left[~np.repeat(mixed, length)] = 0
+    other_token, other_group = tokens[1:] != tokens[:-1], group[member[1:]] != group[member[:-1]]
+    # A member is paired with those of the groups after its own.
+    lists, runs = (np.concatenate([np.flatnonzero(x) + 1, [len(tokens)]]) for x in (other_token, other_token | other_group))
+    at = np.arange(len(tokens))
+    after = runs[np.searchsorted(runs, at, side="right")]
+    left = lists[np.searchsorted(lists, at, side="right")] - after
     keys, counts = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
     at = np.flatnonzero(left)
     cuts = np.unique(np.searchsorted(np.cumsum(left[at]), np.arange(_PAIRS_AT_ONCE, left.sum() + _PAIRS_AT_ONCE, _PAIRS_AT_ONCE)))
     for part in np.split(at, cuts):
         count = left[part]
         one = np.repeat(part, count)
-        other = one + 1 + np.arange(len(one)) - np.repeat(np.cumsum(count) - count, count)
+        other = after[one] + np.arange(len(one)) - np.repeat(np.cumsum(count) - count, count)
         one, other = member[one], member[other]
-        apart = group[one] != group[other]
-        own, n = np.unique(one[apart] << 32 | other[apart], return_counts=True)
+        own, n = np.unique(np.minimum(one, other) << 32 | np.maximum(one, other), return_counts=True)
         keys.append(own)
         counts.append(n)
     keys, place = np.unique(np.concatenate(keys), return_inverse=True)
@@ -190,53 +198,87 @@ def _candidates(sets: DataFrame, groups: DataFrame, shards: int, percent: int) -
         least = np.maximum(1, -(-percent * (n[a] + n[b]) // (100 + percent)) - np.maximum(rest[a], rest[b]))
         return pa.table([node[a], node[b], counts, least], names=["a", "b", "n", "least"])
 
-    named = sets.where("n_shingles > 0").select("node", "shared", "n_shingles", "common", "prefix").join(groups, "node", "left")
+    named = sets.select("node", "shared", "n_shingles", "common", "prefix").join(groups, "node", "left")
     named = named.withColumn("component", F.coalesce("component", "node"))
     dealt = named.mapInArrow(deal, "shard int, tokens binary, members binary, nodes binary, groups binary, shared binary, sizes binary, common binary")
     pairs = dealt.groupBy("shard").applyInArrow(pair, "a long, b long, n long, least long")
     return pairs.groupBy("a", "b").agg(F.sum("n").alias("n"), F.min("least").alias("least")).where("n >= least").select("a", "b")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the pairs of nodes (a, b) whose sets are similar enough, by their whole texts.
+def _texts_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, bytes, text) of the nodes in pairs (a, b)."""
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    own = texts.join(nodes, "node").dropDuplicates(["node"])
+    return session.saved(own.select("node", F.octet_length("text").alias("bytes"), "text"), "set-texts")
 
-    Pairs are compared where most of their neighbours are, by their least hash, so that
-    a text travels once for many pairs; a least hash with very many pairs is split.
+
+def _similar(members: DataFrame, own: DataFrame, size: int, percent: int, least: int) -> DataFrame:
+    """Links between the nodes of each topic that ask and the others, by their whole texts.
+
+    ``members`` has (topic, node, component, asks). Only nodes of different components are
+    compared, and of the links that would join the same ones a task keeps one. A link
+    (a, b, linked) is a similarity of at least ``least`` percent; linked ones have ``percent``.
+    The two sides of a topic are cut into parts, and each part of one meets each of the other.
     """
-    spark = pairs.sparkSession
-    work = session.fresh_dir(spark, "similar-pairs")
-    pairs.write.parquet(f"{work}/pairs")
-    pairs = spark.read.parquet(f"{work}/pairs")
-    nodes = pairs.select(F.col("a").alias("node")).distinct().union(pairs.select("b").distinct()).distinct()
-    nodes = sets.join(nodes, "node", "left_semi").groupBy("node", "least_0").agg(F.min("text_id").alias("text_id"))
-    nodes.write.parquet(f"{work}/nodes")
-    own = texts.withColumn("text_id", F.xxhash64("text")).join(spark.read.parquet(f"{work}/nodes"), "text_id")
-    own.dropDuplicates(["node"]).select("node", "least_0", "text").write.parquet(f"{work}/texts")
-    own = spark.read.parquet(f"{work}/texts")
-
-    buckets = 1 + rows.text_bytes(own) // BUCKET_BYTES
-    near = pairs.join(own.select(F.col("node").alias("a"), "least_0"), "a")
-    splits = near.groupBy("least_0").agg((1 + F.floor(F.count("*") / BUCKET_PAIRS)).alias("splits"))
-    bucket = F.pmod(F.xxhash64("least_0", F.pmod(F.xxhash64("a"), "splits")), F.lit(buckets))
-    near = near.join(splits, "least_0").select("a", "b", bucket.alias("bucket"))
-    needed = near.select(F.col("bucket").alias("place"), F.col("a").alias("node")).distinct()
-    needed = needed.union(near.select("bucket", "b").distinct()).distinct()
-    needed = needed.join(own.select("node", "text"), "node")
-
-    def compare(pairs: pa.Table, texts: pa.Table) -> pa.Table:
-        known = {}
-        for part in words.text_slices(texts["text"]):
-            owner, tokens = shingles(part, size)
-            order = np.lexsort((tokens, owner))
-            each = np.split(tokens[order], np.searchsorted(owner[order], np.arange(1, len(part))))
-            known.update(zip(texts["node"].slice(part.first, len(part)).to_pylist(), map(np.unique, each)))
-        similar = []
-        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
-            both = len(np.intersect1d(known[a], known[b], assume_unique=True))
-            similar.append(100 * both >= percent * (len(known[a]) + len(known[b]) - both))
-        return pairs.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
-
-    return near.groupBy("bucket").cogroup(needed.groupBy("place")).applyInArrow(compare, "a long, b long")
+    members = members.join(own.select("node", "bytes"), "node")
+    parts = members.groupBy("topic").agg(
+        *[(1 + F.floor(F.coalesce(F.sum(F.when(side, F.col("bytes"))), F.lit(0)) / PART_BYTES)).alias(name) for side, name in ((F.col("asks"), "asking"), (~F.col("asks"), "asked"))]
+    )
+    members = members.join(parts, "topic")
+    part = F.pmod(F.xxhash64("node"), F.when(F.col("asks"), F.col("asking")).otherwise(F.col("asked")))
+    members = members.select("*", part.alias("part"), F.explode(F.sequence(F.lit(0), F.when(F.col("asks"), F.col("asked")).otherwise(F.col("asking")) - 1)).alias("other"))
+    place = [F.when(F.col("asks"), F.col(a)).otherwise(F.col(b)) for a, b in (("part", "other"), ("other", "part"))]
+    members = session.saved(members.select("node", "component", "asks", "bytes", F.xxhash64("topic", *place).alias("meeting")), "meetings")
+    buckets = 1 + (members.agg(F.sum("bytes")).first()[0] or 0) // PART_BYTES
+
+    def compare(part: pa.Table) -> pa.Table:
+        sets = _Sets(part["text"], size)
+        distinct, names = np.unique(sets.tokens, return_inverse=True)
+        n = np.bincount(sets.owner, minlength=len(part))
+        each = np.split(names, np.cumsum(n)[:-1])
+        asks, component, meeting = (part[name].to_numpy() for name in ("asks", "component", "meeting"))
+        component, marked = component.copy(), np.zeros(len(distinct), dtype=np.int32)
+        order = np.argsort(meeting, kind="stable")
+        found = [np.zeros((3, 0), dtype=np.int64)]
+        for rows_met in np.split(order, np.flatnonzero(np.diff(meeting[order])) + 1):
+            asked = rows_met[~asks[rows_met]]
+            for one in rows_met[asks[rows_met]]:
+                others = asked[component[asked] != component[one]]
+                if not len(others):
+                    continue
+                marked[each[one]] = 1
+                both = np.add.reduceat(marked[np.concatenate([each[k] for k in others])], np.cumsum(n[others]) - n[others])
+                marked[each[one]] = 0
+                either = n[one] + n[others] - both
+                near = np.flatnonzero(100 * both >= least * either)
+                near = near[np.unique(component[others[near]], return_index=True)[1]]
+                linked = 100 * both[near] >= percent * either[near]
+                found.append(np.stack([np.full(len(near), one), others[near], linked]))
+                component[rows_met[np.isin(component[rows_met], component[others[near]])]] = component[one]
+        a, b, linked = np.concatenate(found, axis=1)
+        node = part["node"].to_numpy()
+        return pa.table([node[a], node[b], linked.astype(bool)], names=["a", "b", "linked"])
+
+    met = members.drop("bytes").join(own.select("node", "text"), "node")
+    met = met.withColumn("bucket", F.pmod(F.xxhash64("meeting"), F.lit(buckets)))
+    return session.saved(met.groupBy("bucket").applyInArrow(compare, "a long, b long, linked boolean"), "similar-sets")
+
+
+def _by_first(pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) as members of topics, in each of which one node asks."""
+    asking = pairs.select(F.col("a").alias("topic"), F.col("a").alias("node"), F.lit(True).alias("asks")).distinct()
+    return asking.union(pairs.select("a", "b", F.lit(False))).withColumn("component", F.col("node"))
+
+
+def _by_area(areas: DataFrame, groups: DataFrame) -> DataFrame:
+    """The nodes of each area that has several groups; those outside its largest group ask."""
+    inside = areas.withColumnRenamed("component", "topic").join(groups, "node", "left")
+    inside = session.saved(inside.select("topic", "node", F.coalesce("component", "node").alias("component")), "areas")
+    counts = inside.groupBy("topic", "component").count()
+    largest = counts.groupBy("topic").agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("n")).where("n > 1")
+    members = inside.join(largest, "topic")
+    asking = members.where("component != largest").withColumn("asks", F.lit(True))
+    return asking.union(members.withColumn("asks", F.lit(False))).select("topic", "node", "component", "asks")
 
 
 def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -251,44 +293,53 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     spark = docs.sparkSession
     size = rows.text_bytes(docs)
     others = [name for name in docs.columns if name != "text"]
-    texts = docs.select(F.coalesce(docs["text"].cast("string"), F.lit("")).alias("text"))
     blocks, shards = 1 + size // BLOCK_BYTES, 1 + size // SHARD_BYTES
     text = F.coalesce(docs["text"].cast("string"), F.lit(""))
     block = F.pmod(F.xxhash64(docs["doc_id"], text), F.lit(blocks)).cast("int")
     placed = docs.select(rows.as_struct(docs, others), docs["doc_id"].cast("long").alias("doc_id"), text.alias("text"), block.alias("block"))
-    names = ["n_shingles", "node", "least_0", "least_1", "least_2", "shared", "common"]
+    names = ["n_shingles", "node", *[f"least_{k}" for k in range(len(_SEEDS))], "shared", "common"]
 
     def ask(part: pa.Table) -> pa.Table:
         return _asked(part["block"][0].as_py(), _Sets(part["text"], shingle), shards)
 
     def describe(part: pa.Table, answers: pa.Table) -> pa.Table:
         own = _described(_Sets(part["text"], shingle), len(part), answers, shards, percent)
-        return pa.table([part["doc"], part["doc_id"], part["text_id"], *own], names=["doc", "doc_id", "text_id", *names, "prefix"])
+        # A text can only be similar to others if these have enough of its shingles.
+        n, common = own[0].to_numpy(), own[-2].to_numpy()
+        able = (n > 0) & (100 * common >= percent * n)
+        text = pc.if_else(pa.array(able), part["text"], pa.scalar(None, part["text"].type))
+        return pa.table([part["doc"], part["doc_id"], part["text_id"], *own, text], names=["doc", "doc_id", "text_id", *names, "prefix", "text"])
 
     by_block = placed.withColumn("text_id", F.xxhash64("text")).groupBy("block")
     answers = by_block.applyInArrow(ask, "shard int, place int, tokens binary, texts binary")
     answers = answers.groupBy("shard").applyInArrow(_answered, "shard int, place int, texts binary")
-    schema = f"doc {rows.row_type(placed)}, doc_id long, text_id long, {', '.join(name + ' long' for name in names)}, prefix binary"
+    schema = f"doc {rows.row_type(placed)}, doc_id long, text_id long, {', '.join(name + ' long' for name in names)}, prefix binary, text string"
     work = session.fresh_dir(spark, "shingle-sets")
     by_block.cogroup(answers.groupBy("place")).applyInArrow(describe, schema).write.parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
 
-    some = sets.where("n_shingles > 0").select(
-        "node", "doc_id", F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"least_{k}").alias("least")) for k in range(3)])).alias("key")
-    )
+    leasts = F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"least_{k}").alias("least")) for k in range(len(_SEEDS))])
+    able = sets.where("text is not null")
+    texts = able.select("node", "text")
+    some = able.select("node", "doc_id", F.explode(leasts).alias("key"))
     # The first document is the likeliest original, which its copies resemble more than each other.
     first = F.min(F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "node"))["node"]
     leaders = some.groupBy("key").agg(first.alias("a"), F.min("node").alias("b"), F.max("node").alias("c")).where("b < c").select("key", "a")
-    stars = some.join(leaders, "key").where("a != node").select("a", F.col("node").alias("b")).distinct()
-    _similar(stars, sets, texts, shingle, percent).write.parquet(f"{work}/first-links")
-    links = spark.read.parquet(f"{work}/first-links")
-    rest = _candidates(sets, connected(links), 1 + size // SHARD_BYTES, percent)
-    _similar(rest, sets, texts, shingle, percent).write.parquet(f"{work}/more-links")
-    groups = connected(links.union(spark.read.parquet(f"{work}/more-links")))
+    stars = some.join(leaders, "key").where("a != node").select("a", F.col("node").alias("b"), "key").distinct()
+    stars = session.saved(stars.groupBy("a", "b").count().where(F.col("count") >= LEAST_AGREED).select("a", "b"), "stars")
+    own = _texts_of(stars, texts)
+    near = _similar(_by_first(stars), own, shingle, percent, percent * NEAR // 100)
+    areas = connected(near)
+    links = near.where("linked")
+    inner = _similar(_by_area(areas, connected(links)), own, shingle, percent, percent)
+    rest = session.saved(_candidates(able, areas, shards, percent), "candidates")
+    own = _texts_of(rest, texts)
+    outer = _similar(_by_first(rest), own, shingle, percent, percent)
+    groups = connected(links.union(inner).union(outer))
 
     nodes = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least_id")).join(groups, "node", "left")
     nodes = nodes.withColumn("component", F.coalesce("component", "node"))
     named = nodes.groupBy("component").agg(F.min("least_id").alias("component_id")).join(nodes, "component").select("node", "component_id")
-    joined = sets.drop("prefix").join(named, "node", "left")
+    joined = sets.drop("prefix", "text").join(named, "node", "left")
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return joined.select("doc", "text_id", "n_shingles", own.alias("component_id"))

@@ -40,6 +40,31 @@ def test_matches_a_comparison_of_all_pairs(spark, monkeypatch):
     assert got == expected(docs)
 
 
+def test_copies_that_miss_the_limit_are_not_paired_one_by_one(spark, monkeypatch):
+    """Made-up texts that each change another word of one text: any two share 89 of 105 runs (0.848)."""
+    pairs, candidates = [], jaccard._candidates
+
+    def counted(*args):
+        found = candidates(*args)
+        pairs.append(found.count())
+        return found
+
+    monkeypatch.setattr(jaccard, "_candidates", counted)
+    docs = [(i, " ".join(f"other{i}" if k == 4 + 4 * i else f"w{k}" for k in range(100))) for i in range(22)]
+    found = jaccard.similar_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc.doc_id, r.component_id) for r in found) == [(i, i) for i in range(22)]
+    assert len(pairs) == 1 and pairs[0] <= len(docs)
+
+
+def test_parts_of_an_area_meet(spark, monkeypatch):
+    """Made-up texts in a chain of links, each part of which holds few of them."""
+    monkeypatch.setattr(jaccard, "PART_BYTES", 1500)
+    docs = [(i, " ".join(f"new{k}" if k < 3 * i else f"w{k}" for k in range(100))) for i in range(20)]
+    found = jaccard.similar_groups(spark.createDataFrame(docs, "doc_id long, text string"))
+    got = sorted(((r.doc.doc_id, r.n_shingles, r.component_id) for r in found.collect()), key=repr)
+    assert got == expected(docs)
+
+
 def test_empty_table(spark):
     assert jaccard.similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
