@@ -129,8 +129,11 @@ def _described(sets: _Sets, n_texts: int, answers: pa.Table, shards: int, percen
     return [pa.array(n), pa.array(node.view(np.int64)), *least, pa.array(shared), pa.array(common), pa.array(prefix, pa.binary())]
 
 
-def _pairs_of_lists(tokens: np.ndarray, member: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of members that share a token and lie in different groups, as numbers, and how many tokens they share."""
+def _pairs_of_lists(tokens: np.ndarray, member: np.ndarray, group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of members that share a token and lie in different groups, as numbers, and how many tokens they share.
+
+    They come in parts, whose counts of a pair add up, as tokens that many have give more pairs than memory holds.
+    """
     order = np.lexsort((member, group[member], tokens))
     tokens, member = tokens[order], member[order]
     new = np.ones(len(tokens), dtype=bool)
@@ -142,7 +145,7 @@ def _pairs_of_lists(tokens: np.ndarray, member: np.ndarray, group: np.ndarray) -
     at = np.arange(len(tokens))
     after = runs[np.searchsorted(runs, at, side="right")]
     left = lists[np.searchsorted(lists, at, side="right")] - after
-    keys, counts = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    found, held = [(np.zeros(0, dtype=np.int64),) * 2], 0
     at = np.flatnonzero(left)
     cuts = np.unique(np.searchsorted(np.cumsum(left[at]), np.arange(_PAIRS_AT_ONCE, left.sum() + _PAIRS_AT_ONCE, _PAIRS_AT_ONCE)))
     for part in np.split(at, cuts):
@@ -150,11 +153,19 @@ def _pairs_of_lists(tokens: np.ndarray, member: np.ndarray, group: np.ndarray) -
         one = np.repeat(part, count)
         other = after[one] + np.arange(len(one)) - np.repeat(np.cumsum(count) - count, count)
         one, other = member[one], member[other]
-        own, n = np.unique(np.minimum(one, other) << 32 | np.maximum(one, other), return_counts=True)
-        keys.append(own)
-        counts.append(n)
-    keys, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return keys, np.bincount(place, weights=np.concatenate(counts), minlength=len(keys)).astype(np.int64)
+        found.append(np.unique(np.minimum(one, other) << 32 | np.maximum(one, other), return_counts=True))
+        held += len(found[-1][0])
+        if held >= _PAIRS_AT_ONCE:
+            yield _added_up(found)
+            found, held = [], 0
+    if found:
+        yield _added_up(found)
+
+
+def _added_up(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and the sum of each one's counts."""
+    keys, place = np.unique(np.concatenate([keys for keys, _ in found]), return_inverse=True)
+    return keys, np.bincount(place, weights=np.concatenate([counts for _, counts in found]), minlength=len(keys)).astype(np.int64)
 
 
 def _candidates(sets: DataFrame, groups: DataFrame, shards: int, percent: int) -> DataFrame:
@@ -175,7 +186,9 @@ def _candidates(sets: DataFrame, groups: DataFrame, shards: int, percent: int) -
             columns = [pa.array(range(shards), pa.int32()), *[pa.array(x, pa.binary()) for x in zip(*found)]]
             yield pa.RecordBatch.from_arrays(columns, ["shard", "tokens", "members", "nodes", "groups", "shared", "sizes", "common"])
 
-    def pair(part: pa.Table) -> pa.Table:
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = pa.Table.from_batches(batches)
+
         def whole(name: str, kind: type) -> list[np.ndarray]:
             return [np.frombuffer(x.as_py(), dtype=kind) for x in part[name]]
 
@@ -187,16 +200,16 @@ def _candidates(sets: DataFrame, groups: DataFrame, shards: int, percent: int) -
         for values, name in ((group, "groups"), (shared, "shared"), (n, "sizes"), (common, "common")):
             values[position] = np.concatenate(whole(name, np.int64))
         tokens = np.concatenate(whole("tokens", np.uint64))
-        keys, counts = _pairs_of_lists(tokens, member, group) if len(tokens) else (np.zeros(0, dtype=np.int64),) * 2
-        a, b = keys >> 32, keys & 0xFFFFFFFF
-        # Tokens that no other text has can't be shared, which bounds the overlap.
-        most = np.minimum(common[a], common[b])
-        able = 100 * most >= percent * (n[a] + n[b] - most)
-        a, b, counts = a[able], b[able], counts[able]
         # Beyond the first tokens of one of the two, at most the rest of its set can be shared.
         rest = np.maximum(0, -(-percent * n // 100) - shared)
-        least = np.maximum(1, -(-percent * (n[a] + n[b]) // (100 + percent)) - np.maximum(rest[a], rest[b]))
-        return pa.table([node[a], node[b], counts, least], names=["a", "b", "n", "least"])
+        for keys, counts in _pairs_of_lists(tokens, member, group) if len(tokens) else ():
+            a, b = keys >> 32, keys & 0xFFFFFFFF
+            # Tokens that no other text has can't be shared, which bounds the overlap.
+            most = np.minimum(common[a], common[b])
+            able = 100 * most >= percent * (n[a] + n[b] - most)
+            a, b, counts = a[able], b[able], counts[able]
+            least = np.maximum(1, -(-percent * (n[a] + n[b]) // (100 + percent)) - np.maximum(rest[a], rest[b]))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (node[a], node[b], counts, least)], ["a", "b", "n", "least"])
 
     named = sets.select("node", "shared", "n_shingles", "common", "prefix").join(groups, "node", "left")
     named = named.withColumn("component", F.coalesce("component", "node"))
@@ -212,6 +225,19 @@ def _texts_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return session.saved(own.select("node", F.octet_length("text").alias("bytes"), "text"), "set-texts")
 
 
+def _by_meeting(part: pa.Table) -> Iterator[pa.Table]:
+    """The rows of a few whole meetings at a time, with about two parts' bytes of text."""
+    part = part.combine_chunks()
+    meeting = part["meeting"].to_numpy()
+    order = np.argsort(meeting, kind="stable")
+    size = np.cumsum(pc.binary_length(part["text"]).to_numpy()[order])
+    ends = np.append(np.flatnonzero(np.diff(meeting[order])) + 1, len(order))
+    full = np.flatnonzero(np.diff(size[ends - 1] // (2 * PART_BYTES), prepend=0))
+    for some in np.split(order, ends[full]):
+        if len(some):
+            yield part.take(some)
+
+
 def _similar(members: DataFrame, own: DataFrame, size: int, percent: int, least: int) -> DataFrame:
     """Links between the nodes of each topic that ask and the others, by their whole texts.
 
@@ -232,6 +258,10 @@ def _similar(members: DataFrame, own: DataFrame, size: int, percent: int, least:
     buckets = 1 + (members.agg(F.sum("bytes")).first()[0] or 0) // PART_BYTES
 
     def compare(part: pa.Table) -> pa.Table:
+        # The sets of texts take far more memory than the texts.
+        return pa.concat_tables([compare_few(few) for few in _by_meeting(part)])
+
+    def compare_few(part: pa.Table) -> pa.Table:
         sets = _Sets(part["text"], size)
         distinct, names = np.unique(sets.tokens, return_inverse=True)
         n = np.bincount(sets.owner, minlength=len(part))

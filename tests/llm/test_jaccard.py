@@ -2,6 +2,11 @@
 
 import random
 import re
+from collections import Counter
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline
 from supportlens.llm import jaccard
@@ -77,3 +82,27 @@ def test_training_texts_keep_one_of_copies_at_four_fifths(spark):
         docs += [(len(docs), " ".join(words)), (len(docs) + 1, " ".join(words[: size // 2] + ["other"] + words[size // 2 + 1 :]))]
     kept = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(docs, "doc_id long, text string"), "")
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
+
+
+def test_pairs_come_in_parts_that_add_up(monkeypatch):
+    monkeypatch.setattr(jaccard, "_PAIRS_AT_ONCE", 100)
+    rng = np.random.default_rng(2)
+    tokens, member, group = rng.integers(0, 9, 300).astype(np.uint64), rng.integers(0, 60, 300), rng.integers(0, 50, 60)
+    parts = list(jaccard._pairs_of_lists(tokens, member, group))
+    found = Counter()
+    for keys, counts in parts:
+        assert len(keys) < 400
+        found.update(dict(zip(keys.tolist(), counts.tolist())))
+    held = [set(member[tokens == token].tolist()) for token in range(9)]
+    assert len(parts) > 1
+    assert found == Counter(a << 32 | b for own in held for a, b in combinations(sorted(own), 2) if group[a] != group[b])
+
+
+def test_few_texts_that_meet_are_compared_at_a_time(monkeypatch):
+    monkeypatch.setattr(jaccard, "PART_BYTES", 50)
+    rng = random.Random(6)
+    part = pa.table({"meeting": [rng.randrange(12) for _ in range(90)], "text": ["x" * rng.randrange(9) for _ in range(90)]})
+    few = list(jaccard._by_meeting(part))
+    assert len(few) > 2 and sum(map(len, few)) == 90
+    assert sum(len(set(some["meeting"].to_pylist())) for some in few) == len(set(part["meeting"].to_pylist()))
+    assert max(sum(map(len, some["text"].to_pylist())) for some in few) < 2 * 100
