@@ -38,15 +38,19 @@ _LOW = np.uint64(0xFFFFFFFF)
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compresses texts, as each travels once."""
     for batch in batches:
-        packed = [zlib.compress((text.as_py() or "").encode(), 1) for text in batch.column("text")]
+        packed = [None if text is None else zlib.compress(text.encode(), 1) for text in batch.column("text").to_pylist()]
         yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(packed, pa.binary()))
 
 
+def _unpacked(packed: pa.Scalar) -> bytes | None:
+    return zlib.decompress(packed.as_py()) if packed.is_valid else None
+
+
 def _texts(column: pa.ChunkedArray) -> Iterator[words.Texts]:
-    """The texts, a few megabytes unpacked at a time."""
+    """The texts (null as empty), a few megabytes unpacked at a time."""
     first, size, some = 0, 0, []
     for packed in column:
-        some.append(zlib.decompress(packed.as_py()))
+        some.append(_unpacked(packed) or b"")
         size += len(some[-1])
         if size >= words.SLICE_BYTES:
             for texts in words.text_slices(pa.array(some, pa.large_binary()).cast(pa.large_string())):
@@ -72,29 +76,50 @@ class _Grams:
     """The runs of three words in the texts of one block, by the numbers of their distinct pairs and words."""
 
     def __init__(self, column: pa.ChunkedArray):
-        found, owners = [np.zeros((3, 0), dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+        runs, owners = [np.zeros(0, dtype=np.uint32)], [np.zeros(0, dtype=np.int32)]
         for texts in _texts(column):
             run, owner = word_runs(texts)
-            use = np.flatnonzero(run)
-            found.append(np.stack([run[use - 2], run[use - 1], run[use]]))
-            owners.append(owner[use] + texts.first)
-        a, b, c = np.concatenate(found, axis=1)
-        self.owner = np.concatenate(owners)
-        n = len(c)
-        self.words, place = np.unique(np.concatenate([a, b, c]), return_inverse=True)
-        self.a, self.b, self.c = place[:n], place[n : 2 * n], place[2 * n :]
-        pairs, place = np.unique(np.concatenate([words.mixed(a << np.uint64(32) | b), words.mixed(b << np.uint64(32) | c)]), return_inverse=True)
-        self.pairs, self.before, self.after = pairs, place[:n], place[n:]
-
-
-_MESSAGE = "shard int, block int, pairs binary, sizes binary, words binary, counts binary, ends binary"
-
-
-def _messages(block: int, grams: _Grams, pair: np.ndarray, word: np.ndarray, shards: int, counted: bool, ends: np.ndarray | None = None) -> pa.Table:
+            runs.append(run.astype(np.uint32))
+            owners.append((owner + texts.first).astype(np.int32))
+        run = np.concatenate(runs)
+        use = np.flatnonzero(run)
+        self.owner = np.concatenate(owners)[use]
+        self.words, place = np.unique(run, return_inverse=True)
+        self.a, self.b, self.c = (place[use - k] for k in (2, 1, 0))
+        # Each pair is looked up once, though it follows one word and precedes another.
+        first = np.zeros(len(run), dtype=bool)
+        first[use - 2] = first[use - 1] = True
+        first = np.flatnonzero(first)
+        self.pairs, place[first] = np.unique(words.mixed(run[first].astype(np.uint64) << np.uint64(32) | run[first + 1]), return_inverse=True)
+        self.before, self.after = place[use - 2], place[use - 1]
+
+
+def _squeezed(values: np.ndarray, ascending: bool = False) -> bytes:
+    """Numbers compressed by the places of their bytes; ascending ones as differences."""
+    if ascending:
+        values = np.diff(values, prepend=values.dtype.type(0))
+    raw = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def _whole(part: pa.Table, name: str, kind: type, ascending: bool = False) -> np.ndarray:
+    """The numbers of all rows, one row after another."""
+    found = [np.zeros(0, dtype=kind)]
+    for row in part[name].to_pylist():
+        raw = np.frombuffer(pa.decompress(row[8:], int.from_bytes(row[:8], "little"), "zstd"), dtype=np.uint8)
+        values = np.ascontiguousarray(raw.reshape(found[0].itemsize, -1).T).view(kind).ravel()
+        found.append(np.cumsum(values, dtype=kind) if ascending else values)
+    return np.concatenate(found)
+
+
+_MESSAGE = "shard int, block int, pairs binary, sizes binary, words binary, counts binary"
+
+
+def _messages(block: int, grams: _Grams, pair: np.ndarray, word: np.ndarray, shards: int, counted: bool) -> pa.Table:
     """Per shard its pairs, each with its distinct words; the numbers ``pair`` and ``word`` say which occur together."""
     codes, counts = np.unique(pair << 32 | word, return_counts=True)
     sizes = np.bincount(codes >> 32, minlength=len(grams.pairs)).astype(np.int32)
-    own = grams.words[codes & 0xFFFFFFFF].astype(np.uint32)
+    own = grams.words[codes & 0xFFFFFFFF]
     bounds = np.array([(k << 64) // shards for k in range(shards)], dtype=np.uint64)
     cuts = np.append(np.searchsorted(grams.pairs, bounds), len(grams.pairs))
     first = np.concatenate([[0], np.cumsum(sizes)])[cuts]
@@ -102,21 +127,23 @@ def _messages(block: int, grams: _Grams, pair: np.ndarray, word: np.ndarray, sha
     for k in range(shards):
         at, inner = slice(cuts[k], cuts[k + 1]), slice(first[k], first[k + 1])
         if cuts[k + 1] > cuts[k]:
-            told = counts[inner].astype(np.int32).tobytes() if counted else None
-            found.append((k, block, grams.pairs[at].tobytes(), sizes[at].tobytes(), own[inner].tobytes(), told, None if ends is None else ends[at].tobytes()))
-    types = [pa.int32(), pa.int32(), *[pa.binary()] * 5]
-    columns = list(zip(*found)) or [()] * 7
-    return pa.table([pa.array(x, t) for x, t in zip(columns, types)], names=["shard", "block", "pairs", "sizes", "words", "counts", "ends"])
+            told = _squeezed(counts[inner].astype(np.int32)) if counted else None
+            found.append((k, block, _squeezed(grams.pairs[at], True), _squeezed(sizes[at]), _squeezed(own[inner]), told))
+    types = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
+    columns = list(zip(*found)) or [()] * 6
+    return pa.table([pa.array(x, t) for x, t in zip(columns, types)], names=["shard", "block", "pairs", "sizes", "words", "counts"])
 
 
-def _whole(part: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(part[name].to_pylist()), dtype=kind)
+def _keys(pair: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hashes of pairs with a word each."""
+    return words.mixed(pair + words.mixed(word.astype(np.uint64)))
 
 
 def _grouped(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The pair of each word in messages, and a hash of both."""
-    pair = np.repeat(_whole(part, "pairs", np.uint64), _whole(part, "sizes", np.int32))
-    return pair, words.mixed(pair + words.mixed(_whole(part, "words", np.uint32).astype(np.uint64)))
+    """The words in messages, and the pair of each."""
+    # Pairs ascend within a message only.
+    pairs = np.concatenate([np.zeros(0, dtype=np.uint64), *[_whole(part.slice(k, 1), "pairs", np.uint64, True) for k in range(len(part))]])
+    return np.repeat(pairs, _whole(part, "sizes", np.int32)), _whole(part, "words", np.uint32)
 
 
 def discounts(count_of_counts: Sequence[float]) -> np.ndarray:
@@ -140,20 +167,21 @@ def _looked_up(keys: np.ndarray, values: np.ndarray, asked: np.ndarray, missing:
 
 
 def _learned(part: pa.Table) -> pa.Table:
-    """A shard of the model: counts of three words by hash and pair, and how many words precede each pair of ``ends``."""
+    """A shard of the model: counts of three words by pair and word, and how many words precede each pair ``seen``."""
     after, before = part.filter(pa.array(part["block"].to_numpy() == -1)), part.filter(pa.array(part["block"].to_numpy() == -2))
-    pair, key = _grouped(after)
-    keys, first, place = np.unique(key, return_index=True, return_inverse=True)
+    pair, word = _grouped(after)
+    keys, first, place = np.unique(_keys(pair, word), return_index=True, return_inverse=True)
     counts = np.bincount(place, weights=_whole(after, "counts", np.int32), minlength=len(keys)).astype(np.int64)
-    ends = np.repeat(_whole(before, "ends", np.uint64), _whole(before, "sizes", np.int32))
-    other, key = _grouped(before)
-    once = np.unique(key, return_index=True)[1]
-    seen, at, preceded = np.unique(other[once], return_index=True, return_counts=True)
-    values = [keys, pair[first], counts, seen, preceded.astype(np.int64), ends[once][at]]
-    return pa.table([part["shard"][:1], *[pa.array([x.tobytes()], pa.binary()) for x in values]], names=["shard", *_MODEL])
+    order = np.argsort(pair[first], kind="stable")
+    first, counts = first[order], counts[order]
+    other, begins = _grouped(before)
+    once = np.unique(_keys(other, begins), return_index=True)[1]
+    seen, preceded = np.unique(other[once], return_counts=True)
+    values = [_squeezed(pair[first], True), _squeezed(word[first]), _squeezed(counts), _squeezed(seen, True), _squeezed(preceded.astype(np.int64))]
+    return pa.table([part["shard"][:1], *[pa.array([x], pa.binary()) for x in values]], names=["shard", *_MODEL])
 
 
-_MODEL = ["keys", "pairs", "counts", "seen", "preceded", "ends"]
+_MODEL = ["pairs", "words", "counts", "seen", "preceded"]
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,9 +190,10 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Rows without a word count the runs of three words and the pairs by how often they occur.
     """
     for batch in batches:
-        for row in batch.to_pylist():
-            counts, preceded = (np.frombuffer(row[name], dtype=np.int64) for name in ("counts", "preceded"))
-            ends = np.frombuffer(row["ends"], dtype=np.uint64)
+        for k in range(len(batch)):
+            row = pa.Table.from_batches([batch.slice(k, 1)])
+            counts, preceded = (_whole(row, name, np.int64) for name in ("counts", "preceded"))
+            ends = words.unmixed(_whole(row, "seen", np.uint64, True))
             known, place = np.unique(np.concatenate([ends >> np.uint64(32), ends & _LOW]), return_inverse=True)
             first, last = place[: len(ends)], place[len(ends) :]
             n = [np.bincount(last, minlength=len(known))]
@@ -192,8 +221,12 @@ def score_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | N
     blocks, shards = 1 + size // BLOCK_BYTES, 1 + size // SHARD_BYTES
     doc_id = docs["doc_id"].cast("long")
     text = docs["text"].cast("string")
+    carried = list(docs.columns if keep is None else keep)
+    row = rows.row_type(docs.select(rows.as_struct(docs, carried)))
+    # A carried text travels once, apart from its row.
+    apart = "text" in carried and len(carried) > 1 and docs.schema["text"].dataType.simpleString() == "string"
     placed = docs.select(
-        rows.as_struct(docs, keep),
+        rows.as_struct(docs, [name for name in carried if not apart or name != "text"]),
         doc_id.alias("doc_id"),
         text.alias("text"),
         F.pmod(F.xxhash64(F.coalesce(doc_id, F.xxhash64(text))), F.lit(blocks)).cast("int").alias("block"),
@@ -209,11 +242,9 @@ def score_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | N
 
     def count(part: pa.Table) -> pa.Table:
         grams = _Grams(part["text"])
-        ends = np.zeros(len(grams.pairs), dtype=np.uint64)
-        ends[grams.after] = grams.words[grams.b] << np.uint64(32) | grams.words[grams.c]
         return pa.concat_tables([
             _messages(-1, grams, grams.before, grams.c, shards, True),
-            _messages(-2, grams, grams.after, grams.a, shards, False, ends),
+            _messages(-2, grams, grams.after, grams.a, shards, False),
         ])
 
     learned = learned.join(ids.where(~calibration), "doc_id", "left_semi").select("text", "block").mapInArrow(_packed, "text binary, block int")
@@ -221,7 +252,7 @@ def score_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | N
     model = counts.groupBy("shard").applyInArrow(_learned, f"shard int, {', '.join(name + ' binary' for name in _MODEL)}")
     model.write.parquet(f"{work}/model")
     model = spark.read.parquet(f"{work}/model")
-    table = model.select("counts", "preceded", "ends").mapInArrow(_word_counts, f"word long, {', '.join(name + ' long' for name in _COUNTS)}")
+    table = model.select("counts", "seen", "preceded").mapInArrow(_word_counts, f"word long, {', '.join(name + ' long' for name in _COUNTS)}")
     table.groupBy("word").agg(*[F.sum(name).alias(name) for name in _COUNTS]).write.parquet(f"{work}/words")
     table = spark.read.parquet(f"{work}/words")
     tops = {row["word"]: discounts(row[1:5]) for row in table.where("word < 0").collect()}
@@ -233,7 +264,8 @@ def score_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | N
     unknown = float(np.dot(single[1:], one[5:])) / pairs / (1 + sum(one[5:])) if one[4] else 1.0
     own = F.when(F.col("n") == 0, 0.0).otherwise(F.col("n") - F.element_at(F.array(*map(F.lit, single[1:].tolist())), F.least("n", F.lit(3)).cast("int")))
     left = sum(float(two[k]) * F.col(f"n_{k}") for k in (1, 2, 3))
-    table = table.select("word", (own / pairs + unknown).alias("chance"), "total", left.alias("left"))
+    shard = F.shiftright(F.col("word") * shards, 32).cast("int")
+    table = table.select(shard.alias("shard"), "word", (own / pairs + unknown).alias("chance"), "total", left.cast("double").alias("left"))
 
     def ask(part: pa.Table) -> pa.Table:
         grams = _Grams(part["text"])
@@ -241,39 +273,60 @@ def score_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | N
 
     def ask_words(part: pa.Table) -> pa.Table:
         found = np.unique(np.concatenate([np.zeros(1, dtype=np.uint64), *[word_runs(texts)[0] for texts in _texts(part["text"])]]))
-        return pa.table([pa.array(np.full(len(found), part["block"][0].as_py(), dtype=np.int32)), pa.array(found.astype(np.int64))], names=["block", "word"])
+        shard, first = np.unique(found * np.uint64(shards) >> np.uint64(32), return_index=True)
+        asked = [_squeezed(own, True) for own in np.split(found, first[1:])]
+        return pa.table([pa.array(shard.astype(np.int32)), pa.array(np.full(len(shard), part["block"][0].as_py(), dtype=np.int32)), pa.array(asked, pa.binary())], names=["shard", "block", "words"])
+
+    def answer_words(part: pa.Table, table: pa.Table) -> pa.Table:
+        """Per block what the table says of those of its words that trusted text has."""
+        table = table.sort_by("word")
+        word = table["word"].to_numpy().astype(np.uint64)
+        values = [table[name].to_numpy() for name in ("chance", "total", "left")]
+        told = []
+        for k in range(len(part)):
+            at = np.flatnonzero(np.isin(word, _whole(part.slice(k, 1), "words", np.uint64, True)))
+            told.append([_squeezed(word[at], True), *[_squeezed(x[at]) for x in values]])
+        columns = list(zip(*told)) or [()] * 4
+        return pa.table([part["block"], *[pa.array(x, pa.binary()) for x in columns]], names=["block", "words", "chance", "total", "left"])
 
     def answer(part: pa.Table, model: pa.Table) -> pa.Table:
         """Per block the chances of three words by their counts, what is left to shorter runs, and discounted counts of pairs."""
-        kinds = [np.uint64, np.uint64, np.int64, np.uint64, np.int64]
-        keys, pair, counts, seen, preceded = (_whole(model, name, kind) for name, kind in zip(_MODEL, kinds))
-        order = np.argsort(pair, kind="stable")
-        contexts, begins = np.unique(pair[order], return_index=True)
-        total = np.add.reduceat(counts[order], begins) if len(begins) else counts
-        left = np.add.reduceat(_taken(counts, three)[order], begins) / total if len(begins) else counts
+        pair, seen = (_whole(model, name, np.uint64, True) for name in ("pairs", "seen"))
+        counts, preceded = (_whole(model, name, np.int64) for name in ("counts", "preceded"))
+        keys = _keys(pair, _whole(model, "words", np.uint32))
+        contexts, begins = np.unique(pair, return_index=True)
+        total = np.add.reduceat(counts, begins) if len(begins) else counts
+        left = np.add.reduceat(_taken(counts, three), begins) / total if len(begins) else counts
+        order = np.argsort(keys)
+        keys, counts = keys[order], (counts - _taken(counts, three))[order]
         told = []
         for k in range(len(part)):
             asked = part.slice(k, 1)
-            pairs = _whole(asked, "pairs", np.uint64)
-            context, key = _grouped(asked)
-            chance = _looked_up(keys, counts - _taken(counts, three), key, 0) / _looked_up(contexts, total, context, 1)
+            pairs = _whole(asked, "pairs", np.uint64, True)
+            context, word = _grouped(asked)
+            chance = _looked_up(keys, counts, _keys(context, word), 0) / _looked_up(contexts, total, context, 1)
             values = [chance, _looked_up(contexts, left, pairs, 1), _looked_up(seen, preceded - _taken(preceded, two), pairs, 0)]
-            told.append([x.astype(np.float32).tobytes() for x in values])
-        return pa.table([part["shard"], part["block"], *[pa.array(x, pa.binary()) for x in zip(*told)]] if told else [pa.array([], t) for t in (pa.int32(), pa.int32(), *[pa.binary()] * 3)], names=["shard", "block", "chances", "rest", "pairs"])
+            told.append([_squeezed(x.astype(np.float32)) for x in values])
+        columns = list(zip(*told)) or [()] * 3
+        return pa.table([part["shard"], part["block"], *[pa.array(x, pa.binary()) for x in columns]], names=["shard", "block", "chances", "rest", "pairs"])
 
     by_block = placed.groupBy("block")
     answers = by_block.applyInArrow(ask, _MESSAGE).groupBy("shard").cogroup(model.groupBy("shard"))
     answers = answers.applyInArrow(answer, "shard int, block int, chances binary, rest binary, pairs binary")
-    known = answers.unionByName(by_block.applyInArrow(ask_words, "block int, word long").join(table, "word"), allowMissingColumns=True)
+    told = by_block.applyInArrow(ask_words, "shard int, block int, words binary").groupBy("shard").cogroup(table.groupBy("shard"))
+    told = told.applyInArrow(answer_words, "block int, words binary, chance binary, total binary, left binary")
+    known = answers.unionByName(told, allowMissingColumns=True)
     known = known.unionByName(ids.where(calibration), allowMissingColumns=True)
 
     def score(part: pa.Table, known: pa.Table) -> pa.Table:
         grams = _Grams(part["text"])
         told = known.filter(known["shard"].is_valid()).sort_by("shard")
         chances, left, pairs = (_whole(told, name, np.float32).astype(float) for name in ("chances", "rest", "pairs"))
-        table = known.filter(known["word"].is_valid()).sort_by("word")
-        word, asked = table["word"].to_numpy(), grams.words.astype(np.int64)
-        one, total, rest = (_looked_up(word, table[name].to_numpy(), asked, other) for name, other in (("chance", unknown), ("total", 0), ("left", 0)))
+        table = known.filter(known["words"].is_valid())
+        word = np.concatenate([np.zeros(0, dtype=np.uint64), *[_whole(table.slice(k, 1), "words", np.uint64, True) for k in range(len(table))]])
+        order, asked = np.argsort(word), grams.words.astype(np.uint64)
+        values = (("chance", np.float64, unknown), ("total", np.int64, 0), ("left", np.float64, 0))
+        one, total, rest = (_looked_up(word[order], _whole(table, name, kind)[order], asked, other) for name, kind, other in values)
         rest = np.where(total > 0, rest / np.maximum(1, total), 1)
         lower = pairs[grams.after] / np.maximum(1, total)[grams.b] + rest[grams.b] * one[grams.c]
         place = np.unique(grams.before << 32 | grams.c, return_inverse=True)[1]
@@ -281,9 +334,14 @@ def score_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | N
         n = np.bincount(grams.owner, minlength=len(part))
         surprise = pa.array(np.bincount(grams.owner, weights=bits, minlength=len(part)) / np.maximum(1, n), mask=n == 0)
         ids = known.filter(known["doc_id"].is_valid())
-        return pa.table([part["doc"], pa.array(chosen(part, ids)), pa.array(n), surprise], names=["doc", "calibration", "n_words", "surprise"])
-
-    schema = f"doc {rows.row_type(placed)}, calibration boolean, n_words long, surprise double"
+        doc = part["doc"].combine_chunks()
+        if apart:
+            fields = {field.name: values for field, values in zip(doc.type, doc.flatten())}
+            fields["text"] = pa.array(map(_unpacked, part["text"]), pa.binary()).cast(pa.string())
+            doc = pa.StructArray.from_arrays([fields[name] for name in carried], carried)
+        return pa.table([doc, pa.array(chosen(part, ids)), pa.array(n), surprise], names=["doc", "calibration", "n_words", "surprise"])
+
+    schema = f"doc {row}, calibration boolean, n_words long, surprise double"
     return by_block.cogroup(known.groupBy("block")).applyInArrow(score, schema)
 
 

@@ -37,6 +37,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def unmixed(x: np.ndarray) -> np.ndarray:
+    """The values that ``mixed`` has spread."""
+    x = (x ^ (x >> np.uint64(31)) ^ (x >> np.uint64(62))) * np.uint64(pow(0x94D049BB133111EB, -1, 1 << 64))
+    x = (x ^ (x >> np.uint64(27)) ^ (x >> np.uint64(54))) * np.uint64(pow(0xBF58476D1CE4E5B9, -1, 1 << 64))
+    return x ^ (x >> np.uint64(30)) ^ (x >> np.uint64(60))
+
+
 _EXACT = mixed(np.arange(1, 257, dtype=np.uint64))
 _FOLDED = _EXACT.copy()
 _FOLDED[0x41:0x5B] = _EXACT[0x61:0x7B]

@@ -2,11 +2,15 @@
 
 import random
 import re
+import tracemalloc
+import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from supportlens.llm import jobs, line_rules, quality, toxicity
+from supportlens.llm import jobs, line_rules, quality, toxicity, words
 from supportlens.llm.fuzzy_terms import FuzzyTerms
 from tests.conftest import tables_dir
 
@@ -125,3 +129,32 @@ def test_only_real_copies_are_merged(spark):
     kept = [r.text for r in toxicity.without_near_copies(spark.createDataFrame(rows, "toxic int, text string")).collect()]
     assert sorted(set(kept) - set(copies)) == sorted({*unlike, "", "one"}) and len(set(kept) & set(copies)) == 1
     assert len(kept) == len(set(kept))
+
+
+def test_runs_of_words_take_little_memory_and_room():
+    """Made-up texts of 800,000 unlike words."""
+    rng = random.Random(8)
+    packed = pa.chunked_array([[zlib.compress(" ".join(f"w{rng.randrange(10**6)}" for _ in range(2000)).encode()) for _ in range(400)]])
+    quality._Grams(packed.slice(0, 1))
+    tracemalloc.start()
+    grams = quality._Grams(packed)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(grams.owner) == 800_000 and peak < 160 * 800_000
+    asked = quality._messages(0, grams, grams.before, grams.c, 3, False)
+    assert asked.nbytes < 13 * 800_000
+    pair, word = quality._grouped(asked)
+    assert {*zip(pair.tolist(), word.tolist())} == {*zip(grams.pairs[grams.before].tolist(), grams.words[grams.c].tolist())}
+
+
+def test_spread_values_come_back():
+    values = np.array([0, 1, 2**32, 2**64 - 1, 12345678901234567890], dtype=np.uint64)
+    assert words.unmixed(words.mixed(values)).tolist() == values.tolist()
+
+
+def test_rows_keep_their_texts(spark):
+    """Made-up rows; the text is neither the first nor the last column."""
+    rows = [(i, text, "en") for i, text in enumerate(["some words", None, "", "é 🙂"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = quality.judge_documents(docs, docs.where("doc_id < 0"))
+    assert sorted(tuple(r.doc) for r in judged.collect()) == rows
