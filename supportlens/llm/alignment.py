@@ -6,6 +6,9 @@ their indices. While tokens match one to one, the stretch compared doubles; when
 it breaks off, halving finds where. The group there is walked token by token,
 which gives the next shift.
 
+Tokens end at a space between two words under both tokenizers, so the words of many
+texts are aligned once and looked up after that.
+
 The count of a pair of ids is the number of documents with such tokens over the
 same bytes. Documents are worked on in blocks that list each of their pairs once:
 Spark adds up those lists and sends every block the totals of its own pairs.
@@ -17,7 +20,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,10 @@ _PART_SIZE = 500_000
 # How the byte-level tokenizer splits texts into words.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LONG_SPACE = re.compile(r"\s{1000}")
+_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+#: Words encoded in one text, and characters of the words that are remembered.
+_WORDS_AT_ONCE = 1000
+_REMEMBERED_SIZE = 3_000_000
 
 
 class ByteTokenizer:
@@ -124,6 +131,9 @@ class Aligner:
         self.a, self.b = ByteTokenizer(definition), PieceTokenizer(model)
         self._sizes = [self._lengths(t.tokens) for t in (self.a, self.b)]
         self._names = [f"{i}{mark}" for i in range(max(map(len, self._sizes))) for mark in ",|;"]
+        # Unless a piece spans the space between two words, these can be encoded apart.
+        self._apart = not any(b" " in token.lstrip(b" ") for token in self.b.tokens.values())
+        self._forget()
 
     @staticmethod
     def _lengths(tokens: dict[int, bytes]) -> np.ndarray:
@@ -139,14 +149,45 @@ class Aligner:
                 return found
         return [], []
 
-    def __call__(self, texts: Sequence[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
-        """Per text (tokens of each kind, groups, links) and the groups' ids; per link its text and its pair of ids."""
-        encoded = [self._encode(text) for text in texts]
+    def _learn(self, words: list[str]) -> None:
+        """Aligns new words, many in one text."""
+        encoded, sizes, order = [], [], []
+
+        def add(some: list[str]) -> None:
+            found = self._encode(" ".join(some))
+            if len(some) > 1 and not found[0]:
+                # At least one of them is not given back.
+                for word in some:
+                    add([word])
+                return
+            encoded.append(found)
+            sizes.extend(len(word.encode()) + 1 if found[0] else 0 for word in some)
+            order.extend(some)
+
+        # White space at the edge of a text would join the space beside it.
+        edged = [word for word in words if word[0].isspace() or word[-1].isspace()]
+        plain = list(set(words).difference(edged))
+        for some in chain((plain[i : i + _WORDS_AT_ONCE] for i in range(0, len(plain), _WORDS_AT_ONCE)), ([word] for word in edged)):
+            add(some)
+        shape, groups, pairs = self._aligned(encoded, np.array(sizes, dtype=np.int64))
+        packed, ends = pairs.tobytes(), (8 * np.cumsum(shape[:, 3])).tolist()
+        self._known.update(zip(order, range(len(self._groups), len(self._groups) + len(order))))
+        self._shape = np.concatenate([self._shape, shape])
+        self._groups += groups
+        self._pairs += [packed[low:high] for low, high in zip([0, *ends], ends)]
+        self._size += sum(map(len, order))
+
+    def _forget(self) -> None:
+        self._known: dict[str, int] = {}
+        self._shape, self._groups, self._pairs, self._size = np.zeros((0, 4), dtype=np.int64), [], [], 0
+
+    def _aligned(self, encoded: list[tuple[list[int], list[int]]], sizes: np.ndarray) -> tuple[np.ndarray, list[str], np.ndarray]:
+        """Per word, given its bytes: (tokens of each kind, groups, links) and the groups' ids; per link its pair of ids."""
         ids, ends, stops = [], [], []
-        for kind, sizes in enumerate(self._sizes):
-            ids.append(np.fromiter((i for own in encoded for i in own[kind]), np.int64))
-            ends.append(np.cumsum(sizes[ids[-1]]))
-            stops.append(np.fromiter(accumulate(len(own[kind]) for own in encoded), np.int64))
+        for kind, lengths in enumerate(self._sizes):
+            ids.append(np.fromiter(chain.from_iterable(own[kind] for own in encoded), np.int64))
+            ends.append(np.cumsum(lengths[ids[-1]]))
+            stops.append(np.searchsorted(ends[-1], np.cumsum(sizes), "right"))
         cuts_a, cuts_b, links_a, links_b = (np.array(x, dtype=np.int64) for x in align(*ends))
 
         # Each group's ids as text: those of a, then those of b.
@@ -162,11 +203,29 @@ class Aligner:
         bounds = [0, *(stops[0] + stops[1]).tolist()]
         groups = ["".join(names[low:high])[:-1] for low, high in zip(bounds, bounds[1:])]
 
-        owner = np.searchsorted(stops[0], links_a, "right")
         n_groups = np.diff(np.searchsorted(cuts_a, stops[0], "right"), prepend=0)
+        n_links = np.diff(np.searchsorted(links_a, stops[0], "left"), prepend=0)
         counts = [np.diff(stop, prepend=0) for stop in stops]
-        shape = np.stack([*counts, n_groups, np.bincount(owner, minlength=len(texts))], axis=1)
-        return shape, groups, owner, ids[0][links_a] << 32 | ids[1][links_b]
+        return np.stack([*counts, n_groups, n_links], axis=1), groups, ids[0][links_a] << 32 | ids[1][links_b]
+
+    def __call__(self, texts: Sequence[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
+        """Per text (tokens of each kind, groups, links) and the groups' ids; per link its text and its pair of ids."""
+        words = [(_BETWEEN_WORDS.split(text) if self._apart else [text]) if text else [] for text in texts]
+        if self._size > _REMEMBERED_SIZE:
+            self._forget()
+        if new := set(chain.from_iterable(words)).difference(self._known):
+            self._learn(list(new))
+        number = np.fromiter(map(self._known.__getitem__, chain.from_iterable(words)), np.int64)
+        owner = np.repeat(np.arange(len(texts)), [len(own) for own in words])
+        # A text with a word that is not given back has no tokens.
+        whole = np.bincount(owner[self._shape[number, 0] == 0], minlength=len(texts)) == 0
+        number, owner = number[whole[owner]], owner[whole[owner]]
+        bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
+        shape = np.diff(np.concatenate([np.zeros((1, 4), dtype=np.int64), np.cumsum(self._shape[number], axis=0)])[bounds], axis=0)
+        number, bounds = number.tolist(), bounds.tolist()
+        groups = [";".join(map(self._groups.__getitem__, number[low:high])) for low, high in zip(bounds, bounds[1:])]
+        pairs = np.frombuffer(b"".join(map(self._pairs.__getitem__, number)), dtype=np.int64)
+        return shape, groups, np.repeat(np.arange(len(texts)), shape[:, 3]), pairs
 
 
 def _packed(values: np.ndarray) -> bytes:

@@ -75,3 +75,14 @@ def test_alignment_of_any_token_ends(a, b, same):
     assert ends_a[np.array(cuts_a, int) - 1].tolist() == ends_b[np.array(cuts_b, int) - 1].tolist() == common.tolist()
     overlaps = [(i, j) for i in range(len(a)) for j in range(len(b)) if max(ends_a[i] - a[i], ends_b[j] - b[j]) < min(ends_a[i], ends_b[j])]
     assert sorted(zip(links_a, links_b)) == overlaps
+
+
+def test_words_are_aligned_once():
+    """Words between single spaces are remembered; the others keep their white space."""
+    aligner = alignment.Aligner(*tokenizers())
+    learned, learn = [], aligner._learn
+    aligner._learn = lambda words: (learned.extend(words), learn(words))
+    first = aligner(["one two one two", " one\n two", "under▁line one", None])
+    again = aligner(["two one", "one two one two"])
+    assert sorted(learned) == sorted(["one", "two", " one\n two", "under▁line"])
+    assert first[1][0] == again[1][1] and first[1][2:] == ["", ""] and first[0][2].tolist() == [0, 0, 0, 0]
