@@ -147,6 +147,19 @@ def test_runs_of_words_take_little_memory_and_room():
     assert {*zip(pair.tolist(), word.tolist())} == {*zip(grams.pairs[grams.before].tolist(), grams.words[grams.c].tolist())}
 
 
+def test_frequent_words_are_spelled_short():
+    """Made-up texts of 200,000 words, few of them frequent; the list of frequent words knows half of the texts."""
+    rng = np.random.default_rng(9)
+    texts = [" ".join(f"w{k}" for k in rng.zipf(1.3, 2000)) for _ in range(100)]
+    common = quality._common_words(pa.table({"text": texts[:50]}))["word"].to_numpy().astype(np.uint32)
+    grams = quality._Grams(pa.chunked_array([[zlib.compress(text.encode()) for text in texts]]), common)
+    asked = quality._messages(0, grams, grams.before, grams.c, 3, False)
+    pair, word = quality._grouped(asked, common)
+    runs = {*zip(grams.pairs[grams.before].tolist(), grams.words[grams.c].tolist())}
+    assert {*zip(pair.tolist(), word.tolist())} == runs and len(pair) == len(runs)
+    assert asked.nbytes < 6 * len(runs)
+
+
 def test_spread_values_come_back():
     values = np.array([0, 1, 2**32, 2**64 - 1, 12345678901234567890], dtype=np.uint64)
     assert words.unmixed(words.mixed(values)).tolist() == values.tolist()
