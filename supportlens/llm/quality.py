@@ -394,25 +394,27 @@ def score_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | N
         grams = _Grams(part["text"], common)
         figures = known.filter(known["figures"].is_valid())["figures"][0].as_py()
         three, two, single = discounts(figures[:4]), discounts(figures[5:9]), discounts(figures[10:14])
-        kinds, pairs = [figures[10], figures[11], figures[15]], figures[14]
+        kinds, ends = [figures[10], figures[11], figures[15]], figures[14]
         # One more word stands for all that trusted text lacks.
-        unknown = float(np.dot(single[1:], kinds)) / pairs / (1 + sum(kinds)) if pairs else 1.0
+        unknown = float(np.dot(single[1:], kinds)) / ends / (1 + sum(kinds)) if ends else 1.0
 
         table = known.filter(known["words"].is_valid())
         word = np.concatenate([np.zeros(0, dtype=np.int64), *[_numbers(row, np.int64, True) for row in table["words"].to_pylist()]])
         order, asked = np.argsort(word), grams.words.astype(np.int64)
         n, *kinds, total = (_looked_up(word[order], _whole(table, name, np.int64)[order], asked, 0) for name in _COUNTS)
-        one = (n - _taken(n, single)) / max(1, pairs) + unknown
+        one = (n - _taken(n, single)) / max(1, ends) + unknown
         rest = np.where(total > 0, sum(two[k + 1] * x for k, x in enumerate(kinds)) / np.maximum(1, total), 1)
 
         told = known.filter(known["shard"].is_valid()).sort_by("shard")
         counts, follow, *kinds, preceded = (_whole(told, name, np.int32) for name in _ANSWERS)
-        left = np.where(follow > 0, sum(three[k + 1] * x for k, x in enumerate(kinds)) / np.maximum(1, follow), 1)
+        left = np.where(follow > 0, sum(three[k + 1] * x for k, x in enumerate(kinds)) / np.maximum(1, follow), 1).astype(np.float32)
         ranks = _ranks(np.argsort(_pair_shards(grams.pairs, shards), kind="stable"))
         before, after = ranks[grams.before], ranks[grams.after]
         place = np.unique(before << 32 | grams.c, return_inverse=True)[1]
-        lower = (preceded - _taken(preceded, two))[after] / np.maximum(1, total)[grams.b] + rest[grams.b] * one[grams.c]
-        bits = -np.log2((counts - _taken(counts, three))[place] / np.maximum(1, follow)[before] + left[before] * lower)
+        chances = ((counts - _taken(counts, three))[place] / np.maximum(1, follow)[before]).astype(np.float32)
+        pairs = (preceded - _taken(preceded, two)).astype(np.float32)
+        lower = pairs[after] / np.maximum(1, total)[grams.b] + rest[grams.b] * one[grams.c]
+        bits = -np.log2(chances + left[before] * lower)
         n = np.bincount(grams.owner, minlength=len(part))
         surprise = pa.array(np.bincount(grams.owner, weights=bits, minlength=len(part)) / np.maximum(1, n), mask=n == 0)
         ids = known.filter(known["doc_id"].is_valid())
