@@ -5,7 +5,8 @@ known by a hash; runs of punctuation count as words. Its counts lie in shards, d
 pairs of words: a pair's shard knows the words that follow it, with their counts, and how
 many words precede it. What concerns one word is a table of words. All of these grow
 with the trusted text. Documents lie in blocks; a block asks the shards about its
-distinct pairs and the words that follow them.
+distinct pairs and the words that follow them, and tells in the same message how often
+its trusted texts have them.
 """
 
 from __future__ import annotations
