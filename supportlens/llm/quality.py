@@ -4,27 +4,28 @@ The model is an interpolated modified Kneser-Ney model over three whole words, e
 known by a hash; runs of punctuation count as words. Its counts lie in shards, dealt by
 pairs of words: a pair's shard knows the words that follow it, with their counts, and how
 many words precede it. What concerns one word is a table of words. All of these grow
-with the trusted text. Documents lie in blocks; a block asks the shards about its
-distinct pairs and the words that follow them, and tells in the same message how often
-its trusted texts have them.
+with the trusted text, from which they are made first and saved. Documents lie in blocks;
+a block asks the shards about its distinct pairs and the words that follow them. As
+questions take more room than texts, the blocks are scored in several parts, one after another.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, GroupedData, functions as F
 
 from supportlens import session
 from supportlens.llm import rows, words
 
 BLOCK_BYTES = 8 << 20
 SHARD_BYTES = 16 << 20
+#: The questions of so many parts of the blocks never lie on disk together.
+PARTS = 8
 #: So many frequent words are spelled with two bytes, of which one value means any other word.
 COMMON_WORDS = (1 << 16) - 1
 #: One trusted document in a hundred deviates more than the threshold.
@@ -93,9 +94,8 @@ class _Grams:
         run = np.concatenate(runs)
         use = np.flatnonzero(run)
         self.owner = np.concatenate(owners)[use]
-        found, place = np.unique(run, return_inverse=True)
-        by_word = np.argsort(common)
-        codes = _looked_up(common[by_word], by_word, found, len(common)).astype(np.uint16)
+        found, place = _distinct(run)
+        codes = _codes(found, common)
         order = np.argsort(codes, kind="stable")
         self.words, self.codes, self.rare = found[order], codes[order], len(common)
         place = _ranks(order)[place]
@@ -104,15 +104,46 @@ class _Grams:
         first = np.zeros(len(run), dtype=bool)
         first[use - 2] = first[use - 1] = True
         first = np.flatnonzero(first)
-        self.ends, place[first] = np.unique(place[first] << 32 | place[first + 1], return_inverse=True)
+        self.ends, place[first] = _distinct_pairs(place[first], place[first + 1])
         self.pairs = _pair_keys(self.words[self.ends >> 32], self.words[self.ends & 0xFFFFFFFF])
         self.before, self.after = place[use - 2], place[use - 1]
 
     def spelled(self, word: np.ndarray, ascending: bool = False) -> bytes:
         """Words by their numbers, as places in the list of common ones, and hashes for the others."""
-        codes = self.codes[word]
-        listed = _squeezed(codes, ascending)
-        return len(listed).to_bytes(8, "little") + listed + _squeezed(self.words[word[codes == self.rare]], ascending)
+        return _spelled(self.codes[word], self.words[word], self.rare, ascending)
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some numbers, and the place of each number among them."""
+    bits = len(values).bit_length()
+    if not len(values) or int(values.max()).bit_length() + bits > 64:
+        return np.unique(values, return_inverse=True)
+    # Sorting numbers together with their places is faster than sorting places by them.
+    both = np.sort(values.astype(np.uint64) << np.uint64(bits) | np.arange(len(values), dtype=np.uint64))
+    at = (both & np.uint64((1 << bits) - 1)).astype(np.int64)
+    both >>= np.uint64(bits)
+    new = np.concatenate([[True], both[1:] != both[:-1]])
+    place = np.empty(len(values), dtype=np.int64)
+    place[at] = np.cumsum(new) - 1
+    return both[new].astype(values.dtype), place
+
+
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for pairs of numbers, the first one in the upper half."""
+    size = int(second.max(initial=0)) + 1
+    found, place = _distinct(first * size + second)
+    return found // size << 32 | found % size, place
+
+
+def _codes(found: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The places of words in the list of common ones, its length for others."""
+    by_word = np.argsort(common)
+    return _looked_up(common[by_word], by_word, found, len(common)).astype(np.uint16)
+
+
+def _spelled(codes: np.ndarray, found: np.ndarray, rare: int, ascending: bool = False) -> bytes:
+    listed = _squeezed(codes, ascending)
+    return len(listed).to_bytes(8, "little") + listed + _squeezed(found[codes == rare], ascending)
 
 
 def _ranks(order: np.ndarray) -> np.ndarray:
@@ -172,7 +203,7 @@ def _messages(
     """
     shard = _pair_shards(grams.pairs, shards)
     order = np.argsort(shard, kind="stable")
-    codes, place = np.unique(_ranks(order)[pair] << 32 | word, return_inverse=True)
+    codes, place = _distinct_pairs(_ranks(order)[pair], word)
     counts = np.bincount(place[np.broadcast_to(counted, place.shape)], minlength=len(codes)).astype(np.int32)
     sizes = np.bincount(codes >> 32, minlength=len(order)).astype(np.int32)
     if not every:
@@ -223,53 +254,68 @@ def _looked_up(keys: np.ndarray, values: np.ndarray, asked: np.ndarray, missing:
     """The values of sorted ``keys`` that are asked for."""
     if not len(keys):
         return np.full(len(asked), missing)
+    at, known = _places(keys, asked)
+    return np.where(known, values[at], missing)
+
+
+def _places(keys: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where sorted ``keys`` have what is asked for, and whether they do."""
+    if not len(keys):
+        return np.zeros(len(asked), dtype=np.int64), np.zeros(len(asked), dtype=bool)
     at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-    return np.where(keys[at] == asked, values[at], missing)
-
-
-class _Shard(NamedTuple):
-    """Counts of three trusted words by pair and word, and how many words precede each pair ``seen``."""
-
-    pair: np.ndarray
-    keys: np.ndarray
-    counts: np.ndarray
-    seen: np.ndarray
-    preceded: np.ndarray
-
-
-def _learned(part: pa.Table, common: np.ndarray) -> _Shard:
-    pairs, keys, counts = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int32)]
-    asked = part["block"].to_numpy() != _BEFORE
-    for k in np.flatnonzero(asked):
-        told = _numbers(part["counts"][k].as_py(), np.int32)
-        if told.any():
-            pair, word = _grouped(part.slice(k, 1), common)
-            at = told > 0
-            pairs.append(pair[at])
-            keys.append(_keys(pair[at], word[at]))
-            counts.append(told[at])
-    keys, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    counts = np.bincount(place, weights=np.concatenate(counts), minlength=len(keys)).astype(np.int64)
-    other, begins = _grouped(part.filter(pa.array(~asked)), common)
+    return at, keys[at] == asked
+
+
+_MODEL = "shard int, firsts binary, seconds binary, sizes binary, words binary, counts binary, preceded binary"
+
+
+def _learned(part: pa.Table, common: np.ndarray) -> pa.Table:
+    """What the messages of trusted texts tell a shard: its pairs, the words that follow each with their counts, and how many precede it."""
+    after = pa.array(part["block"].to_numpy() != _BEFORE)
+    pair, word = _grouped(part.filter(after), common)
+    keys, first, place = np.unique(_keys(pair, word), return_index=True, return_inverse=True)
+    counts = np.bincount(place, weights=_whole(part.filter(after), "counts", np.int32), minlength=len(keys)).astype(np.int32)
+    pair, word = pair[first], word[first]
+    other, begins = _grouped(part.filter(pc.invert(after)), common)
     once = np.unique(_keys(other, begins), return_index=True)[1]
-    return _Shard(np.concatenate(pairs)[first], keys, counts, *np.unique(other[once], return_counts=True))
+    seen, preceded = np.unique(other[once], return_counts=True)
+    pairs = np.union1d(pair, seen)
+    ends = words.unmixed(pairs)
+    firsts, seconds = (ends >> np.uint64(32)).astype(np.uint32), (ends & _LOW).astype(np.uint32)
+    codes = _codes(firsts, common)
+    order = np.lexsort((ends, codes))
+    own = _ranks(order)[np.searchsorted(pairs, pair)]
+    by_pair = np.lexsort((word, own))
+    columns = [
+        _spelled(codes[order], firsts[order], len(common), True),
+        _spelled(_codes(seconds, common)[order], seconds[order], len(common)),
+        _squeezed(np.bincount(own, minlength=len(pairs)).astype(np.int32)),
+        _spelled(_codes(word, common)[by_pair], word[by_pair], len(common)),
+        _squeezed(counts[by_pair]),
+        _squeezed(_looked_up(seen, preceded, pairs[order], 0).astype(np.int32)),
+    ]
+    names = ["firsts", "seconds", "sizes", "words", "counts", "preceded"]
+    return pa.table([part["shard"].slice(0, 1), *[pa.array([x], pa.binary()) for x in columns]], names=["shard", *names])
 
 
 _COUNTS = ["n", "n_1", "n_2", "n_3", "total"]
 
 
-def _word_counts(shard: _Shard) -> pa.Table:
+def _word_counts(shard: dict, common: np.ndarray) -> pa.Table:
     """How many pairs end in each word, and of those that begin with it how many are preceded by 1, 2 and more words, and by how many in all.
 
     Rows without a word count the runs of three words and the pairs by how often they occur.
     """
-    ends, preceded = words.unmixed(shard.seen), shard.preceded
-    known, place = np.unique(np.concatenate([ends >> np.uint64(32), ends & _LOW]), return_inverse=True)
-    first, last = place[: len(ends)], place[len(ends) :]
+    preceded = _numbers(shard["preceded"], np.int32)
+    seen = preceded > 0
+    preceded = preceded[seen]
+    firsts, seconds = _read_words(shard["firsts"], common, True)[seen], _read_words(shard["seconds"], common)[seen]
+    known, place = np.unique(np.concatenate([firsts, seconds]), return_inverse=True)
+    first, last = place[: len(firsts)], place[len(firsts) :]
     n = [np.bincount(last, minlength=len(known))]
     n += [np.bincount(first[some], minlength=len(known)) for some in (preceded == 1, preceded == 2, preceded > 2)]
     n.append(np.bincount(first, weights=preceded, minlength=len(known)))
-    tops = [[(x == k).sum() for k in (1, 2, 3, 4)] + [0] for x in (shard.counts, preceded)]
+    tops = [[(x == k).sum() for k in (1, 2, 3, 4)] + [0] for x in (_numbers(shard["counts"], np.int32), preceded)]
     columns = [pa.array(np.concatenate([x, [a, b]]).astype(np.int64)) for x, a, b in zip(n, *tops)]
     return pa.table([pa.array(np.concatenate([known.astype(np.int64), [-1, -2]])), *columns], names=["word", *_COUNTS])
 
@@ -278,17 +324,24 @@ def _word_counts(shard: _Shard) -> pa.Table:
 _ANSWERS = ["counts", "totals", "once", "twice", "often", "preceded"]
 
 
-def _answers(part: pa.Table, shard: _Shard, common: np.ndarray) -> pa.Table:
-    """Per block the counts that it asks for."""
-    order = np.argsort(shard.pair, kind="stable")
-    contexts, begins = np.unique(shard.pair[order], return_index=True)
-    follow = [x[order].astype(np.int64) for x in (shard.counts, shard.counts == 1, shard.counts == 2, shard.counts > 2)]
-    follow = [np.add.reduceat(x, begins) if len(begins) else x for x in follow]
+def _answers(asked: pa.Table, model: pa.Table, common: np.ndarray) -> pa.Table:
+    """Per block the counts that it asks a shard for."""
+    pairs, keys, follow = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint64), [np.zeros(0, dtype=np.int64)] * 5
+    counts = np.zeros(0, dtype=np.int32)
+    for shard in model.to_pylist():
+        pairs, sizes, counts = _pairs(shard, common), _numbers(shard["sizes"], np.int32), _numbers(shard["counts"], np.int32)
+        own = np.repeat(np.arange(len(pairs)), sizes)
+        keys = _keys(pairs[own], _read_words(shard["words"], common))
+        follow = [np.bincount(own, weights=x, minlength=len(pairs)) for x in (counts, counts == 1, counts == 2, counts > 2)]
+        order, by_pair = np.argsort(keys), np.argsort(pairs)
+        keys, counts, pairs = keys[order], counts[order], pairs[by_pair]
+        follow = [x[by_pair] for x in (*follow, _numbers(shard["preceded"], np.int32))]
     told = []
-    for message in part.filter(pa.array(part["block"].to_numpy() != _BEFORE)).to_pylist():
-        pairs = _pairs(message, common)
-        own = _keys(np.repeat(pairs, _numbers(message["sizes"], np.int32)), _read_words(message["words"], common))
-        values = [_looked_up(shard.keys, shard.counts, own, 0), *[_looked_up(contexts, x, pairs, 0) for x in follow], _looked_up(shard.seen, shard.preceded, pairs, 0)]
+    for message in asked.to_pylist():
+        wanted = _pairs(message, common)
+        own = _keys(np.repeat(wanted, _numbers(message["sizes"], np.int32)), _read_words(message["words"], common))
+        at, known = _places(pairs, wanted)
+        values = [_looked_up(keys, counts, own, 0), *[np.where(known, x[at], 0) if len(x) else np.zeros(len(wanted)) for x in follow]]
         told.append((message["shard"], message["block"], *[_squeezed(x.astype(np.int32)) for x in values]))
     types = [pa.int32(), pa.int32(), *[pa.binary()] * 6]
     return pa.table([pa.array(x, t) for x, t in zip(list(zip(*told)) or [()] * 8, types)], names=["shard", "block", *_ANSWERS])
@@ -308,6 +361,7 @@ def score_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | N
     learned from. Returns doc (the columns ``keep``, default all), calibration (whether it
     is one of those), n_words (runs of punctuation included) and surprise, in bits a word;
     two to its power is the perplexity. Texts without words, null included, have None.
+    The result is saved in the shared folder. ``docs`` is read once for each part.
     """
     spark = docs.sparkSession
     size = rows.text_bytes(docs)
@@ -327,7 +381,11 @@ def score_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | N
     # Any list of words gives the same scores; that of one block makes messages short.
     listed = placed.where("block = 0").select("block", "text").groupBy("block").applyInArrow(_common_words, "word long")
     common = np.array([word for (word,) in listed.collect()], dtype=np.uint32)
-    by_block = placed.mapInArrow(_packed, f"doc {rows.row_type(placed)}, doc_id long, text binary, block int").groupBy("block")
+    parts = min(PARTS, blocks)
+
+    def by_block(placed: DataFrame) -> GroupedData:
+        return placed.mapInArrow(_packed, f"doc {rows.row_type(placed)}, doc_id long, text binary, block int").groupBy("block")
+
     ids = trusted.select(trusted["doc_id"].cast("long").alias("doc_id")).where("doc_id is not null").distinct()
     ids = ids.select(
         "doc_id",
@@ -339,61 +397,70 @@ def score_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | N
         known = known.filter(known["calibration"] if calibration else pc.invert(known["calibration"]))
         return np.isin(part["doc_id"].fill_null(-1).to_numpy(), known["doc_id"].to_numpy()) & part["doc_id"].is_valid().to_numpy()
 
-    def ask(part: pa.Table, known: pa.Table) -> pa.Table:
-        """Asks about all runs of three words, and tells how often trusted texts have them and what precedes their pairs."""
-        grams = _Grams(part["text"], common)
-        learned = chosen(part, known, False)[grams.owner]
-        block = part["block"][0].as_py() if len(part) else 0
-        return pa.concat_tables([
-            _messages(block, grams, grams.before, grams.c, shards, learned),
-            _messages(_BEFORE, grams, grams.after[learned], grams.a[learned], shards, False, every=False),
-        ])
-
-    by_shard = by_block.cogroup(ids.groupBy("block")).applyInArrow(ask, _MESSAGE).groupBy("shard")
-
-    def count_words(part: pa.Table) -> pa.Table:
-        return _word_counts(_learned(part, common))
-
-    def answer(part: pa.Table) -> pa.Table:
-        return _answers(part, _learned(part, common), common)
-
-    answers = by_shard.applyInArrow(answer, f"shard int, block int, {', '.join(name + ' binary' for name in _ANSWERS)}")
-    table = by_shard.applyInArrow(count_words, f"word long, {', '.join(name + ' long' for name in _COUNTS)}")
-    table = table.groupBy("word").agg(*[F.sum(name).alias(name) for name in _COUNTS])
+    def learn_from(part: pa.Table, known: pa.Table) -> pa.Table:
+        """The trusted texts of a block in one row."""
+        own = part["text"].filter(pa.array(chosen(part, known, False))).drop_null().to_pylist()
+        return pa.table({"texts": pa.array([own] if own else [], pa.list_(pa.binary()))})
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How often trusted texts have their runs of three words, and what precedes their pairs."""
+        for batch in batches:
+            for texts in batch.column("texts"):
+                grams = _Grams(pa.chunked_array([texts.values]), common)
+                yield from _messages(0, grams, grams.before, grams.c, shards, True, every=False).to_batches()
+                yield from _messages(_BEFORE, grams, grams.after, grams.a, shards, False, every=False).to_batches()
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in batch.to_pylist():
+                yield from _word_counts(shard, common).to_batches()
+
+    def saved(df: DataFrame, purpose: str) -> DataFrame:
+        with session.shuffles_freed(spark):
+            return session.saved(df, purpose)
+
+    nameless = placed.select(F.struct("doc_id").alias("doc"), "doc_id", "text", "block")
+    texts = saved(by_block(nameless).cogroup(ids.groupBy("block")).applyInArrow(learn_from, "texts array<binary>"), "trusted")
+    model = texts.mapInArrow(tell, _MESSAGE).groupBy("shard").applyInArrow(lambda part: _learned(part, common), _MODEL)
+    model = saved(model, "model")
+    table = model.mapInArrow(count_words, f"word long, {', '.join(name + ' long' for name in _COUNTS)}")
+    table = saved(table.groupBy("word").agg(*[F.sum(name).alias(name) for name in _COUNTS]), "words")
     n, is_word = F.col("n"), F.col("word") >= 0
     figures = [F.sum(F.when(F.col("word") == k, F.col(name))) for k in (-1, -2) for name in _COUNTS]
     figures += [F.count(F.when(is_word & (n == k), 1)) for k in (1, 2, 3, 4)]
     figures += [F.sum(F.when(is_word, n)), F.count(F.when(is_word & (n > 2), 1))]
-    figures = table.agg(F.array(*[F.coalesce(x, F.lit(0)) for x in figures]).alias("figures"))
-    figures = spark.range(blocks).select(F.col("id").cast("int").alias("block")).crossJoin(F.broadcast(figures))
+    figures = list(table.agg(*[F.coalesce(x, F.lit(0)) for x in figures]).first())
     table = table.withColumn("shard", F.shiftright(F.col("word") * shards, 32).cast("int"))
+    known_to_shards = model.unionByName(table.where("word >= 0"), allowMissingColumns=True).groupBy("shard")
 
-    def ask_words(part: pa.Table) -> pa.Table:
-        found = np.unique(np.concatenate([np.zeros(1, dtype=np.uint64), *[word_runs(texts)[0] for texts in _texts(part["text"])]]))
-        shard, first = np.unique(found * np.uint64(shards) >> np.uint64(32), return_index=True)
-        asked = [_squeezed(own, True) for own in np.split(found, first[1:])]
-        return pa.table([pa.array(shard.astype(np.int32)), pa.array(np.full(len(shard), part["block"][0].as_py(), dtype=np.int32)), pa.array(asked, pa.binary())], names=["shard", "block", "words"])
-
-    def answer_words(part: pa.Table, table: pa.Table) -> pa.Table:
-        """Per block what the table says of those of its words that trusted text has."""
-        table = table.sort_by("word")
+    def ask(part: pa.Table) -> pa.Table:
+        """Asks about all runs of three words, and in messages without pairs about all words."""
+        grams = _Grams(part["text"], common)
+        block = part["block"][0].as_py()
+        found = np.sort(grams.words)
+        shard, first = np.unique(found.astype(np.uint64) * np.uint64(shards) >> np.uint64(32), return_index=True)
+        asked = [_squeezed(own, True) for own in np.split(found, first[1:])] if len(found) else []
+        asked = {"shard": pa.array(shard.astype(np.int32)), "block": pa.array([block] * len(shard), pa.int32()), "words": pa.array(asked, pa.binary())}
+        runs = _messages(block, grams, grams.before, grams.c, shards, False)
+        return pa.concat_tables([runs, pa.table(asked)], promote_options="default")
+
+    def answer(part: pa.Table, known: pa.Table) -> pa.Table:
+        """Per block what the model says of its runs, and what the table says of those of its words that trusted text has."""
+        runs = part["firsts"].is_valid()
+        told = _answers(part.filter(runs), known.filter(known["firsts"].is_valid()), common)
+        table = known.filter(known["word"].is_valid()).sort_by("word")
         word = table["word"].to_numpy()
         values = [table[name].to_numpy() for name in _COUNTS]
-        told = []
+        part, of_words = part.filter(pc.invert(runs)), []
         for row in part["words"].to_pylist():
-            at = np.flatnonzero(np.isin(word, _numbers(row, np.uint64, True).astype(np.int64)))
-            told.append([_squeezed(word[at], True), *[_squeezed(x[at]) for x in values]])
-        columns = list(zip(*told)) or [()] * 6
-        return pa.table([part["block"], *[pa.array(x, pa.binary()) for x in columns]], names=["block", "words", *_COUNTS])
-
-    told = by_block.applyInArrow(ask_words, "shard int, block int, words binary").groupBy("shard").cogroup(table.groupBy("shard"))
-    told = told.applyInArrow(answer_words, f"block int, words binary, {', '.join(name + ' binary' for name in _COUNTS)}")
-    known = answers.unionByName(told, allowMissingColumns=True)
-    known = known.unionByName(ids, allowMissingColumns=True).unionByName(figures, allowMissingColumns=True)
+            at = np.sort(np.flatnonzero(_places(_numbers(row, np.uint32, True).astype(np.int64), word)[1]))
+            of_words.append([_squeezed(word[at], True), *[_squeezed(x[at]) for x in values]])
+        columns = list(zip(*of_words)) or [()] * 6
+        of_words = pa.table([part["block"], *[pa.array(x, pa.binary()) for x in columns]], names=["block", "words", *_COUNTS])
+        return pa.concat_tables([told, of_words], promote_options="default")
 
     def score(part: pa.Table, known: pa.Table) -> pa.Table:
         grams = _Grams(part["text"], common)
-        figures = known.filter(known["figures"].is_valid())["figures"][0].as_py()
         three, two, single = discounts(figures[:4]), discounts(figures[5:9]), discounts(figures[10:14])
         kinds, ends = [figures[10], figures[11], figures[15]], figures[14]
         # One more word stands for all that trusted text lacks.
@@ -411,7 +478,7 @@ def score_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | N
         left = np.where(follow > 0, sum(three[k + 1] * x for k, x in enumerate(kinds)) / np.maximum(1, follow), 1).astype(np.float32)
         ranks = _ranks(np.argsort(_pair_shards(grams.pairs, shards), kind="stable"))
         before, after = ranks[grams.before], ranks[grams.after]
-        place = np.unique(before << 32 | grams.c, return_inverse=True)[1]
+        place = _distinct_pairs(before, grams.c)[1]
         chances = ((counts - _taken(counts, three))[place] / np.maximum(1, follow)[before]).astype(np.float32)
         pairs = (preceded - _taken(preceded, two)).astype(np.float32)
         lower = pairs[after] / np.maximum(1, total)[grams.b] + rest[grams.b] * one[grams.c]
@@ -427,7 +494,17 @@ def score_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | N
         return pa.table([doc, pa.array(chosen(part, ids, True)), pa.array(n), surprise], names=["doc", "calibration", "n_words", "surprise"])
 
     schema = f"doc {row}, calibration boolean, n_words long, surprise double"
-    return by_block.cogroup(known.groupBy("block")).applyInArrow(score, schema)
+    answered = ", ".join(f"{name} binary" for name in [*_ANSWERS, "words", *_COUNTS])
+    path = session.fresh_dir(spark, "surprise")
+    for k in range(parts):
+        own = F.col("block") % parts == k
+        blocks_of_part = by_block(placed.where(own))
+        asked = blocks_of_part.applyInArrow(ask, _MESSAGE).groupBy("shard")
+        known = asked.cogroup(known_to_shards).applyInArrow(answer, f"shard int, block int, {answered}")
+        known = known.unionByName(ids.where(own), allowMissingColumns=True).groupBy("block")
+        with session.shuffles_freed(spark):
+            blocks_of_part.cogroup(known).applyInArrow(score, schema).write.mode("append").option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
 
 
 def judge_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | None = None, language: str = "lang") -> DataFrame:
@@ -440,10 +517,7 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] | N
     on that of all languages, and this one on that of all lengths. Documents without a language form one. Texts without
     words are not kept. Without any trusted document all others are.
     """
-    spark = docs.sparkSession
-    work = session.fresh_dir(spark, "surprise")
-    score_documents(docs, trusted, keep).write.option("compression", "zstd").parquet(work)
-    scored = spark.read.parquet(work)
+    scored = score_documents(docs, trusted, keep)
     scored = scored.withColumn("language", F.coalesce(F.col("doc")[language].cast("string"), F.lit("")))
     scored = scored.withColumn("length", F.floor(F.log2(F.greatest("n_words", F.lit(1)))))
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 import tracemalloc
 import zlib
 from collections import Counter
@@ -62,6 +63,31 @@ def test_words_in_senseless_order_surprise(spark):
     assert found[100] < 2 and found[101] > 5 and found[102] is None
 
 
+def test_parts_score_alike_and_leave_no_questions_on_disk(spark, monkeypatch):
+    """Made-up texts of unlike words, scored at once and in several parts."""
+    rng = random.Random(11)
+    texts = [" ".join(f"w{rng.randrange(10**5)}" for _ in range(300)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        files = [files.apply(k) for k in range(files.size())]
+        return {file.getName(): file.length() for file in files if file.getName().startswith("shuffle_")}
+
+    def scores():
+        return {r.doc.doc_id: r.surprise for r in quality.score_documents(docs, docs.where("doc_id < 200"), ["doc_id"]).collect()}
+
+    at_once, before = scores(), shuffled()
+    monkeypatch.setattr(quality, "BLOCK_BYTES", 1 << 17)
+    assert scores() == at_once and len(at_once) == 300
+    for _ in range(50):
+        left = sum(size for name, size in shuffled().items() if name not in before)
+        if left < 200_000:
+            break
+        time.sleep(0.1)
+    assert left < 200_000, "files of finished parts stay"
+
+
 def test_models_on_documents_they_did_not_learn_from(spark):
     tables = tables_dir("sf0.1")
     labels = jobs.read(spark, tables, "labels")
